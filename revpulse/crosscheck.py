@@ -1,7 +1,8 @@
 """Plain-SQL statements of what the jobs return, in DuckDB's dialect, over the input tables as views.
 
 They are written for clarity, not for scale, and the tests hold every job to its statement. A statement can
-build on others by naming them in a line ``-- uses: first, second``.
+build on others by naming them in a line ``-- uses: first, second``. Written as ``{{name}}``, a statement is
+put in place as a subquery instead, and so reads the tables as they are redefined at that point.
 """
 
 import re
@@ -9,6 +10,7 @@ from importlib.resources import files
 
 _PACKAGES = ("revpulse.plans", "revpulse.streaming", "revpulse.models")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 
 def statement(name: str) -> str:
@@ -30,7 +32,7 @@ def _in_order(name: str) -> dict[str, str]:
     for line in _USES.findall(text):
         for used in line.split(", "):
             steps |= _in_order(used)
-    return steps | {name: text}
+    return steps | {name: _SUBQUERY.sub(lambda found: f"({statement(found[1])})", text)}
 
 
 def _text(name: str) -> str | None:

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
 
-# One field and its comma, directly after the previous one. Possessive, so long fields need no stack.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# One field and its comma. The quantifiers are possessive, so that long fields need no stack.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+),'
 
 # The only spellings accepted for each type.
 _SPELLINGS = {
@@ -19,21 +19,11 @@ _SPELLINGS = {
 }
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, quotes included, as far as its quoting is sound."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def is_whole_record(line: Column, fields: Column, width: int) -> Column:
-    """Whether there are ``width`` fields and they account for the entire line."""
-    return (F.size(fields) == width) & (F.array_join(fields, ",") == line)
-
-
-def field_text(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def split_record(line: Column) -> Column:
+    """The line's fields without their quoting, empty ones as null. Null if the quoting is broken."""
+    terminated = F.concat(line, F.lit(","))
+    quoted = F.when(terminated.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(terminated, F.lit(_FIELD), 1))
+    return F.transform(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")), _field_text)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
@@ -45,3 +35,8 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if data_type == DoubleType():
         acceptable &= F.abs(value) < float("inf")
     return F.when(acceptable, value)
+
+
+def _field_text(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))

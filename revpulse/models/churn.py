@@ -56,9 +56,10 @@ def renewal_cases(tables: Tables, cutoffs: list[date]) -> DataFrame:
         .where("due")
     )
     last_month = credit_total(where=in_window(cutoff, 30)).alias("credits_30d")
-    totals = trailing_usage(tables.usage, cutoffs, STANDARD_POLICY.window_days, last_month)
+    window_days = STANDARD_POLICY.window_days
+    totals = trailing_usage(tables.usage, cutoffs, window_days, last_month)
     pulses = (
-        latest_ratings(tables.ratings.where(in_window(day, STANDARD_POLICY.window_days))).withColumn("anchor_date", F.lit(day))
+        latest_ratings(tables.ratings.where(in_window(day, window_days))).withColumn("anchor_date", F.lit(day))
         for day in cutoffs
     )
     key = ["account_id", "anchor_date"]

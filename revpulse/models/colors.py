@@ -63,7 +63,8 @@ def rating_examples(tables: Tables, first_day: date, last_day: date) -> DataFram
     rows = with_usage_around(rated, daily, {f"credits_{days}": (1 - days, 0) for days in _WINDOWS})
     pace = {days: or_else(ratio(F.col(f"credits_{days}") * (30 / days), "allowance"), 0.0) for days in _WINDOWS}
     banded = _code(color_for_usage(pace[30]))
-    predictors = [*pace.values(), or_else(ratio(pace[30], pace[90]), 0.0), banded, or_else(F.col("allowance") > 0, False)]
+    momentum = or_else(ratio(pace[30], pace[90]), 0.0)
+    predictors = [*pace.values(), momentum, banded, or_else(F.col("allowance") > 0, False)]
     features = array_to_vector(F.array(*(predictor.cast("double") for predictor in predictors)))
     return rows.select("account_id", "date", "label", banded.alias("banded"), features.alias("features"))
 

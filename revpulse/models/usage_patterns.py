@@ -101,7 +101,8 @@ def _with_cluster(shapes: DataFrame, clusters: int) -> DataFrame:
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     models = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster").fit(points))
+        # Only the row solver copes with fewer distinct shapes than clusters.
+        models.append(KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster").fit(points))
         if models[-1].summary.trainingCost <= to_beat:
             break
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

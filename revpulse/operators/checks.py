@@ -1,4 +1,8 @@
-"""The rows that break each data rule. Clean data yields none."""
+"""The rows that break each data rule. Clean data yields none.
+
+Where the accounts are too many to broadcast, a narrow first pass over the logs finds the suspect accounts.
+In mostly clean data those are few enough to broadcast, so the logs themselves are still not shuffled.
+"""
 
 from datetime import date
 
@@ -6,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import dollar_total
+from revpulse.functions.basics import or_else
 from revpulse.functions.dates import covers
-from revpulse.operators.joins import lookup_join, of_known_accounts
-from revpulse.operators.periods import coverage_gaps, in_gap
+from revpulse.operators.joins import join_on, lookup_join, of_known_accounts
+from revpulse.operators.periods import coverage_gaps
+from revpulse.sources.sizes import is_small
 from revpulse.vocabulary import COMMIT, CREDITS
 
 # A live contract above this commit is too large to go unused without anyone noticing.
@@ -17,6 +23,10 @@ SHELFWARE_COMMIT = 50_000.0
 # Use this many days after an account's last contract is more than a late switch-off.
 POST_CONTRACT_DAYS = 90
 
+# The two sides of the usage quarantine.
+CLEAN_SIDE = "clean"
+QUARANTINED_SIDE = "quarantined"
+
 
 def ends_too_early() -> Column:
     """Whether a contract ends on or before the day it starts."""
@@ -38,25 +48,44 @@ def large_and_live(anchor: date, min_commit: float) -> Column:
     return covers(anchor) & (F.col(COMMIT) > min_commit)
 
 
+def with_side(usage: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``side``: clean if the log's account exists, otherwise quarantined."""
+    ids = accounts.select("account_id")
+    if is_small(ids):
+        clean = F.col("_listed").isNotNull()
+    else:
+        ids = usage.select("account_id").distinct().join(ids, "account_id", "left_anti")
+        clean = F.col("_listed").isNull() & F.col("account_id").isNotNull()
+    marked = lookup_join(usage, ids.withColumn("_listed", F.lit(True)), ["account_id"], "left")
+    return marked.select(*usage.columns, F.when(clean, CLEAN_SIDE).otherwise(QUARANTINED_SIDE).alias("side"))
+
+
 def orphaned_usage(usage: DataFrame, accounts: DataFrame) -> DataFrame:
     """Logs whose account id is null or belongs to no account."""
-    return lookup_join(usage, accounts.select("account_id"), ["account_id"], "left_anti")
+    return with_side(usage, accounts).where(F.col("side") == QUARANTINED_SIDE).drop("side")
 
 
 def rogue_usage(usage: DataFrame, accounts: DataFrame, contracts: DataFrame) -> DataFrame:
     """Logs of known accounts on days without a live contract, with the ``latest_contract_end_date``."""
-    gaps = coverage_gaps(accounts, contracts)
-    return lookup_join(usage, gaps, ["account_id"], where=in_gap()).drop("gap_from", "gap_to")
+    return _logs_within(usage, coverage_gaps(accounts, contracts))
 
 
 def post_contract_usage(
     usage: DataFrame, accounts: DataFrame, contracts: DataFrame, min_days: int = POST_CONTRACT_DAYS
 ) -> DataFrame:
     """Logs of known accounts dated at least ``min_days`` after the last of their contracts ended."""
-    last_ends = contracts.groupBy("account_id").agg(F.max("end_date").alias("latest_contract_end_date"))
-    days_after = F.datediff("date", "latest_contract_end_date")
-    late = lookup_join(usage, of_known_accounts(last_ends, accounts), ["account_id"], where=days_after >= min_days)
-    return late.withColumn("days_after_end", days_after)
+    last_end = F.max("end_date")
+    afterwards = (
+        contracts.where(F.col("end_date").isNotNull())
+        .groupBy("account_id")
+        .agg(
+            last_end.alias("latest_contract_end_date"),
+            F.date_add(last_end, min_days).alias("gap_from"),
+            F.lit(None).cast("date").alias("gap_to"),
+        )
+    )
+    late = _logs_within(usage, of_known_accounts(afterwards, accounts))
+    return late.withColumn("days_after_end", F.datediff("date", "latest_contract_end_date"))
 
 
 def never_used(accounts: DataFrame, usage: DataFrame) -> DataFrame:
@@ -74,3 +103,17 @@ def unused_large_accounts(
         .agg(F.count("*").alias("active_contracts"), dollar_total().alias("total_active_commit_dollars"))
     )
     return never_used(large.join(accounts, "account_id"), usage)
+
+
+def _logs_within(usage: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The logs that fall into one of their account's disjoint gaps; undated ones into the gap with no start."""
+
+    def reaches_gap(first: Column, last: Column) -> Column:
+        return (F.col("gap_from").isNull() | (last >= F.col("gap_from"))) & or_else(first <= F.col("gap_to"), True)
+
+    if not is_small(gaps):
+        first_day = F.when(F.count("date") == F.count("*"), F.min("date"))
+        spans = usage.groupBy("account_id").agg(first_day.alias("first_day"), F.max("date").alias("last_day"))
+        gaps = join_on(gaps, spans, ["account_id"], "left_semi", reaches_gap(F.col("first_day"), F.col("last_day")))
+    day = F.col("date")
+    return lookup_join(usage, gaps, ["account_id"], where=reaches_gap(day, day)).drop("gap_from", "gap_to")

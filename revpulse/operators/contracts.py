@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.basics import or_else
 from revpulse.functions.dates import covers, has_term, overlaps, year_span
-from revpulse.operators.frames import for_each
+from revpulse.operators.frames import for_each, per_account_and_anchor
 from revpulse.operators.ranking import first_per_key, nulls_last, sortable
 from revpulse.operators.timeline import earlier_rows
 from revpulse.vocabulary import COMMIT, MONTHLY_CREDITS
@@ -25,7 +25,8 @@ def live_contracts(contracts: DataFrame, anchors: Sequence[date]) -> DataFrame:
     """Per account id and ``anchor_date``, the contract with the highest commit among those live that day."""
     in_reach = contracts.where(overlaps(min(anchors), max(anchors)))
     live = for_each(in_reach, "anchor_date", anchors).where(covers(F.col("anchor_date")))
-    return first_per_key(live, ["account_id", "anchor_date"], largest_first(), _FIELDS)
+    kept = per_account_and_anchor(live, anchors, F.min(sortable(largest_first(), _FIELDS)).alias("contract"))
+    return kept.select("account_id", "anchor_date", *(f"contract.{name}" for name in _FIELDS))
 
 
 def first_contracts(contracts: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def for_each(frame: DataFrame, name: str, values: Values) -> DataFrame:
     return frame.withColumn(name, F.explode(values))
 
 
+def per_account_and_anchor(rows: DataFrame, anchors: Sequence[date], *aggregates: Column) -> DataFrame:
+    """Aggregate rows by ``account_id`` and ``anchor_date``."""
+    if len(anchors) > 1:
+        return rows.groupBy("account_id", "anchor_date").agg(*aggregates)
+    # Grouped by the account alone, the result is already partitioned for the joins that follow.
+    return rows.groupBy("account_id").agg(F.lit(anchors[0]).alias("anchor_date"), *aggregates)
+
+
 def grid(spark: SparkSession, **axes: Values) -> DataFrame:
     """One row for each combination of parameter values."""
     frame = spark.range(1, numPartitions=1)

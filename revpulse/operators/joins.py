@@ -7,27 +7,17 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.basics import or_else
 from revpulse.sources.scratch import materialize
+from revpulse.sources.sizes import is_small
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 2_000_000
+# A frequent key gets one salt for every so many of its rows, up to MAX_SALTS.
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 65_536
 
-# Size bound of the broadcast list of such keys. A key beyond it is joined all the same, in one task.
+# Size bound of the broadcast list of frequent keys. A key that misses the list is joined without salt.
 MAX_HOT_KEYS = 100_000
 
-# Sampled rows that stand for one task's worth of a key.
-_SAMPLE_PER_TASK = 200
-
-
-def source_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that a frame reads, from Spark's table statistics."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame's sources together stay within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(frame) <= limit
+# Sampled rows that stand for one salt's worth of a key.
+_SAMPLE_PER_SALT = 20
 
 
 def lookup_join(
@@ -36,37 +26,31 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends all rows of a frequent key to one task.
 
-    The lookup is broadcast if its sources are small enough. Beyond that size both sides are shuffled,
-    with the frequent keys salted. Apart from ``keys`` the sides must not share column names; ``where``
-    is a further join condition.
+    The lookup is broadcast if its sources are small, or if it turns out small once it is computed. Beyond
+    that both sides are shuffled, with the frequent keys salted. Apart from ``keys`` the sides must not
+    share column names; ``where`` is a further join condition.
     """
-    if fits_broadcast(lookup):
-        return _join(facts, F.broadcast(lookup), keys, how, where)
-    if fits_broadcast(facts):
-        return _join(facts, lookup, keys, how, where)
-    hot = F.broadcast(materialize(hot_keys(facts, keys, rows_per_task)))
-    ways = or_else("_ways", 1)
-    # Salting by input partition also spreads identical rows, and a retried task draws the same salts.
-    salted = _join(facts, hot, keys, "left", match_nulls=True)
-    salted = salted.withColumn("_salt", F.spark_partition_id() % ways).drop("_ways")
-    copies = _join(lookup, hot, keys, "left")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
-    return _join(salted, copies, [*keys, "_salt"], how, where).drop("_salt")
+    if not is_small(lookup):
+        if is_small(facts):
+            return join_on(facts, lookup, keys, how, where)
+        lookup = materialize(lookup)
+        if not is_small(lookup):
+            return _salted_join(facts, lookup, keys, how, where, rows_per_salt)
+    return join_on(facts, F.broadcast(lookup), keys, how, where)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The keys with too many rows for one task, null included, and how many ``_ways`` to split each.
+def rows_with_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` occurs in ``wanted``, which has few rows per key."""
+    return lookup_join(facts, wanted.select(key), [key], "left_semi")
 
-    The estimate comes from a sample; it affects only how the work is divided, never a result.
-    """
-    fraction = min(1.0, _SAMPLE_PER_TASK / rows_per_task)
-    ways = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int")
-    sizes = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(ways.alias("_ways"))
-    return sizes.where(F.col("_ways") > 1).orderBy(F.desc("_ways")).limit(MAX_HOT_KEYS)
+
+def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The arrivals, one per ``key``, that a much larger table lacks. Few arrivals leave it unshuffled."""
+    return arrivals.join(rows_with_keys(stored, arrivals, key).select(key).distinct(), key, "left_anti")
 
 
 def of_known_accounts(frame: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -74,7 +58,7 @@ def of_known_accounts(frame: DataFrame, accounts: DataFrame) -> DataFrame:
     return frame.join(accounts.select("account_id"), "account_id", "left_semi")
 
 
-def _join(
+def join_on(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
@@ -82,9 +66,32 @@ def _join(
     where: Column | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
+    """A join on equal ``keys`` that can take a further condition, and can let a null key match a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
     pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
     conditions = [ours.eqNullSafe(theirs) if match_nulls else ours == theirs for ours, theirs in pairs]
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None, rows_per_salt: int
+) -> DataFrame:
+    hot = F.broadcast(materialize(_hot_keys(facts, keys, rows_per_salt)))
+    salts = or_else("_salts", 1)
+    # Salting by input partition also spreads identical rows, and a retried task draws the same salts.
+    salted = join_on(facts, hot, keys, "left", match_nulls=True).withColumn("_salt", F.spark_partition_id() % salts)
+    copies = join_on(lookup, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, where).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The frequent keys, null included, and their number of ``_salts``.
+
+    They are estimated from a sample, which affects how the work is divided and never a result.
+    """
+    fraction = min(1.0, _SAMPLE_PER_SALT / rows_per_salt)
+    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
+    sizes = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts.alias("_salts"))
+    return sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)

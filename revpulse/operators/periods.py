@@ -7,7 +7,7 @@ and not by the number of contracts it holds.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import exact, ratio, two_decimals
@@ -126,12 +126,6 @@ def coverage_gaps(accounts: DataFrame, contracts: DataFrame) -> DataFrame:
     return gaps.where(F.col("known") & or_else(F.col("gap_from") <= F.col("gap_to"), True)).drop("known")
 
 
-def in_gap() -> Column:
-    """Join condition: a row's ``date`` lies in the gap. A row without a date falls into the first gap only."""
-    day = F.col("date")
-    return (F.col("gap_from").isNull() | (day >= F.col("gap_from"))) & or_else(day <= F.col("gap_to"), True)
-
-
 def entitlement_stretches(contracts: DataFrame) -> DataFrame:
     """The stretches between an account's contract starts and ends, with the totals in force in each."""
     starts = F.struct(F.col("start_date").alias("valid_from"), F.lit(1).alias("sign"))
@@ -179,7 +173,7 @@ def _terms_in_islands(contracts: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def _term_order():
+def _term_order() -> WindowSpec:
     return by_account("start_date", "end_date")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.basics import ColumnOrName, column
 from revpulse.sources.scratch import materialize
+from revpulse.sources.sizes import is_small
 
 # A group is ranked in this many independent heats before the heats' winners are compared.
 HEATS = 1024
@@ -49,12 +50,19 @@ def top_per_group(frame: DataFrame, group: str, order: Sequence[Column], size: i
     )
 
 
+def sorted_rows(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """``orderBy`` that can divide even a mass of rows with equal keys among several tasks."""
+    return frame.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counting from 1 by ``order`` within each ``by`` group, however large the group is.
 
-    The rows are sorted across tasks and frozen. Each sorted slice then only has to learn how many of
-    the group's rows lie in the slices before it. ``by`` columns must not be null.
+    Unless there are few, the rows are sorted across tasks and frozen. Each sorted slice then only has to
+    learn how many of the group's rows lie in the slices before it. ``by`` columns must not be null.
     """
+    if is_small(frame):
+        return frame.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
     placed = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
     rows = materialize(frame.orderBy(*by, *order).withColumns(placed))
     slices = rows.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import prorated_credits, two_decimals
 from revpulse.functions.basics import or_else
-from revpulse.operators.frames import for_each
+from revpulse.operators.frames import for_each, per_account_and_anchor
 from revpulse.operators.periods import merged_periods, periods_in_windows
 from revpulse.operators.usage import trailing_usage
 from revpulse.policy import STANDARD_POLICY, ActivationPolicy
@@ -43,11 +43,11 @@ def scorecard_from_totals(
     policy: ActivationPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """:func:`scorecard` from trailing ``credits`` per account and anchor. Other totals are passed along."""
-    periods = merged_periods(contracts)
-    entitlements = (
-        periods_in_windows(periods, anchors, policy.window_days)
-        .groupBy(*_KEY)
-        .agg(F.sum("commit").alias("_contracted"), prorated_credits(F.sum("credit_days")).alias("_included"))
+    entitlements = per_account_and_anchor(
+        periods_in_windows(merged_periods(contracts), anchors, policy.window_days),
+        anchors,
+        F.sum("commit").alias("_contracted"),
+        prorated_credits(F.sum("credit_days")).alias("_included"),
     )
     rows = for_each(accounts, "anchor_date", anchors)
     rows = rows.join(entitlements, _KEY, "left").join(usage_totals, _KEY, "left")

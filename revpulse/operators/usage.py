@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total
 from revpulse.functions.dates import in_window, window_start
-from revpulse.operators.frames import for_each
-from revpulse.operators.joins import lookup_join
+from revpulse.operators.frames import for_each, per_account_and_anchor
 from revpulse.operators.timeline import by_account, days_around
 from revpulse.vocabulary import CREDITS
 
 MONTHS = range(1, 13)
 
-# The two sides of the usage quarantine.
-CLEAN_SIDE = "clean"
-QUARANTINED_SIDE = "quarantined"
-
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have both an account id and a date."""
@@ -35,7 +30,7 @@ def trailing_usage(usage: DataFrame, anchors: Sequence[date], days: int, *measur
     """``credits``, and any further aggregates, per account id and ``anchor_date`` over the trailing days."""
     in_reach = usage.where(F.col("date").between(window_start(min(anchors), days), max(anchors)))
     windows = for_each(in_reach, "anchor_date", anchors).where(in_window(F.col("anchor_date"), days))
-    return windows.groupBy("account_id", "anchor_date").agg(credit_total().alias("credits"), *measures)
+    return per_account_and_anchor(windows, anchors, credit_total().alias("credits"), *measures)
 
 
 def usage_to_date(usage: DataFrame, anchor: date, days: int, *measures: Column) -> DataFrame:
@@ -45,9 +40,9 @@ def usage_to_date(usage: DataFrame, anchor: date, days: int, *measures: Column)
     """
     recent = in_window(anchor, days)
     prior = in_window(F.date_sub(F.lit(anchor), days), days)
-    totals = usage.where(F.col("date") <= anchor).groupBy("account_id")
-    return totals.agg(
-        F.lit(anchor).alias("anchor_date"),
+    return per_account_and_anchor(
+        usage.where(F.col("date") <= anchor),
+        [anchor],
         F.count_if(recent).alias("logs"),
         credit_total(where=recent).alias("credits"),
         credit_total(where=prior).alias("prior_credits"),
@@ -98,9 +93,3 @@ def sliding_windows(daily: DataFrame, days: int) -> DataFrame:
     window = days_around(1 - days, 0)
     sums = (F.sum(F.when(own_day, F.col(name))).over(window).alias(name) for name in ("logs", "credits"))
     return filled.select("account_id", F.col("date").alias("window_end"), *sums)
-
-
-def with_side(usage: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``side``: clean if the log's account exists, otherwise quarantined."""
-    known = accounts.select("account_id", F.lit(CLEAN_SIDE).alias("side"))
-    return lookup_join(usage, known, ["account_id"], "left").fillna({"side": QUARANTINED_SIDE})

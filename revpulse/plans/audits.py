@@ -29,7 +29,8 @@ def dataset_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count and report never-used accounts, usage ids without an account, and ids with several contracts."""
     tables = open_tables(spark, source)
     tables.require("accounts", "contracts", "daily_usage_logs")
-    sources = {"known": tables.accounts, "logs": tables.usage, "contracts": tables.contracts.dropna(subset="account_id")}
+    held = tables.contracts.where(F.col("account_id").isNotNull())
+    sources = {"known": tables.accounts, "logs": tables.usage, "contracts": held}
     ids = tally_by_account(*(rows.select("account_id", F.lit(1).alias(name)) for name, rows in sources.items()))
     known, used = F.col("known") > 0, F.col("logs") > 0
     accounts, never_used, several = F.count_if(known), F.count_if(known & ~used), F.count_if(F.col("contracts") > 1)
@@ -88,7 +89,8 @@ def normalize_rep_ids(spark: SparkSession, source: Source) -> DataFrame:
     An exact match always wins. Failing that, the smallest rep id with the same spelling is taken.
     """
     tables = open_tables(spark, source)
-    reps = tables.reps.select(F.col("csm_id").alias("rep_id"), F.struct("csm_id", "name", "region", "segment").alias("exact"))
+    rep = F.struct("csm_id", "name", "region", "segment")
+    reps = tables.reps.select(F.col("csm_id").alias("rep_id"), rep.alias("exact"))
     spelling = normalized_rep_id("rep_id").alias("normalized_rep_id")
     by_spelling = reps.groupBy(spelling).agg(F.min("exact").alias("normalized"))
     accounts = tables.accounts.select("account_id", "rep_id", spelling)
@@ -105,7 +107,9 @@ def edge_case_verification(spark: SparkSession, source: Source, *, year: int = Y
     and logs long after the last contract, by the same rules as the detectors.
     """
     tables = open_tables(spark, source)
-    commits = tables.contracts.groupBy("account_id").agg(dollar_total().alias("signed"), F.count(COMMIT).alias("priced"))
+    commits = tables.contracts.groupBy("account_id").agg(
+        dollar_total().alias("signed"), F.count(COMMIT).alias("priced")
+    )
     accounts = (
         tables.accounts.select("account_id", F.lit(True).alias("known"))
         .join(primary_credits(tables.contracts, year), "account_id", "left")

@@ -83,7 +83,9 @@ def contract_burn_down(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     rows = tables.contracts.where(has_term()).join(burn, contract, "left").fillna(0, ["logs", "used_credits"])
-    return rows.select("contract_id", "account_id", "logs", "used_credits", included.alias("included_credits"), "exhausted_on")
+    return rows.select(
+        "contract_id", "account_id", "logs", "used_credits", included.alias("included_credits"), "exhausted_on"
+    )
 
 
 def renewal_chains(spark: SparkSession, source: Source, *, slack_days: int = 30) -> DataFrame:

@@ -107,10 +107,13 @@ def detect_shelfware_pulse(
     greens = tables.ratings.where((F.col("health_color") == GREEN) & (F.col("date") <= anchor))
     last_green = greens.groupBy("account_id").agg(F.max("date").alias("last_green_on"))
     rows = snapshot(tables.accounts, tables.contracts, tables.usage, [anchor], policy)
-    return _unused_and_rated(rows.join(last_green, "account_id", "left"), tables, anchor, [RED, YELLOW], "last_green_on")
+    rows = rows.join(last_green, "account_id", "left")
+    return _unused_and_rated(rows, tables, anchor, [RED, YELLOW], "last_green_on")
 
 
-def detect_post_contract(spark: SparkSession, source: Source, *, min_days: int = checks.POST_CONTRACT_DAYS) -> DataFrame:
+def detect_post_contract(
+    spark: SparkSession, source: Source, *, min_days: int = checks.POST_CONTRACT_DAYS
+) -> DataFrame:
     """Find usage logged ``min_days`` or more after an account's last contract ended, which nobody pays for."""
     tables = open_tables(spark, source)
     rows = checks.post_contract_usage(tables.usage, tables.accounts, tables.contracts, min_days)
@@ -125,10 +128,13 @@ def detect_idle_streaks(spark: SparkSession, source: Source, *, year: int = YEAR
     """
     tables = open_tables(spark, source)
     first_day, last_day = year_span(year)
-    active_days = tables.usage.where(in_year(year) & (F.col(CREDITS) > 0)).select("account_id", "date").distinct()
+    # No streak fits between two days of use in one block of min_days, so a block is a single interruption.
+    block = F.floor(F.unix_date("date") / min_days)
+    blocks = tables.usage.where(in_year(year) & (F.col(CREDITS) > 0)).groupBy("account_id", block)
+    in_use = blocks.agg(F.min("date").alias("gap_from"), F.max("date").alias("gap_to"))
     gaps = coverage_gaps(tables.accounts, tables.contracts)
     interruptions = stack(
-        active_days.select("account_id", F.col("date").alias("gap_from"), F.col("date").alias("gap_to")),
+        in_use.select("account_id", "gap_from", "gap_to"),
         gaps.select("account_id", "gap_from", or_else("gap_to", date.max).alias("gap_to")),
     )
     interrupted_until = F.max("gap_to").over(earlier_rows(by_account(F.asc_nulls_first("gap_from"))))
@@ -141,7 +147,9 @@ def detect_idle_streaks(spark: SparkSession, source: Source, *, year: int = YEAR
     return of_known_accounts(streaks.where(F.col("idle_days") >= min_days), tables.accounts)
 
 
-def detect_usage_outliers(spark: SparkSession, source: Source, *, min_days: int = 20, min_score: float = 3.5) -> DataFrame:
+def detect_usage_outliers(
+    spark: SparkSession, source: Source, *, min_days: int = 20, min_score: float = 3.5
+) -> DataFrame:
     """Find single days far from an account's typical day, such as a migration spike.
 
     The yardstick is the median and the median absolute deviation, which the outliers themselves do not move.
@@ -150,7 +158,8 @@ def detect_usage_outliers(spark: SparkSession, source: Source, *, min_days: int
     deviation = F.col("credits") - F.col("median_credits")
     scored = (
         daily_usage(tables.usage)
-        .withColumns({"median_credits": F.median("credits").over(by_account()), "days": F.count("*").over(by_account())})
+        .withColumn("days", F.count("*").over(by_account()))
+        .withColumn("median_credits", F.median("credits").over(by_account()))
         .withColumn("mad", F.median(F.abs(deviation)).over(by_account()))
         .withColumn("score", ratio(_MAD_SCALE * deviation, "mad"))
         .where((F.col("days") >= min_days) & (F.abs("score") > min_score))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.dates import in_year, year_span
+from revpulse.operators.checks import CLEAN_SIDE, with_side
 from revpulse.operators.frames import dates_between, with_every_group
-from revpulse.operators.joins import lookup_join
 from revpulse.operators.usage import daily_usage, dated
 from revpulse.policy import YEAR
 from revpulse.sources.tables import Source, open_tables
@@ -30,7 +30,7 @@ def approx_active_accounts(spark: SparkSession, source: Source, *, year: int = Y
     new_year, last_day = year_span(year)
     first_day = new_year - timedelta(days=89)
     active = tables.usage.where(F.col("date").between(first_day, last_day) & (F.col(CREDITS) > 0))
-    known = lookup_join(active, tables.accounts.select("account_id"), ["account_id"], "left_semi")
+    known = with_side(active, tables.accounts).where(F.col("side") == CLEAN_SIDE)
     # Sketches skip empty text, so the ids go in as hashes.
     members = known.select("date", F.xxhash64("account_id").alias("member"))
     days = with_every_group(members, date=dates_between(first_day, last_day)).groupBy("date")
@@ -39,7 +39,7 @@ def approx_active_accounts(spark: SparkSession, source: Source, *, year: int = Y
     calendar = Window.orderBy("date")
     sketches = sketches.withColumn("month", F.hll_union_agg("day").over(calendar.rowsBetween(-29, 0)))
     earlier_months = F.hll_union(F.lag("month", 30).over(calendar), F.lag("month", 60).over(calendar))
-    windows = {"active_1d": F.col("day"), "active_30d": F.col("month"), "active_90d": F.hll_union("month", earlier_months)}
+    windows = {"active_1d": "day", "active_30d": "month", "active_90d": F.hll_union("month", earlier_months)}
     estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in windows.items())
     return sketches.select("date", *estimates).where(in_year(year))
 
@@ -61,7 +61,8 @@ def approx_heavy_accounts(spark: SparkSession, source: Source, *, min_share: flo
     to a single counter before the shuffle.
     """
     quarter = F.trunc("date", "quarter").alias("quarter_start")
-    counts = dated(open_tables(spark, source).usage).groupBy(quarter, "account_id").agg(F.count("*").alias("estimated_logs"))
+    logs = dated(open_tables(spark, source).usage)
+    counts = logs.groupBy(quarter, "account_id").agg(F.count("*").alias("estimated_logs"))
     # One row per calendar quarter bounds the broadcast.
     totals = counts.groupBy("quarter_start").agg(F.sum("estimated_logs").alias("quarter_logs"))
     shares = counts.join(F.broadcast(totals), "quarter_start")

@@ -12,7 +12,7 @@ from revpulse.errors import MissingInputError
 from revpulse.functions.basics import first_match, or_else
 from revpulse.operators.changes import ledger_updates, opening_ledger, standing
 from revpulse.operators.frames import stack
-from revpulse.operators.joins import lookup_join
+from revpulse.operators.joins import not_yet_stored
 from revpulse.sources.csv_records import ORIGIN, REASONS, accepted, parse_records, rejected
 from revpulse.sources.releases import publish
 from revpulse.sources.schemas import CONTRACT_COLUMNS, CSV_SCHEMAS, LOG_COLUMNS
@@ -98,9 +98,8 @@ def append_usage_exports(spark: SparkSession, source: Source, *, output: str | N
         usage.replace(tables.usage)
     store(rejected(records), f"{folder}/rejected_lines")
     last_line = F.max(F.struct(*ORIGIN, *LOG_COLUMNS)).alias("line")
-    delivered = accepted(records).groupBy("log_id").agg(last_line).select("line.*")
-    stored_ids = lookup_join(usage.read().select("log_id"), delivered.select("log_id"), ["log_id"], "left_semi")
-    new_logs = materialize(delivered.join(stored_ids.distinct(), "log_id", "left_anti").select(*LOG_COLUMNS, *ORIGIN))
+    delivered = materialize(accepted(records).groupBy("log_id").agg(last_line).select("line.*"))
+    new_logs = materialize(not_yet_stored(delivered, usage.read(), "log_id").select(*LOG_COLUMNS, *ORIGIN))
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     usage.append(new_logs.select(*LOG_COLUMNS, now.alias("reported_at")))
     return new_logs

@@ -109,7 +109,12 @@ def intervention_effect(spark: SparkSession, source: Source, *, days: int = 30)
     actions = tables["agent_actions"].withColumn("date", F.col("queued_at").cast("date"))
     action_days = of_known_accounts(actions.select("account_id", "date").distinct(), tables.accounts)
     spans = {"credits_before": (-days, -1), "credits_after": (1, days)}
-    measured = with_usage_around(action_days, daily_usage(tables.usage), spans)
+    reach = action_days.groupBy("account_id").agg(
+        F.date_sub(F.min("date"), days).alias("first_day"), F.date_add(F.max("date"), days).alias("last_day")
+    )
+    in_reach = F.col("date").between(F.col("first_day"), F.col("last_day"))
+    logs = lookup_join(tables.usage, reach, ["account_id"], "left_semi", in_reach)
+    measured = with_usage_around(action_days, daily_usage(logs), spans)
     newest_log = tables.usage.agg(F.max("date")).scalar()
     return lookup_join(actions, measured, ["account_id", "date"]).select(
         "action_id",

@@ -10,18 +10,19 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revpulse.errors import DataQualityError
 from revpulse.functions.amounts import credit_total
 from revpulse.functions.basics import or_else
 from revpulse.operators import checks
 from revpulse.operators.frames import stack, tally_by_account
-from revpulse.operators.joins import lookup_join
-from revpulse.operators.periods import coverage_gaps, in_gap
-from revpulse.operators.usage import dated, with_side
+from revpulse.operators.ranking import sorted_rows
+from revpulse.operators.usage import dated
 from revpulse.policy import ANCHOR
 from revpulse.sources.formats import read_files
-from revpulse.sources.releases import new_release
+from revpulse.sources.releases import current_release, new_release
+from revpulse.sources.schemas import SCHEMAS
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import COLORS, COMMIT, CREDITS, REGIONS, SEGMENTS
@@ -45,7 +46,7 @@ def dq_orphaned_usage(spark: SparkSession, source: Source, *, strict: bool = Fal
     tables = open_tables(spark, source)
     rows = checks.orphaned_usage(tables.usage, tables.accounts)
     rows = rows.select("log_id", F.col("account_id").alias("unknown_account_id"), "date", CREDITS)
-    return _assert_empty("orphaned_usage", rows.orderBy("unknown_account_id", "date", "log_id"), strict)
+    return sorted_rows(_assert_empty("orphaned_usage", rows, strict), "unknown_account_id", "date", "log_id")
 
 
 def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -56,7 +57,7 @@ def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False)
     tables = open_tables(spark, source)
     rows = checks.rogue_usage(tables.usage, tables.accounts, tables.contracts)
     rows = rows.select("log_id", "account_id", F.col("date").alias("usage_date"), CREDITS, "latest_contract_end_date")
-    return _assert_empty("rogue_out_of_contract_usage", rows.orderBy("account_id", "usage_date", "log_id"), strict)
+    return sorted_rows(_assert_empty("rogue_out_of_contract_usage", rows, strict), "account_id", "usage_date", "log_id")
 
 
 def dq_shelfware(
@@ -70,19 +71,17 @@ def dq_shelfware(
     """Assert that no account with a large live contract is entirely unused; list them, largest first."""
     tables = open_tables(spark, source)
     rows = checks.unused_large_accounts(tables.accounts, tables.contracts, tables.usage, anchor, min_commit)
-    rows = rows.select("account_id", "company_name", "active_contracts", "total_active_commit_dollars")
-    largest_first = rows.orderBy(F.desc("total_active_commit_dollars"), "account_id")
-    return _assert_empty("shelfware_zero_usage", largest_first, strict)
+    commit = F.col("total_active_commit_dollars")
+    rows = rows.select("account_id", "company_name", "active_contracts", commit)
+    return _assert_empty("shelfware_zero_usage", rows, strict).orderBy(commit.desc(), "account_id")
 
 
 def dq_invalid_values(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
     """List contracts that end too early, contracts with a negative commit and logs with negative credits."""
     tables = open_tables(spark, source)
     contract_checks = {"contract_dates": checks.ends_too_early(), "negative_commit": checks.negative_commit()}
-    parts = [
-        tables.contracts.where(offends).select(F.lit(name), "contract_id", "account_id", "start_date", "end_date", COMMIT)
-        for name, offends in contract_checks.items()
-    ]
+    details = ("contract_id", "account_id", "start_date", "end_date", COMMIT)
+    parts = [tables.contracts.where(offends).select(F.lit(name), *details) for name, offends in contract_checks.items()]
     bad_logs = tables.usage.where(checks.negative_usage())
     parts.append(bad_logs.select(F.lit("negative_usage"), "log_id", "account_id", "date", "date", CREDITS))
     columns = ("check_name", "record_id", "account_id", "first_date", "last_date", "amount")
@@ -101,17 +100,16 @@ def dq_report(
     min_commit: float = checks.SHELFWARE_COMMIT,
     strict: bool = False,
 ) -> DataFrame:
-    """Run all seven assertions in one pass over the logs, and give each its offender count and verdict."""
+    """Run all seven assertions as one query, and give each its offender count and verdict."""
     tables = open_tables(spark, source)
 
     def marks(rows: DataFrame, **conditions: Column | bool) -> DataFrame:
         return rows.select("account_id", *(F.lit(holds).cast("int").alias(name) for name, holds in conditions.items()))
 
-    gaps = coverage_gaps(tables.accounts, tables.contracts).withColumn("uncovered", F.lit(True))
-    logs = lookup_join(tables.usage, gaps, ["account_id"], "left", in_gap())
     ids = tally_by_account(
         marks(tables.accounts, known=True),
-        marks(logs, logs=True, uncovered=F.col("uncovered"), negative_usage=checks.negative_usage()),
+        marks(tables.usage, logs=True, negative_usage=checks.negative_usage()),
+        marks(checks.rogue_usage(tables.usage, tables.accounts, tables.contracts), uncovered=True),
         marks(
             tables.contracts,
             large=checks.large_and_live(anchor, min_commit),
@@ -158,8 +156,8 @@ def dq_keys_and_domains(spark: SparkSession, source: Source) -> DataFrame:
         "repeated_log": counted(tables.usage, "log_id").where(repeated),
         "repeated_rating": crowded_days.groupBy("account_id").sum("count"),
     }
-    labelled = (rows.select(F.lit(name), "*").toDF("check_name", "value", "row_count") for name, rows in findings.items())
-    return stack(*labelled)
+    columns = ("check_name", "value", "row_count")
+    return stack(*(rows.select(F.lit(name), "*").toDF(*columns) for name, rows in findings.items()))
 
 
 def quarantine_split(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -169,7 +167,7 @@ def quarantine_split(spark: SparkSession, source: Source, *, output: str | None
     the earlier pair together. The result sums up what each of them holds per day.
     """
     tables = open_tables(spark, source)
-    sided = with_side(tables.usage, tables.accounts)
+    sided = checks.with_side(tables.usage, tables.accounts)
     with new_release(spark, output_folder(spark, output, "usage-quarantine")) as release:
         sided.write.partitionBy("side").parquet(release.folder)
     return (
@@ -183,6 +181,14 @@ def quarantine_split(spark: SparkSession, source: Source, *, output: str | None
     )
 
 
+def read_quarantine(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The clean and the quarantined table that :func:`quarantine_split` last published at ``path``."""
+    schema = StructType([*SCHEMAS["daily_usage_logs"], StructField("side", StringType())])
+    both = read_files(spark, current_release(spark, path).folder, schema)
+    clean = F.col("side") == checks.CLEAN_SIDE
+    return both.where(clean).drop("side"), both.where(~clean).drop("side")
+
+
 def report_verdicts(offenders: Mapping[str, int], strict: bool = False) -> bool:
     """Log a verdict for each check and return whether all passed; with ``strict``, raise if not."""
     failures = []

@@ -5,12 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.basics import or_else
 from revpulse.operators.changes import apply_changes, winning_changes
 from revpulse.operators.frames import stack, tally_by_account
+from revpulse.operators.joins import rows_with_keys
 from revpulse.operators.scorecard import AMOUNTS, scorecard, scorecard_from_totals
 from revpulse.operators.usage import trailing_usage
-from revpulse.operators.joins import lookup_join
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
@@ -72,10 +71,9 @@ def refresh_affected_accounts(table: StoredTable, tables: Tables, anchor: date,
     totals = affected.select(
         "account_id",
         F.lit(anchor).alias("anchor_date"),
-        (F.col("credits_at_close") + or_else("late_credits", 0.0)).alias("credits"),
+        (F.col("credits_at_close") + F.col("late_credits")).alias("credits"),
     )
-    current = apply_changes(tables.contracts, winners)
-    contracts = lookup_join(current, affected.select("account_id"), ["account_id"], "left_semi")
+    contracts = rows_with_keys(apply_changes(tables.contracts, winners), affected, "account_id")
     rows = scorecard_from_totals(affected, contracts, totals, [anchor], policy)
     table.upsert(rows.select("account_id", *AMOUNTS, *_AT_CLOSE))
 

@@ -12,7 +12,7 @@ from revpulse.functions.dates import covers, has_term, in_window, quarter_ends,
 from revpulse.functions.rules import activation_status, at_risk, consumption_pct, window_allowance
 from revpulse.operators.contracts import first_contracts
 from revpulse.operators.frames import for_each, stack, with_every_group
-from revpulse.operators.joins import of_known_accounts
+from revpulse.operators.joins import of_known_accounts, rows_with_keys
 from revpulse.operators.reps import with_rep
 from revpulse.operators.snapshot import live_accounts, snapshot, snapshot_from_totals
 from revpulse.operators.timeline import by_account
@@ -127,7 +127,8 @@ def time_to_activation(
     openings = newcomers.select("account_id", F.col("start_date").alias("date"), "start_date", MONTHLY_CREDITS)
     # The trailing total moves only at window edges, so those and the start are the only days to test.
     to_date = by_account("date")
-    days = stack(openings, window_edges(tables.usage, first_day, last_day, policy.window_days)).select(
+    edges = window_edges(rows_with_keys(tables.usage, newcomers, "account_id"), first_day, last_day, policy.window_days)
+    days = stack(openings, edges).select(
         "account_id",
         "date",
         F.sum("change").over(to_date).alias("credits"),
@@ -165,12 +166,12 @@ def gate_sensitivity(
     credits = or_else(F.get("sums", F.col("window_index")), 0.0)
     allowance = window_allowance(F.col("window_days"))
     age = F.datediff(F.lit(anchor), "start_date")
+    gates_passed = F.filter(F.lit(axes["gate_pct"]), lambda gate: (allowance > 0) & (credits * 100 >= allowance * gate))
+    graces_met = F.filter(F.lit(axes["grace_days"]), lambda grace: age < grace)
     # Accounts that pass the same gates and grace periods are pooled before the scenarios are spelled out.
-    pools = rows.groupBy(
-        "window_days",
-        F.filter(F.lit(axes["gate_pct"]), lambda gate: (allowance > 0) & (credits * 100 >= allowance * gate)).alias("gates"),
-        F.filter(F.lit(axes["grace_days"]), lambda grace: age < grace).alias("graces"),
-    ).agg(F.count("*").alias("accounts"), dollar_total().alias(COMMIT))
+    pools = rows.groupBy("window_days", gates_passed.alias("gates"), graces_met.alias("graces")).agg(
+        F.count("*").alias("accounts"), dollar_total().alias(COMMIT)
+    )
     scenarios = for_each(for_each(pools, "gate_pct", axes["gate_pct"]), "grace_days", axes["grace_days"])
     passes = F.array_contains("gates", F.col("gate_pct")) | F.array_contains("graces", F.col("grace_days"))
     return (

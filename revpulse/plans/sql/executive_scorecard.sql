@@ -34,7 +34,8 @@ SELECT * EXCLUDE (share),
             THEN 'Use was strong in the previous window and has since fallen to ' || share || ' of the allowance.'
         WHEN 'Mid-Year Expansion'
             THEN 'A larger contract took over during the year; use stands at ' || share || ' of its allowance.'
-        WHEN 'Baseline / Healthy' THEN 'Use stands at ' || share || ' of the allowance, which activates the whole commit.'
+        WHEN 'Baseline / Healthy'
+            THEN 'Use stands at ' || share || ' of the allowance, which activates the whole commit.'
         ELSE 'Use stands at ' || share || ' of the allowance, too little to activate the commit.'
     END AS business_logic_explanation
 FROM (SELECT *, trunc(consumption_pct)::BIGINT || '%' AS share FROM flagged)

@@ -11,7 +11,8 @@ WITH outcomes AS (
     GROUP BY dataset, file_name
 ), controls AS (
     SELECT dataset, file_name, count(*) - count(field) AS null_fields,
-        sum(length(field)) FILTER (kind = 't') AS text_chars, sum(try_cast(field AS DOUBLE)) FILTER (kind = 'f') AS amount,
+        sum(length(field)) FILTER (kind = 't') AS text_chars,
+        sum(try_cast(field AS DOUBLE)) FILTER (kind = 'f') AS amount,
         max(try_cast(field AS DATE)) FILTER (kind = 'd') AS last_date
     FROM (SELECT *, unnest(fields) AS field, unnest(kinds) AS kind FROM csv_records WHERE outcome = 'loaded')
     GROUP BY dataset, file_name

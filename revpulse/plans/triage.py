@@ -91,9 +91,9 @@ def rep_work_queues(
     actions = tables["agent_actions"].withColumn("date", F.col("queued_at").cast("date"))
     contacted = actions.where(in_window(anchor, quiet_days)).select("account_id").distinct()
     waiting = routed_anomalies(rows, tables, anchor).join(contacted, "account_id", "left_anti")
-    return top_per_group(waiting, "csm_id", _largest_first(), size, row_id="account_id").select(
-        "account_id", "csm_id", "position", F.col("group_size").alias("waiting_accounts"), v.COMMIT, "flag", "action_text"
-    )
+    queues = top_per_group(waiting, "csm_id", _largest_first(), size, row_id="account_id")
+    queue_length = F.col("group_size").alias("waiting_accounts")
+    return queues.select("account_id", "csm_id", "position", queue_length, v.COMMIT, "flag", "action_text")
 
 
 def risk_breakdown(

@@ -13,7 +13,6 @@ from revpulse.operators import checks
 from revpulse.operators.frames import stack, tally_by_account, with_every_group
 from revpulse.operators.reps import with_rep
 from revpulse.operators.scorecard import AMOUNTS, IDENTITY, scorecard_from_totals
-from revpulse.operators.usage import QUARANTINED_SIDE, with_side
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
 from revpulse.sources.releases import publish
 from revpulse.sources.schemas import LOG_COLUMNS
@@ -66,11 +65,11 @@ def screen_logs(tables: Tables, anchor: date, window_days: int) -> DataFrame:
     """
     distinct = tables.usage.groupBy(*LOG_COLUMNS).agg((F.count("*") - 1).alias("repeats"))
     reason = first_match(
-        [(F.col("side") == QUARANTINED_SIDE, "orphaned_usage"), (checks.negative_usage(), "negative_usage")]
+        [(F.col("side") == checks.QUARANTINED_SIDE, "orphaned_usage"), (checks.negative_usage(), "negative_usage")]
     )
     sound = F.col("reason").isNull()
     return (
-        with_side(distinct, tables.accounts)
+        checks.with_side(distinct, tables.accounts)
         .withColumn("reason", reason)
         .groupBy("account_id", "reason", F.when(~sound, F.struct(*LOG_COLUMNS)).alias("log"))
         .agg(

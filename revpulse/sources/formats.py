@@ -1,6 +1,6 @@
 """File formats, set up so that what is written reads back unchanged."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,15 +32,11 @@ def write_files(frame: DataFrame, path: str, file_format: str = "parquet") -> No
     frame.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
 
 
-def write_all(frames: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> None:
-    """Write each frame to ``folder/<name>``, side by side so that small tables leave no executor idle."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = []
-        for name, frame in frames.items():
-            write = inheritable_thread_target(frame.sparkSession)(write_files)
-            writes.append(pool.submit(write, frame, f"{folder}/{name}", file_format))
-        for pending in writes:
-            pending.result()
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """Run independent writes at the same time, so that a small one leaves no executor idle."""
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            running.result()
 
 
 def read_files(

@@ -9,13 +9,14 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.errors import MissingInputError
 from revpulse.sources import files
-from revpulse.sources.formats import read_files, write_all
+from revpulse.sources.formats import read_files, side_by_side, write_files
 
 VERSION = "version"
 
@@ -73,11 +74,9 @@ def publish(
 ) -> dict[str, DataFrame]:
     """Publish the frames together, one folder each, and return them as read back from their files."""
     with new_release(spark, path) as release:
-        write_all(frames, release.folder, file_format)
-    return {
-        name: read_files(spark, f"{release.folder}/{name}", frame.schema, file_format)
-        for name, frame in frames.items()
-    }
+        folders = {name: f"{release.folder}/{name}" for name in frames}
+        side_by_side(spark, [partial(write_files, frames[name], folders[name], file_format) for name in frames])
+    return {name: read_files(spark, folders[name], frames[name].schema, file_format) for name in frames}
 
 
 def publish_json(frame: DataFrame, path: str) -> DataFrame:

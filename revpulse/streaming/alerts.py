@@ -84,9 +84,9 @@ def stream_overage_alerts(
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
         add_to_totals(days, with_month(daily_usage(logs)), batch_id)
-        touched = with_month(dated(logs)).select(*_ACCOUNT_MONTH)
+        touched = materialize(with_month(dated(logs)).select(*_ACCOUNT_MONTH).distinct())
         months = months_in(touched)
-        allowances = _allowances(tables, months).join(touched.distinct(), _ACCOUNT_MONTH, "left_semi")
+        allowances = _allowances(tables, months).join(touched, _ACCOUNT_MONTH, "left_semi")
         crossings = overage_crossings(days.read(months), allowances, multiple)
         alerts.upsert(crossings, delete_when=F.col("crossed_on").isNull())
 
@@ -99,9 +99,9 @@ def overage_crossings(days: DataFrame, allowances: DataFrame, multiple: float) -
     to_date = F.sum("credits").over(rows_so_far(Window.partitionBy(*_ACCOUNT_MONTH).orderBy("date")))
     return (
         days.join(allowances, _ACCOUNT_MONTH)
-        .withColumn("over", ratio(to_date, "monthly_credits") >= multiple)
+        .withColumn("over_on", F.when(ratio(to_date, "monthly_credits") >= multiple, F.col("date")))
         .groupBy(*_ACCOUNT_MONTH, "monthly_credits")
-        .agg(F.min(F.when(F.col("over"), F.col("date"))).alias("crossed_on"), credit_total("credits").alias("month_credits"))
+        .agg(F.min("over_on").alias("crossed_on"), credit_total("credits").alias("month_credits"))
     )
 
 

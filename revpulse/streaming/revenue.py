@@ -9,7 +9,7 @@ from revpulse.functions.amounts import exact
 from revpulse.functions.dates import covers
 from revpulse.operators.changes import apply_changes, ledger_updates, opening_ledger, standing
 from revpulse.operators.frames import stack
-from revpulse.operators.joins import lookup_join
+from revpulse.operators.joins import rows_with_keys
 from revpulse.operators.reps import with_rep
 from revpulse.policy import ANCHOR
 from revpulse.sources.scratch import materialize, output_folder
@@ -44,7 +44,8 @@ def stream_contracted_arr(
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         updates = materialize(ledger_updates(ledger.read(), changes))
         # The difference is taken against the old ledger, so the ledger must be the last thing to change.
-        add_to_totals(totals, _rep_totals(_difference(standing(ledger.read()), updates), owners.read(), anchor), batch_id)
+        difference = _difference(standing(ledger.read()), updates)
+        add_to_totals(totals, _rep_totals(difference, owners.read(), anchor), batch_id)
         ledger.upsert(updates)
 
     if not totals.exists():
@@ -60,7 +61,7 @@ def _difference(contracts: DataFrame, updates: DataFrame) -> DataFrame:
     """The contracts of every account that the updates touch: before with ``sign`` -1, and after with +1."""
     former_owners = contracts.join(updates, "contract_id", "left_semi")
     touched = stack(former_owners.select("account_id"), updates.select("account_id")).distinct()
-    before = lookup_join(contracts, touched, ["account_id"], "left_semi")
+    before = rows_with_keys(contracts, touched, "account_id")
     return stack(before.withColumn("sign", F.lit(-1)), apply_changes(before, updates).withColumn("sign", F.lit(1)))
 
 
@@ -71,8 +72,9 @@ def _rep_totals(signed: DataFrame, owners: DataFrame, anchor: date) -> DataFrame
         .groupBy("account_id", "sign")
         .agg(F.sum(sign).alias("contracts"), F.sum(exact(sign * F.col(COMMIT))).alias("commit"))
     )
-    return (
-        accounts.join(owners, "account_id")
-        .groupBy("csm_id", "region")
-        .agg(F.sum("contracts").alias("live_contracts"), F.sum(sign).alias("accounts"), F.sum("commit").alias("contracted_arr"))
+    books = accounts.join(owners, "account_id").groupBy("csm_id", "region")
+    return books.agg(
+        F.sum("contracts").alias("live_contracts"),
+        F.sum(sign).alias("accounts"),
+        F.sum("commit").alias("contracted_arr"),
     )

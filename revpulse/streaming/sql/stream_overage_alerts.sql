@@ -1,7 +1,9 @@
 -- uses: account_days
 WITH days AS (
-    SELECT *, sum(credits) OVER (account_month ORDER BY date) AS so_far, sum(credits) OVER account_month AS month_credits
-    FROM (SELECT *, date_trunc('month', date)::DATE AS month_start FROM account_days SEMI JOIN accounts USING (account_id))
+    SELECT *, sum(credits) OVER (account_month ORDER BY date) AS so_far,
+        sum(credits) OVER account_month AS month_credits
+    FROM (SELECT *, date_trunc('month', date)::DATE AS month_start FROM account_days)
+    SEMI JOIN accounts USING (account_id)
     WINDOW account_month AS (PARTITION BY account_id, month_start)
 ), allowed AS (
     SELECT d.*, included_monthly_compute_credits AS monthly_credits

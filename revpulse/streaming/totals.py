@@ -2,10 +2,11 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.basics import or_else
+from revpulse.operators.frames import stack
+from revpulse.operators.joins import join_on
 from revpulse.sources.scratch import cached
 from revpulse.sources.stored import StoredTable
 
@@ -34,15 +35,9 @@ def add_to_totals(table: StoredTable, increments: DataFrame, batch_id: int, maxi
     if not table.exists():
         table.upsert(increments, batch_id=batch_id)
         return
-
-    def updated(name: str, data_type: str) -> Column:
-        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
-        if name in (*table.key, table.partition):
-            return new
-        return (F.greatest(new, old) if name in maxima else new + or_else(old, 0)).cast(data_type).alias(name)
-
+    keys = [name for name in increments.columns if name in (*table.key, table.partition)]
+    merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in increments.columns if name not in keys]
     with cached(increments):
         stored = table.read(months_in(increments) if table.partition else None)
-        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in table.key]
-        pairs = increments.alias("new").join(stored.alias("old"), same_key, "left")
-        table.upsert(pairs.select(*(updated(*column) for column in increments.dtypes)), batch_id=batch_id)
+        touched = join_on(stored, increments.select(*table.key), table.key, "left_semi", match_nulls=True)
+        table.upsert(stack(touched, increments).groupBy(*keys).agg(*merged), batch_id=batch_id)

@@ -1,14 +1,19 @@
 """Tables kept current from the usage feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total
 from revpulse.functions.dates import reported_after_close, reporting_delay
+from revpulse.operators.checks import CLEAN_SIDE, QUARANTINED_SIDE, with_side
 from revpulse.operators.frames import stack
-from revpulse.operators.usage import CLEAN_SIDE, QUARANTINED_SIDE, daily_usage, sliding_windows, with_side
+from revpulse.operators.joins import not_yet_stored
+from revpulse.operators.usage import daily_usage, sliding_windows
+from revpulse.sources.formats import side_by_side
 from revpulse.sources.schemas import LOG_COLUMNS
-from revpulse.sources.scratch import cached, output_folder
+from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import ParquetTables
 from revpulse.streaming.feeds import read_feed, run_stream
@@ -71,7 +76,7 @@ def stream_dedup_logs(
     def on_batch(logs: DataFrame, batch_id: int) -> None:
         fresh = with_month(logs.select(*LOG_COLUMNS).distinct())
         if seen.exists():
-            fresh = fresh.join(seen.read(months_in(with_month(logs))), "log_id", "left_anti")
+            fresh = not_yet_stored(fresh, seen.read(months_in(with_month(logs))), "log_id")
         seen.append(fresh, batch_id)
 
     run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
@@ -92,9 +97,8 @@ def stream_quarantine(
     sides = {side: StoredTable(spark, f"{folder}/{side}") for side in (CLEAN_SIDE, QUARANTINED_SIDE)}
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
-        with cached(with_side(logs, accounts)) as sided:
-            for side, table in sides.items():
-                table.append(sided.where(F.col("side") == side), batch_id)
+        sided = with_side(logs, accounts)
+        side_by_side(spark, [partial(sides[side].append, sided.where(sided.side == side), batch_id) for side in sides])
 
     run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
     return stack(*(table.read() for table in sides.values())).select("side", *LOG_COLUMNS)

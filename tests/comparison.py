@@ -1,5 +1,7 @@
-"""Comparing a job's result with a SQL statement that DuckDB runs over the same files."""
+"""Comparing a job's result with expected rows, or with a SQL statement that DuckDB runs over the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,19 @@ from revpulse.crosscheck import statement
 from revpulse.sources.schemas import SCHEMAS
 
 
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or those columns of them, as sorted tuples with nulls first."""
+    picked = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints for the frame."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
@@ -28,14 +43,17 @@ def query(folder: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(actual: DataFrame, name: str, folder: Path | str) -> None:
-    """The frame holds exactly the rows that the named statement yields over the folder's tables."""
-    assert_same_rows(actual.toArrow(), query(folder, statement(name)))
+def assert_matches_statement(actual: DataFrame, name: str, folder: Path | str) -> int:
+    """The frame holds exactly the rows that the named statement yields. Returns how many those are."""
+    expected = query(folder, statement(name))
+    assert_same_rows(actual.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ by the noise of adding them up."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names, f"columns are {actual.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"types are {actual.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]
