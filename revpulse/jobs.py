@@ -14,6 +14,7 @@ from revpulse.plans import (
     detectors,
     estimates,
     executive,
+    growth,
     ingest,
     outreach,
     pulse,
@@ -31,7 +32,7 @@ _MODULES = (
     *(ingest, quality, audits),
     *(scorecards, refresh, validated_run, dashboard, executive),
     *(triage, outreach, detectors),
-    *(contracts, usage, estimates, pulse, retention, daily_revenue),
+    *(contracts, usage, estimates, pulse, retention, daily_revenue, growth),
     *(usage_tables, alerts, ratings, revenue),
     *(churn, colors, usage_patterns, risk_score),
 )

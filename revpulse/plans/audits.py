@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from revpulse.functions.amounts import array_total, credit_total, dollar_total, percent, ratio
+from revpulse.functions.amounts import array_total, credit_total, dollar_total, percent, ratio, two_decimals
 from revpulse.functions.basics import first_match, or_else
 from revpulse.functions.dates import covers
 from revpulse.functions.rules import always_over, burned_in_january, normalized_rep_id
@@ -18,6 +19,7 @@ from revpulse.operators.joins import lookup_join
 from revpulse.operators.periods import expanded_accounts
 from revpulse.operators.usage import credits_by_month
 from revpulse.policy import ANCHOR, YEAR
+from revpulse.sources.schemas import CSV_SCHEMAS
 from revpulse.sources.scratch import materialize
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import COMMIT
@@ -52,6 +54,39 @@ def dataset_audit(spark: SparkSession, source: Source) -> DataFrame:
     return audit
 
 
+def table_inventory(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each source table's row count and date range, the first check that a delivery is whole and fresh."""
+    tables = open_tables(spark, source)
+    tables.require(*CSV_SCHEMAS)
+
+    def summary(name: str) -> DataFrame:
+        dates = [field.name for field in CSV_SCHEMAS[name] if field.dataType == DateType()]
+        day = F.col(dates[0]) if dates else F.lit(None).cast("date")
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+
+    return stack(*map(summary, CSV_SCHEMAS))
+
+
+def audit_multi_contract_accounts(spark: SparkSession, source: Source, *, anchor: date = ANCHOR) -> DataFrame:
+    """List the account ids with several contracts, and the live revenue that the snapshot does not show.
+
+    The snapshot follows only the largest live contract; ``unshown_commit`` is what the other live ones add.
+    """
+    live = covers(anchor)
+    holdings = open_tables(spark, source).contracts.where(F.col("account_id").isNotNull()).groupBy("account_id")
+    return holdings.agg(
+        F.count("*").alias("contracts"),
+        F.count_if(live).alias("live_contracts"),
+        dollar_total(where=live).alias("live_commit"),
+        two_decimals(dollar_total(where=live) - F.max(F.when(live, F.col(COMMIT)))).alias("unshown_commit"),
+    ).where(F.col("contracts") > 1)
+
+
 def audit_orphan_ids(spark: SparkSession, source: Source) -> DataFrame:
     """List each usage id that is no account, with its volume and the account that was probably meant.
 

@@ -116,9 +116,10 @@ def allocate_commit_to_days(spark: SparkSession, source: Source, *, year: int =
     live = live_accounts(tables.accounts, tables.contracts, [date(year, 12, 31)])
     totals = live.select("account_id", hundredths(COMMIT).alias("cents")).where(F.col("cents") > 0)
     days = daily_usage(tables.usage.where(in_year(year))).withColumn("weight", hundredths("credits"))
+    # The windows need the days shuffled and sorted by account anyway, so a merge join comes for free.
     shares = (
         days.where(F.col("weight") > 0)
-        .join(totals, "account_id")
+        .join(totals.hint("merge"), "account_id")
         .withColumns({"weights": F.sum("weight").over(by_account()), "last_day": F.max("date").over(by_account())})
         .withColumn("share", _whole_share(F.col("cents"), F.col("weight"), F.col("weights")))
     )

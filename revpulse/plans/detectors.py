@@ -1,14 +1,16 @@
 """Detectors, each for one pattern that comes before churn or a billing dispute."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.errors import ConfigurationError
 from revpulse.functions import rules
-from revpulse.functions.amounts import array_total, ratio
+from revpulse.functions.amounts import array_total, credit_total, ratio
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import in_year, year_span
+from revpulse.functions.dates import in_window, in_year, year_span
 from revpulse.operators import checks
 from revpulse.operators.contracts import primary_credits
 from revpulse.operators.frames import stack
@@ -17,11 +19,18 @@ from revpulse.operators.periods import coverage_gaps, expansions
 from revpulse.operators.ratings import with_pulse
 from revpulse.operators.snapshot import snapshot, snapshot_from_totals
 from revpulse.operators.timeline import by_account, earlier_rows
-from revpulse.operators.usage import credits_by_month, daily_usage, last_two_windows, last_used_on, usage_to_date
+from revpulse.operators.usage import (
+    credits_by_month,
+    daily_usage,
+    last_two_windows,
+    last_used_on,
+    trailing_usage,
+    usage_to_date,
+)
 from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.tables import Source, Tables, open_tables
-from revpulse.vocabulary import COMMIT, CREDITS, GREEN, RED, YELLOW
+from revpulse.vocabulary import ACTIVATED, COMMIT, CREDITS, GREEN, RED, YELLOW
 
 # Scales a median absolute deviation so that the score reads like a z-score (Iglewicz and Hoaglin, 1993).
 _MAD_SCALE = 0.6745
@@ -53,6 +62,29 @@ def detect_spike_drop(
     )
 
 
+def detect_fading_activation(
+    spark: SparkSession,
+    source: Source,
+    *,
+    anchor: date = ANCHOR,
+    recent_days: int = 30,
+    policy: ActivationPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Find activated accounts whose pace in the last ``recent_days`` days would not pass the gate.
+
+    Older usage still carries them. They turn unactivated as it leaves the window, unless someone acts now.
+    """
+    if not 0 < recent_days < policy.window_days:
+        raise ConfigurationError(f"recent_days must lie inside the window of {policy.window_days} days")
+    tables = open_tables(spark, source)
+    recent = credit_total(where=in_window(anchor, recent_days)).alias("recent_credits")
+    totals = trailing_usage(tables.usage, [anchor], policy.window_days, recent)
+    rows = snapshot_from_totals(tables.accounts, tables.contracts, totals, [anchor], policy)
+    pace = rules.consumption_pct("recent_credits", replace(policy, window_days=recent_days))
+    fading = rows.where((F.col("activation_status") == ACTIVATED) & (pace < policy.gate_pct))
+    return fading.select("account_id", "rep_id", COMMIT, "consumption_pct", pace.alias("recent_pct"))
+
+
 def detect_month1_burn(
     spark: SparkSession, source: Source, *, year: int = YEAR, share: float = rules.BURN_SHARE
 ) -> DataFrame:

@@ -6,13 +6,14 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
 from revpulse.errors import MissingInputError
 from revpulse.functions.basics import first_match, or_else
 from revpulse.operators.changes import ledger_updates, opening_ledger, standing
 from revpulse.operators.frames import stack
 from revpulse.operators.joins import not_yet_stored
+from revpulse.operators.profiles import column_profiles
 from revpulse.sources.csv_records import ORIGIN, REASONS, accepted, parse_records, rejected
 from revpulse.sources.releases import publish
 from revpulse.sources.schemas import CONTRACT_COLUMNS, CSV_SCHEMAS, LOG_COLUMNS
@@ -35,7 +36,7 @@ def load_csv_exports(
     lines = open_tables(spark, source)["csv_lines"].where(F.col("dataset").isin(*CSV_SCHEMAS))
     delivered_files = materialize(lines.select("dataset", "file_name").distinct())
     _report_missing_datasets(delivered_files, require_all)
-    records = {dataset: parse_records(lines, dataset) for dataset in CSV_SCHEMAS}
+    records = parse_records(lines, *CSV_SCHEMAS)
     outputs = {dataset: accepted(rows) for dataset, rows in records.items()}
     outputs["rejected_lines"] = stack(*map(rejected, records.values()))
     written = publish(spark, output_folder(spark, output, "csv-load"), outputs)
@@ -59,28 +60,7 @@ def export_source_csv(spark: SparkSession, source: Source, *, output: str | None
     tables.require(*CSV_SCHEMAS)
     exports = {name: tables[name].select(*schema.names) for name, schema in CSV_SCHEMAS.items()}
     written = publish(spark, output_folder(spark, output, "csv-export"), exports, "csv")
-    return stack(*(profile_columns(rows, name) for name, rows in written.items()))
-
-
-def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column, the table's row count and the column's nulls, distinct values and control total."""
-
-    def magnitude(field: StructField) -> Column:
-        as_number = {StringType(): F.length, DateType(): F.unix_date}.get(field.dataType, F.col)
-        return as_number(field.name).cast("double")
-
-    profiles = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.name)).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
-            or_else(F.sum(magnitude(field)), 0.0).alias("total"),
-        )
-        for field in rows.schema
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return column_profiles(written)
 
 
 def append_usage_exports(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -92,7 +72,7 @@ def append_usage_exports(spark: SparkSession, source: Source, *, output: str | N
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "usage-load")
-    records = parse_records(tables["csv_lines"], "daily_usage_logs")
+    (records,) = parse_records(tables["csv_lines"], "daily_usage_logs").values()
     usage = StoredTable(spark, f"{folder}/usage")
     if not usage.exists():
         usage.replace(tables.usage)

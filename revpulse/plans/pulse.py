@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.amounts import credit_total, ratio
+from revpulse.functions.amounts import credit_total, dollar_total, ratio
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import in_year, year_span
-from revpulse.functions.rules import burned_in_january, color_for_usage
+from revpulse.functions.dates import in_window, in_year, year_span
+from revpulse.functions.rules import at_risk, burned_in_january, color_for_usage
 from revpulse.operators.contracts import primary_credits
 from revpulse.operators.frames import dates_between, for_each, with_every_group
 from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.ratings import daily_colors, with_pulse
+from revpulse.operators.reps import with_rep
 from revpulse.operators.snapshot import snapshot
 from revpulse.operators.timeline import as_of, by_account, with_usage_around
 from revpulse.operators.usage import credits_by_month, daily_usage, dated
@@ -20,7 +21,7 @@ from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import store
 from revpulse.sources.tables import Source, open_tables
-from revpulse.vocabulary import COLORS, CREDITS, GREEN, RED, STATUSES, UNKNOWN_COLOR
+from revpulse.vocabulary import COLORS, CREDITS, GREEN, ONBOARDING, RED, STATUSES, UNKNOWN_COLOR
 
 WEEKS_PER_MONTH = 4.33
 
@@ -69,6 +70,34 @@ def pulse_vs_system(
     )
 
 
+def rep_rating_quality(
+    spark: SparkSession,
+    source: Source,
+    *,
+    anchor: date = ANCHOR,
+    fresh_days: int = 28,
+    policy: ActivationPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Show how far each rep's ratings can be trusted, over their accounts that are past onboarding.
+
+    An account is ``unrated`` without a valid color from the last ``fresh_days`` days. Otherwise the rating
+    is ``too_rosy`` if it is Green on an unactivated account, and ``too_gloomy`` if Red on an activated one.
+    """
+    tables = open_tables(spark, source)
+    rows = snapshot(with_rep(tables.accounts, tables.reps), tables.contracts, tables.usage, [anchor], policy)
+    fresh = tables.ratings.where(in_window(anchor, fresh_days))
+    rated = with_pulse(rows.where(F.col("activation_status") != ONBOARDING), fresh, anchor)
+    color = F.col("health_color")
+    too_rosy = (color == GREEN) & at_risk()
+    return rated.groupBy("csm_id", "name", "region").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(~color.isin(*COLORS)).alias("unrated"),
+        F.count_if(too_rosy).alias("too_rosy"),
+        F.count_if((color == RED) & ~at_risk()).alias("too_gloomy"),
+        dollar_total(where=too_rosy).alias("hidden_risk_arr"),
+    )
+
+
 def reported_vs_measured_credits(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the weekly credits that reps report with what the meters measured in the same seven days.
 

@@ -88,14 +88,38 @@ def rep_work_queues(
     """
     tables = open_tables(spark, source)
     rows = snapshot(with_rep(tables.accounts, tables.reps), tables.contracts, tables.usage, [anchor], policy)
-    actions = tables["agent_actions"].withColumn("date", F.col("queued_at").cast("date"))
-    contacted = actions.where(in_window(anchor, quiet_days)).select("account_id").distinct()
+    contacted = _contacted_accounts(tables, anchor, quiet_days)
     waiting = routed_anomalies(rows, tables, anchor).join(contacted, "account_id", "left_anti")
     queues = top_per_group(waiting, "csm_id", _largest_first(), size, row_id="account_id")
     queue_length = F.col("group_size").alias("waiting_accounts")
     return queues.select("account_id", "csm_id", "position", queue_length, v.COMMIT, "flag", "action_text")
 
 
+def alert_coverage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    anchor: date = ANCHOR,
+    quiet_days: int = 30,
+    policy: ActivationPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Count the open alerts per region and flag, those with recent outreach, and the revenue left unattended."""
+    tables = open_tables(spark, source)
+    rows = snapshot(with_rep(tables.accounts, tables.reps), tables.contracts, tables.usage, [anchor], policy)
+    contacted = _contacted_accounts(tables, anchor, quiet_days).withColumn("contacted", F.lit(True))
+    return (
+        routed_anomalies(rows, tables, anchor)
+        .join(contacted, "account_id", "left")
+        .groupBy("region", "flag")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count("contacted").alias("with_outreach"),
+            dollar_total().alias("risk_arr"),
+            dollar_total(where=F.isnull("contacted")).alias("unattended_arr"),
+        )
+    )
+
+
 def risk_breakdown(
     spark: SparkSession, source: Source, *, anchor: date = ANCHOR, policy: ActivationPolicy = STANDARD_POLICY
 ) -> DataFrame:
@@ -124,6 +148,11 @@ def routed_anomalies(rows: DataFrame, tables: Tables, anchor: date) -> DataFrame
     return with_route(with_pulse(rows.where(at_risk()), tables.ratings, anchor))
 
 
+def _contacted_accounts(tables: Tables, anchor: date, days: int) -> DataFrame:
+    actions = tables["agent_actions"].withColumn("date", F.col("queued_at").cast("date"))
+    return actions.where(in_window(anchor, days)).select("account_id").distinct()
+
+
 def _largest_first() -> list[Column]:
     return [F.desc_nulls_last(v.COMMIT), F.asc("account_id")]
 

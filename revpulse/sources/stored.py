@@ -52,7 +52,8 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is already in the table, as it is when a restart replays it."""
-        return batch_id <= self._notes().get("batch_id", -1)
+        last_batch = self._notes().get("batch_id")
+        return last_batch is not None and batch_id <= last_batch
 
     def missing_partitions[T](self, values: Iterable[T]) -> list[T]:
         """Those of the partition values for which the table holds nothing."""
@@ -108,14 +109,14 @@ class StoredTable:
         contents: Contents = previous.get("contents", {}) if keep_partitions else {}
         with new_release(self.spark, self.path) as release:
             rows.write.parquet(release.folder, partitionBy=self.partition)
-            for name in self._written_partitions(release):
+            for name in self._written_partitions(release, rows.schema, adding=keep_rows and bool(contents)):
                 contents[name] = [*(contents.get(name, []) if keep_rows else []), release.number]
             release.notes.update(
                 schema=rows.schema.jsonValue(),
                 key=list(self.key),
                 partition=self.partition,
                 contents=contents,
-                batch_id=previous.get("batch_id", -1) if batch_id is None else batch_id,
+                batch_id=previous.get("batch_id") if batch_id is None else batch_id,
             )
 
     def _read(self, wanted: set[str] | None) -> DataFrame:
@@ -145,9 +146,10 @@ class StoredTable:
         same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"change.{name}")) for name in self.key]
         return base.alias("base").join(changes.alias("change"), same_key, "left_anti").unionByName(newest)
 
-    def _written_partitions(self, release: Release) -> list[str]:
+    def _written_partitions(self, release: Release, schema: StructType, adding: bool) -> list[str]:
         if self.partition is None:
-            return [""]
+            # Spark writes a file even for no rows, and adding such files would only slow the readers.
+            return [] if adding and self._scan([release.folder], schema).isEmpty() else [""]
         names = files.list_names(self.spark, release.folder)
         return [name for name in names if name.startswith(f"{self.partition}=")]
 

@@ -98,7 +98,7 @@ def overage_crossings(days: DataFrame, allowances: DataFrame, multiple: float) -
     """Per account and month, its usage and the first day on which that reached the limit, null if none did."""
     to_date = F.sum("credits").over(rows_so_far(Window.partitionBy(*_ACCOUNT_MONTH).orderBy("date")))
     return (
-        days.join(allowances, _ACCOUNT_MONTH)
+        days.join(allowances.hint("merge"), _ACCOUNT_MONTH)
         .withColumn("over_on", F.when(ratio(to_date, "monthly_credits") >= multiple, F.col("date")))
         .groupBy(*_ACCOUNT_MONTH, "monthly_credits")
         .agg(F.min("over_on").alias("crossed_on"), credit_total("credits").alias("month_credits"))

@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -83,7 +83,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     }
     texts = ["header", "", *reasons]
     lines = [(number, "daily_usage_logs", "f.csv", number, text) for number, text in enumerate(texts, start=1)]
-    records = parse_records(spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "daily_usage_logs")
+    (records,) = parse_records(spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "daily_usage_logs").values()
     assert dict(rows(records, "line_text", "reason")) == reasons
     assert rows(records.where("line_no = 3"), *LOG_COLUMNS) == [("L,1", ' say "hi" \\', day("2024-02-29"), -0.5)]
 

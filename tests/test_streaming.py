@@ -61,6 +61,16 @@ def test_a_crash_at_the_last_write_of_a_batch_changes_nothing(
     assert_matches_statement(JOBS[name](spark, source, output=output), name, source)
 
 
+@pytest.mark.parametrize(("name", "feed"), [stream[:2] for stream in STREAMS])
+def test_a_stream_can_start_before_its_first_file(spark, make_tables, output, name, feed):
+    tables = awkward_rows(seed=3)
+    source = make_tables(**{**tables, feed: None})
+    Path(source, f"{feed}.parquet").mkdir()
+    assert_matches_statement(JOBS[name](spark, source, output=output), name, make_tables(**{**tables, feed: []}))
+    deliver(source, feed, tables[feed])
+    assert_matches_statement(JOBS[name](spark, source, output=output), name, source)
+
+
 def test_a_batch_writes_only_the_days_it_changes(spark, one_account, output):
     deliver(one_account, USAGE, [log("A", used_on, 1.0) for used_on in ("2026-01-01", "2026-01-02", "2026-05-01")])
     stream_daily_usage(spark, one_account, output=output)
