@@ -20,19 +20,22 @@ from revpulse.errors import DataQualityError, RevpulseError
 from revpulse.jobs import JOBS
 from revpulse.policy import ActivationPolicy
 from revpulse.session import get_session
-from revpulse.sources.formats import write_files
+from revpulse.sources.releases import ROWS, publish, publish_to_catalog
 from revpulse.sources.tables import CatalogTables, CsvTables, ParquetTables, Tables
 
 _SOURCES: dict[str, Callable[[SparkSession, str], Tables]] = {
     "parquet": ParquetTables,
-    "csv": CsvTables.in_folder,
+    "csv": CsvTables,
     "catalog": CatalogTables,
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    if arguments.view and not arguments.save:
+        parser.error("--view needs --save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("revpulse").setLevel(logging.INFO)
     job = JOBS[arguments.job]
@@ -57,9 +60,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder of input tables, or a database of the catalog")
         command.add_argument("--source-format", choices=_SOURCES, default="parquet")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-        command.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
-        command.add_argument("--save-table", metavar="NAME", help="create or replace this catalog table")
+        command.add_argument("--save", metavar="FOLDER", help="publish the result here, replacing an earlier one")
+        saved_as = command.add_mutually_exclusive_group()
+        saved_as.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
+        saved_as.add_argument("--view", metavar="NAME", help="point this catalog view at the saved result")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
         group = command.add_argument_group("job parameters")
         for parameter in _keyword_parameters(job):
@@ -108,9 +112,9 @@ def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.save:
-        write_files(result, arguments.save, arguments.save_format)
-    if arguments.save_table:
-        result.write.mode("overwrite").saveAsTable(arguments.save_table)
-    if not (arguments.save or arguments.save_table):
+    if arguments.view:
+        publish_to_catalog(result, arguments.save, arguments.view)
+    elif arguments.save:
+        publish(result.sparkSession, arguments.save, {ROWS: result}, arguments.save_format)
+    else:
         result.show(arguments.show, truncate=40)

@@ -30,8 +30,16 @@ def merged_periods(contracts: DataFrame) -> DataFrame:
     Equal contracts that end before they start overlap nothing, not even each other. They are kept here as
     one row that stands for ``contracts`` periods, of which ``island_id`` numbers the last.
     """
+    # Contracts that start together always merge, unless they end before they start.
+    apart = F.when(_ends_before_start(), F.col("end_date"))
+    starts = _dated(contracts).groupBy("account_id", "start_date", apart).agg(
+        F.max("end_date").alias("end_date"),
+        F.count("*").alias("contracts"),
+        F.sum(exact(COMMIT)).alias("commit"),
+        F.sum(or_else(MONTHLY_CREDITS, 0)).alias("monthly_credits"),
+    )
     return (
-        _terms_in_islands(contracts)
+        _with_islands(starts)
         .groupBy("account_id", "island_id")
         .agg(
             F.min("start_date").alias("start_date"),
@@ -74,7 +82,7 @@ def periods_in_windows(periods: DataFrame, anchors: Sequence[date], days: int) -
 def expansions(contracts: DataFrame) -> DataFrame:
     """The contracts that join an island, each compared with the contract that opened it."""
     first_of_term = F.min(F.struct("contract_id", COMMIT)).alias("first")
-    terms = _terms_in_islands(contracts, first_of_term)
+    terms = _with_islands(_dated(contracts).groupBy(*_TERM).agg(F.count("*").alias("contracts"), first_of_term))
     opener = F.last(F.when(F.col("opens") > 0, F.col("first")), ignorenulls=True)
     terms = terms.select(*_TERM, "reach", "first", opener.over(rows_so_far(_term_order())).alias("base"))
     leads_term = F.col("contract_id") == F.col("first.contract_id")
@@ -153,18 +161,12 @@ def entitlement_stretches(contracts: DataFrame) -> DataFrame:
     return stretches.where(F.col("live_contracts") > 0)
 
 
-def _terms_in_islands(contracts: DataFrame, *measures: Column) -> DataFrame:
-    """Terms with their ``reach`` (latest earlier end), the islands each ``opens``, and its ``island_id``."""
-    terms = (
-        contracts.dropna(subset=list(_TERM))
-        .groupBy(*_TERM)
-        .agg(
-            F.count("*").alias("contracts"),
-            F.sum(exact(COMMIT)).alias("commit"),
-            F.sum(or_else(MONTHLY_CREDITS, 0)).alias("monthly_credits"),
-            *measures,
-        )
-    )
+def _dated(contracts: DataFrame) -> DataFrame:
+    return contracts.dropna(subset=list(_TERM))
+
+
+def _with_islands(terms: DataFrame) -> DataFrame:
+    """Add each term's ``reach`` (the latest earlier end), the islands it ``opens`` and its ``island_id``."""
     joins_earlier = F.col("start_date") <= F.col("reach")
     return (
         terms.withColumn("reach", F.max("end_date").over(earlier_rows(_term_order())))

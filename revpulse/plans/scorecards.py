@@ -66,7 +66,7 @@ def scorecard_backfill(
     for offset in range(0, len(pending), anchors_per_step):
         step = pending[offset : offset + anchors_per_step]
         rows = scorecard(tables.accounts, tables.contracts, tables.usage, step, policy)
-        history.replace_partitions(rows.select("anchor_date", "account_id", *AMOUNTS))
+        history.replace_partitions(rows.select("anchor_date", "account_id", *AMOUNTS), step)
     return history.read(anchors)
 
 

@@ -55,12 +55,12 @@ def triage_table(
 ) -> DataFrame:
     """Deliver the triage table as JSON: pinned accounts first, then the ``size`` largest unactivated ones.
 
-    A pin in ``pinned_accounts`` lifts every account of that name to the top, and its rule can override
-    the routing.
+    A pin in the optional table ``pinned_accounts`` lifts every account of that name to the top, and its
+    rule can override the routing.
     """
     tables = open_tables(spark, source)
     anchor = quarter_end(year, quarter)
-    pins = tables["pinned_accounts"].withColumn("pinned", F.lit(True))
+    pins = tables.optional("pinned_accounts").withColumn("pinned", F.lit(True))
     accounts = accounts_in_slice(tables.accounts, tables.reps, region, segment)
     accounts = lookup_join(accounts, pins, ["company_name"], "left").fillna({"pinned": False})
     pinned = F.col("pinned")

@@ -40,7 +40,7 @@ def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) ->
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str | None
+    spark: SparkSession, path: str | list[str], schema: StructType, file_format: str = "parquet", **options: str | None
 ) -> DataFrame:
     """Read files under a declared schema. ``options`` override the defaults; None unsets one."""
     merged = {**_READ_OPTIONS.get(file_format, {}), **options}

@@ -20,6 +20,9 @@ from revpulse.sources.formats import read_files, side_by_side, write_files
 
 VERSION = "version"
 
+# The folder inside a release that consists of a single table.
+ROWS = "rows"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -81,4 +84,13 @@ def publish(
 
 def publish_json(frame: DataFrame, path: str) -> DataFrame:
     """Publish one JSON document per row, in the frame's order, and return the rows as read back."""
-    return publish(frame.sparkSession, path, {"rows": frame}, "json")["rows"]
+    return publish(frame.sparkSession, path, {ROWS: frame}, "json")[ROWS]
+
+
+def publish_to_catalog(frame: DataFrame, path: str, name: str) -> None:
+    """Publish the rows as Parquet and create or replace the catalog view ``name`` over them."""
+    spark = frame.sparkSession
+    publish(spark, path, {ROWS: frame})
+    location = files.qualified(spark, f"{current_release(spark, path).folder}/{ROWS}").replace("`", "``")
+    view = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")

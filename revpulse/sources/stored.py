@@ -4,8 +4,9 @@ Every write is one release (see :mod:`revpulse.sources.releases`) that holds onl
 notes list the versions that make up each partition, and a keyed table is read as the newest row per key.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,6 @@ MAX_VERSIONS_PER_PARTITION = 12
 _DELETED = "_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Partition folder ("" in a table without partitions) -> the versions that hold its rows, oldest first.
-Contents = dict[str, list[int]]
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -55,9 +53,9 @@ class StoredTable:
         last_batch = self._notes().get("batch_id")
         return last_batch is not None and batch_id <= last_batch
 
-    def missing_partitions[T](self, values: Iterable[T]) -> list[T]:
+    def missing_partitions(self, values: Iterable[date]) -> list[date]:
         """Those of the partition values for which the table holds nothing."""
-        contents = self._notes().get("contents", {})
+        contents = self._contents()
         return [value for value in values if self._partition_folder(value) not in contents]
 
     def unused_folders(self) -> list[str]:
@@ -74,11 +72,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of it."""
-        self._write(rows, keep_partitions=False, keep_rows=False)
+        self._write(rows, superseded=set(self._contents()))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone."""
-        self._write(rows, keep_rows=False)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
+        """Replace the given partitions by ``rows`` and leave the others alone."""
+        self._write(rows, superseded={self._partition_folder(value) for value in partitions})
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, unless the micro-batch ``batch_id`` has added them before."""
@@ -88,29 +86,25 @@ class StoredTable:
     def upsert(self, rows: DataFrame, delete_when: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace one row per key; rows that meet ``delete_when`` remove their key instead."""
         self._write(rows, delete_when=delete_when, batch_id=batch_id)
-        contents = self._notes()["contents"]
-        crowded = {name for name, numbers in contents.items() if len(numbers) > MAX_VERSIONS_PER_PARTITION}
+        crowded = {name for name, numbers in self._contents().items() if len(numbers) > MAX_VERSIONS_PER_PARTITION}
         if crowded:
-            self.replace_partitions(self._read(crowded))
+            self._write(self._read(crowded), superseded=crowded)
 
     def _write(
         self,
         rows: DataFrame,
-        *,
-        keep_partitions: bool = True,
-        keep_rows: bool = True,
+        superseded: Collection[str] = (),
         delete_when: Column | None = None,
         batch_id: int | None = None,
     ) -> None:
         if self.key:
-            deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-            rows = rows.withColumn(_DELETED, deleted)
+            rows = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
         previous = self._notes()
-        contents: Contents = previous.get("contents", {}) if keep_partitions else {}
+        contents = {name: numbers for name, numbers in previous.get("contents", {}).items() if name not in superseded}
         with new_release(self.spark, self.path) as release:
             rows.write.parquet(release.folder, partitionBy=self.partition)
-            for name in self._written_partitions(release, rows.schema, adding=keep_rows and bool(contents)):
-                contents[name] = [*(contents.get(name, []) if keep_rows else []), release.number]
+            for name in self._written_partitions(release, rows.schema, adding=bool(contents)):
+                contents.setdefault(name, []).append(release.number)
             release.notes.update(
                 schema=rows.schema.jsonValue(),
                 key=list(self.key),
@@ -156,6 +150,10 @@ class StoredTable:
     def _partition_folder(self, value: object) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"
 
+    def _contents(self) -> dict[str, list[int]]:
+        """Per partition folder ("" in a table without partitions), the versions that hold its rows, oldest first."""
+        return self._notes().get("contents", {})
+
     def _notes(self) -> dict:
         release = find_release(self.spark, self.path)
         return release.notes if release else {}

@@ -1,7 +1,6 @@
 """The input tables, wherever they are kept: Parquet, CSV, a catalog or DataFrames."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from revpulse.errors import MissingInputError, SchemaMismatchError
 from revpulse.sources import files
+from revpulse.sources.csv_records import read_lines
 from revpulse.sources.formats import read_files
 from revpulse.sources.schemas import CSV_SCHEMAS, SCHEMAS
 
@@ -39,6 +39,10 @@ class Tables(ABC):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """The table, or an empty one if it is not there."""
+        return self[name] if self.exists(name) else self.spark.createDataFrame([], self.schemas[name]).limit(0)
+
     def require(self, *names: str) -> None:
         """Raise an error that names every one of these tables that is missing."""
         missing = [name for name in names if not self.exists(name)]
@@ -109,29 +113,34 @@ class ParquetTables(Tables):
 
 
 class CsvTables(Tables):
-    """Tables kept as headered CSV, at one path per table name. A malformed line fails the read."""
+    """Tables kept as headered CSV in one folder.
 
-    schemas = CSV_SCHEMAS
+    A file or subfolder belongs to the table that its name starts with, in any letter case. A malformed line
+    fails the read; to set such lines aside instead, load the table ``csv_lines``, which holds all raw lines.
+    """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str]) -> None:
-        super().__init__(spark)
-        self.paths = paths
+    schemas = SCHEMAS | CSV_SCHEMAS
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "CsvTables":
-        """The tables of a folder that holds ``<name>.csv`` files or, as an export does, ``<name>`` folders."""
-        names = files.list_names(spark, folder)
-        return cls(spark, {name.removesuffix(".csv"): f"{folder}/{name}" for name in names})
+    def __init__(self, spark: SparkSession, folder: str | PathLike) -> None:
+        super().__init__(spark)
+        self.folder = str(folder).rstrip("/")
+        self._entries = files.list_names(spark, self.folder)
 
     def __str__(self) -> str:
-        return "the CSV files"
+        return f"the CSV files of {self.folder}"
+
+    def paths(self, name: str) -> list[str]:
+        """The table's files and folders."""
+        return [f"{self.folder}/{entry}" for entry in self._entries if entry.lower().startswith(name)]
 
     def exists(self, name: str) -> bool:
-        return name in self.paths and files.exists(self.spark, self.paths[name])
+        return any(map(self.paths, CSV_SCHEMAS if name == "csv_lines" else [name]))
 
     def _open(self, name: str) -> DataFrame:
+        if name == "csv_lines":
+            return read_lines(self.spark, {each: self.paths(each) for each in CSV_SCHEMAS if self.exists(each)})
         # Other systems end their lines in other ways, so the line end is detected.
-        return read_files(self.spark, self.paths[name], self.schemas[name], "csv", lineSep=None)
+        return read_files(self.spark, self.paths(name), self.schemas[name], "csv", lineSep=None)
 
 
 class CatalogTables(Tables):

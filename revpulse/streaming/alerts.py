@@ -15,7 +15,7 @@ from revpulse.operators.usage import daily_usage, dated
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import ParquetTables, Tables
+from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
 from revpulse.streaming.totals import MONTH, add_to_totals, monthly_table, months_in, with_month
 from revpulse.vocabulary import COMMIT, MONTHLY_CREDITS
@@ -26,7 +26,7 @@ _ACCOUNT_MONTH = ["account_id", MONTH]
 
 def stream_interventions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     anchor: date = ANCHOR,
     policy: ActivationPolicy = STANDARD_POLICY,
@@ -40,7 +40,7 @@ def stream_interventions(
     only the accounts in it and withdraws the alerts of those it lifts over the gate. Contracts and ratings
     are taken as they were at the first start.
     """
-    tables = ParquetTables(spark, source)
+    tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output, 'open-alerts')}/{anchor}"
     watched = StoredTable(spark, f"{folder}/watched")
     alerts = StoredTable(spark, f"{folder}/alerts", key=["account_id"])
@@ -65,7 +65,7 @@ def stream_interventions(
 
 def stream_overage_alerts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     multiple: float = OVERAGE_RATIO,
     output: str | None = None,
@@ -77,10 +77,10 @@ def stream_overage_alerts(
     A late or negative log can move the day of the crossing or undo it. So the daily totals are stored, and
     each account's month that a micro-batch touches is judged again from them.
     """
-    tables = ParquetTables(spark, source)
+    tables = open_tables(spark, source)
     folder = output_folder(spark, output, "overage-alerts")
     days = monthly_table(spark, f"{folder}/days", key=["account_id", "date"])
-    alerts = StoredTable(spark, f"{folder}/alerts", key=_ACCOUNT_MONTH)
+    alerts = monthly_table(spark, f"{folder}/alerts", key=_ACCOUNT_MONTH)
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
         add_to_totals(days, with_month(daily_usage(logs)), batch_id)

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from revpulse.operators.ratings import latest_ratings
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import ParquetTables
+from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
 
 
 def stream_latest_pulse(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -20,6 +20,6 @@ def stream_latest_pulse(
     """Keep each account id's newest rating current. An older rating that is entered late does not displace it."""
     folder = output_folder(spark, output, "latest-pulse")
     current = StoredTable(spark, folder, key=["account_id"])
-    ratings = read_feed(ParquetTables(spark, source), "account_health", files_per_batch)
+    ratings = read_feed(open_tables(spark, source), "account_health", files_per_batch)
     run_stream(latest_ratings(ratings), folder, lambda updated, _: current.upsert(updated), every)
     return current.read()

@@ -14,7 +14,7 @@ from revpulse.operators.reps import with_rep
 from revpulse.policy import ANCHOR
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import ParquetTables
+from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
 from revpulse.streaming.totals import add_to_totals
 from revpulse.vocabulary import COMMIT
@@ -22,7 +22,7 @@ from revpulse.vocabulary import COMMIT
 
 def stream_contracted_arr(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     anchor: date = ANCHOR,
     output: str | None = None,
@@ -35,7 +35,7 @@ def stream_contracted_arr(
     contribute now is added. Accounts without a matching rep are totalled under a null ``csm_id``. Accounts
     stay with the rep they had at the first start.
     """
-    tables = ParquetTables(spark, source)
+    tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output, 'contracted-revenue')}/{anchor}"
     owners = StoredTable(spark, f"{folder}/owners")
     ledger = StoredTable(spark, f"{folder}/contracts", key=["contract_id"])

@@ -15,14 +15,14 @@ from revpulse.sources.formats import side_by_side
 from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import ParquetTables
+from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
 from revpulse.streaming.totals import MONTH, add_to_totals, monthly_table, months_in, with_month
 
 
 def stream_daily_usage(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -41,7 +41,7 @@ def stream_daily_usage(
 
 def stream_rolling_30d(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -60,7 +60,7 @@ def stream_rolling_30d(
 
 def stream_dedup_logs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -85,7 +85,7 @@ def stream_dedup_logs(
 
 def stream_quarantine(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -93,7 +93,7 @@ def stream_quarantine(
 ) -> DataFrame:
     """Append arriving logs to ``<output>/clean`` or, if their account is unknown, to ``<output>/quarantined``."""
     folder = output_folder(spark, output, "usage-routing")
-    accounts = ParquetTables(spark, source).accounts
+    accounts = open_tables(spark, source).accounts
     sides = {side: StoredTable(spark, f"{folder}/{side}") for side in (CLEAN_SIDE, QUARANTINED_SIDE)}
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
@@ -106,7 +106,7 @@ def stream_quarantine(
 
 def stream_late_logs(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     wait_days: int = 1,
     output: str | None = None,
@@ -137,5 +137,5 @@ def stream_late_logs(
     return days.read()
 
 
-def _usage_feed(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    return read_feed(ParquetTables(spark, source), "daily_usage_logs", files_per_batch)
+def _usage_feed(spark: SparkSession, source: Source, files_per_batch: int | None) -> DataFrame:
+    return read_feed(open_tables(spark, source), "daily_usage_logs", files_per_batch)

@@ -18,9 +18,10 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "--grace-days" in capsys.readouterr().out
 
 
-def test_options_reach_the_job(spark, five_accounts, output):
+def test_options_reach_the_job_and_the_view_follows_the_newest_result(spark, five_accounts, output, tmp_path):
+    command = ["account_health_scorecard", five_accounts, "--save", str(tmp_path / "saved"), "--view", "scorecard"]
     options = ["--anchor", "2026-10-31", "--window-days", "30", "--gate-pct", "100", "--output", output]
-    assert main(["account_health_scorecard", five_accounts, *options, "--save-table", "scorecard"]) == 0
+    assert main(command) == main([*command, *options]) == 0
     assert rows(read_stored(spark, output).where("activated_arr > 0"), "account_id") == [("A2",)]
     assert rows(spark.table("scorecard")) == rows(read_stored(spark, output))
 

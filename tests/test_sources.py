@@ -12,26 +12,43 @@ from revpulse.errors import ConfigurationError, MissingInputError, SchemaMismatc
 from revpulse.plans.audits import dataset_audit
 from revpulse.plans.dashboard import snapshot_master
 from revpulse.plans.ingest import export_source_csv, load_csv_exports
+from revpulse.plans.triage import triage_table
 from revpulse.plans.validated_run import validated_scorecard_run
 from revpulse.sources.csv_records import parse_records
 from revpulse.sources.releases import current_release, publish
 from revpulse.sources.schemas import CSV_SCHEMAS, LOG_COLUMNS, SCHEMAS
 from revpulse.sources.scratch import output_folder, shared_folder
 from revpulse.sources.tables import CatalogTables, CsvTables, FrameTables, ParquetTables
+from tests import datasets
 from tests.comparison import assert_matches_statement, rows
 from tests.datasets import day
 
 
 def test_jobs_run_on_an_export_of_the_tables(spark, five_accounts, output):
     export_source_csv(spark, five_accounts, output=output)
-    exported = CsvTables.in_folder(spark, current_release(spark, output).folder)
+    exported = CsvTables(spark, current_release(spark, output).folder)
     assert_matches_statement(snapshot_master(spark, exported), "snapshot_master", five_accounts)
 
 
-def test_csv_files_may_have_any_name_and_line_end(spark, tmp_path):
-    (tmp_path / "Reps.csv").write_bytes(b'csm_id,name,region,segment\r\nCSM-1,"Doe, J.",EMEA,Enterprise\r\n')
-    tables = CsvTables(spark, {"csm_rep": str(tmp_path / "Reps.csv")})
-    assert rows(tables.reps) == [("CSM-1", "Doe, J.", "EMEA", "Enterprise")]
+def test_csv_files_are_found_by_the_start_of_their_name_and_may_have_any_line_end(spark, tmp_path):
+    (tmp_path / "CSM_Rep_data.csv").write_bytes(b'csm_id,name,region,segment\r\nCSM-1,"Doe, J.",EMEA,Enterprise\r\n')
+    assert rows(CsvTables(spark, tmp_path).reps) == [("CSM-1", "Doe, J.", "EMEA", "Enterprise")]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    for name, length in [("accounts_1.csv", 900), ("contracts_1.csv", 3)]:
+        (tmp_path / name).write_text("".join(f"{number},,,\n" for number in range(1, length + 1)))
+    tables = CsvTables(spark, tmp_path)
+    assert all(text == f"{number},,," for number, text in rows(tables["csv_lines"], "line_no", "line_text"))
+    outcomes = rows(load_csv_exports(spark, tables), "dataset", "loaded", "bad_shape")
+    assert outcomes == [("accounts", 899, 0), ("contracts", 0, 2)]
+
+
+def test_triage_needs_no_table_of_pins(spark, make_tables):
+    source = make_tables(**{**datasets.five_accounts(), "pinned_accounts": None})
+    assert rows(triage_table(spark, source), "position", "account") == [(1, "Silent"), (2, "Burst")]
 
 
 def test_jobs_run_on_catalog_tables_and_on_frames(spark, five_accounts):
@@ -82,7 +99,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         '"",A,2026-01-01,1': "no_key",
     }
     texts = ["header", "", *reasons]
-    lines = [(number, "daily_usage_logs", "f.csv", number, text) for number, text in enumerate(texts, start=1)]
+    lines = [("daily_usage_logs", "f.csv", number, text) for number, text in enumerate(texts, start=1)]
     (records,) = parse_records(spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "daily_usage_logs").values()
     assert dict(rows(records, "line_text", "reason")) == reasons
     assert rows(records.where("line_no = 3"), *LOG_COLUMNS) == [("L,1", ' say "hi" \\', day("2024-02-29"), -0.5)]
@@ -99,7 +116,7 @@ def test_a_load_writes_typed_tables_and_rejected_lines(spark, small, output):
 
 
 def test_a_load_names_the_data_sets_that_were_not_delivered(spark, make_tables, caplog):
-    source = make_tables(csv_lines=[(n, name, "f.csv", 1, "header") for n, name in enumerate(list(CSV_SCHEMAS)[2:])])
+    source = make_tables(csv_lines=[(name, "f.csv", 1, "header") for name in list(CSV_SCHEMAS)[2:]])
     with pytest.raises(MissingInputError, match="for: csm_rep, accounts$"):
         load_csv_exports(spark, source, require_all=True)
     assert load_csv_exports(spark, source).count() == 3

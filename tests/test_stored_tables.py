@@ -47,7 +47,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, frame, ou
 def test_replacing_partitions_leaves_the_others(spark, frame, output):
     table = StoredTable(spark, output, partition="month")
     table.replace(frame(("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", None, 3)))
-    table.replace_partitions(frame(("d", FEBRUARY, 4)))
+    table.replace_partitions(frame(("d", FEBRUARY, 4)), [FEBRUARY])
     assert rows(read_stored(spark, output)) == [("a", JANUARY, 1), ("c", None, 3), ("d", FEBRUARY, 4)]
     assert table.missing_partitions([JANUARY, day("2026-03-01")]) == [day("2026-03-01")]
     assert rows(table.read([None])) == [("c", None, 3)]
