@@ -43,9 +43,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         options = _job_options(job, arguments)
         spark = get_session(arguments.master)
         result = job(spark, _SOURCES[arguments.source_format](spark, arguments.source), **options)
+    except DataQualityError as failure:
+        _deliver(failure.result, arguments)
+        return 1
     except RevpulseError as error:
         print(f"{arguments.job}: {error}", file=sys.stderr)
-        return 1 if isinstance(error, DataQualityError) else 2
+        return 2
     _deliver(result, arguments)
     return 0
 

@@ -1,5 +1,7 @@
 """Errors that a caller can act on."""
 
+from pyspark.sql import DataFrame
+
 
 class RevpulseError(Exception):
     """Base class of this library's errors."""
@@ -14,7 +16,11 @@ class SchemaMismatchError(RevpulseError):
 
 
 class DataQualityError(RevpulseError):
-    """A data assertion found offending rows."""
+    """A data assertion failed. ``result`` is what its job would have returned."""
+
+    def __init__(self, message: str, result: DataFrame) -> None:
+        super().__init__(message)
+        self.result = result
 
 
 class ConfigurationError(RevpulseError, ValueError):

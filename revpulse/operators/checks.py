@@ -50,14 +50,13 @@ def large_and_live(anchor: date, min_commit: float) -> Column:
 
 def with_side(usage: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``side``: clean if the log's account exists, otherwise quarantined."""
-    ids = accounts.select("account_id")
-    if is_small(ids):
-        clean = F.col("_listed").isNotNull()
-    else:
-        ids = usage.select("account_id").distinct().join(ids, "account_id", "left_anti")
-        clean = F.col("_listed").isNull() & F.col("account_id").isNotNull()
-    marked = lookup_join(usage, ids.withColumn("_listed", F.lit(True)), ["account_id"], "left")
-    return marked.select(*usage.columns, F.when(clean, CLEAN_SIDE).otherwise(QUARANTINED_SIDE).alias("side"))
+    if is_small(accounts):
+        known = accounts.select("account_id", F.lit(CLEAN_SIDE).alias("side"))
+        return lookup_join(usage, known, ["account_id"], "left").withColumn("side", or_else("side", QUARANTINED_SIDE))
+    unknown = usage.select("account_id").distinct().join(accounts, "account_id", "left_anti")
+    marked = lookup_join(usage, unknown.withColumn("side", F.lit(QUARANTINED_SIDE)), ["account_id"], "left")
+    side = F.when(F.isnull("account_id"), QUARANTINED_SIDE).otherwise(or_else("side", CLEAN_SIDE))
+    return marked.withColumn("side", side)
 
 
 def orphaned_usage(usage: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -112,6 +111,7 @@ def _logs_within(usage: DataFrame, gaps: DataFrame) -> DataFrame:
         return (F.col("gap_from").isNull() | (last >= F.col("gap_from"))) & or_else(first <= F.col("gap_to"), True)
 
     if not is_small(gaps):
+        # An undated log leaves its account's span open at the start.
         first_day = F.when(F.count("date") == F.count("*"), F.min("date"))
         spans = usage.groupBy("account_id").agg(first_day.alias("first_day"), F.max("date").alias("last_day"))
         gaps = join_on(gaps, spans, ["account_id"], "left_semi", reaches_gap(F.col("first_day"), F.col("last_day")))

@@ -21,7 +21,7 @@ from revpulse.operators.usage import credits_by_month
 from revpulse.policy import ANCHOR, YEAR
 from revpulse.sources.schemas import CSV_SCHEMAS
 from revpulse.sources.scratch import materialize
-from revpulse.sources.tables import Source, open_tables
+from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import COMMIT
 
 log = logging.getLogger(__name__)
@@ -142,35 +142,36 @@ def edge_case_verification(spark: SparkSession, source: Source, *, year: int = Y
     and logs long after the last contract, by the same rules as the detectors.
     """
     tables = open_tables(spark, source)
+    months, allowance = F.col("by_month"), F.col("monthly_credits")
+    burned, over = burned_in_january(months, allowance), always_over(months, allowance)
+    unused, unknown = F.isnull("logs"), F.isnull("known")
+    late_logs = checks.post_contract_usage(tables.usage, tables.accounts, tables.contracts)
+
+    def count_of(rows: DataFrame) -> Column:
+        return rows.agg(F.count("*")).scalar()
+
+    return _year_by_id(tables, year).agg(
+        F.count_if(burned).alias("spike_accounts"),
+        ratio(credit_total(months[0], burned), credit_total(array_total(months), burned)).alias("month1_share"),
+        F.count_if(unused).alias("shelfware_accounts"),
+        ratio(dollar_total("signed", unused), F.sum(F.when(unused, F.col("priced")))).alias("avg_shelfware_commit"),
+        F.count_if(over).alias("overage_accounts"),
+        F.min(F.when(over, ratio(F.array_min(months), allowance))).alias("min_overage_ratio"),
+        F.max(F.when(over, ratio(F.array_max(months), allowance))).alias("max_overage_ratio"),
+        count_of(expanded_accounts(tables.contracts)).alias("expansion_accounts"),
+        or_else(F.sum(F.when(unknown, F.col("logs"))), 0).alias("orphan_logs"),
+        count_of(late_logs).alias("post_contract_logs"),
+    )
+
+
+def _year_by_id(tables: Tables, year: int) -> DataFrame:
+    """Every account and every other usage id, with its monthly usage, allowance and signed commits."""
     commits = tables.contracts.groupBy("account_id").agg(
         dollar_total().alias("signed"), F.count(COMMIT).alias("priced")
     )
-    accounts = (
+    return (
         tables.accounts.select("account_id", F.lit(True).alias("known"))
         .join(primary_credits(tables.contracts, year), "account_id", "left")
         .join(commits, "account_id", "left")
+        .join(credits_by_month(tables.usage, year, F.count("*").alias("logs")), "account_id", "full")
     )
-    ids = accounts.join(credits_by_month(tables.usage, year, F.count("*").alias("logs")), "account_id", "full")
-    months, allowance = F.col("by_month"), F.col("monthly_credits")
-    burned, over, unused = burned_in_january(months, allowance), always_over(months, allowance), F.col("logs").isNull()
-
-    def total(value: Column, where: Column) -> Column:
-        return or_else(F.sum(F.when(where, value)), 0)
-
-    late_logs = checks.post_contract_usage(tables.usage, tables.accounts, tables.contracts)
-    parts = stack(
-        ids.agg(
-            F.count_if(burned).alias("spike_accounts"),
-            ratio(total(months[0], burned), total(array_total(months), burned)).alias("month1_share"),
-            F.count_if(unused).alias("shelfware_accounts"),
-            ratio(dollar_total("signed", unused), total(F.col("priced"), unused)).alias("avg_shelfware_commit"),
-            F.count_if(over).alias("overage_accounts"),
-            F.min(F.when(over, ratio(F.array_min(months), allowance))).alias("min_overage_ratio"),
-            F.max(F.when(over, ratio(F.array_max(months), allowance))).alias("max_overage_ratio"),
-            F.lit(None).cast("bigint").alias("expansion_accounts"),
-            total(F.col("logs"), F.col("known").isNull()).alias("orphan_logs"),
-        ),
-        expanded_accounts(tables.contracts).agg(F.count("*").alias("expansion_accounts")),
-        late_logs.agg(F.count("*").alias("post_contract_logs")),
-    )
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))

@@ -5,7 +5,7 @@ failed, after all of them have run, so that a scheduler can hold back the jobs d
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from revpulse.errors import DataQualityError
 from revpulse.functions.amounts import credit_total
-from revpulse.functions.basics import or_else
+from revpulse.functions.basics import ColumnOrName, or_else
 from revpulse.operators import checks
 from revpulse.operators.frames import stack, tally_by_account
 from revpulse.operators.ranking import sorted_rows
@@ -46,7 +46,7 @@ def dq_orphaned_usage(spark: SparkSession, source: Source, *, strict: bool = Fal
     tables = open_tables(spark, source)
     rows = checks.orphaned_usage(tables.usage, tables.accounts)
     rows = rows.select("log_id", F.col("account_id").alias("unknown_account_id"), "date", CREDITS)
-    return sorted_rows(_assert_empty("orphaned_usage", rows, strict), "unknown_account_id", "date", "log_id")
+    return _assert_empty("orphaned_usage", rows, ["unknown_account_id", "date", "log_id"], strict)
 
 
 def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -57,7 +57,7 @@ def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False)
     tables = open_tables(spark, source)
     rows = checks.rogue_usage(tables.usage, tables.accounts, tables.contracts)
     rows = rows.select("log_id", "account_id", F.col("date").alias("usage_date"), CREDITS, "latest_contract_end_date")
-    return sorted_rows(_assert_empty("rogue_out_of_contract_usage", rows, strict), "account_id", "usage_date", "log_id")
+    return _assert_empty("rogue_out_of_contract_usage", rows, ["account_id", "usage_date", "log_id"], strict)
 
 
 def dq_shelfware(
@@ -73,7 +73,7 @@ def dq_shelfware(
     rows = checks.unused_large_accounts(tables.accounts, tables.contracts, tables.usage, anchor, min_commit)
     commit = F.col("total_active_commit_dollars")
     rows = rows.select("account_id", "company_name", "active_contracts", commit)
-    return _assert_empty("shelfware_zero_usage", rows, strict).orderBy(commit.desc(), "account_id")
+    return _assert_empty("shelfware_zero_usage", rows, [commit.desc(), "account_id"], strict)
 
 
 def dq_invalid_values(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -88,8 +88,7 @@ def dq_invalid_values(spark: SparkSession, source: Source, *, strict: bool = Fal
     rows = materialize(stack(*(part.toDF(*columns) for part in parts)))
     names = [*contract_checks, "negative_usage"]
     counts = rows.agg(*(F.count_if(F.col("check_name") == name).alias(name) for name in names))
-    report_verdicts(counts.first().asDict(), strict)
-    return rows
+    return _with_verdicts(rows, counts.first().asDict(), strict)
 
 
 def dq_report(
@@ -126,8 +125,8 @@ def dq_report(
         **{name: F.sum(name) for name in ("contract_dates", "negative_commit", "negative_usage")},
     }
     counts = materialize(ids.agg(*(or_else(count, 0).alias(name) for name, count in offenders.items())))
-    report_verdicts(counts.first().asDict(), strict)
-    return counts.unpivot([], list(offenders), "check_name", "offenders").withColumn("passed", F.col("offenders") == 0)
+    report = counts.unpivot([], list(offenders), "check_name", "offenders")
+    return _with_verdicts(report.withColumn("passed", F.col("offenders") == 0), counts.first().asDict(), strict)
 
 
 def dq_keys_and_domains(spark: SparkSession, source: Source) -> DataFrame:
@@ -189,8 +188,8 @@ def read_quarantine(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return both.where(clean).drop("side"), both.where(~clean).drop("side")
 
 
-def report_verdicts(offenders: Mapping[str, int], strict: bool = False) -> bool:
-    """Log a verdict for each check and return whether all passed; with ``strict``, raise if not."""
+def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool) -> DataFrame:
+    """Log a verdict for each check and hand back the result: inside an error if ``strict`` and one failed."""
     failures = []
     for name, count in offenders.items():
         if count:
@@ -199,11 +198,11 @@ def report_verdicts(offenders: Mapping[str, int], strict: bool = False) -> bool:
         else:
             log.info("%s passed", name)
     if failures and strict:
-        raise DataQualityError("; ".join(failures))
-    return not failures
+        raise DataQualityError("; ".join(failures), result)
+    return result
 
 
-def _assert_empty(name: str, offenders: DataFrame, strict: bool) -> DataFrame:
-    rows = materialize(offenders.select(F.lit(name).alias("test_name"), "*"))
-    report_verdicts({name: rows.count()}, strict)
-    return rows
+def _assert_empty(name: str, offenders: DataFrame, order: Sequence[ColumnOrName], strict: bool) -> DataFrame:
+    rows = materialize(offenders)
+    listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
+    return _with_verdicts(listed, {name: rows.count()}, strict)

@@ -5,7 +5,7 @@ WITH valid AS (
     FROM (SELECT account_id, start_date AS cut FROM valid UNION SELECT account_id, end_date + 1 FROM valid)
 )
 SELECT s.account_id, valid_from, valid_to, count(*) AS live_contracts,
-    round(coalesce(sum(annual_commit_dollars), 0), 2) AS arr,
+    round(coalesce(sum(annual_commit_dollars::DECIMAL(38, 6)), 0), 2)::DOUBLE AS arr,
     coalesce(sum(included_monthly_compute_credits), 0)::BIGINT AS monthly_credits
 FROM stretches s
 JOIN valid c ON c.account_id = s.account_id AND valid_from BETWEEN start_date AND end_date

@@ -3,11 +3,11 @@
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total
-from revpulse.functions.basics import first_match, or_else
+from revpulse.functions.basics import or_else
 from revpulse.functions.dates import in_window
 from revpulse.operators import checks
 from revpulse.operators.frames import stack, tally_by_account, with_every_group
@@ -47,11 +47,10 @@ def validated_scorecard_run(
     if not stage.exists():
         stage.replace(screen_logs(tables, anchor, policy.window_days))
     logs, contracts = stage.read(), screen_contracts(tables.contracts)
-    quarantined = F.col("reason").isNotNull()
     outputs = {
         "scorecard": _score(tables, logs, contracts, anchor, policy),
-        "quarantined_logs": logs.where(quarantined).select("log.*", "reason"),
-        "quarantined_contracts": contracts.where(quarantined),
+        "quarantined_logs": logs.where(_quarantined()).select("log.*", "reasons"),
+        "quarantined_contracts": contracts.where(_quarantined()),
         "offenders": _count_offenders(logs, contracts),
     }
     return publish(spark, folder, outputs)["scorecard"]
@@ -60,44 +59,52 @@ def validated_scorecard_run(
 def screen_logs(tables: Tables, anchor: date, window_days: int) -> DataFrame:
     """Everything the run needs from the logs, in one pass and far fewer rows.
 
-    Each quarantined log keeps a row of its own, with the ``log`` and its ``reason``. An account's sound
+    Each quarantined log keeps a row of its own, with the ``log`` and its ``reasons``. An account's sound
     logs shrink to one row with their trailing ``credits``.
     """
-    distinct = tables.usage.groupBy(*LOG_COLUMNS).agg((F.count("*") - 1).alias("repeats"))
-    reason = first_match(
-        [(F.col("side") == checks.QUARANTINED_SIDE, "orphaned_usage"), (checks.negative_usage(), "negative_usage")]
-    )
-    sound = F.col("reason").isNull()
+    orphaned = F.col("side") == checks.QUARANTINED_SIDE
     return (
-        checks.with_side(distinct, tables.accounts)
-        .withColumn("reason", reason)
-        .groupBy("account_id", "reason", F.when(~sound, F.struct(*LOG_COLUMNS)).alias("log"))
+        checks.with_side(tables.usage, tables.accounts)
+        .groupBy(*LOG_COLUMNS, "side")
+        .agg((F.count("*") - 1).alias("repeats"))
+        .withColumn("reasons", _reasons(orphaned_usage=orphaned, negative_usage=checks.negative_usage()))
+        .groupBy("account_id", "reasons", F.when(_quarantined(), F.struct(*LOG_COLUMNS)).alias("log"))
         .agg(
             F.sum("repeats").alias("repeats_dropped"),
-            credit_total(where=sound & in_window(anchor, window_days)).alias("credits"),
+            credit_total(where=~_quarantined() & in_window(anchor, window_days)).alias("credits"),
         )
     )
 
 
 def screen_contracts(contracts: DataFrame) -> DataFrame:
-    """The contracts with the ``reason`` for their quarantine, null for sound ones."""
-    faults = [(checks.ends_too_early(), "contract_dates"), (checks.negative_commit(), "negative_commit")]
-    return contracts.withColumn("reason", first_match(faults))
+    """The contracts with the ``reasons`` for their quarantine, if there are any."""
+    reasons = _reasons(contract_dates=checks.ends_too_early(), negative_commit=checks.negative_commit())
+    return contracts.withColumn("reasons", reasons)
+
+
+def _reasons(**faults: Column) -> Column:
+    """The names of the checks that a row fails, separated by commas; empty for a sound row."""
+    return F.concat_ws(",", *(F.when(fails, name) for name, fails in faults.items()))
+
+
+def _quarantined() -> Column:
+    return F.col("reasons") != ""
 
 
 def _score(tables: Tables, logs: DataFrame, contracts: DataFrame, anchor: date, policy: ActivationPolicy) -> DataFrame:
-    quarantined = F.col("reason").isNotNull()
+    set_aside = _quarantined().cast("int")
     totals = tally_by_account(
-        logs.select("account_id", "credits", "repeats_dropped", quarantined.cast("int").alias("logs_quarantined")),
-        contracts.where(quarantined).select("account_id", F.lit(1).alias("contracts_quarantined")),
+        logs.select("account_id", "credits", "repeats_dropped", set_aside.alias("logs_quarantined")),
+        contracts.select("account_id", set_aside.alias("contracts_quarantined")),
     ).withColumn("anchor_date", F.lit(anchor))
     accounts = with_rep(tables.accounts, tables.reps)
-    rows = scorecard_from_totals(accounts, contracts.where(~quarantined), totals, [anchor], policy)
+    rows = scorecard_from_totals(accounts, contracts.where(~_quarantined()), totals, [anchor], policy)
     return rows.select(*IDENTITY, *AMOUNTS, *_COUNTS).fillna(0, _COUNTS)
 
 
 def _count_offenders(logs: DataFrame, contracts: DataFrame) -> DataFrame:
-    repeats = logs.select(F.lit("repeated_log").alias("reason"), F.col("repeats_dropped").alias("rows"))
-    set_aside = stack(logs.select("reason"), contracts.select("reason")).dropna().withColumn("rows", F.lit(1))
-    by_check = with_every_group(stack(repeats, set_aside), reason=CHECKS).groupBy(F.col("reason").alias("check_name"))
+    repeats = logs.select(F.lit("repeated_log").alias("check_name"), F.col("repeats_dropped").alias("rows"))
+    set_aside = stack(logs.select("reasons"), contracts.select("reasons")).where(_quarantined())
+    faults = set_aside.select(F.explode(F.split("reasons", ",")).alias("check_name"), F.lit(1).alias("rows"))
+    by_check = with_every_group(stack(repeats, faults), check_name=CHECKS).groupBy("check_name")
     return by_check.agg(or_else(F.sum("rows"), 0).alias("offenders"))

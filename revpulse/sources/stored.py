@@ -66,7 +66,7 @@ class StoredTable:
         return [Release(self.path, number).folder for number in older if number not in used]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, of the given partition values only if there are any. Later writes don't show."""
+        """The rows as they are now, of all partitions or of the given ones. Later writes do not change the frame."""
         folders = None if partitions is None else {self._partition_folder(value) for value in partitions}
         return self._read(folders)
 

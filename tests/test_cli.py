@@ -34,9 +34,11 @@ def test_list_and_mapping_options(spark, five_accounts, output):
     assert rows(spark.read.parquet(f"{output}/cohorts").groupBy("cohort").count()) == [("rest", 3), ("trial", 2)]
 
 
-def test_the_exit_status_tells_a_failed_check_from_an_unusable_input(five_accounts, tmp_path, capsys):
+def test_the_exit_status_tells_a_failed_check_from_an_unusable_input(five_accounts, tmp_path, capsys, caplog):
     assert main(["dq_invalid_values", five_accounts, "--strict"]) == 0
     assert main(["dq_report", five_accounts, "--strict"]) == 1
-    assert "orphaned_usage failed: 1 " in capsys.readouterr().err
+    assert "orphaned_usage failed: 1 " in caplog.text
+    assert main(["dq_orphaned_usage", five_accounts, "--strict"]) == 1
+    assert "STRAY" in capsys.readouterr().out
     assert main(["dataset_audit", str(tmp_path)]) == 2
     assert "missing input" in capsys.readouterr().err

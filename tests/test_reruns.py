@@ -1,5 +1,6 @@
 """Jobs that store results can be stopped and run again."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -107,6 +108,8 @@ def test_a_validated_run_resumes_after_screening(spark, awkward, output, stop_be
     offenders = dict(rows(spark.read.parquet(f"{folder}/offenders")))
     (repeats,) = query(awkward, "SELECT count(*) - count(DISTINCT log_id) FROM daily_usage_logs")[0].to_pylist()
     quarantines = (spark.read.parquet(f"{folder}/quarantined_{kind}") for kind in ("logs", "contracts"))
-    set_aside = dict(pair for table in quarantines for pair in rows(table.groupBy("reason").count()))
+    reasons = [text for table in quarantines for (text,) in rows(table, "reasons")]
+    assert {"orphaned_usage,negative_usage", "contract_dates,negative_commit"} <= set(reasons)
+    set_aside = Counter(name for text in reasons for name in text.split(","))
     assert offenders == {"repeated_log": repeats, **set_aside}
     assert set(offenders) == set(validated_run.CHECKS)

@@ -2,9 +2,11 @@
 
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from revpulse.jobs import JOBS
 from revpulse.sources.releases import current_release
@@ -35,6 +37,20 @@ def deliver(source, name, arriving):
     write_file(folder / f"part-{len(list(folder.glob('*')))}.parquet", name, arriving)
 
 
+def crash_after_the_batch():
+    """Let a micro-batch finish its writes, then fail before Spark records it as done."""
+    register = DataStreamWriter.foreachBatch
+
+    def crashing(writer, on_batch):
+        def then_crash(batch, batch_id):
+            on_batch(batch, batch_id)
+            raise RuntimeError("simulated crash")
+
+        return register(writer, then_crash)
+
+    return patch.object(DataStreamWriter, "foreachBatch", crashing)
+
+
 @pytest.fixture
 def one_account(make_tables):
     contracts = [contract("C", "A", "2026-01-01", ANCHOR, credits=100)]
@@ -42,7 +58,7 @@ def one_account(make_tables):
 
 
 @pytest.mark.parametrize(("name", "feed", "writes"), STREAMS)
-def test_a_crash_at_the_last_write_of_a_batch_changes_nothing(
+def test_crashes_before_and_after_the_last_write_of_a_batch_change_nothing(
     spark, make_tables, output, stop_before_publishing, name, feed, writes
 ):
     tables = awkward_rows(seed=2)
@@ -56,6 +72,8 @@ def test_a_crash_at_the_last_write_of_a_batch_changes_nothing(
     stop_before_publishing(skip=writes - 1)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         JOBS[name](spark, source, output=output, files_per_batch=1)
+    with crash_after_the_batch(), pytest.raises(StreamingQueryException, match="simulated crash"):
+        JOBS[name](spark, source, output=output, files_per_batch=1)
 
     assert_matches_statement(JOBS[name](spark, source, output=output, files_per_batch=1), name, source)
     assert_matches_statement(JOBS[name](spark, source, output=output), name, source)
