@@ -11,20 +11,21 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.errors import DataQualityError, RevpulseError
-from revpulse.jobs import JOBS
+from revpulse.jobs import JOBS, Job
 from revpulse.policy import ActivationPolicy
 from revpulse.session import get_session
 from revpulse.sources.releases import ROWS, publish, publish_to_catalog
 from revpulse.sources.tables import CatalogTables, CsvTables, ParquetTables, Tables
 
 _SOURCES: dict[str, Callable[[SparkSession, str], Tables]] = {
-    "parquet": ParquetTables,
+    "parquet": partial(ParquetTables, check_schemas=True),
     "csv": CsvTables,
     "catalog": CatalogTables,
 }
@@ -78,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
+def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
 
 
@@ -101,7 +102,7 @@ def _named_number(text: str) -> tuple[str, int]:
     return name, int(number)
 
 
-def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
+def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     given, options = vars(arguments), {}
     for parameter in _keyword_parameters(job):
         if parameter.annotation is ActivationPolicy:

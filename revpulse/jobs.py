@@ -1,48 +1,24 @@
-"""The catalogue of jobs: every public function of the job modules that takes ``(spark, source)``."""
+"""The catalogue of jobs: every public function of the job packages that takes ``(spark, source)``."""
 
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from revpulse.models import churn, colors, risk_score, usage_patterns
-from revpulse.plans import (
-    audits,
-    contracts,
-    daily_revenue,
-    dashboard,
-    detectors,
-    estimates,
-    executive,
-    growth,
-    ingest,
-    outreach,
-    pulse,
-    quality,
-    refresh,
-    retention,
-    scorecards,
-    triage,
-    usage,
-    validated_run,
-)
-from revpulse.streaming import alerts, ratings, revenue, usage_tables
-
-_MODULES = (
-    *(ingest, quality, audits),
-    *(scorecards, refresh, validated_run, dashboard, executive),
-    *(triage, outreach, detectors),
-    *(contracts, usage, estimates, pulse, retention, daily_revenue, growth),
-    *(usage_tables, alerts, ratings, revenue),
-    *(churn, colors, usage_patterns, risk_score),
-)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+from revpulse import models, plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(package: ModuleType) -> Iterator[Job]:
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for name, member in vars(import_module(found.name)).items():
+            defined_here = inspect.isfunction(member) and member.__module__ == found.name
+            if defined_here and not name.startswith("_") and inspect.getfullargspec(member).args == ["spark", "source"]:
+                yield member
+
+
+JOBS: dict[str, Job] = {job.__name__: job for package in (plans, streaming, models) for job in _jobs_in(package)}

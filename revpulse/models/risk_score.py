@@ -43,8 +43,16 @@ def account_risk_score(
     flagged = with_route(with_pulse(rows.where(at_risk()), tables.ratings, anchor))
     scored = flagged.withColumn("idle_days", F.datediff("anchor_date", "last_used_on"))
     return scored.withColumn("health_score", _health_score(policy)).select(
-        *("account_id", "company_name", "region", COMMIT, "consumption_pct", "idle_days", "health_color"),
-        *("flag", "action_text", "health_score"),
+        "account_id",
+        "company_name",
+        "region",
+        COMMIT,
+        "consumption_pct",
+        "idle_days",
+        "health_color",
+        "flag",
+        "action_text",
+        "health_score",
         _severity(policy).alias("risk_severity"),
         two_decimals(F.greatest(COMMIT, F.lit(0.0)) * (100 - F.col("health_score")) / 100).alias("exposure_arr"),
     )

@@ -47,12 +47,25 @@ def snapshot_master(
     accounts = accounts_in_slice(tables.accounts, tables.reps, region, segment)
     rows = with_pulse(snapshot(accounts, tables.contracts, tables.usage, [anchor], policy), tables.ratings, anchor)
     return rows.select(
-        *("account_id", "company_name", "industry", "rep_id"),
-        *("csm_id", "name", "region", "segment"),
-        *("contract_id", "start_date", "end_date", COMMIT, MONTHLY_CREDITS),
+        "account_id",
+        "company_name",
+        "industry",
+        "rep_id",
+        "csm_id",
+        "name",
+        "region",
+        "segment",
+        "contract_id",
+        "start_date",
+        "end_date",
+        COMMIT,
+        MONTHLY_CREDITS,
         F.col("credits").alias(CREDITS),
-        *("health_color", "csm_reported_credits"),
-        *("prorated_90d", "consumption_pct", "activation_status"),
+        "health_color",
+        "csm_reported_credits",
+        "prorated_90d",
+        "consumption_pct",
+        "activation_status",
     )
 
 

@@ -68,7 +68,7 @@ def draft_interventions(
 
 
 def interventions_for(scorecard: DataFrame) -> DataFrame:
-    """The drafts for a scorecard, which may lack the flag or percent and may hold its numbers as text."""
+    """The drafts for a scorecard, which may lack the id, flag or percent and may hold its numbers as text."""
 
     def as_text(name: str, formatted: Column) -> Column:
         return or_not_available(F.col(name) if scorecard.schema[name].dataType == StringType() else formatted)
@@ -81,7 +81,8 @@ def interventions_for(scorecard: DataFrame) -> DataFrame:
         commit=as_text(COMMIT, money(COMMIT)),
         percent=as_text("consumption_pct", whole_percent("consumption_pct")) if has_percent else F.lit("0%"),
     )
-    rows = scorecard.where(at_risk()).select("account_id", account.alias("account"), drafted.alias("drafted"))
+    account_id = column_or(scorecard, "account_id", None).cast("string")
+    rows = scorecard.where(at_risk()).withColumns({"account_id": account_id, "account": account, "drafted": drafted})
     return rows.select("account_id", "account", "drafted.*")
 
 

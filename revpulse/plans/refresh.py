@@ -35,6 +35,7 @@ def scorecard_incremental_refresh(
 
     The first run stores the scorecard as it stood when the anchor day ended. Every run then upserts the
     accounts that later deliveries affect. The result shows the current amounts beside those of the close.
+    The close fixes the set of accounts and the policy; for another policy, use another ``output``.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "refreshed-scorecard")
@@ -54,7 +55,7 @@ def store_baseline(table: StoredTable, tables: Tables, anchor: date, policy: Act
 
 
 def refresh_affected_accounts(table: StoredTable, tables: Tables, anchor: date, policy: ActivationPolicy) -> None:
-    """Re-score the accounts with late logs or changed contracts, reading no log that the baseline holds.
+    """Re-score the accounts with late logs or changed contracts, adding up only the late logs.
 
     Late credits are added to the credits of the close and not to the current ones, so applying a delivery
     twice changes nothing.

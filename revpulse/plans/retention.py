@@ -108,7 +108,12 @@ def renewal_risk(
     )
     rows = snapshot(tables.accounts, tables.contracts, tables.usage, [anchor], policy)
     return rows.join(endings, "account_id").select(
-        *("account_id", "rep_id", "last_end_date", "days_left", "activation_status", "expiring_arr"),
+        "account_id",
+        "rep_id",
+        "last_end_date",
+        "days_left",
+        "activation_status",
+        "expiring_arr",
         F.when(at_risk(), F.col("expiring_arr")).otherwise(0.0).alias("risk_arr"),
     )
 
@@ -205,7 +210,10 @@ def late_usage_restatement(
     rows = snapshot_from_totals(tables.accounts, tables.contracts, totals, anchors, policy)
     status_at_close = activation_status("anchor_date", consumption_pct("credits_at_close", policy), policy)
     return rows.where(F.col("late_logs") > 0).select(
-        *("anchor_date", "account_id", "late_logs", "credits_at_close"),
+        "anchor_date",
+        "account_id",
+        "late_logs",
+        "credits_at_close",
         F.col("credits").alias("credits_final"),
         status_at_close.alias("status_at_close"),
         F.col("activation_status").alias("status_final"),

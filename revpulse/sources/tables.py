@@ -89,11 +89,16 @@ class Tables(ABC):
 
 
 class ParquetTables(Tables):
-    """Tables kept as ``<folder>/<name>.parquet``, each one file or a folder of files."""
+    """Tables kept as ``<folder>/<name>.parquet``, each one file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike) -> None:
+    Under a declared schema, Spark reads a column that the files lack as null. With ``check_schemas`` that is
+    an error instead, at the cost of reading one file footer per table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | PathLike, check_schemas: bool = False) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self.check_schemas = check_schemas
 
     def __str__(self) -> str:
         return self.folder
@@ -106,6 +111,8 @@ class ParquetTables(Tables):
         return files.exists(self.spark, self.path(name))
 
     def _open(self, name: str) -> DataFrame:
+        if self.check_schemas:
+            self.verify(name)
         return read_files(self.spark, self.path(name), self.schemas[name])
 
     def _stored_schema(self, name: str) -> StructType:

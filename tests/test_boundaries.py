@@ -35,9 +35,14 @@ def test_which_contracts_merge(spark, make_tables):
     ]
     islands = merge_contract_islands(spark, make_tables(contracts=contracts))
     assert rows(islands, "account_id", "island_id", "contracts_in_island") == [
-        *[("adjacent", 1, 1), ("adjacent", 2, 1)],
-        *[("backwards", 1, 1), ("backwards", 2, 1), ("backwards", 3, 1)],
-        *[("contained", 1, 3), ("overlap", 1, 2), ("touch", 1, 2)],
+        ("adjacent", 1, 1),
+        ("adjacent", 2, 1),
+        ("backwards", 1, 1),
+        ("backwards", 2, 1),
+        ("backwards", 3, 1),
+        ("contained", 1, 3),
+        ("overlap", 1, 2),
+        ("touch", 1, 2),
     ]
 
 

@@ -63,7 +63,7 @@ def test_a_missing_scorecard_gives_an_error_status(spark, five_accounts, tmp_pat
 
 def test_a_scorecard_may_lack_columns_or_hold_text(spark):
     def draft(**columns):
-        row = {"account_id": "A", "account_name": "N", "activation_status": "Unactivated", **columns}
+        row = {"account_name": "N", "activation_status": "Unactivated", **columns}
         return interventions_for(spark.createDataFrame([{"annual_commit_dollars": "$5,000", **row}])).first().draft
 
     assert draft().endswith("flagged N for Unknown Anomaly.")

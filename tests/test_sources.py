@@ -66,12 +66,14 @@ def test_all_missing_inputs_are_named(spark, make_tables):
         dataset_audit(spark, make_tables(contracts=None, daily_usage_logs=None))
 
 
-def test_a_changed_schema_stops_the_validated_run(spark, make_tables, output):
+def test_a_changed_schema_stops_a_run_that_checks_for_it(spark, make_tables, output):
     source = make_tables()
     pq.write_table(pa.table({"account_id": [1], "company_name": ["A"]}), Path(source, "accounts.parquet"))
     with pytest.raises(SchemaMismatchError, match="account_id should be string but is bigint.*rep_id .* is missing"):
         validated_scorecard_run(spark, source, output=output)
     assert not Path(output).exists()
+    with pytest.raises(SchemaMismatchError):
+        dataset_audit(spark, ParquetTables(spark, source, check_schemas=True))
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -1,6 +1,8 @@
 """The streams reach the batch result however their feed is cut, and across stops and crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -34,7 +36,8 @@ STREAMS = [
 
 def deliver(source, name, arriving):
     folder = Path(source, f"{name}.parquet")
-    write_file(folder / f"part-{len(list(folder.glob('*')))}.parquet", name, arriving)
+    write_file(folder / "_arriving", name, arriving)
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def crash_after_the_batch():
@@ -89,6 +92,24 @@ def test_a_stream_can_start_before_its_first_file(spark, make_tables, output, na
     assert_matches_statement(JOBS[name](spark, source, output=output), name, source)
 
 
+def test_a_running_stream_picks_up_new_files(spark, one_account, output):
+    deliver(one_account, USAGE, [log("A", ANCHOR, 1.0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_usage, spark, one_account, output=output, every="200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(one_account, USAGE, [log("A", ANCHOR, 2.0)])
+            # The first call may return on a listing that was taken just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows(running.result(), "logs", "credits") == [(2, 3.0)]
+
+
 def test_a_batch_writes_only_the_days_it_changes(spark, one_account, output):
     deliver(one_account, USAGE, [log("A", used_on, 1.0) for used_on in ("2026-01-01", "2026-01-02", "2026-05-01")])
     stream_daily_usage(spark, one_account, output=output)
