@@ -7,7 +7,7 @@ from revpulse import vocabulary as v
 from revpulse.functions.basics import ColumnOrName, column, first_match, mapped
 from revpulse.functions.display import fill
 
-# Action and message of each intervention playbook. Ticket queues match on this wording.
+# The action and the message template of each intervention playbook.
 SHELFWARE_PLAYBOOK = (
     "Auto-creating Salesforce Ticket for CSM.",
     "Subject: URGENT - Zero Usage Detected for {name}\n"

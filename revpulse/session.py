@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A micro-batch of the larger streams generates more classes than the default cache of 100 keeps.
+    # The larger jobs generate more classes than the default cache of 100 keeps from one run to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,10 @@ class Release:
 
 def find_release(spark: SparkSession, path: str) -> Release | None:
     """The release in force, if any has been published."""
-    numbers = [int(name) for name in files.list_names(spark, f"{path}/_published") if name.isdigit()]
-    if not numbers:
+    newest = files.last_match(spark, f"{path}/_published/*[0-9]")
+    if newest is None:
         return None
-    newest = max(numbers)
-    return Release(path, newest, json.loads(files.read_text(spark, f"{path}/_published/{newest}")))
+    return Release(path, int(newest), json.loads(files.read_text(spark, f"{path}/_published/{newest}")))
 
 
 def current_release(spark: SparkSession, path: str) -> Release:
@@ -55,21 +55,15 @@ def current_release(spark: SparkSession, path: str) -> Release:
     return release
 
 
-def started_versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of all version folders, whether their run finished or not."""
-    prefix = f"{VERSION}="
-    names = files.list_names(spark, path)
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-
-
 @contextmanager
 def new_release(spark: SparkSession, path: str) -> Iterator[Release]:
     """A fresh version to write into. It is published if the block ends without an error."""
     previous = find_release(spark, path)
-    taken = [*started_versions(spark, path), previous.number if previous else 0]
-    release = Release(path, max(taken) + 1)
+    # Folders that failed runs have left behind are skipped.
+    candidates = (Release(path, number) for number in count(previous.number + 1 if previous else 1))
+    release = next(candidate for candidate in candidates if not files.exists(spark, candidate.folder))
     yield release
-    files.write_text(spark, f"{path}/_published/{release.number}", json.dumps(release.notes))
+    files.write_text(spark, f"{path}/_published/{release.number:010}", json.dumps(release.notes))
 
 
 def publish(

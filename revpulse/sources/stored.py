@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revpulse.sources import files
-from revpulse.sources.releases import (
-    VERSION,
-    Release,
-    current_release,
-    find_release,
-    new_release,
-    started_versions,
-)
+from revpulse.sources.releases import VERSION, Release, current_release, find_release, new_release
 
 # A partition of a keyed table is rewritten as one version once it consists of more than this many.
 MAX_VERSIONS_PER_PARTITION = 12
@@ -62,8 +55,8 @@ class StoredTable:
         """Older version folders that the table no longer reads, for a retention policy to expire."""
         release = current_release(self.spark, self.path)
         used = {number for numbers in release.notes["contents"].values() for number in numbers}
-        older = (number for number in started_versions(self.spark, self.path) if number < release.number)
-        return [Release(self.path, number).folder for number in older if number not in used]
+        unused = {f"{VERSION}={number}" for number in range(release.number) if number not in used}
+        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name in unused]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones. Later writes do not change the frame."""

@@ -1,4 +1,9 @@
-"""Every job returns what its plain-SQL statement says, on realistic, awkward and empty tables."""
+"""Every job returns what its plain-SQL statement says, on realistic, awkward and empty tables.
+
+The awkward tables are run with broadcasts off, so they take the plans that a full-size data set would.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,20 +11,26 @@ from revpulse.crosscheck import has_statement
 from revpulse.jobs import JOBS
 from tests.comparison import assert_matches_statement
 
-STATED = [name for name in JOBS if has_statement(name)]
-
 
-@pytest.mark.parametrize("name", STATED)
-def test_realistic_tables(spark, medium, name):
-    assert_matches_statement(JOBS[name](spark, medium), name, medium)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium, awkward, empty):
+    """The selected comparisons, run several at a time because jobs this small mostly wait."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {"realistic": (spark, medium), "awkward": (shuffling, awkward), "empty": (spark, empty)}
 
+    def compare(name, tables):
+        session, source = setups[tables]
+        return assert_matches_statement(JOBS[name](session, source), name, source)
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_the_joins_of_a_large_data_set(spark, awkward, name):
-    assert assert_matches_statement(JOBS[name](spark, awkward), name, awkward) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty, name):
-    assert_matches_statement(JOBS[name](spark, empty), name, empty)
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
+def test_job_matches_its_statement(request, comparisons, name, tables):
+    matching_rows = comparisons[request.node.nodeid].result()
+    assert matching_rows > 0 or tables == "empty", f"the {tables} tables give {name} nothing to find"

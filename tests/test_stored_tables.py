@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revpulse.errors import MissingInputError
 from revpulse.sources import stored
+from revpulse.sources.releases import current_release, new_release
 from revpulse.sources.stored import StoredTable, read_stored
 from tests.comparison import rows
 from tests.datasets import day
@@ -44,6 +45,19 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, frame, ou
     assert [Path(folder).name for folder in table.unused_folders()] == ["version=1"]
 
 
+def test_the_newest_of_many_releases_is_in_force(spark, output):
+    for attempt in range(1, 13):
+        with new_release(spark, output) as release:
+            release.notes["attempt"] = attempt
+    assert current_release(spark, output).notes == {"attempt": 12}
+
+
+def test_of_two_overlapping_runs_only_the_first_to_finish_is_published(spark, output):
+    with pytest.raises(FileExistsError), new_release(spark, output), new_release(spark, output) as faster:
+        faster.notes["run"] = "faster"
+    assert current_release(spark, output).notes == {"run": "faster"}
+
+
 def test_replacing_partitions_leaves_the_others(spark, frame, output):
     table = StoredTable(spark, output, partition="month")
     table.replace(frame(("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", None, 3)))
