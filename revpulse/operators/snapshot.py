@@ -1,4 +1,4 @@
-"""The operational view of activation: each account judged by its largest live contract."""
+"""The operational view of activation: each account measured against its largest live contract."""
 
 from collections.abc import Sequence
 from datetime import date

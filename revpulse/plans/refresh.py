@@ -35,7 +35,7 @@ def scorecard_incremental_refresh(
 
     The first run stores the scorecard as it stood when the anchor day ended. Every run then upserts the
     accounts that later deliveries affect. The result shows the current amounts beside those of the close.
-    The close fixes the set of accounts and the policy; for another policy, use another ``output``.
+    The table is ``<output>/<anchor>``. The close fixes its accounts and its policy.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "refreshed-scorecard")

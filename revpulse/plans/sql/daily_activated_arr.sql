@@ -8,7 +8,7 @@ WITH calendar AS (
     QUALIFY row_number() OVER (
         PARTITION BY y.date, c.account_id ORDER BY c.annual_commit_dollars DESC NULLS LAST, c.contract_id
     ) = 1
-), judged AS (
+), assessed AS (
     SELECT k.date, k.account_id, coalesce(annual_commit_dollars, 0)::DECIMAL(38, 6) AS dollars,
         coalesce(k.date - start_date < 45 OR (
             included_monthly_compute_credits > 0 AND sum(d.credits) >= 1.5 * included_monthly_compute_credits
@@ -22,7 +22,7 @@ WITH calendar AS (
         coalesce(sum(dollars) FILTER (active), 0)::DOUBLE AS activated_arr,
         coalesce(sum(dollars) FILTER (NOT active), 0)::DOUBLE AS risk_arr
     FROM calendar
-    LEFT JOIN judged USING (date)
+    LEFT JOIN assessed USING (date)
     GROUP BY date
 )
 SELECT today.*,

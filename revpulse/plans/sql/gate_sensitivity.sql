@@ -7,7 +7,7 @@ WITH scenarios AS (
         (SELECT coalesce(sum(d.credits), 0) FROM account_days d
          WHERE d.account_id = s.account_id AND s.anchor_date - d.date BETWEEN 0 AND s.window_days - 1) AS used
     FROM (SELECT *, unnest([30, 60, 90, 180]) AS window_days FROM year_end_snapshot) s
-), judged AS (
+), assessed AS (
     SELECT window_days, gate_pct, grace_days, dollars,
         coalesce(anchor_date - start_date < grace_days OR (
             included_monthly_compute_credits > 0
@@ -19,5 +19,5 @@ WITH scenarios AS (
 SELECT window_days, gate_pct, grace_days, count(*) FILTER (passes) AS activated_accounts,
     coalesce(sum(dollars) FILTER (passes), 0)::DOUBLE AS activated_arr,
     coalesce(sum(dollars) FILTER (NOT passes), 0)::DOUBLE AS risk_arr
-FROM judged
+FROM assessed
 GROUP BY window_days, gate_pct, grace_days

@@ -38,7 +38,7 @@ def stream_interventions(
 
     Every account starts at zero usage, so one that never reports keeps its alert. A micro-batch re-scores
     only the accounts in it and withdraws the alerts of those it lifts over the gate. Contracts and ratings
-    are taken as they were at the first start.
+    are taken as they were at the first start. The table is ``<output>/<anchor>/alerts``.
     """
     tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output, 'open-alerts')}/{anchor}"
@@ -75,7 +75,7 @@ def stream_overage_alerts(
     """Keep one alert per account and month whose month-to-date usage reached ``multiple`` times its credits.
 
     A late or negative log can move the day of the crossing or undo it. So the daily totals are stored, and
-    each account's month that a micro-batch touches is judged again from them.
+    each account's month that a micro-batch touches is assessed again from them. The table is ``<output>/alerts``.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "overage-alerts")

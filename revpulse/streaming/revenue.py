@@ -33,7 +33,7 @@ def stream_contracted_arr(
 
     For the accounts that a micro-batch touches, what they contributed before is taken back and what they
     contribute now is added. Accounts without a matching rep are totalled under a null ``csm_id``. Accounts
-    stay with the rep they had at the first start.
+    stay with the rep they had at the first start. The table is ``<output>/<anchor>/totals``.
     """
     tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output, 'contracted-revenue')}/{anchor}"
