@@ -51,18 +51,17 @@ def merged_periods(contracts: DataFrame) -> DataFrame:
 
 def contract_islands(contracts: DataFrame) -> DataFrame:
     """:func:`merged_periods` with exactly one row per island, numbered from 1 in each account."""
-    backwards = contracts.where(F.col("account_id").isNotNull() & _ends_before_start())
-    singles = number_rows(backwards, ["contract_id"], by=_TERM).select(
-        *_TERM, "position", exact(COMMIT).alias("own_commit"), or_else(MONTHLY_CREDITS, 0).alias("own_credits")
-    )
-    periods = merged_periods(contracts).join(singles, list(_TERM), "left")
-    return periods.select(
+    periods, backwards = merged_periods(contracts), _ends_before_start()
+    pools = periods.where(backwards).select(*_TERM, (F.col("island_id") - F.col("contracts")).alias("islands_before"))
+    numbered = number_rows(_dated(contracts).where(backwards), ["contract_id"], by=_TERM)
+    singles = lookup_join(numbered, pools, _TERM).select(
         *_TERM,
-        (F.col("island_id") - or_else(F.col("contracts") - F.col("position"), 0)).alias("island_id"),
-        F.coalesce("own_commit", "commit").alias("commit"),
-        F.coalesce("own_credits", "monthly_credits").alias("monthly_credits"),
-        F.when(F.col("position").isNull(), F.col("contracts")).otherwise(1).alias("contracts"),
+        (F.col("islands_before") + F.col("position")).alias("island_id"),
+        exact(COMMIT).alias("commit"),
+        or_else(MONTHLY_CREDITS, 0).alias("monthly_credits"),
+        F.lit(1).alias("contracts"),
     )
+    return periods.where(~backwards).unionByName(singles)
 
 
 def periods_in_windows(periods: DataFrame, anchors: Sequence[date], days: int) -> DataFrame:
@@ -74,9 +73,7 @@ def periods_in_windows(periods: DataFrame, anchors: Sequence[date], days: int) -
     first = window_start(anchor, days)
     active_days = F.datediff(F.least("end_date", anchor), F.greatest("start_date", first)) + 1
     reaching = for_each(periods, "anchor_date", anchors).where(overlaps(first, anchor))
-    return reaching.withColumns(
-        {"active_days": active_days, "credit_days": F.col("monthly_credits") * active_days}
-    )
+    return reaching.withColumns({"active_days": active_days, "credit_days": F.col("monthly_credits") * active_days})
 
 
 def expansions(contracts: DataFrame) -> DataFrame:
