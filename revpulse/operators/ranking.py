@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.basics import ColumnOrName, column
 from revpulse.sources.scratch import materialize
-from revpulse.sources.sizes import is_small
-
-# A group is ranked in this many independent heats before the heats' winners are compared.
-HEATS = 1024
+from revpulse.sources.sizes import is_small, shuffle_width
 
 
 def nulls_last(value: ColumnOrName) -> list[Column]:
@@ -33,10 +30,13 @@ def first_per_key(
 
 
 def top_per_group(frame: DataFrame, group: str, order: Sequence[Column], size: int, row_id: str) -> DataFrame:
-    """Each group's first ``size`` rows, with their ``position`` and the ``group_size`` before the cut."""
+    """Each group's first ``size`` rows, with their ``position`` and the ``group_size`` before the cut.
+
+    A group is first ranked in as many heats as a shuffle has tasks, and only the heats' winners meet.
+    """
     heat = Window.partitionBy(group, "_heat")
     finalists = (
-        frame.withColumn("_heat", F.pmod(F.xxhash64(row_id), F.lit(HEATS)))
+        frame.withColumn("_heat", F.pmod(F.xxhash64(row_id), F.lit(shuffle_width(frame.sparkSession))))
         .withColumn("_heat_size", F.count("*").over(heat))
         .withColumn("_place", F.row_number().over(heat.orderBy(*order)))
         .where(F.col("_place") <= size)

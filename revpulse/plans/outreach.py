@@ -24,6 +24,7 @@ from revpulse.sources import files
 from revpulse.sources.formats import read_files, write_files
 from revpulse.sources.releases import new_release
 from revpulse.sources.scratch import output_folder
+from revpulse.sources.sizes import shuffle_width
 from revpulse.sources.stored import StoredTable, read_stored
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import COMMIT
@@ -32,8 +33,8 @@ from revpulse.vocabulary import COMMIT
 COHORT_SHARES = {"a": 5, "b": 10, "c": 15}
 REST = "rest"
 
-# Draws are ranked within 2 ** _DRAW_BITS even buckets, which also bounds the broadcast bucket table.
-_DRAW_BITS = 14
+# Draws are ranked within a few even buckets per task. Their table is broadcast, so it has 2 ** 16 rows at most.
+_MAX_BUCKET_BITS = 16
 
 
 def draft_interventions(
@@ -140,7 +141,8 @@ def cohort_split(
         raise ConfigurationError(f"cohort shares must be percentages that add up to at most 100: {shares}")
     accounts = open_tables(spark, source).accounts
     draws = accounts.select("account_id", F.xxhash64(F.lit(seed).cast("bigint"), "account_id").alias("draw"))
-    draws = draws.withColumn("bucket", F.shiftright("draw", 64 - _DRAW_BITS))
+    bucket_bits = min(shuffle_width(spark).bit_length() + 2, _MAX_BUCKET_BITS)
+    draws = draws.withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
     buckets = draws.groupBy("bucket").count()
     offsets = buckets.select(
         "bucket",

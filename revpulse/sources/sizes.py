@@ -22,6 +22,11 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(_stored_bytes(frame.sparkSession, sources.apply(index)) for index in range(sources.size()))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle, which its owner has sized to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stored_bytes(spark: SparkSession, source: JavaObject) -> int:
     if source.nodeName() == "LogicalRDD":
         checkpoint = source.rdd().getCheckpointFile()

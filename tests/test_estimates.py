@@ -73,8 +73,9 @@ def test_cohorts_have_exact_sizes(spark, source):
     assert [sizes[name] for name in "abc"] == [share * len(cohorts) // 100 for share in (5, 10, 15)]
 
 
-def test_cohorts_depend_only_on_the_ids_and_the_seed(spark, large):
+def test_cohorts_depend_only_on_the_ids_and_the_seed(spark, large, configure):
     cohorts = rows(cohort_split(spark, large))
+    configure("spark.sql.shuffle.partitions", "37")
     rearranged = ParquetTables(spark, large).accounts.select("account_id").repartition(13)
     assert rows(cohort_split(spark, FrameTables(spark, accounts=rearranged))) == cohorts
     assert rows(cohort_split(spark, large, seed=43)) != cohorts
