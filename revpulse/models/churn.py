@@ -1,6 +1,5 @@
 """Predicting which accounts that come up for renewal will leave."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +11,7 @@ from revpulse.functions.amounts import credit_total, ratio
 from revpulse.functions.basics import or_else
 from revpulse.functions.dates import covers, in_window
 from revpulse.functions.rules import at_risk
+from revpulse.models.reports import report
 from revpulse.operators.frames import for_each, stack
 from revpulse.operators.ratings import latest_ratings
 from revpulse.operators.snapshot import snapshot_from_totals
@@ -21,24 +21,22 @@ from revpulse.sources.scratch import materialize
 from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import GREEN, MONTHLY_CREDITS, ONBOARDING, RED
 
-log = logging.getLogger(__name__)
-
 # Use beyond this multiple of the allowance says nothing more about the will to renew.
 _SATURATION = 1.5
 
 
-def churn_risk_model(spark: SparkSession, source: Source, *, year: int = YEAR) -> DataFrame:
+def churn_risk_model(spark: SparkSession, source: Source, *, year: int = YEAR, output: str | None = None) -> DataFrame:
     """Learn from the first half year's renewals who churns, and score those due in the second half.
 
     A case is an account whose live contracts all end within the half year; it churned if no contract
     covers the half year's last day. The model is a logistic regression on what was known when the half
-    year began. The true outcome stands beside each score, and the quality reached is logged.
+    year began. The true outcome stands beside each score, and the quality reached is reported.
     """
     past, present = date(year - 1, 12, 31), date(year, 6, 30)
     cases = materialize(renewal_cases(open_tables(spark, source), [past, present]))
     training, due = (cases.where(F.col("anchor_date") == cutoff) for cutoff in (past, present))
     scored = _with_probability(due, training).select("account_id", "churned", "churn_probability")
-    log.info("churn model on held-out renewals: %s", score_quality(scored).asDict())
+    report(spark, output, "churn-model", score_quality(scored).asDict())
     return scored
 
 

@@ -1,6 +1,5 @@
 """Models of the reps' health colors: which one a usage pattern earns, and where colors drift."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -12,6 +11,7 @@ from revpulse.functions.amounts import array_total, ratio
 from revpulse.functions.basics import ColumnOrName, mapped, or_else
 from revpulse.functions.dates import quarter_end, window_start, year_span
 from revpulse.functions.rules import color_for_usage
+from revpulse.models.reports import report
 from revpulse.operators.contracts import contract_takeovers
 from revpulse.operators.frames import for_each
 from revpulse.operators.joins import of_known_accounts
@@ -22,20 +22,18 @@ from revpulse.sources.scratch import materialize
 from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import COLORS, MONTHLY_CREDITS
 
-log = logging.getLogger(__name__)
-
 # The trailing windows, in days, whose usage the classifier sees.
 _WINDOWS = (7, 30, 90)
 
 _CODES = range(len(COLORS))
 
 
-def pulse_color_model(spark: SparkSession, source: Source, *, year: int = YEAR) -> DataFrame:
+def pulse_color_model(spark: SparkSession, source: Source, *, year: int = YEAR, output: str | None = None) -> DataFrame:
     """Learn from three quarters which color reps give for a usage pattern, and predict it for the fourth.
 
     A rating that differs from its prediction is at odds with the meters and deserves a second look. The
     model is a shallow decision tree that never sees a rating as input. Its share of right predictions is
-    logged next to that of the fixed color bands.
+    reported next to that of the fixed color bands.
     """
     examples = materialize(rating_examples(open_tables(spark, source), *year_span(year)))
     in_training = F.col("date") <= quarter_end(year, "Q3")
@@ -45,8 +43,12 @@ def pulse_color_model(spark: SparkSession, source: Source, *, year: int = YEAR)
     else:
         tree = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=50, seed=0)
         predicted = tree.fit(training).transform(held_out)
-    hits = (F.avg((F.col(guess) == F.col("label")).cast("double")) for guess in ("prediction", "banded"))
-    log.info("right predictions on the held-out quarter: %s (color bands alone: %s)", *predicted.agg(*hits).first())
+    quality = predicted.agg(
+        F.count("*").alias("examples"),
+        F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("share_right"),
+        F.avg((F.col("banded") == F.col("label")).cast("int")).alias("share_right_by_bands"),
+    )
+    report(spark, output, "color-model", quality.first().asDict())
     return predicted.select(
         "account_id", "date", _color("label").alias("health_color"), _color("prediction").alias("predicted_color")
     )

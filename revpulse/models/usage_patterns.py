@@ -1,14 +1,13 @@
 """The trend and the shape of an account's usage over a year."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import array_total, credit_total
 from revpulse.functions.dates import in_year
+from revpulse.models.reports import report
 from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.usage import MONTHS, credits_by_month
 from revpulse.policy import YEAR
@@ -16,8 +15,6 @@ from revpulse.sources.scratch import materialize
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import CREDITS
 
-log = logging.getLogger(__name__)
-
 # k-means is started again, at most this often, while it does worse than grouping by peak quarter.
 _MAX_STARTS = 5
 
@@ -49,19 +46,19 @@ def usage_trend_forecast(spark: SparkSession, source: Source, *, year: int = YEA
     return series.select("account_id", months, *(F.round(value, 6).alias(name) for name, value in fitted.items()))
 
 
-def usage_shape_clusters(spark: SparkSession, source: Source, *, year: int = YEAR, clusters: int = 6) -> DataFrame:
+def usage_shape_clusters(
+    spark: SparkSession, source: Source, *, year: int = YEAR, clusters: int = 6, output: str | None = None
+) -> DataFrame:
     """Group accounts by the shape of their year, to find patterns such as steady, ramping or spike-and-drop.
 
     A shape is the twelve monthly shares of the account's usage, so size plays no part. ``distance`` says
-    how typical an account is of its cluster. Each cluster's size and mean shape are logged.
+    how typical an account is of its cluster. Each cluster's size and mean shape are reported.
     """
     tables = open_tables(spark, source)
     by_month = of_known_accounts(credits_by_month(tables.usage.where(in_year(year)), year), tables.accounts)
     clustered = _with_cluster(materialize(usage_shapes(by_month)), clusters)
     profiles = materialize(group_profiles(clustered, "cluster"))
-    for profile in sorted(profiles.take(clusters)):
-        mean = " ".join(f"{share:.3f}" for share in profile.mean_shape)
-        log.info("usage cluster %d: %d accounts, mean shape %s", profile.cluster, profile.accounts, mean)
+    report(spark, output, "usage-clusters", {"clusters": [row.asDict() for row in sorted(profiles.take(clusters))]})
     distance = F.sqrt(array_total(F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)))
     return clustered.join(F.broadcast(profiles), "cluster").select(
         "account_id", "total_credits", "peak_quarter", "cluster", distance.alias("distance")
@@ -86,7 +83,7 @@ def usage_shapes(by_month: DataFrame) -> DataFrame:
 
 def group_profiles(shapes: DataFrame, group: str) -> DataFrame:
     """Each group's ``accounts``, ``mean_shape`` and ``spread``, the sum of squared distances from that mean."""
-    shares: list[Column] = [F.col("shape")[month - 1] for month in MONTHS]
+    shares = [F.col("shape")[month - 1] for month in MONTHS]
     return shapes.groupBy(group).agg(
         F.count("*").alias("accounts"),
         F.array(*map(F.avg, shares)).alias("mean_shape"),

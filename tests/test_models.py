@@ -1,14 +1,14 @@
 """The models on held-out data, against simple baselines."""
 
-import logging
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revpulse.models.churn import churn_risk_model, score_quality
+from revpulse.models.churn import churn_risk_model
 from revpulse.models.colors import pulse_color_model
+from revpulse.models.reports import read_report
 from revpulse.models.risk_score import account_risk_score
 from revpulse.models.usage_patterns import usage_shape_clusters
 from revpulse.plans.dashboard import snapshot_master
@@ -78,12 +78,12 @@ def test_every_case_is_scored_however_little_there_is_to_learn_from(spark, reque
     assert_same_rows(usage_shape_clusters(spark, source).select("account_id").toArrow(), with_use)
 
 
-def test_churn_scores_rank_as_well_as_utilization_and_are_calibrated(spark, large):
-    scored = churn_risk_model(spark, large)
+def test_churn_scores_rank_as_well_as_utilization_and_are_calibrated(spark, large, output):
+    scored = churn_risk_model(spark, large, output=output)
     cases = scored.join(snapshot_master(spark, large, quarter="Q2"), "account_id").toPandas()
     reached = area_under_roc(cases.churn_probability, cases.churned)
     assert reached >= area_under_roc(-cases.consumption_pct, cases.churned) - 0.05
-    assert score_quality(scored).area_under_roc == pytest.approx(reached, abs=0.005)
+    assert read_report(spark, output)["area_under_roc"] == pytest.approx(reached, abs=0.005)
     past = query(large, RENEWAL_CASES.format(cutoff="2025-12-31", horizon="2026-06-30")).to_pandas()
     assert cases.churn_probability.mean() == pytest.approx(past.churned.mean(), abs=0.1)
 
@@ -101,9 +101,8 @@ def test_churn_scores_use_nothing_from_after_the_cutoff(spark, medium):
     assert_same_rows(with_hindsight.toArrow(), without.toArrow())
 
 
-def test_predicted_colors_beat_the_fixed_bands(spark, medium, caplog):
-    caplog.set_level(logging.INFO, "revpulse")
-    predicted = pulse_color_model(spark, medium).toPandas()
+def test_predicted_colors_beat_the_fixed_bands(spark, medium, output):
+    predicted = pulse_color_model(spark, medium, output=output).toPandas()
     examples = query(medium, HELD_OUT_RATINGS).to_pandas()
     pace = examples.pace.fillna(0)
     banded = np.select([pace < 0.25, (pace >= 0.55) & (pace < 1.15)], ["Red", "Green"], "Yellow")
@@ -111,7 +110,8 @@ def test_predicted_colors_beat_the_fixed_bands(spark, medium, caplog):
     reached = (predicted.predicted_color == predicted.health_color).mean()
     assert len(predicted) == len(examples)
     assert reached > baseline
-    assert caplog.records[-1].args == pytest.approx((reached, baseline))
+    figures = {"examples": len(examples), "share_right": reached, "share_right_by_bands": baseline}
+    assert read_report(spark, output) == pytest.approx(figures)
 
 
 def test_predicted_colors_ignore_the_held_out_ratings(spark, small):
@@ -124,10 +124,9 @@ def test_predicted_colors_ignore_the_held_out_ratings(spark, small):
 
 
 @pytest.mark.parametrize("tables", ["medium", "large"])
-def test_clusters_are_tighter_than_peak_quarters(spark, request, caplog, tables):
-    caplog.set_level(logging.INFO, "revpulse")
+def test_clusters_are_tighter_than_peak_quarters(spark, request, output, tables):
     source = request.getfixturevalue(tables)
-    found = usage_shape_clusters(spark, source).toPandas().set_index("account_id").sort_index()
+    found = usage_shape_clusters(spark, source, output=output).toPandas().set_index("account_id").sort_index()
     months = query(source, MONTHLY_CREDITS).to_pandas().pivot(index="account_id", columns="month", values="credits")
     months = months.fillna(0)[months.sum(axis=1) > 0]
     shapes = months.div(months.sum(axis=1), axis=0)
@@ -144,7 +143,9 @@ def test_clusters_are_tighter_than_peak_quarters(spark, request, caplog, tables)
     nearest = np.linalg.norm(shapes.to_numpy()[:, None] - means, axis=2).min(axis=1)
     assert np.isclose(found.distance, nearest).mean() >= 0.9
     assert set(found.cluster) == set(range(6))
-    assert caplog.text.count("mean shape") == 6
+    reported = read_report(spark, output)["clusters"]
+    assert [each["accounts"] for each in reported] == list(found.groupby("cluster").size())
+    assert np.allclose([each["mean_shape"] for each in reported], means)
 
 
 def test_every_flagged_account_gets_a_score_in_range(spark, awkward):
