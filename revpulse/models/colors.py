@@ -79,28 +79,32 @@ def pulse_outlook(spark: SparkSession, source: Source, *, anchor: date = ANCHOR,
     tables = open_tables(spark, source)
     rated = _color_codes(tables.ratings.where(F.col("date") <= anchor))
     moves = rated.withColumn("next_code", F.min("code").over(days_around(7, 7))).dropna()
-
-    def transition_row(start: int) -> Column:
-        leaves = F.col("code") == start
-        shares = (ratio(F.count_if(leaves & (F.col("next_code") == end)), F.count_if(leaves)) for end in _CODES)
-        return F.array(*(or_else(share, float(end == start)) for end, share in enumerate(shares)))
-
-    def one_week_on(odds: Column, _: Column) -> Column:
-        def reaching(end: int) -> Column:
-            return array_total(F.zip_with(odds, "matrix", lambda share, row: share * row[end]))
-
-        return F.array(*map(reaching, _CODES))
-
     by_industry = moves.join(tables.accounts, "account_id").groupBy("industry")
-    chains = by_industry.agg(F.array(*map(transition_row, _CODES)).alias("matrix"))
+    chains = by_industry.agg(F.array(*map(_transition_row, _CODES)).alias("matrix"))
     starts = chains.select("*", F.posexplode("matrix").alias("start", "first_week"))
     horizons = for_each(starts, "weeks_ahead", range(1, weeks + 1))
-    odds = F.aggregate(F.array_repeat(F.lit(0), F.col("weeks_ahead") - 1), "first_week", one_week_on)
+    odds = F.aggregate(F.array_repeat(F.lit(0), F.col("weeks_ahead") - 1), "first_week", _one_week_on)
     return horizons.select("*", F.posexplode(odds).alias("end", "probability")).select(
         "industry", _color("start").alias("from_color"), _color("end").alias("to_color"), "weeks_ahead", "probability"
     )
 
 
+def _transition_row(start: int) -> Column:
+    """Aggregate: where the moves from one color lead, as shares. A color that is never left stays itself."""
+    leaves = F.col("code") == start
+    shares = (ratio(F.count_if(leaves & (F.col("next_code") == end)), F.count_if(leaves)) for end in _CODES)
+    return F.array(*(or_else(share, float(end == start)) for end, share in enumerate(shares)))
+
+
+def _one_week_on(odds: Column, _: Column) -> Column:
+    """The odds of the colors multiplied by the row's transition ``matrix``."""
+
+    def reaching(end: int) -> Column:
+        return array_total(F.zip_with(odds, "matrix", lambda share, row: share * row[end]))
+
+    return F.array(*map(reaching, _CODES))
+
+
 def _color_codes(ratings: DataFrame) -> DataFrame:
     """Per account id and day, the ``code`` of the smallest valid color given."""
     valid = dated(ratings).where(F.col("health_color").isin(*COLORS))

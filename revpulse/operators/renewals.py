@@ -50,25 +50,29 @@ def with_roots(links: DataFrame) -> DataFrame:
     until all have arrived, so chains of any length take one shuffle and a logarithmic number of passes.
     """
     chains = links.groupBy("account_id").agg(F.collect_list(F.struct("renewed_on", "previous")).alias("links"))
+    pointers = F.transform("links", _first_pointer).cast("array<struct<to:int,hops:int>>")
+    passes = F.sequence(F.lit(0), F.log2(F.size("links")).cast("int"))
+    traced = F.zip_with("links", F.aggregate(passes, pointers, _doubled), _with_root)
+    return chains.withColumn("dates", F.col("links.renewed_on")).select("account_id", F.inline(traced))
 
-    def pointer(link: Column, index: Column) -> Column:
-        earlier = F.array_position("dates", link["previous"]["start_date"]).cast("int") - 1
-        target = F.when(earlier >= 0, earlier).otherwise(index)
-        return F.struct(target.alias("to"), (earlier >= 0).cast("int").alias("hops"))
 
-    def doubled(pointers: Column, _: Column) -> Column:
-        def onward(own: Column) -> Column:
-            further = pointers[own["to"]]
-            return F.struct(further["to"].alias("to"), (own["hops"] + further["hops"]).alias("hops"))
+def _first_pointer(link: Column, index: Column) -> Column:
+    """One hop ``to`` the link by which the previous contract was itself a renewal; no hop if there is none."""
+    earlier = F.array_position("dates", link["previous"]["start_date"]).cast("int") - 1
+    target = F.when(earlier >= 0, earlier).otherwise(index)
+    return F.struct(target.alias("to"), (earlier >= 0).cast("int").alias("hops"))
 
-        return F.transform(pointers, onward)
 
-    passes = F.sequence(F.lit(0), F.log2(F.size("links")).cast("int"))
-    start = F.transform("links", pointer).cast("array<struct<to:int,hops:int>>")
+def _doubled(pointers: Column, _: Column) -> Column:
+    """Every pointer moved on to where its target points."""
+
+    def onward(own: Column) -> Column:
+        further = pointers[own["to"]]
+        return F.struct(further["to"].alias("to"), (own["hops"] + further["hops"]).alias("hops"))
+
+    return F.transform(pointers, onward)
 
-    def traced(link: Column, end: Column) -> Column:
-        root = F.col("links")[end["to"]]["previous"]
-        return link.withField("root", root).withField("renewals", end["hops"] + 1)
 
-    resolved = F.zip_with("links", F.aggregate(passes, start, doubled), traced)
-    return chains.withColumn("dates", F.col("links.renewed_on")).select("account_id", F.inline(resolved))
+def _with_root(link: Column, pointer: Column) -> Column:
+    oldest_link = F.col("links")[pointer["to"]]
+    return link.withField("root", oldest_link["previous"]).withField("renewals", pointer["hops"] + 1)

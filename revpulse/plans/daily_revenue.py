@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import exact, percent_change
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import in_year, year_span
+from revpulse.functions.dates import covers, in_year, year_span
 from revpulse.functions.rules import activation_status, consumption_pct
 from revpulse.operators.contracts import contract_takeovers
 from revpulse.operators.frames import dates_between, stack, with_every_group
@@ -33,9 +33,14 @@ def daily_activated_arr(
     ``total_arr_30d`` is the 30-day mean of contracted revenue, and ``velocity_pct`` the change of
     activated revenue against 30 days earlier.
     """
+    tables = open_tables(spark, source)
     new_year, last_day = year_span(year)
     first_day = new_year - timedelta(days=_MONTH_DAYS)
-    changes = standing_changes(open_tables(spark, source), first_day, last_day, policy)
+    events = stack(
+        _contract_events(tables, first_day, last_day, policy),
+        window_edges(tables.usage, first_day, last_day, policy.window_days),
+    )
+    changes = _changes(_standings(events, policy))
     sign, risky = F.col("sign"), F.col("at_risk")
     steps = {
         "accounts": or_else(sign, 0),
@@ -58,33 +63,38 @@ def daily_activated_arr(
     return levels.withColumns(trends).where(in_year(year))
 
 
-def standing_changes(tables: Tables, first_day: date, last_day: date, policy: ActivationPolicy) -> DataFrame:
-    """The days on which an account's commit or ``at_risk`` changes: ``sign`` -1 leaves, +1 enters."""
-    contract = F.col("contract")
+def _contract_events(tables: Tables, first_day: date, last_day: date, policy: ActivationPolicy) -> DataFrame:
+    """The days on which a ``contract`` takes over an account, and those on which its grace or term is over."""
 
-    def event(day: Column, taking_over: Column) -> Column:
-        return F.struct(day.alias("date"), taking_over.alias("contract"))
+    def event(day: Column, taking_over: Column | None = None) -> Column:
+        return F.struct(day.alias("date"), F.lit(taking_over).alias("contract"))
 
-    contract_events = F.array(
-        event(F.col("date"), contract),
-        event(F.date_add(contract["start_date"], policy.grace_days), F.lit(None)),
-        event(F.date_add(contract["end_date"], 1), F.lit(None)),
+    events = F.array(
+        event(F.col("date"), taking_over=F.col("contract").dropFields("contract_id")),
+        event(F.date_add("contract.start_date", policy.grace_days)),
+        event(F.date_add("contract.end_date", 1)),
     )
     takeovers = of_known_accounts(contract_takeovers(tables.contracts, first_day, last_day), tables.accounts)
-    events = stack(
-        takeovers.select("account_id", F.inline(contract_events)).where(F.col("date").between(first_day, last_day)),
-        window_edges(tables.usage, first_day, last_day, policy.window_days),
-    )
+    return takeovers.select("account_id", F.inline(events)).where(F.col("date").between(first_day, last_day))
+
+
+def _standings(events: DataFrame, policy: ActivationPolicy) -> DataFrame:
+    """An account's ``standing`` on the day of each event: its commit and ``at_risk``, null without a contract."""
     to_date = by_account("date")
     states = events.select(
         "account_id",
         "date",
-        or_else(F.sum("change").over(to_date), 0.0).alias("credits"),
-        F.last(contract, ignorenulls=True).over(to_date).alias("contract"),
-    ).select("account_id", "date", "credits", "contract.*")
-    unactivated = activation_status("date", consumption_pct("credits", policy), policy) == UNACTIVATED
-    standing = F.when(F.col("date") <= F.col("end_date"), F.struct(COMMIT, unactivated.alias("at_risk")))
-    moves = states.select("account_id", "date", standing.alias("now")).withColumn("before", F.lag("now").over(to_date))
-    sides = F.array(F.col("before").withField("sign", F.lit(-1)), F.col("now").withField("sign", F.lit(1)))
-    changed = moves.where(~F.col("now").eqNullSafe(F.col("before")))
-    return changed.select("account_id", "date", F.inline(sides)).where(F.col("sign").isNotNull())
+        F.sum("change").over(to_date).alias("credits"),
+        F.last("contract", ignorenulls=True).over(to_date).alias("contract"),
+    )
+    status = activation_status("date", consumption_pct("credits", policy), policy)
+    standing = F.when(covers(F.col("date")), F.struct(COMMIT, (status == UNACTIVATED).alias("at_risk")))
+    return states.select("*", "contract.*").select("account_id", "date", standing.alias("standing"))
+
+
+def _changes(standings: DataFrame) -> DataFrame:
+    """Each change of standing as the old one with ``sign`` -1 and the new one with +1."""
+    old, new = F.col("before"), F.col("standing")
+    changed = standings.withColumn("before", F.lag(new).over(by_account("date"))).where(~new.eqNullSafe(old))
+    sides = F.array(old.withField("sign", F.lit(-1)), new.withField("sign", F.lit(1)))
+    return changed.select("date", F.inline(sides)).where(F.col("sign").isNotNull())
