@@ -48,7 +48,12 @@ def window_start(anchor: Day, days: int) -> Column:
 
 def in_window(anchor: Day, days: int) -> Column:
     """Whether a row's ``date`` lies in the ``days`` days that end with ``anchor``."""
-    return F.col("date").between(window_start(anchor, days), anchor)
+    return in_any_window(anchor, anchor, days)
+
+
+def in_any_window(first_anchor: Day, last_anchor: Day, days: int) -> Column:
+    """Whether a row's ``date`` lies in the window of some day from ``first_anchor`` to ``last_anchor``."""
+    return F.col("date").between(window_start(first_anchor, days), last_anchor)
 
 
 def in_year(year: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import array_total, ratio
 from revpulse.functions.basics import ColumnOrName, mapped, or_else
-from revpulse.functions.dates import quarter_end, window_start, year_span
+from revpulse.functions.dates import in_any_window, quarter_end, year_span
 from revpulse.functions.rules import color_for_usage
 from revpulse.models.reports import report
 from revpulse.operators.contracts import contract_takeovers
@@ -57,7 +57,7 @@ def pulse_color_model(spark: SparkSession, source: Source, *, year: int = YEAR,
 def rating_examples(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Each validly rated account day with its ``label``, the ``banded`` guess and usage ``features``."""
     rated = _color_codes(tables.ratings.where(F.col("date").between(first_day, last_day)))
-    daily = daily_usage(tables.usage.where(F.col("date").between(window_start(first_day, max(_WINDOWS)), last_day)))
+    daily = daily_usage(tables.usage.where(in_any_window(first_day, last_day, max(_WINDOWS))))
     takeovers = contract_takeovers(tables.contracts, first_day, last_day, by=MONTHLY_CREDITS)
     rated = as_of(of_known_accounts(rated, tables.accounts), takeovers, "contract")
     allowance = F.when(F.col("date") <= F.col("contract.end_date"), F.col(f"contract.{MONTHLY_CREDITS}"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total
-from revpulse.functions.dates import in_window, window_start
+from revpulse.functions.dates import in_any_window, in_window
 from revpulse.operators.frames import for_each, per_account_and_anchor
 from revpulse.operators.timeline import by_account, days_around
 from revpulse.vocabulary import CREDITS
@@ -28,11 +28,21 @@ def daily_usage(usage: DataFrame) -> DataFrame:
 
 def trailing_usage(usage: DataFrame, anchors: Sequence[date], days: int, *measures: Column) -> DataFrame:
     """``credits``, and any further aggregates, per account id and ``anchor_date`` over the trailing days."""
-    in_reach = usage.where(F.col("date").between(window_start(min(anchors), days), max(anchors)))
+    in_reach = usage.where(in_any_window(min(anchors), max(anchors), days))
     windows = for_each(in_reach, "anchor_date", anchors).where(in_window(F.col("anchor_date"), days))
     return per_account_and_anchor(windows, anchors, credit_total().alias("credits"), *measures)
 
 
+def usage_history(usage: DataFrame, anchors: Sequence[date], days: int) -> DataFrame:
+    """:func:`trailing_usage` for anchors whose windows overlap: a log is shuffled once, not once per window."""
+    windows = (
+        F.struct(F.lit(anchor).alias("anchor_date"), credit_total(where=in_window(anchor, days)).alias("credits"))
+        for anchor in anchors
+    )
+    accounts = usage.where(in_any_window(min(anchors), max(anchors), days)).groupBy("account_id")
+    return accounts.agg(F.array(*windows).alias("windows")).select("account_id", F.inline("windows"))
+
+
 def usage_to_date(usage: DataFrame, anchor: date, days: int, *measures: Column) -> DataFrame:
     """Like :func:`trailing_usage` for one anchor, but the further aggregates also see all earlier usage.
 
@@ -73,7 +83,7 @@ def window_edges(usage: DataFrame, first_day: date, last_day: date, days: int) -
 
     Its running sum is the trailing total on every day of the range, without a row for each of them.
     """
-    rows = dated(usage).where(F.col("date").between(window_start(first_day, days), last_day))
+    rows = dated(usage).where(in_any_window(first_day, last_day, days))
     enters = F.struct(F.greatest("date", F.lit(first_day)).alias("date"), F.col(CREDITS).alias("change"))
     leaves = F.struct(F.date_add("date", days).alias("date"), (-F.col(CREDITS)).alias("change"))
     edges = rows.select("account_id", F.inline(F.array(enters, leaves))).where(F.col("date") <= last_day)

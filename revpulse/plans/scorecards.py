@@ -12,8 +12,9 @@ from revpulse.functions.dates import month_ends
 from revpulse.functions.rules import at_risk
 from revpulse.operators.contracts import live_contracts
 from revpulse.operators.reps import with_rep
-from revpulse.operators.scorecard import AMOUNTS, IDENTITY, scorecard
+from revpulse.operators.scorecard import AMOUNTS, IDENTITY, scorecard, scorecard_from_totals
 from revpulse.operators.snapshot import with_activation
+from revpulse.operators.usage import usage_history
 from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import StoredTable, store
@@ -65,7 +66,8 @@ def scorecard_backfill(
     pending = anchors if recompute else history.missing_partitions(anchors)
     for offset in range(0, len(pending), anchors_per_step):
         step = pending[offset : offset + anchors_per_step]
-        rows = scorecard(tables.accounts, tables.contracts, tables.usage, step, policy)
+        totals = usage_history(tables.usage, step, policy.window_days)
+        rows = scorecard_from_totals(tables.accounts, tables.contracts, totals, step, policy)
         history.replace_partitions(rows.select("anchor_date", "account_id", *AMOUNTS), step)
     return history.read(anchors)
 
