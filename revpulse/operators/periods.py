@@ -17,6 +17,7 @@ from revpulse.operators.frames import for_each, stack
 from revpulse.operators.joins import lookup_join
 from revpulse.operators.ranking import number_rows
 from revpulse.operators.timeline import by_account, earlier_rows, rows_so_far
+from revpulse.sources.scratch import materialize
 from revpulse.vocabulary import COMMIT, MONTHLY_CREDITS
 
 # Contracts of one account with the same dates share a term.
@@ -51,7 +52,7 @@ def merged_periods(contracts: DataFrame) -> DataFrame:
 
 def contract_islands(contracts: DataFrame) -> DataFrame:
     """:func:`merged_periods` with exactly one row per island, numbered from 1 in each account."""
-    periods, backwards = merged_periods(contracts), _ends_before_start()
+    periods, backwards = materialize(merged_periods(contracts)), _ends_before_start()
     pools = periods.where(backwards).select(*_TERM, (F.col("island_id") - F.col("contracts")).alias("islands_before"))
     numbered = number_rows(_dated(contracts).where(backwards), ["contract_id"], by=_TERM)
     singles = lookup_join(numbered, pools, _TERM).select(
