@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revpulse.errors import ConfigurationError
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +33,22 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/revpulse/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage. Its row order is kept."""
+def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute a frame once into the shared folder and cut its lineage. Its row order is kept.
+
+    With ``release_shuffles``, Spark frees the disk of the frame's shuffles at once and not at some later garbage
+    collection. That is worth asking for where a large shuffle leads to a small result.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if not release_shuffles:
+        return frame.checkpoint()
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return frame.select("*").checkpoint()  # a frame reads the setting when it is made
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
