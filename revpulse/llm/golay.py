@@ -38,9 +38,12 @@ def syndrome(word: int) -> int:
 def corrections() -> list[list[int]]:
     """By syndrome, what to flip in a word's top bits to get the index of its codeword, then of the nearby ones."""
     patterns = (sum(1 << bit for bit in bits) for weight in range(4) for bits in combinations(range(WORD_BITS), weight))
-    errors = {syndrome(pattern): pattern >> _CHECK_BITS for pattern in patterns}
-    steps = [0, *(syndrome(1 << bit) for bit in range(WORD_BITS))]
-    return [list(dict.fromkeys(errors[remainder ^ step] for step in steps)) for remainder in range(len(errors))]
+    errors = {syndrome(pattern): pattern for pattern in patterns}
+    steps = {step: syndrome(step) for step in (0, *(1 << bit for bit in range(WORD_BITS)))}
+    return [
+        list(dict.fromkeys((step ^ errors[remainder ^ shift]) >> _CHECK_BITS for step, shift in steps.items()))
+        for remainder in range(len(errors))
+    ]
 
 
 def with_fuzzy_keys(prints: DataFrame) -> DataFrame:
