@@ -58,7 +58,7 @@ def search_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 10,
-    beam: int = 96,
+    beam: int = 128,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.

@@ -13,6 +13,7 @@ NO_EDGE = -1
 ENTRY_POINTS = 32
 
 _SEARCHES_AT_ONCE = 256
+_SHORT_EDGE = 0.3
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,17 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """For each query the ``beam`` nearest points found, nearest first, filled up with ``NO_EDGE``."""
-    starts = range(0, len(queries), _SEARCHES_AT_ONCE)
-    return np.vstack([_search(points, edges, queries[at : at + _SEARCHES_AT_ONCE], beam)[0] for at in starts])
+    """For each query the ``beam`` nearest points found, nearest first, filled up with ``NO_EDGE``.
+
+    A dense cluster on the way would fill the beam with points that are all about equally far. So a first search
+    follows no edge that is short against the distance to the query, and a second, on all edges, starts from its result.
+    """
+    lengths = np.column_stack([np.square(points[column] - points).sum(axis=1) for column in edges.T])
+    beams = []
+    for some in np.split(queries, range(_SEARCHES_AT_ONCE, len(queries), _SEARCHES_AT_ONCE)):
+        rough, _ = _search(points, edges, some, beam, reach=lengths / _SHORT_EDGE**2)
+        beams.append(_search(points, edges, some, beam, entries=rough)[0])
+    return np.vstack(beams)
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -110,24 +119,32 @@ def _link_back(
     edges[targets] = widened[:, :room]
 
 
-def _search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _search(
+    points: np.ndarray,
+    edges: np.ndarray,
+    queries: np.ndarray,
+    beam: int,
+    entries: np.ndarray | None = None,
+    reach: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
     """Greedy search: expand the nearest unexpanded point of the beam until there is none.
 
-    Returns the beams and the points expanded on the way. Points are ranked by ``|p|² - 2 p·q``.
+    Returns the beams and the points expanded on the way. An edge is followed only for queries whose squared distance
+    is within its ``reach``.
     """
-    squares = np.einsum("ij,ij->i", points, points)
+    squares, query_squares = np.einsum("ij,ij->i", points, points), np.square(queries).sum(axis=1, keepdims=True)
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, NO_EDGE] = True
     best = np.full((len(queries), beam), NO_EDGE)
     ranks, unexpanded = np.full(best.shape, np.inf), np.zeros(best.shape, bool)
     active, expanded = np.arange(len(queries)), []
-    frontier = np.tile(np.arange(min(ENTRY_POINTS, len(points))), (len(queries), 1))
+    frontier = np.tile(np.arange(min(ENTRY_POINTS, len(points))), (len(queries), 1)) if entries is None else entries
     while len(active):
         fresh = ~seen[active[:, None], frontier]
         fresh[:, -1] &= (frontier[:, :-1] != frontier[:, -1:]).all(axis=1)  # the ring may repeat an edge
         seen[active[:, None], frontier] = True
         found = squares[frontier] - 2 * (points.take(frontier, axis=0) @ queries[active, :, None])[:, :, 0]
-        merged = np.hstack([ranks[active], np.where(fresh, found, np.inf)])
+        merged = np.hstack([ranks[active], np.where(fresh, found + query_squares[active], np.inf)])
         order = np.argsort(merged, axis=1, kind="stable")[:, :beam] + np.arange(len(active))[:, None] * merged.shape[1]
         ranks[active] = merged.take(order)
         best[active] = np.hstack([best[active], frontier]).take(order)
@@ -139,4 +156,6 @@ def _search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: in
         expanded.append(np.full(len(queries), NO_EDGE))
         expanded[-1][active] = best[active, places]
         frontier = edges[best[active, places]]
+        if reach is not None:
+            frontier = np.where(reach[best[active, places]] >= ranks[active, places, None], frontier, NO_EDGE)
     return best, np.column_stack(expanded)
