@@ -35,6 +35,7 @@ LEAKS = ArrayType(
 )
 
 _STRIDE = PASSAGE_WORDS // 2
+_MAX_STRETCH = 1.5
 _CLOSING_WORDS = 4
 _COSINES_PER_PRODUCT = 1 << 22
 
@@ -43,13 +44,16 @@ _COSINES_PER_PRODUCT = 1 << 22
 class LeakRule:
     """When a stretch of a document counts as a leak of an excerpt.
 
-    Its window must reach ``min_cosine``, and it must hold ``min_weight`` of the excerpt's idf, so that function
-    words alone never match. The LCS must then cover ``min_lcs`` of the excerpt, or ``min_lcs_answered`` if the answer
-    is there too. Items of fewer than ``min_words`` words occur by chance and are not searched for.
+    Its window must reach ``min_cosine``, and it must hold ``min_weight`` of the excerpt's squared idf, so that
+    function words alone never match. The LCS with a stretch half as long again as the excerpt must then cover
+    ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near. An item with a stated answer can thus be found in
+    looser words, and is a candidate from ``min_cosine_answered`` on. Items of fewer than ``min_words`` words occur by
+    chance and are not searched for.
     """
 
-    min_cosine: float = 0.55
-    min_weight: float = 0.45
+    min_cosine: float = 0.6
+    min_cosine_answered: float = 0.45
+    min_weight: float = 0.35
     min_lcs: float = 0.65
     min_lcs_answered: float = 0.4
     min_words: int = 6
@@ -107,8 +111,10 @@ class ExcerptIndex:
         self.sizes = words.value_lengths().to_numpy()
         terms, _ = pad_rows(terms_of(words.flatten().to_numpy()), self.sizes, EXCERPT_WORDS)
         self.vectors = unit_rows(space.project(terms))
+        stated = excerpts["answer"].combine_chunks().value_lengths().to_numpy() > 0
+        cosines = np.where(stated, rule.min_cosine_answered, rule.min_cosine)
         # An excerpt that fills only a part of a window cannot come as close to it.
-        self.thresholds = (rule.min_cosine * np.sqrt(np.minimum(self.sizes / _STRIDE, 1))).astype(np.float32)
+        self.thresholds = (cosines * np.sqrt(np.minimum(self.sizes / _STRIDE, 1))).astype(np.float32)
 
     def search(self, texts: pa.Array, space: LatentSpace) -> pa.Array:
         """The leaks of each text."""
@@ -117,8 +123,8 @@ class ExcerptIndex:
         for text, start, excerpt, cosine in self.candidates(words, space):
             reach = self.sizes[excerpt]
             own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            stretch = own[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
-            if verdict := self._verify(self.excerpts[excerpt], stretch, space.idf):
+            around = own[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
+            if verdict := self._verify(self.excerpts[excerpt], around, space.idf):
                 item = self.excerpts[excerpt]["item_id"]
                 found[text][item] = max(found[text].get(item, ()), (*verdict, round(cosine, 3)))
         leaks = [[(item, cosine, *verdict) for item, (*verdict, cosine) in items.items()] for items in found]
@@ -134,25 +140,33 @@ class ExcerptIndex:
         step = max(_COSINES_PER_PRODUCT // max(len(self.sizes), 1), 1)
         for first in range(0, len(windows), step):
             cosines = windows[first : first + step] @ self.vectors.T
-            for hit in np.flatnonzero(cosines >= self.thresholds).tolist():
-                row, excerpt = divmod(hit, len(self.sizes))
-                if within_text[first + row]:
-                    yield texts[first + row], starts[first + row], excerpt, float(cosines[row, excerpt])
-
-    def _verify(self, excerpt: dict, stretch: list[int], idf: np.ndarray) -> tuple[float, bool] | None:
-        """(LCS ratio, whether the answer is there) if the stretch is a leak of the excerpt."""
-        words, answer, present = excerpt["words"], excerpt["answer"], set(stretch)
-        shared = [word in present for word in words]
+            rows, excerpts = np.divmod(np.flatnonzero(cosines >= self.thresholds), len(self.sizes))
+            hits = (texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
+            yield from zip(*(column[within_text[first + rows]].tolist() for column in hits))
+
+    def _verify(self, excerpt: dict, around: list[int], idf: np.ndarray) -> tuple[float, bool] | None:
+        """(LCS ratio, whether the answer is there) if the words around a window hold a leak of the excerpt."""
+        words, answer = excerpt["words"], excerpt["answer"] or excerpt["words"][-_CLOSING_WORDS:]
+        shared = list(map(set(around).__contains__, words))
         if sum(shared) < self.rule.min_lcs_answered * len(words):
             return None
-        weights = idf[terms_of(np.array(words))]
+        weights = np.square(idf[terms_of(np.array(words))])
         if weights[shared].sum() < self.rule.min_weight * weights.sum():
             return None
-        ratio = lcs_length(words, stretch) / len(words)
-        answered = any(stretch[at : at + len(answer)] == answer for at, word in enumerate(stretch) if word == answer[0])
+        ratio = _best_lcs(words, around, math.ceil(_MAX_STRETCH * len(words))) / len(words)
+        answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
         return (ratio, answered) if ratio >= (self.rule.min_lcs_answered if answered else self.rule.min_lcs) else None
 
 
+def _best_lcs(words: list[int], around: list[int], width: int) -> int:
+    """The greatest LCS of the words with any ``width`` consecutive ones."""
+    best, bound = 0, lcs_length(words, around)
+    for start, word in enumerate(around):
+        if best < bound and word in words:
+            best = max(best, lcs_length(words, around[start : start + width]))
+    return best
+
+
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, text_col: str, answer_col: str | None, rule: LeakRule, per_block: int
 ) -> Column:
@@ -176,13 +190,13 @@ def _leaks(
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         words, answers = (Characters(items[name]).words() for name in ("text", "answer"))
-        ids, excerpts, endings = [], [], []
-        lists = (as_lists(runs.hashes, runs.counts).to_pylist() for runs in (words, answers))
-        for item_id, text, answer in zip(items["item_id"].to_pylist(), *lists):
-            for excerpt in np.array_split(np.array(text, np.int64), max(math.ceil(len(text) / EXCERPT_WORDS), 1)):
-                ids.append(item_id)
-                excerpts.append(excerpt)
-                endings.append(answer or excerpt[-_CLOSING_WORDS:].tolist())
-        hashes = pa.list_(pa.int64())
-        columns = [pa.array(ids, pa.int64()), pa.array(excerpts, hashes), pa.array(endings, hashes)]
-        yield pa.record_batch(columns, names=["item_id", "words", "answer"])
+        parts = -(-words.counts // EXCERPT_WORDS)
+        item = owners(parts)
+        sizes = (words.counts[item] + ranges(0, parts)) // parts[item]
+        yield pa.record_batch(
+            {
+                "item_id": items["item_id"].take(item),
+                "words": as_lists(words.hashes.astype(np.int64), sizes),
+                "answer": as_lists(answers.hashes.astype(np.int64), answers.counts).take(item),
+            }
+        )
