@@ -40,9 +40,9 @@ def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) ->
 
 
 def read_files(
-    spark: SparkSession, path: str | list[str], schema: StructType, file_format: str = "parquet", **options: str | None
+    spark: SparkSession, path: str | list[str], schema: StructType, file_format: str = "parquet", **options: object
 ) -> DataFrame:
-    """Read files under a declared schema. ``options`` override the defaults; None unsets one."""
+    """Read files under a declared schema, by default as :func:`write_files` writes them. None unsets an option."""
     merged = {**_READ_OPTIONS.get(file_format, {}), **options}
     chosen = {name: value for name, value in merged.items() if value is not None}
     return spark.read.format(file_format).schema(schema).options(**chosen).load(path)

@@ -1,12 +1,13 @@
 """The input tables, wherever they are kept: Parquet, CSV, a catalog or DataFrames."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revpulse.errors import MissingInputError, SchemaMismatchError
+from revpulse.errors import ConfigurationError, MissingInputError, SchemaMismatchError
 from revpulse.sources import files
 from revpulse.sources.csv_records import read_lines
 from revpulse.sources.formats import read_files
@@ -122,15 +123,28 @@ class ParquetTables(Tables):
 class CsvTables(Tables):
     """Tables kept as headered CSV in one folder.
 
-    A file or subfolder belongs to the table that its name starts with, in any letter case. A malformed line
-    fails the read; to set such lines aside instead, load the table ``csv_lines``, which holds all raw lines.
+    A table is the file ``<name>.csv`` or ``<name>_data.csv`` or the subfolder ``<name>``, in any letter case. Other
+    entries, such as backups, are never read, and two entries for one table are an error. ``paths`` names the files
+    of a table outright instead.
+
+    Files are read line by line, so many tasks share a large one. Only the tables in ``multi_line`` may have line
+    breaks inside quoted fields, at the price of one task per file. A malformed line fails the read; to set such lines
+    aside instead, load the table ``csv_lines``, which holds all raw lines.
     """
 
     schemas = SCHEMAS | CSV_SCHEMAS
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | PathLike,
+        paths: Mapping[str, Sequence[str | PathLike]] | None = None,
+        multi_line: Collection[str] = ("csm_rep", "accounts"),
+    ) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self.multi_line = multi_line
+        self._given = {name: list(map(str, locations)) for name, locations in (paths or {}).items()}
         self._entries = files.list_names(spark, self.folder)
 
     def __str__(self) -> str:
@@ -138,7 +152,12 @@ class CsvTables(Tables):
 
     def paths(self, name: str) -> list[str]:
         """The table's files and folders."""
-        return [f"{self.folder}/{entry}" for entry in self._entries if entry.lower().startswith(name)]
+        if name in self._given:
+            return self._given[name]
+        found = sorted(entry for entry in self._entries if entry.lower() in (f"{name}.csv", f"{name}_data.csv", name))
+        if len(found) > 1:
+            raise ConfigurationError(f"{' and '.join(found)} in {self.folder} could each be the table {name}")
+        return [f"{self.folder}/{entry}" for entry in found]
 
     def exists(self, name: str) -> bool:
         return any(map(self.paths, CSV_SCHEMAS if name == "csv_lines" else [name]))
@@ -147,7 +166,8 @@ class CsvTables(Tables):
         if name == "csv_lines":
             return read_lines(self.spark, {each: self.paths(each) for each in CSV_SCHEMAS if self.exists(each)})
         # Other systems end their lines in other ways, so the line end is detected.
-        return read_files(self.spark, self.paths(name), self.schemas[name], "csv", lineSep=None)
+        options = {"lineSep": None, "multiLine": name in self.multi_line}
+        return read_files(self.spark, self.paths(name), self.schemas[name], "csv", **options)
 
 
 class CatalogTables(Tables):

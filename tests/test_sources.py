@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError, MissingInputError, SchemaMismatchError
 from revpulse.plans.audits import dataset_audit
+from revpulse.plans.contracts import merge_contract_islands
 from revpulse.plans.dashboard import snapshot_master
 from revpulse.plans.ingest import export_source_csv, load_csv_exports
 from revpulse.plans.triage import triage_table
@@ -30,17 +32,47 @@ def test_jobs_run_on_an_export_of_the_tables(spark, five_accounts, output):
     assert_matches_statement(snapshot_master(spark, exported), "snapshot_master", five_accounts)
 
 
-def test_csv_files_are_found_by_the_start_of_their_name_and_may_have_any_line_end(spark, tmp_path):
+def test_csv_files_may_have_any_line_end(spark, tmp_path):
     (tmp_path / "CSM_Rep_data.csv").write_bytes(b'csm_id,name,region,segment\r\nCSM-1,"Doe, J.",EMEA,Enterprise\r\n')
     assert rows(CsvTables(spark, tmp_path).reps) == [("CSM-1", "Doe, J.", "EMEA", "Enterprise")]
 
 
+def test_csv_tables_are_found_under_their_usual_file_names(spark, tmp_path):
+    names = ["csm_rep_data", "accounts_data", "Contracts", "Daily_Usage_Logs", "account_health_data"]
+    for name, schema in zip(names, CSV_SCHEMAS.values(), strict=True):
+        (tmp_path / f"{name}.csv").write_text(",".join(schema.names) + "\nkey" + "," * (len(schema) - 1))
+    assert [CsvTables(spark, tmp_path)[table].first()[0] for table in CSV_SCHEMAS] == ["key"] * 5
+
+
+def test_stray_copies_never_join_a_csv_table(spark, tmp_path):
+    text = ",".join(CSV_SCHEMAS["contracts"].names) + "\nC1,A,2026-01-01,2026-12-31,1000,10\n"
+    for name in ("contracts.csv", "contracts.csv.bak", "contracts_old.csv"):
+        (tmp_path / name).write_text(text)
+    islands = merge_contract_islands(spark, CsvTables(spark, tmp_path))
+    assert rows(islands, "total_commit_dollars", "contracts_in_island") == [(1000, 1)]
+    (tmp_path / "Contracts_Data.csv").write_text(text)
+    with pytest.raises(ConfigurationError, match="Contracts_Data.csv and contracts.csv"):
+        merge_contract_islands(spark, CsvTables(spark, tmp_path))
+
+
+def test_a_large_usage_file_is_read_by_several_tasks_and_names_may_span_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+    lines = [",".join(LOG_COLUMNS), *(f"LOG-{number},A,2026-01-01,1" for number in range(2000))]
+    (tmp_path / "daily_usage_logs.csv").write_text("\n".join(lines))
+    (tmp_path / "accounts.csv").write_text('account_id,company_name,industry,rep_id\nA,"Two\nLines",,\n')
+    tables = CsvTables(spark, tmp_path)
+    per_task = [size for _, size in tables.usage.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 3
+    assert sum(per_task) == 2000
+    assert rows(tables.accounts, "company_name") == [("Two\nLines",)]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     for name, length in [("accounts_1.csv", 900), ("contracts_1.csv", 3)]:
         (tmp_path / name).write_text("".join(f"{number},,,\n" for number in range(1, length + 1)))
-    tables = CsvTables(spark, tmp_path)
+    tables = CsvTables(spark, tmp_path, {name: [tmp_path / f"{name}_1.csv"] for name in ("accounts", "contracts")})
     assert all(text == f"{number},,," for number, text in rows(tables["csv_lines"], "line_no", "line_text"))
     outcomes = rows(load_csv_exports(spark, tables), "dataset", "loaded", "bad_shape")
     assert outcomes == [("accounts", 899, 0), ("contracts", 0, 2)]
