@@ -1,7 +1,8 @@
 """Sums and ratios of dollars and credits.
 
 Dollars are added as decimals, so a total does not depend on how the rows were split over tasks and an
-amount that is taken back leaves exactly zero. Credits, of which there are far more rows, stay doubles.
+amount that is taken back leaves exactly zero. Credits, of which there are far more rows, are added as whole
+millionths, which is as exact for up to six decimals and needs no conversion.
 """
 
 from pyspark.sql import Column
@@ -11,10 +12,11 @@ from revpulse.functions.basics import ColumnOrName, column, or_else
 from revpulse.vocabulary import COMMIT, CREDITS
 
 _EXACT = "decimal(38,10)"
+_MILLION = 1e6
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """A dollar amount as a decimal, with null as 0."""
+    """An amount as a decimal, with null as 0."""
     return or_else(amount, 0.0).cast(_EXACT)
 
 
@@ -25,7 +27,9 @@ def dollar_total(amount: ColumnOrName = COMMIT, where: Column | None = None) ->
 
 def credit_total(amount: ColumnOrName = CREDITS, where: Column | None = None) -> Column:
     """Aggregate: the credits of the rows that meet ``where``, 0 if there are none."""
-    return or_else(F.sum(_only(column(amount), where)), 0.0)
+    credits = _only(column(amount), where)
+    millionths = F.rint(credits * _MILLION)
+    return or_else(F.sum(millionths) / _MILLION + F.sum(credits - millionths / _MILLION), 0.0)
 
 
 def array_total(amounts: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.functions.amounts import credit_total
+from revpulse.functions.amounts import credit_total, exact
 from revpulse.functions.dates import in_any_window, in_window
 from revpulse.operators.frames import for_each, per_account_and_anchor
 from revpulse.operators.timeline import by_account, days_around
@@ -79,15 +79,15 @@ def credits_by_month(usage: DataFrame, year: int, *measures: Column) -> DataFram
 
 
 def window_edges(usage: DataFrame, first_day: date, last_day: date, days: int) -> DataFrame:
-    """Each day's ``change`` in an account's trailing total: logs that enter the window less those that leave.
+    """The ``change`` in an account's trailing total when a day's credits enter the window, and when they leave it.
 
-    Its running sum is the trailing total on every day of the range, without a row for each of them.
+    Its running sum is the trailing total on every day of the range, without a row for each of them. The changes
+    are decimals, so credits that have left the window leave no trace in that sum.
     """
-    rows = dated(usage).where(in_any_window(first_day, last_day, days))
-    enters = F.struct(F.greatest("date", F.lit(first_day)).alias("date"), F.col(CREDITS).alias("change"))
-    leaves = F.struct(F.date_add("date", days).alias("date"), (-F.col(CREDITS)).alias("change"))
-    edges = rows.select("account_id", F.inline(F.array(enters, leaves))).where(F.col("date") <= last_day)
-    return edges.groupBy("account_id", "date").agg(credit_total("change").alias("change"))
+    daily = daily_usage(usage.where(in_any_window(first_day, last_day, days))).withColumn("credits", exact("credits"))
+    enters = F.struct(F.greatest("date", F.lit(first_day)).alias("date"), F.col("credits").alias("change"))
+    leaves = F.struct(F.date_add("date", days).alias("date"), (-F.col("credits")).alias("change"))
+    return daily.select("account_id", F.inline(F.array(enters, leaves))).where(F.col("date") <= last_day)
 
 
 def sliding_windows(daily: DataFrame, days: int) -> DataFrame:

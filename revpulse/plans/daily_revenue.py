@@ -1,26 +1,20 @@
-"""The portfolio's activated revenue for every day.
+"""The portfolio's activated revenue for every day, added up from the accounts' changes of status."""
 
-An account's status changes on few days, so the job finds those changes and adds them up over the
-calendar, where a snapshot per day would take 365 rows and as many window sums per account.
-"""
+from datetime import timedelta
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import exact, percent_change
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import covers, in_year, year_span
-from revpulse.functions.rules import activation_status, consumption_pct
-from revpulse.operators.contracts import contract_takeovers
-from revpulse.operators.frames import dates_between, stack, with_every_group
-from revpulse.operators.joins import of_known_accounts
+from revpulse.functions.dates import in_year, year_span
+from revpulse.functions.rules import at_risk
+from revpulse.operators.frames import dates_between, with_every_group
+from revpulse.operators.status_history import status_history
 from revpulse.operators.timeline import by_account
-from revpulse.operators.usage import window_edges
 from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
-from revpulse.sources.tables import Source, Tables, open_tables
-from revpulse.vocabulary import COMMIT, UNACTIVATED
+from revpulse.sources.tables import Source, open_tables
+from revpulse.vocabulary import ABSENT, COMMIT
 
 _MONTH_DAYS = 30
 
@@ -36,11 +30,7 @@ def daily_activated_arr(
     tables = open_tables(spark, source)
     new_year, last_day = year_span(year)
     first_day = new_year - timedelta(days=_MONTH_DAYS)
-    events = stack(
-        _contract_events(tables, first_day, last_day, policy),
-        window_edges(tables.usage, first_day, last_day, policy.window_days),
-    )
-    changes = _changes(_standings(events, policy))
+    changes = _changes(status_history(tables, first_day, last_day, policy))
     sign, risky = F.col("sign"), F.col("at_risk")
     steps = {
         "accounts": or_else(sign, 0),
@@ -63,37 +53,10 @@ def daily_activated_arr(
     return levels.withColumns(trends).where(in_year(year))
 
 
-def _contract_events(tables: Tables, first_day: date, last_day: date, policy: ActivationPolicy) -> DataFrame:
-    """The days on which a ``contract`` takes over an account, and those on which its grace or term is over."""
-
-    def event(day: Column, taking_over: Column | None = None) -> Column:
-        return F.struct(day.alias("date"), F.lit(taking_over).alias("contract"))
-
-    events = F.array(
-        event(F.col("date"), taking_over=F.col("contract").dropFields("contract_id")),
-        event(F.date_add("contract.start_date", policy.grace_days)),
-        event(F.date_add("contract.end_date", 1)),
-    )
-    takeovers = of_known_accounts(contract_takeovers(tables.contracts, first_day, last_day), tables.accounts)
-    return takeovers.select("account_id", F.inline(events)).where(F.col("date").between(first_day, last_day))
-
-
-def _standings(events: DataFrame, policy: ActivationPolicy) -> DataFrame:
-    """An account's ``standing`` on the day of each event: its commit and ``at_risk``, null without a contract."""
-    to_date = by_account("date")
-    states = events.select(
-        "account_id",
-        "date",
-        F.sum("change").over(to_date).alias("credits"),
-        F.last("contract", ignorenulls=True).over(to_date).alias("contract"),
-    )
-    status = activation_status("date", consumption_pct("credits", policy), policy)
-    standing = F.when(covers(F.col("date")), F.struct(COMMIT, (status == UNACTIVATED).alias("at_risk")))
-    return states.select("*", "contract.*").select("account_id", "date", standing.alias("standing"))
-
-
-def _changes(standings: DataFrame) -> DataFrame:
-    """Each change of standing as the old one with ``sign`` -1 and the new one with +1."""
+def _changes(history: DataFrame) -> DataFrame:
+    """Each change of an account's commit or of being ``at_risk``: the old state with ``sign`` -1, the new with +1."""
+    standing = F.when(F.col("activation_status") != ABSENT, F.struct(COMMIT, at_risk().alias("at_risk")))
+    standings = history.select("account_id", "date", standing.alias("standing"))
     old, new = F.col("before"), F.col("standing")
     changed = standings.withColumn("before", F.lag(new).over(by_account("date"))).where(~new.eqNullSafe(old))
     sides = F.array(old.withField("sign", F.lit(-1)), new.withField("sign", F.lit(1)))

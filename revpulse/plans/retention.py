@@ -18,6 +18,7 @@ from revpulse.operators.snapshot import live_accounts, snapshot, snapshot_from_t
 from revpulse.operators.timeline import by_account
 from revpulse.operators.usage import trailing_usage, window_edges
 from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
+from revpulse.sources.sizes import is_small
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import ABSENT, COMMIT, MONTHLY_CREDITS
 
@@ -132,11 +133,12 @@ def time_to_activation(
     openings = newcomers.select("account_id", F.col("start_date").alias("date"), "start_date", MONTHLY_CREDITS)
     # The trailing total moves only at window edges, so those and the start are the only days to test.
     to_date = by_account("date")
-    edges = window_edges(rows_with_keys(tables.usage, newcomers, "account_id"), first_day, last_day, policy.window_days)
+    logs = rows_with_keys(tables.usage, newcomers, "account_id") if is_small(newcomers) else tables.usage
+    edges = window_edges(logs, first_day, last_day, policy.window_days)
     days = stack(openings, edges).select(
         "account_id",
         "date",
-        F.sum("change").over(to_date).alias("credits"),
+        F.sum("change").over(to_date).cast("double").alias("credits"),
         *(F.max(name).over(to_date).alias(name) for name in ("start_date", MONTHLY_CREDITS)),
     )
     passes = consumption_pct("credits", policy) >= policy.gate_pct
