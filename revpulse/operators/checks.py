@@ -1,7 +1,8 @@
 """The rows that break each data rule. Clean data yields none.
 
-Where the accounts are too many to broadcast, a narrow first pass over the logs finds the suspect accounts.
-In mostly clean data those are few enough to broadcast, so the logs themselves are still not shuffled.
+Where the accounts are too many to broadcast, a narrow first pass profiles the logs per account. That finds the
+suspect accounts, which in mostly clean data are few enough to broadcast, so the logs themselves are still not
+shuffled. If they must be, the profile also says which accounts to salt. No rule takes more than two passes.
 """
 
 from datetime import date
@@ -14,6 +15,7 @@ from revpulse.functions.basics import or_else
 from revpulse.functions.dates import covers
 from revpulse.operators.joins import join_on, lookup_join, of_known_accounts
 from revpulse.operators.periods import coverage_gaps
+from revpulse.sources.scratch import materialize
 from revpulse.sources.sizes import is_small
 from revpulse.vocabulary import COMMIT, CREDITS
 
@@ -48,13 +50,29 @@ def large_and_live(anchor: date, min_commit: float) -> Column:
     return covers(anchor) & (F.col(COMMIT) > min_commit)
 
 
+def profile_measures() -> list[Column]:
+    """Aggregates of an id's logs: ``logs``, ``negative_logs``, ``last_day`` and ``first_day``, null if any is undated."""
+    return [
+        F.count("*").alias("logs"),
+        F.count_if(negative_usage()).alias("negative_logs"),
+        F.when(F.count("date") == F.count("*"), F.min("date")).alias("first_day"),
+        F.max("date").alias("last_day"),
+    ]
+
+
+def usage_profile(usage: DataFrame) -> DataFrame:
+    """The :func:`profile_measures` per account id, null being one id."""
+    return usage.groupBy("account_id").agg(*profile_measures())
+
+
 def with_side(usage: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``side``: clean if the log's account exists, otherwise quarantined."""
     if is_small(accounts):
         known = accounts.select("account_id", F.lit(CLEAN_SIDE).alias("side"))
         return lookup_join(usage, known, ["account_id"], "left").withColumn("side", or_else("side", QUARANTINED_SIDE))
-    unknown = usage.select("account_id").distinct().join(accounts, "account_id", "left_anti")
-    marked = lookup_join(usage, unknown.withColumn("side", F.lit(QUARANTINED_SIDE)), ["account_id"], "left")
+    sizes = materialize(usage.groupBy("account_id").count())
+    unknown = sizes.join(accounts, "account_id", "left_anti").select("account_id", F.lit(QUARANTINED_SIDE).alias("side"))
+    marked = lookup_join(usage, unknown, ["account_id"], "left", key_sizes=sizes)
     side = F.when(F.isnull("account_id"), QUARANTINED_SIDE).otherwise(or_else("side", CLEAN_SIDE))
     return marked.withColumn("side", side)
 
@@ -64,13 +82,19 @@ def orphaned_usage(usage: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_side(usage, accounts).where(F.col("side") == QUARANTINED_SIDE).drop("side")
 
 
-def rogue_usage(usage: DataFrame, accounts: DataFrame, contracts: DataFrame) -> DataFrame:
+def rogue_usage(
+    usage: DataFrame, accounts: DataFrame, contracts: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Logs of known accounts on days without a live contract, with the ``latest_contract_end_date``."""
-    return _logs_within(usage, coverage_gaps(accounts, contracts))
+    return _logs_within(usage, coverage_gaps(accounts, contracts), profile)
 
 
 def post_contract_usage(
-    usage: DataFrame, accounts: DataFrame, contracts: DataFrame, min_days: int = POST_CONTRACT_DAYS
+    usage: DataFrame,
+    accounts: DataFrame,
+    contracts: DataFrame,
+    min_days: int = POST_CONTRACT_DAYS,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Logs of known accounts dated at least ``min_days`` after the last of their contracts ended."""
     last_end = F.max("end_date")
@@ -83,7 +107,7 @@ def post_contract_usage(
             F.lit(None).cast("date").alias("gap_to"),
         )
     )
-    late = _logs_within(usage, of_known_accounts(afterwards, accounts))
+    late = _logs_within(usage, of_known_accounts(afterwards, accounts), profile)
     return late.withColumn("days_after_end", F.datediff("date", "latest_contract_end_date"))
 
 
@@ -104,16 +128,16 @@ def unused_large_accounts(
     return never_used(large.join(accounts, "account_id"), usage)
 
 
-def _logs_within(usage: DataFrame, gaps: DataFrame) -> DataFrame:
+def _logs_within(usage: DataFrame, gaps: DataFrame, profile: DataFrame | None) -> DataFrame:
     """The logs that fall into one of their account's disjoint gaps; undated ones into the gap with no start."""
 
     def reaches_gap(first: Column, last: Column) -> Column:
         return (F.col("gap_from").isNull() | (last >= F.col("gap_from"))) & or_else(first <= F.col("gap_to"), True)
 
+    sizes = None
     if not is_small(gaps):
-        # An undated log leaves its account's span open at the start.
-        first_day = F.when(F.count("date") == F.count("*"), F.min("date"))
-        spans = usage.groupBy("account_id").agg(first_day.alias("first_day"), F.max("date").alias("last_day"))
-        gaps = join_on(gaps, spans, ["account_id"], "left_semi", reaches_gap(F.col("first_day"), F.col("last_day")))
-    day = F.col("date")
-    return lookup_join(usage, gaps, ["account_id"], where=reaches_gap(day, day)).drop("gap_from", "gap_to")
+        profile = materialize(usage_profile(usage).drop("negative_logs")) if profile is None else profile
+        sizes = profile.select("account_id", "logs")
+        gaps = join_on(gaps, profile, ["account_id"], "left_semi", reaches_gap(F.col("first_day"), F.col("last_day")))
+    in_gap = reaches_gap(F.col("date"), F.col("date"))
+    return lookup_join(usage, gaps, ["account_id"], where=in_gap, key_sizes=sizes).drop("gap_from", "gap_to")

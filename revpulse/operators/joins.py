@@ -27,19 +27,22 @@ def lookup_join(
     how: str = "inner",
     where: Column | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends all rows of a frequent key to one task.
 
     The lookup is broadcast if its sources are small, or if it turns out small once it is computed. Beyond
     that both sides are shuffled, with the frequent keys salted. Apart from ``keys`` the sides must not
-    share column names; ``where`` is a further join condition.
+    share column names; ``where`` is a further join condition. A caller that has already counted the facts
+    per key passes ``key_sizes``, the keys and that count, and saves the pass that would estimate them.
     """
     if not is_small(lookup):
         if is_small(facts):
             return join_on(facts, lookup, keys, how, where)
         lookup = materialize(lookup)
         if not is_small(lookup):
-            return _salted_join(facts, lookup, keys, how, where, rows_per_salt)
+            sizes = _estimated_sizes(facts, keys, rows_per_salt) if key_sizes is None else key_sizes
+            return _salted_join(facts, lookup, keys, how, where, _hot_keys(sizes.toDF(*keys, "_rows"), rows_per_salt))
     return join_on(facts, F.broadcast(lookup), keys, how, where)
 
 
@@ -76,9 +79,9 @@ def join_on(
 
 
 def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None, rows_per_salt: int
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, where: Column | None, hot_keys: DataFrame
 ) -> DataFrame:
-    hot = F.broadcast(materialize(_hot_keys(facts, keys, rows_per_salt)))
+    hot = F.broadcast(materialize(hot_keys))
     salts = or_else("_salts", 1)
     # Salting by input partition also spreads identical rows, and a retried task draws the same salts.
     salted = join_on(facts, hot, keys, "left", match_nulls=True).withColumn("_salt", F.spark_partition_id() % salts)
@@ -86,12 +89,14 @@ def _salted_join(
     return join_on(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """The frequent keys, null included, and their number of ``_salts``.
+def _hot_keys(sizes: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The frequent keys, null included, and their number of ``_salts``."""
+    salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
+    frequent = sizes.withColumn("_salts", salts).where(F.col("_salts") > 1).drop("_rows")
+    return frequent.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
 
-    They are estimated from a sample, which affects how the work is divided and never a result.
-    """
+
+def _estimated_sizes(facts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """Rows per key from a sample, which affects how the work is divided and never a result."""
     fraction = min(1.0, _SAMPLE_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
-    sizes = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts.alias("_salts"))
-    return sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    return facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*") / fraction)

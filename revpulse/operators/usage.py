@@ -26,6 +26,19 @@ def daily_usage(usage: DataFrame) -> DataFrame:
     return dated(usage).groupBy("account_id", "date").agg(*totals)
 
 
+def day_masks(usage: DataFrame, first_day: date) -> DataFrame:
+    """The days with a log, none before ``first_day``, as the bits of one ``mask`` per account id and ``block`` of 64."""
+    numbered = usage.select("account_id", F.datediff("date", F.lit(first_day)).alias("day"))
+    blocks = numbered.groupBy("account_id", F.expr("day - day % 64").alias("block"))
+    return blocks.agg(F.expr("bit_or(shiftleft(1L, day % 64))").alias("mask"))
+
+
+def masked_days(masks: DataFrame, first_day: date) -> DataFrame:
+    """One ``account_id`` and ``date`` for each bit of :func:`day_masks`."""
+    days = masks.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(mask, bit) = 1")
+    return days.select("account_id", F.date_add(F.lit(first_day), F.col("block") + F.col("bit")).alias("date"))
+
+
 def trailing_usage(usage: DataFrame, anchors: Sequence[date], days: int, *measures: Column) -> DataFrame:
     """``credits``, and any further aggregates, per account id and ``anchor_date`` over the trailing days."""
     in_reach = usage.where(in_any_window(min(anchors), max(anchors), days))

@@ -20,7 +20,7 @@ from revpulse.operators.periods import expanded_accounts
 from revpulse.operators.usage import credits_by_month
 from revpulse.policy import ANCHOR, YEAR
 from revpulse.sources.schemas import CSV_SCHEMAS
-from revpulse.sources.scratch import materialize
+from revpulse.sources.scratch import materialize, reusable
 from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import COMMIT
 
@@ -145,12 +145,13 @@ def edge_case_verification(spark: SparkSession, source: Source, *, year: int = Y
     months, allowance = F.col("by_month"), F.col("monthly_credits")
     burned, over = burned_in_january(months, allowance), always_over(months, allowance)
     unused, unknown = F.isnull("logs"), F.isnull("known")
-    late_logs = checks.post_contract_usage(tables.usage, tables.accounts, tables.contracts)
+    profile = reusable(credits_by_month(tables.usage, year, *checks.profile_measures()))
+    late_logs = checks.post_contract_usage(tables.usage, tables.accounts, tables.contracts, profile=profile)
 
     def count_of(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
-    return _year_by_id(tables, year).agg(
+    return _year_by_id(tables, profile, year).agg(
         F.count_if(burned).alias("spike_accounts"),
         ratio(credit_total(months[0], burned), credit_total(array_total(months), burned)).alias("month1_share"),
         F.count_if(unused).alias("shelfware_accounts"),
@@ -164,7 +165,7 @@ def edge_case_verification(spark: SparkSession, source: Source, *, year: int = Y
     )
 
 
-def _year_by_id(tables: Tables, year: int) -> DataFrame:
+def _year_by_id(tables: Tables, profile: DataFrame, year: int) -> DataFrame:
     """Every account and every other usage id, with its monthly usage, allowance and signed commits."""
     commits = tables.contracts.groupBy("account_id").agg(
         dollar_total().alias("signed"), F.count(COMMIT).alias("priced")
@@ -173,5 +174,5 @@ def _year_by_id(tables: Tables, year: int) -> DataFrame:
         tables.accounts.select("account_id", F.lit(True).alias("known"))
         .join(primary_credits(tables.contracts, year), "account_id", "left")
         .join(commits, "account_id", "left")
-        .join(credits_by_month(tables.usage, year, F.count("*").alias("logs")), "account_id", "full")
+        .join(profile, "account_id", "full")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revpulse.functions.dates import in_year, year_span
-from revpulse.operators.checks import CLEAN_SIDE, with_side
 from revpulse.operators.frames import dates_between, with_every_group
-from revpulse.operators.usage import daily_usage, dated
+from revpulse.operators.joins import of_known_accounts
+from revpulse.operators.usage import daily_usage, dated, day_masks, masked_days
 from revpulse.policy import YEAR
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import CREDITS
@@ -24,15 +24,16 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def approx_active_accounts(spark: SparkSession, source: Source, *, year: int = YEAR) -> DataFrame:
     """Estimate how many accounts were active on each day of a year and in its trailing 30 and 90 days.
 
-    The logs are read once, into one sketch per day. The windows are unions of those sketches.
+    The logs are read once and shuffled as a few masks of active days per account. Those fill one sketch per day,
+    and the windows are unions of the sketches.
     """
     tables = open_tables(spark, source)
     new_year, last_day = year_span(year)
     first_day = new_year - timedelta(days=89)
     active = tables.usage.where(F.col("date").between(first_day, last_day) & (F.col(CREDITS) > 0))
-    known = with_side(active, tables.accounts).where(F.col("side") == CLEAN_SIDE)
+    known = of_known_accounts(day_masks(active, first_day), tables.accounts)
     # Sketches skip empty text, so the ids go in as hashes.
-    members = known.select("date", F.xxhash64("account_id").alias("member"))
+    members = masked_days(known, first_day).select("date", F.xxhash64("account_id").alias("member"))
     days = with_every_group(members, date=dates_between(first_day, last_day)).groupBy("date")
     sketches = days.agg(F.hll_sketch_agg("member", _SKETCH_BITS).alias("day"))
     # There is one row per calendar day by now, so a window over all rows stays small.

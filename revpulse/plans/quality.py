@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,12 +23,15 @@ from revpulse.policy import ANCHOR
 from revpulse.sources.formats import read_files
 from revpulse.sources.releases import current_release, new_release
 from revpulse.sources.schemas import SCHEMAS
-from revpulse.sources.scratch import materialize, output_folder
+from revpulse.sources.scratch import materialize, output_folder, reusable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import COLORS, COMMIT, CREDITS, REGIONS, SEGMENTS
 
 log = logging.getLogger(__name__)
 
+# A failure message names this many of the offending account ids.
+NAMED_IDS = 10
+
 # What the offenders of each check are, for its failure message.
 OFFENDERS = {
     "orphaned_usage": "usage logs belong to no account",
@@ -46,7 +49,8 @@ def dq_orphaned_usage(spark: SparkSession, source: Source, *, strict: bool = Fal
     tables = open_tables(spark, source)
     rows = checks.orphaned_usage(tables.usage, tables.accounts)
     rows = rows.select("log_id", F.col("account_id").alias("unknown_account_id"), "date", CREDITS)
-    return _assert_empty("orphaned_usage", rows, ["unknown_account_id", "date", "log_id"], strict)
+    order = ["unknown_account_id", "date", "log_id"]
+    return _assert_empty("orphaned_usage", rows, order, strict, blamed="unknown_account_id")
 
 
 def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -105,10 +109,11 @@ def dq_report(
     def marks(rows: DataFrame, **conditions: Column | bool) -> DataFrame:
         return rows.select("account_id", *(F.lit(holds).cast("int").alias(name) for name, holds in conditions.items()))
 
+    profile = reusable(checks.usage_profile(tables.usage))
     ids = tally_by_account(
         marks(tables.accounts, known=True),
-        marks(tables.usage, logs=True, negative_usage=checks.negative_usage()),
-        marks(checks.rogue_usage(tables.usage, tables.accounts, tables.contracts), uncovered=True),
+        profile.select("account_id", "logs", F.col("negative_logs").alias("negative_usage")),
+        marks(checks.rogue_usage(tables.usage, tables.accounts, tables.contracts, profile), uncovered=True),
         marks(
             tables.contracts,
             large=checks.large_and_live(anchor, min_commit),
@@ -162,7 +167,7 @@ def dq_keys_and_domains(spark: SparkSession, source: Source) -> DataFrame:
 def quarantine_split(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Split the logs into a clean table and a quarantine of unknown accounts, so strays inflate no metric.
 
-    One pass writes both tables, as the folders ``side=clean`` and ``side=quarantined``, and they replace
+    One write makes both tables, as the folders ``side=clean`` and ``side=quarantined``, and they replace
     the earlier pair together. The result sums up what each of them holds per day.
     """
     tables = open_tables(spark, source)
@@ -188,12 +193,12 @@ def read_quarantine(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     return both.where(clean).drop("side"), both.where(~clean).drop("side")
 
 
-def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool) -> DataFrame:
+def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool, detail: str = "") -> DataFrame:
     """Log a verdict for each check and hand back the result: inside an error if ``strict`` and one failed."""
     failures = []
     for name, count in offenders.items():
         if count:
-            failures.append(f"{name} failed: {count} {OFFENDERS[name]}")
+            failures.append(f"{name} failed: {count} {OFFENDERS[name]}{detail}")
             log.warning(failures[-1])
         else:
             log.info("%s passed", name)
@@ -202,7 +207,15 @@ def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool
     return result
 
 
-def _assert_empty(name: str, offenders: DataFrame, order: Sequence[ColumnOrName], strict: bool) -> DataFrame:
-    rows = materialize(offenders)
+def _assert_empty(
+    name: str, offenders: DataFrame, order: Sequence[ColumnOrName], strict: bool, blamed: str = "account_id"
+) -> DataFrame:
+    """The offenders in order, with a verdict that counts the ids in ``blamed`` and names the most frequent."""
+    rows, totals = materialize(offenders), Observation()
+    ids = rows.groupBy(blamed).count().observe(totals, F.count("*").alias("ids"), F.sum("count").alias("rows"))
+    worst = [repr(key) for key, _ in ids.orderBy(F.desc("count"), blamed).limit(NAMED_IDS).collect()]
+    counts = totals.get if worst else {"ids": 0, "rows": 0}
+    more = ", ..." * (counts["ids"] > len(worst))
+    detail = f" ({counts['ids']} {blamed.replace('_', ' ')}s: {', '.join(worst)}{more})"
     listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
-    return _with_verdicts(listed, {name: rows.count()}, strict)
+    return _with_verdicts(listed, {name: counts["rows"]}, strict, detail)

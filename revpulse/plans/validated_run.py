@@ -57,7 +57,7 @@ def validated_scorecard_run(
 
 
 def screen_logs(tables: Tables, anchor: date, window_days: int) -> DataFrame:
-    """Everything the run needs from the logs, in one pass and far fewer rows.
+    """Everything the run needs from the logs, in far fewer rows.
 
     Each quarantined log keeps a row of its own, with the ``log`` and its ``reasons``. An account's sound
     logs shrink to one row with their trailing ``credits``.

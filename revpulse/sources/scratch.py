@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.errors import ConfigurationError
+from revpulse.sources.sizes import is_small
 
 _SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,6 +52,11 @@ def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """A frame that is cheap to read several times: materialized, unless all that it reads is small."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of the block. Partitions lost with an executor are recomputed."""

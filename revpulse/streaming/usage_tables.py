@@ -13,7 +13,7 @@ from revpulse.operators.joins import not_yet_stored
 from revpulse.operators.usage import daily_usage, sliding_windows
 from revpulse.sources.formats import side_by_side
 from revpulse.sources.schemas import LOG_COLUMNS
-from revpulse.sources.scratch import output_folder
+from revpulse.sources.scratch import cached, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
@@ -97,8 +97,9 @@ def stream_quarantine(
     sides = {side: StoredTable(spark, f"{folder}/{side}") for side in (CLEAN_SIDE, QUARANTINED_SIDE)}
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
-        sided = with_side(logs, accounts)
-        side_by_side(spark, [partial(sides[side].append, sided.where(sided.side == side), batch_id) for side in sides])
+        with cached(with_side(logs, accounts)) as sided:
+            appends = [partial(table.append, sided.where(sided.side == side), batch_id) for side, table in sides.items()]
+            side_by_side(spark, appends)
 
     run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
     return stack(*(table.read() for table in sides.values())).select("side", *LOG_COLUMNS)

@@ -73,3 +73,11 @@ def test_the_two_sides_of_the_quarantine_hold_every_log_unchanged(spark, awkward
     assert rows(clean.union(quarantined)) == rows(ParquetTables(spark, awkward).usage)
     assert rows(quarantined, "log_id") == rows(quality.dq_orphaned_usage(spark, awkward), "log_id")
     assert all(f"{current_release(spark, output).folder}/side=" in name for name in clean.inputFiles())
+
+
+def test_a_failure_counts_the_unknown_ids_and_names_the_most_frequent(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(quality, "NAMED_IDS", 2)
+    source = make_tables(daily_usage_logs=[log(key, ANCHOR, 1.0) for key in ("X", "Z", "Z", "Y")])
+    with pytest.raises(DataQualityError) as raised:
+        quality.dq_orphaned_usage(spark, source, strict=True)
+    assert str(raised.value).endswith("4 usage logs belong to no account (3 unknown account ids: 'Z', 'X', ...)")
