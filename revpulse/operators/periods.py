@@ -7,7 +7,7 @@ and not by the number of contracts it holds.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import exact, ratio, two_decimals
@@ -53,7 +53,10 @@ def merged_periods(contracts: DataFrame) -> DataFrame:
 def contract_islands(contracts: DataFrame) -> DataFrame:
     """:func:`merged_periods` with exactly one row per island, numbered from 1 in each account."""
     periods, backwards = materialize(merged_periods(contracts)), _ends_before_start()
-    pools = periods.where(backwards).select(*_TERM, (F.col("island_id") - F.col("contracts")).alias("islands_before"))
+    pooled = backwards & (F.col("contracts") > 1)
+    pools = periods.where(pooled).select(*_TERM, (F.col("island_id") - F.col("contracts")).alias("islands_before"))
+    if not pools.count():
+        return periods
     numbered = number_rows(_dated(contracts).where(backwards), ["contract_id"], by=_TERM)
     singles = lookup_join(numbered, pools, _TERM).select(
         *_TERM,
@@ -62,7 +65,7 @@ def contract_islands(contracts: DataFrame) -> DataFrame:
         or_else(MONTHLY_CREDITS, 0).alias("monthly_credits"),
         F.lit(1).alias("contracts"),
     )
-    return periods.where(~backwards).unionByName(singles)
+    return periods.where(~pooled).unionByName(singles)
 
 
 def periods_in_windows(periods: DataFrame, anchors: Sequence[date], days: int) -> DataFrame:
@@ -79,15 +82,11 @@ def periods_in_windows(periods: DataFrame, anchors: Sequence[date], days: int) -
 
 def expansions(contracts: DataFrame) -> DataFrame:
     """The contracts that join an island, each compared with the contract that opened it."""
-    first_of_term = F.min(F.struct("contract_id", COMMIT)).alias("first")
-    terms = _with_islands(_dated(contracts).groupBy(*_TERM).agg(F.count("*").alias("contracts"), first_of_term))
-    opener = F.last(F.when(F.col("opens") > 0, F.col("first")), ignorenulls=True)
-    terms = terms.select(*_TERM, "reach", "first", opener.over(rows_so_far(_term_order())).alias("base"))
     leads_term = F.col("contract_id") == F.col("first.contract_id")
     reach = F.when(leads_term, F.col("reach")).otherwise(F.greatest("reach", "end_date"))
     overlap = F.datediff(F.least("end_date", reach), "start_date") + 1
     return (
-        lookup_join(contracts, terms, _TERM)
+        lookup_join(contracts, _terms_in_context(contracts), _TERM)
         .where(F.col("start_date") <= reach)
         .select(
             "contract_id",
@@ -163,6 +162,25 @@ def _dated(contracts: DataFrame) -> DataFrame:
     return contracts.dropna(subset=list(_TERM))
 
 
+def _terms_in_context(contracts: DataFrame) -> DataFrame:
+    """Each term's ``first`` contract, its ``reach`` (the latest earlier end) and the ``base`` that opened its island.
+
+    An account can have a term for every pair of dates. So terms are ordered only within their start date, and one
+    row per start date carries the rest of the account's history.
+    """
+    start = ["account_id", "start_date"]
+    terms = _dated(contracts).groupBy(*_TERM).agg(F.min(F.struct("contract_id", COMMIT)).alias("first"))
+    terms = terms.withColumn("previous_end", F.lag("end_date").over(Window.partitionBy(*start).orderBy("end_date")))
+    # Nothing can join the island of a contract that ends before it starts.
+    opener = F.min(F.when(~_ends_before_start(), F.struct("end_date", "contract_id", COMMIT))).alias("opener")
+    starts = _dated(contracts).groupBy(*start).agg(F.max("end_date").alias("last_end"), opener)
+    starts = starts.withColumn("earlier_end", F.max("last_end").over(earlier_rows(by_account("start_date"))))
+    opening = F.when(or_else(F.col("start_date") > F.col("earlier_end"), True), F.col("opener"))
+    starts = starts.withColumn("base", F.last(opening, ignorenulls=True).over(rows_so_far(by_account("start_date"))))
+    reach = F.greatest("earlier_end", "previous_end").alias("reach")
+    return terms.join(starts, start).select(*_TERM, "first", reach, "base")
+
+
 def _with_islands(terms: DataFrame) -> DataFrame:
     """Add each term's ``reach`` (the latest earlier end), the islands it ``opens`` and its ``island_id``."""
     joins_earlier = F.col("start_date") <= F.col("reach")

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse import vocabulary as v
 from revpulse.functions.amounts import credit_total, dollar_total
 from revpulse.functions.basics import first_match, mapped, or_else
+from revpulse.functions.dates import covers
 from revpulse.functions.display import fill, money, or_not_available, whole_percent
 from revpulse.functions.messages import explanation
 from revpulse.functions.rules import at_risk, spiked_and_dropped
@@ -115,7 +116,7 @@ def _usage_by_id(tables: Tables, anchor: date, policy: ActivationPolicy) -> Data
 def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date, policy: ActivationPolicy) -> DataFrame:
     known, status = F.col("known"), F.col("activation_status")
     live = live_contracts(contracts, [anchor])
-    live = live.withColumn("expanded", (F.col("start_date") > date(anchor.year, 1, 1)) & _follows_smaller(contracts))
+    live = live.join(_expanded_accounts(contracts, live, anchor), "account_id", "left")
     rows = usage_by_id.join(live, "account_id", "left").where(~known | F.col("contract_id").isNotNull())
     flags = [
         (~known, v.ORPHANED_USAGE),
@@ -142,17 +143,13 @@ def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date,
     return scored.withColumn("business_logic_explanation", why)
 
 
-def _follows_smaller(contracts: DataFrame) -> Column:
-    """Whether the account had a contract of lower commit live on the day before a row's contract started."""
-    others = contracts.select("account_id", "start_date", "end_date", v.COMMIT)
-    others = others.toDF("holder", "first_day", "last_day", "commit")
-    terms = others.groupBy("holder", "first_day", "last_day").agg(F.min("commit").alias("lowest_commit"))
-    eve = F.date_sub(F.col("start_date").outer(), 1)
-    return terms.where(
-        (F.col("holder") == F.col("account_id").outer())
-        & eve.between(F.col("first_day"), F.col("last_day"))
-        & (F.col("lowest_commit") < F.col(v.COMMIT).outer())
-    ).exists()
+def _expanded_accounts(contracts: DataFrame, live: DataFrame, anchor: date) -> DataFrame:
+    """Accounts whose ``live`` contract started this year, with one of lower commit live on the day before."""
+    recent = live.where(F.col("start_date") > date(anchor.year, 1, 1))
+    upgrades = recent.select("account_id", F.date_sub("start_date", 1).alias("eve"), F.col(v.COMMIT).alias("raised_to"))
+    smaller = covers(F.col("eve")) & (F.col(v.COMMIT) < F.col("raised_to"))
+    outgrown = lookup_join(contracts, upgrades, ["account_id"], "left_semi", smaller)
+    return outgrown.groupBy("account_id").agg(F.lit(True).alias("expanded"))
 
 
 def _with_display_text(scorecard: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revpulse.operators import periods
 from revpulse.operators.joins import lookup_join
 from revpulse.operators.ranking import number_rows, sorted_rows, top_per_group
 from revpulse.sources.scratch import materialize
@@ -77,3 +78,16 @@ def test_sorting_divides_equal_keys(facts):
     keys = [key for (key,) in in_order.collect()]
     assert keys == sorted(keys)
     assert largest_task_share(in_order) < 0.25
+
+
+@pytest.mark.usefixtures("without_broadcasts", "uncoalesced")
+def test_the_many_terms_of_one_account_are_ordered_in_several_tasks(spark):
+    contracts = spark.range(100_000).selectExpr(
+        "string(id) AS contract_id",
+        "'HOT' AS account_id",
+        "date_add(DATE '2024-01-01', int(id % 400)) AS start_date",
+        "date_add(DATE '2026-01-01', int(id / 400)) AS end_date",
+        "1D AS annual_commit_dollars",
+    )
+    assert largest_task_share(periods._terms_in_context(contracts)) < 0.25
+    assert rows(periods.expansions(contracts).groupBy("base_contract_id").count()) == [("0", 99_999)]
