@@ -14,7 +14,7 @@ from revpulse.operators.changes import ledger_updates, opening_ledger, standing
 from revpulse.operators.frames import stack
 from revpulse.operators.joins import not_yet_stored
 from revpulse.operators.profiles import column_profiles
-from revpulse.sources.csv_records import ORIGIN, REASONS, accepted, parse_records, rejected
+from revpulse.sources.csv_records import ORIGIN, REASONS, accepted, last_per_key, rejected, stage_records
 from revpulse.sources.releases import publish
 from revpulse.sources.schemas import CONTRACT_COLUMNS, CSV_SCHEMAS, LOG_COLUMNS
 from revpulse.sources.scratch import materialize, output_folder
@@ -36,9 +36,9 @@ def load_csv_exports(
     lines = open_tables(spark, source)["csv_lines"].where(F.col("dataset").isin(*CSV_SCHEMAS))
     delivered_files = materialize(lines.select("dataset", "file_name").distinct())
     _report_missing_datasets(delivered_files, require_all)
-    records = parse_records(lines, *CSV_SCHEMAS)
-    outputs = {dataset: accepted(rows) for dataset, rows in records.items()}
-    outputs["rejected_lines"] = stack(*map(rejected, records.values()))
+    records = stage_records(lines, *CSV_SCHEMAS)
+    outputs = {dataset: accepted(records, dataset).drop("line_id") for dataset in CSV_SCHEMAS}
+    outputs["rejected_lines"] = rejected(records)
     written = publish(spark, output_folder(spark, output, "csv-load"), outputs)
     loaded = (_record_controls(written[dataset], dataset) for dataset in CSV_SCHEMAS)
     outcomes = stack(delivered_files, written["rejected_lines"].select("dataset", "file_name", "reason"), *loaded)
@@ -72,16 +72,21 @@ def append_usage_exports(spark: SparkSession, source: Source, *, output: str | N
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "usage-load")
-    (records,) = parse_records(tables["csv_lines"], "daily_usage_logs").values()
+    records = stage_records(tables["csv_lines"], "daily_usage_logs")
     usage = StoredTable(spark, f"{folder}/usage")
     if not usage.exists():
         usage.replace(tables.usage)
     store(rejected(records), f"{folder}/rejected_lines")
-    last_line = F.max(F.struct(*ORIGIN, *LOG_COLUMNS)).alias("line")
-    delivered = materialize(accepted(records).groupBy("log_id").agg(last_line).select("line.*"))
+    return append_new_logs(usage, records)
+
+
+def append_new_logs(usage: StoredTable, records: DataFrame) -> DataFrame:
+    """Append the parsed usage records whose log id the table lacks, and return them with the line of each."""
+    delivered = materialize(last_per_key(records, "daily_usage_logs"))
     new_logs = materialize(not_yet_stored(delivered, usage.read(), "log_id").select(*LOG_COLUMNS, *ORIGIN))
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    usage.append(new_logs.select(*LOG_COLUMNS, now.alias("reported_at")))
+    if not new_logs.isEmpty():
+        usage.append(new_logs.select(*LOG_COLUMNS, now.alias("reported_at")))
     return new_logs
 
 

@@ -1,6 +1,6 @@
 -- Every CSV record with its fields as text, their kinds (text, date, double, long) and its outcome.
 WITH split AS (
-    SELECT dataset, file_name, line_no,
+    SELECT dataset, file_name, line_no, line_id,
         string_split(CASE dataset WHEN 'contracts' THEN 't t d d f l' WHEN 'csm_rep' THEN 't t t t'
                                   WHEN 'accounts' THEN 't t t t' ELSE 't t d f' END, ' ') AS kinds,
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') AS sound,

@@ -51,7 +51,9 @@ SCHEMAS = {
     "contract_changes": _schema(
         change_id=LongType(), changed_at=TimestampNTZType(), change_type=StringType(), **_CONTRACT
     ),
-    "csv_lines": _schema(dataset=StringType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType()),
+    "csv_lines": _schema(
+        line_id=LongType(), dataset=StringType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType()
+    ),
     "pinned_accounts": _schema(company_name=StringType(), pin_rule=StringType()),
     "agent_actions": _schema(
         action_id=LongType(), account_id=StringType(), action_label=StringType(), queued_at=TimestampNTZType()

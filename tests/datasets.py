@@ -200,7 +200,7 @@ class _Awkward:
                 for line_no in range(1, 90):
                     width = self.random.choices([len(kinds), len(kinds) - 1, 0], [90, 6, 4])[0]
                     lines.append((dataset, file_name, line_no, ",".join(map(field, kinds[:width]))))
-        return lines
+        return [(line_id, *line) for line_id, line in enumerate(lines)]
 
     def with_copies(self, rows: list[tuple]) -> list[tuple]:
         rows = rows + self.random.choices(rows, k=len(rows) // 10) + [rows[0]] * 30

@@ -21,6 +21,8 @@ PASSES = [
     ("quarantine_split", USAGE, 2),
     ("stream_quarantine", USAGE, 2),
     ("validated_scorecard_run", USAGE, 2),
+    ("append_usage_exports", "csv_lines", 1),
+    ("load_csv_exports", "csv_lines", 2),
 ]
 
 

@@ -16,7 +16,7 @@ from revpulse.plans.dashboard import snapshot_master
 from revpulse.plans.ingest import export_source_csv, load_csv_exports
 from revpulse.plans.triage import triage_table
 from revpulse.plans.validated_run import validated_scorecard_run
-from revpulse.sources.csv_records import parse_records
+from revpulse.sources.csv_records import parse_lines
 from revpulse.sources.releases import current_release, publish
 from revpulse.sources.schemas import CSV_SCHEMAS, LOG_COLUMNS, SCHEMAS
 from revpulse.sources.scratch import output_folder, shared_folder
@@ -133,8 +133,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         '"",A,2026-01-01,1': "no_key",
     }
     texts = ["header", "", *reasons]
-    lines = [("daily_usage_logs", "f.csv", number, text) for number, text in enumerate(texts, start=1)]
-    (records,) = parse_records(spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "daily_usage_logs").values()
+    lines = [(number, "daily_usage_logs", "f.csv", number, text) for number, text in enumerate(texts, start=1)]
+    records = parse_lines(spark.createDataFrame(lines, SCHEMAS["csv_lines"]), "daily_usage_logs")
     assert dict(rows(records, "line_text", "reason")) == reasons
     assert rows(records.where("line_no = 3"), *LOG_COLUMNS) == [("L,1", ' say "hi" \\', day("2024-02-29"), -0.5)]
 
@@ -150,7 +150,7 @@ def test_a_load_writes_typed_tables_and_rejected_lines(spark, small, output):
 
 
 def test_a_load_names_the_data_sets_that_were_not_delivered(spark, make_tables, caplog):
-    source = make_tables(csv_lines=[(name, "f.csv", 1, "header") for name in list(CSV_SCHEMAS)[2:]])
+    source = make_tables(csv_lines=[(at, name, "f.csv", 1, "header") for at, name in enumerate(CSV_SCHEMAS) if at > 1])
     with pytest.raises(MissingInputError, match="for: csm_rep, accounts$"):
         load_csv_exports(spark, source, require_all=True)
     assert load_csv_exports(spark, source).count() == 3
