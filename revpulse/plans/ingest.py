@@ -101,7 +101,7 @@ def merge_contract_changes(spark: SparkSession, source: Source, *, output: str |
     ledger = StoredTable(spark, output_folder(spark, output, "contracts"), key=["contract_id"])
     if not ledger.exists():
         ledger.replace(opening_ledger(tables.contracts))
-    ledger.upsert(ledger_updates(ledger.read(), tables["contract_changes"]))
+    ledger.upsert(ledger_updates(ledger.read(), tables["contract_changes"]).drop("replaced"))
     outcome = first_match([(F.col("change_id").isNull(), "kept"), (F.col("original"), "updated")], "inserted")
     return standing(ledger.read()).select(
         *CONTRACT_COLUMNS, outcome.alias("outcome"), F.col("change_id").alias("last_change_id")

@@ -5,15 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.operators.changes import apply_changes, winning_changes
-from revpulse.operators.frames import stack, tally_by_account
+from revpulse.functions.amounts import credit_total, exact
+from revpulse.functions.basics import or_else
+from revpulse.functions.dates import in_window
+from revpulse.operators.changes import apply_changes, ledger_updates, opening_ledger, standing
+from revpulse.operators.frames import per_account_and_anchor, stack
 from revpulse.operators.joins import rows_with_keys
 from revpulse.operators.scorecard import AMOUNTS, scorecard, scorecard_from_totals
-from revpulse.operators.usage import trailing_usage
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, Tables, open_tables
+from revpulse.vocabulary import CREDITS
 
 # Stored next to the current amounts: column -> the amount that it preserves from the close.
 _AT_CLOSE = {
@@ -36,6 +39,9 @@ def scorecard_incremental_refresh(
     The first run stores the scorecard as it stood when the anchor day ended. Every run then upserts the
     accounts that later deliveries affect. The result shows the current amounts beside those of the close.
     The table is ``<output>/<anchor>``. The close fixes its accounts and its policy.
+
+    A delivery may hold the whole history, only what is new, or a repeat: the applied late logs and contract
+    changes are kept beside the table. A log counts as often as it occurs in the delivery that holds it most often.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "refreshed-scorecard")
@@ -55,28 +61,44 @@ def store_baseline(table: StoredTable, tables: Tables, anchor: date, policy: Act
 
 
 def refresh_affected_accounts(table: StoredTable, tables: Tables, anchor: date, policy: ActivationPolicy) -> None:
-    """Re-score the accounts with late logs or changed contracts, adding up only the late logs.
+    """Re-score the accounts with late logs or contract changes that have not been applied yet."""
+    late_logs = StoredTable(table.spark, f"{table.path}/late_logs")
+    ledger = StoredTable(table.spark, f"{table.path}/contracts", key=["contract_id"])
+    delivered = _late_logs(tables.usage, anchor, policy.window_days)
+    if not ledger.exists():
+        late_logs.replace(delivered.limit(0))
+        ledger.replace(opening_ledger(tables.contracts))
+    new_logs = materialize(_not_yet_applied(delivered, late_logs.read()))
+    updates = materialize(ledger_updates(ledger.read(), tables["contract_changes"]))
+    news = stack(new_logs.select("account_id"), updates.select("account_id"), updates.select("replaced.account_id"))
+    if news.isEmpty():
+        return
 
-    Late credits are added to the credits of the close and not to the current ones, so applying a delivery
-    twice changes nothing.
-    """
-    changes = tables["contract_changes"]
-    winners = winning_changes(changes)
-    late = trailing_usage(tables.usage.where(_sent_after(anchor)), [anchor], policy.window_days)
-    former_owners = tables.contracts.join(winners, "contract_id", "left_semi")
-    news = tally_by_account(
-        late.select("account_id", F.col("credits").alias("late_credits")),
-        stack(changes.select("account_id"), former_owners.select("account_id")),
+    affected = materialize(rows_with_keys(table.read(), news.distinct(), "account_id").select("account_id", *_AT_CLOSE))
+    late = rows_with_keys(stack(late_logs.read(), new_logs), affected, "account_id")
+    credits = stack(
+        affected.select("account_id", F.col("credits_at_close").alias(CREDITS)),
+        late.select("account_id", (exact(CREDITS) * F.col("copies")).cast("double").alias(CREDITS)),
     )
-    affected = materialize(table.read().select("account_id", *_AT_CLOSE).join(news, "account_id"))
-    totals = affected.select(
-        "account_id",
-        F.lit(anchor).alias("anchor_date"),
-        (F.col("credits_at_close") + F.col("late_credits")).alias("credits"),
-    )
-    contracts = rows_with_keys(apply_changes(tables.contracts, winners), affected, "account_id")
+    totals = per_account_and_anchor(credits, [anchor], credit_total().alias("credits"))
+    contracts = rows_with_keys(apply_changes(standing(ledger.read()), updates), affected, "account_id")
     rows = scorecard_from_totals(affected, contracts, totals, [anchor], policy)
+    # The news count as applied only after the scorecard shows them, so a stopped refresh finds them new again.
     table.upsert(rows.select("account_id", *AMOUNTS, *_AT_CLOSE))
+    late_logs.append(new_logs)
+    ledger.upsert(updates.drop("replaced"))
+
+
+def _late_logs(usage: DataFrame, anchor: date, days: int) -> DataFrame:
+    late = usage.where(_sent_after(anchor) & in_window(anchor, days))
+    return late.groupBy("log_id", "account_id", CREDITS).agg(F.count("*").alias("copies"))
+
+
+def _not_yet_applied(delivered: DataFrame, applied: DataFrame) -> DataFrame:
+    """The delivered logs with the number of their ``copies`` beyond those that earlier deliveries held."""
+    before = applied.groupBy("log_id").agg(F.sum("copies").alias("applied"))
+    beyond = delivered.join(before, "log_id", "left").withColumn("copies", F.col("copies") - or_else("applied", 0))
+    return beyond.where(F.col("copies") > 0).drop("applied")
 
 
 def _sent_after(anchor: date) -> Column:

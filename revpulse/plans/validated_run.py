@@ -14,7 +14,7 @@ from revpulse.operators.frames import stack, tally_by_account, with_every_group
 from revpulse.operators.reps import with_rep
 from revpulse.operators.scorecard import AMOUNTS, IDENTITY, scorecard_from_totals
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
-from revpulse.sources.releases import publish
+from revpulse.sources.releases import find_release, publish
 from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import StoredTable
@@ -38,12 +38,15 @@ def validated_scorecard_run(
 
     The scorecard, both quarantines and the offender counts are published together, so readers never see a
     mix of two runs. Screening the logs is the expensive step and is saved under ``run_id``: starting a
-    stopped run again with the same id continues after it.
+    stopped run again with the same id continues after it. Once anything has been published since, the id starts
+    afresh from the current logs.
     """
     tables = open_tables(spark, source)
     tables.verify("accounts", "csm_rep", "contracts", "daily_usage_logs")
     folder = output_folder(spark, output, "validated-scorecard")
-    stage = StoredTable(spark, f"{folder}/_screened/{anchor}/{run_id or uuid.uuid4().hex}")
+    published = find_release(spark, folder)
+    attempt = f"after-{published.number if published else 0}/{anchor}-{policy.window_days}d"
+    stage = StoredTable(spark, f"{folder}/_screened/{attempt}/{run_id or uuid.uuid4().hex}")
     if not stage.exists():
         stage.replace(screen_logs(tables, anchor, policy.window_days))
     logs, contracts = stage.read(), screen_contracts(tables.contracts)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import exact
+from revpulse.functions.basics import or_else
 from revpulse.functions.dates import covers
-from revpulse.operators.changes import apply_changes, ledger_updates, opening_ledger, standing
+from revpulse.operators.changes import ledger_updates, opening_ledger, standing
 from revpulse.operators.frames import stack
 from revpulse.operators.joins import rows_with_keys
 from revpulse.operators.reps import with_rep
@@ -19,6 +20,8 @@ from revpulse.streaming.feeds import read_feed, run_stream
 from revpulse.streaming.totals import add_to_totals
 from revpulse.vocabulary import COMMIT
 
+_BOOK = ["csm_id", "region"]
+
 
 def stream_contracted_arr(
     spark: SparkSession,
@@ -31,50 +34,53 @@ def stream_contracted_arr(
 ) -> DataFrame:
     """Keep each rep's live contracts, accounts and contracted revenue current as contracts change.
 
-    For the accounts that a micro-batch touches, what they contributed before is taken back and what they
-    contribute now is added. Accounts without a matching rep are totalled under a null ``csm_id``. Accounts
-    stay with the rep they had at the first start. The table is ``<output>/<anchor>/totals``.
+    A micro-batch looks its contracts up in the ledger once, takes their old rows back and adds the new ones. A
+    stored count of each account's live contracts tells when the account enters or leaves its rep's book.
+    Accounts without a matching rep are totalled under a null ``csm_id``. Accounts stay with the rep they had at
+    the first start. The table is ``<output>/<anchor>/totals``.
     """
     tables = open_tables(spark, source)
     folder = f"{output_folder(spark, output, 'contracted-revenue')}/{anchor}"
-    owners = StoredTable(spark, f"{folder}/owners")
+    holdings = StoredTable(spark, f"{folder}/holdings", key=["account_id"])
     ledger = StoredTable(spark, f"{folder}/contracts", key=["contract_id"])
-    totals = StoredTable(spark, f"{folder}/totals", key=["csm_id", "region"])
+    totals = StoredTable(spark, f"{folder}/totals", key=_BOOK)
 
     def on_batch(changes: DataFrame, batch_id: int) -> None:
         updates = materialize(ledger_updates(ledger.read(), changes))
-        # The difference is taken against the old ledger, so the ledger must be the last thing to change.
-        difference = _difference(standing(ledger.read()), updates)
-        add_to_totals(totals, _rep_totals(difference, owners.read(), anchor), batch_id)
-        ledger.upsert(updates)
+        # Each step reads what the later ones change, so the ledger must be the last thing to change.
+        if not holdings.has_batch(batch_id):
+            taken_back = updates.select("replaced.*", F.lit(-1).alias("sign"))
+            moves = _moves(stack(taken_back, standing(updates).withColumn("sign", F.lit(1))), anchor)
+            moved = materialize(rows_with_keys(holdings.read(), moves, "account_id").join(moves, "account_id"))
+            add_to_totals(totals, _book_changes(moved), batch_id)
+            holdings.upsert(_holdings_after(moved), batch_id=batch_id)
+        ledger.upsert(updates.drop("replaced"))
 
     if not totals.exists():
-        owners.replace(with_rep(tables.accounts, tables.reps).select("account_id", "csm_id", "region"))
         ledger.replace(opening_ledger(tables.contracts))
-        totals.replace(_rep_totals(ledger.read().withColumn("sign", F.lit(1)), owners.read(), anchor))
+        owners = with_rep(tables.accounts, tables.reps).select("account_id", *_BOOK, F.lit(0).alias("held"))
+        opening = owners.join(_moves(tables.contracts.withColumn("sign", F.lit(1)), anchor), "account_id", "left")
+        holdings.replace(_holdings_after(opening))
+        totals.replace(_book_changes(opening.dropna(subset=["gained"])))
     run_stream(read_feed(tables, "contract_changes", files_per_batch), folder, on_batch, every)
     books = totals.read().where(F.col("live_contracts") > 0)
     return books.withColumn("contracted_arr", F.col("contracted_arr").cast("double"))
 
 
-def _difference(contracts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The contracts of every account that the updates touch: before with ``sign`` -1, and after with +1."""
-    former_owners = contracts.join(updates, "contract_id", "left_semi")
-    touched = stack(former_owners.select("account_id"), updates.select("account_id")).distinct()
-    before = rows_with_keys(contracts, touched, "account_id")
-    return stack(before.withColumn("sign", F.lit(-1)), apply_changes(before, updates).withColumn("sign", F.lit(1)))
+def _moves(signed: DataFrame, anchor: date) -> DataFrame:
+    """Per account id, the live contracts ``gained`` and their ``commit``, each contract counted by its ``sign``."""
+    commit = F.sum(exact(F.col("sign") * F.col(COMMIT))).alias("commit")
+    return signed.where(covers(anchor)).groupBy("account_id").agg(F.sum("sign").alias("gained"), commit)
 
 
-def _rep_totals(signed: DataFrame, owners: DataFrame, anchor: date) -> DataFrame:
-    sign = F.col("sign")
-    accounts = (
-        signed.where(covers(anchor))
-        .groupBy("account_id", "sign")
-        .agg(F.sum(sign).alias("contracts"), F.sum(exact(sign * F.col(COMMIT))).alias("commit"))
-    )
-    books = accounts.join(owners, "account_id").groupBy("csm_id", "region")
-    return books.agg(
-        F.sum("contracts").alias("live_contracts"),
-        F.sum(sign).alias("accounts"),
+def _holdings_after(moved: DataFrame) -> DataFrame:
+    return moved.select("account_id", *_BOOK, (F.col("held") + or_else("gained", 0)).alias("held"))
+
+
+def _book_changes(moved: DataFrame) -> DataFrame:
+    before, after = F.col("held") > 0, F.col("held") + F.col("gained") > 0
+    return moved.groupBy(*_BOOK).agg(
+        F.sum("gained").alias("live_contracts"),
+        (F.count_if(after) - F.count_if(before)).alias("accounts"),
         F.sum("commit").alias("contracted_arr"),
     )

@@ -1,6 +1,7 @@
 """Jobs that store results can be stopped and run again."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,9 @@ from revpulse.sources.releases import current_release, find_release
 from revpulse.sources.stored import read_stored
 from tests import datasets
 from tests.comparison import assert_matches_statement, query, rows
-from tests.datasets import ANCHOR, day, log, write_file
+from tests.datasets import ANCHOR, account, contract, day, log, write_file
+
+ONE_ACCOUNT = {"accounts": [account("A")], "contracts": [contract("C", "A", "2026-01-01", ANCHOR)]}
 
 
 @pytest.mark.parametrize(
@@ -113,3 +116,29 @@ def test_a_validated_run_resumes_after_screening(spark, awkward, output, stop_be
     set_aside = Counter(name for text in reasons for name in text.split(","))
     assert offenders == {"repeated_log": repeats, **set_aside}
     assert set(offenders) == set(validated_run.CHECKS)
+
+
+def test_a_reused_run_id_publishes_the_new_usage(spark, make_tables, output):
+    for credits, activated_arr in [(1.0, 0), (500.0, 1000)]:
+        source = make_tables(**ONE_ACCOUNT, daily_usage_logs=[log("A", ANCHOR, credits)])
+        scorecard = validated_run.validated_scorecard_run(spark, source, output=output, run_id="nightly")
+        assert rows(scorecard, "credits_consumed_90d", "activated_arr") == [(credits, activated_arr)]
+
+
+def test_a_refresh_takes_partial_repeated_and_cumulative_deliveries(spark, make_tables, output, stop_before_publishing):
+    on_time, first, second = (log("A", "2026-12-01", *sent) for sent in [(10.0, 1), (100.0, 40), (50.0, 41)])
+    raised = (1, datetime(2027, 1, 2), "upsert", *contract("C", "A", "2026-01-01", ANCHOR, commit=3000.0))
+
+    def refresh(logs, changes=()):
+        source = make_tables(**ONE_ACCOUNT, daily_usage_logs=logs, contract_changes=changes)
+        result = scorecard_incremental_refresh(spark, source, output=output)
+        return rows(result, "credits_consumed_90d", "total_contracted_arr")
+
+    assert refresh([on_time, first], [raised]) == [(110, 3000)]
+    stop_before_publishing(skip=1)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        refresh([second])
+    assert refresh([second]) == [(160, 3000)]
+    release = current_release(spark, f"{output}/{ANCHOR}")
+    assert refresh([on_time, first, second], [raised]) == [(160, 3000)]
+    assert current_release(spark, f"{output}/{ANCHOR}") == release

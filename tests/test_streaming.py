@@ -30,7 +30,7 @@ STREAMS = [
     ("stream_interventions", USAGE, 1),
     ("stream_overage_alerts", USAGE, 2),
     ("stream_latest_pulse", "account_health", 1),
-    ("stream_contracted_arr", "contract_changes", 2),
+    ("stream_contracted_arr", "contract_changes", 3),
 ]
 
 
