@@ -39,26 +39,31 @@ class Release:
         return f"{self.path}/{VERSION}={self.number}"
 
 
-def find_release(spark: SparkSession, path: str) -> Release | None:
-    """The release in force, if any has been published."""
+def find_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Release | None:
+    """The release in force, if any has been published.
+
+    The releases are not listed if nobody has begun a version after ``last_seen``.
+    """
+    if last_seen and not files.exists(spark, Release(path, last_seen.number + 1).folder):
+        return last_seen
     newest = files.last_match(spark, f"{path}/_published/*[0-9]")
     if newest is None:
         return None
     return Release(path, int(newest), json.loads(files.read_text(spark, f"{path}/_published/{newest}")))
 
 
-def current_release(spark: SparkSession, path: str) -> Release:
+def current_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Release:
     """The release in force; an error if there is none."""
-    release = find_release(spark, path)
+    release = find_release(spark, path, last_seen)
     if release is None:
         raise MissingInputError(f"nothing has been published at {path}")
     return release
 
 
 @contextmanager
-def new_release(spark: SparkSession, path: str) -> Iterator[Release]:
+def new_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Iterator[Release]:
     """A fresh version to write into. It is published if the block ends without an error."""
-    previous = find_release(spark, path)
+    previous = find_release(spark, path, last_seen)
     # Folders that failed runs have left behind are skipped.
     candidates = (Release(path, number) for number in count(previous.number + 1 if previous else 1))
     release = next(candidate for candidate in candidates if not files.exists(spark, candidate.folder))

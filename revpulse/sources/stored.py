@@ -4,8 +4,8 @@ Every write is one release (see :mod:`revpulse.sources.releases`) that holds onl
 notes list the versions that make up each partition, and a keyed table is read as the newest row per key.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +15,18 @@ from pyspark.sql.types import StructType
 from revpulse.sources import files
 from revpulse.sources.releases import VERSION, Release, current_release, find_release, new_release
 
-# A partition of a keyed table is rewritten as one version once it consists of more than this many.
+# Once a partition consists of more versions than this, its newest ones are merged.
 MAX_VERSIONS_PER_PARTITION = 12
 
+# Per partition folder ("" in a table without partitions), versions that hold its rows, oldest first.
+Contents = dict[str, list[int]]
+
+_MERGE_RATIO = 2
 _DELETED = "_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
     """The table at ``path``. ``key`` allows upserts; ``partition`` names a date column to split it by."""
 
@@ -30,6 +34,7 @@ class StoredTable:
     path: str
     key: Sequence[str] = ()
     partition: str | None = None
+    _last_seen: Release | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -39,7 +44,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return find_release(self.spark, self.path) is not None
+        return bool(self._notes())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch is already in the table, as it is when a restart replays it."""
@@ -60,41 +65,60 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones. Later writes do not change the frame."""
-        folders = None if partitions is None else {self._partition_folder(value) for value in partitions}
-        return self._read(folders)
+        rows = self._read(self._contents(partitions))
+        return rows.where(~F.col(_DELETED)).drop(_DELETED) if self.key else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of it."""
-        self._write(rows, superseded=set(self._contents()))
+        self._write(rows, superseded=self._contents())
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Replace the given partitions by ``rows`` and leave the others alone."""
-        self._write(rows, superseded={self._partition_folder(value) for value in partitions})
+        self._write(rows, superseded=self._contents(partitions))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, unless the micro-batch ``batch_id`` has added them before."""
         if batch_id is None or not self.has_batch(batch_id):
             self._write(rows, batch_id=batch_id)
+            self._compact()
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace one row per key; rows that meet ``delete_when`` remove their key instead."""
         self._write(rows, delete_when=delete_when, batch_id=batch_id)
-        crowded = {name for name, numbers in self._contents().items() if len(numbers) > MAX_VERSIONS_PER_PARTITION}
-        if crowded:
-            self._write(self._read(crowded), superseded=crowded)
+        self._compact()
+
+    def _compact(self) -> None:
+        """Merge the newest versions of every partition that has too many."""
+        crowded = {name: each for name, each in self._contents().items() if len(each) > MAX_VERSIONS_PER_PARTITION}
+        if not crowded:
+            return
+        merged = {name: self._worth_merging(name, numbers) for name, numbers in crowded.items()}
+        rows = self._read(merged)
+        if self.key and merged == crowded:
+            rows = rows.where(~F.col(_DELETED))
+        rows = rows.hint("rebalance", *([self.partition] if self.partition else []))
+        self._write(rows, superseded=merged, delete_when=F.col(_DELETED))
+
+    def _worth_merging(self, name: str, numbers: list[int]) -> list[int]:
+        """The versions from the oldest that is not far larger than all after it, so a large one is seldom rewritten."""
+        sizes = [files.total_bytes(self.spark, self._folder(name, number)) for number in numbers]
+        outgrown = (at for at, size in enumerate(sizes) if size <= _MERGE_RATIO * sum(sizes[at + 1 :]))
+        return numbers[next(outgrown, -2) :]
 
     def _write(
         self,
         rows: DataFrame,
-        superseded: Collection[str] = (),
+        superseded: Contents | None = None,
         delete_when: Column | None = None,
         batch_id: int | None = None,
     ) -> None:
         if self.key:
             rows = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
-        previous = self._notes()
-        contents = {name: numbers for name, numbers in previous.get("contents", {}).items() if name not in superseded}
-        with new_release(self.spark, self.path) as release:
+        previous, contents = self._notes(), {}
+        for name, numbers in self._contents().items():
+            if kept := [number for number in numbers if number not in (superseded or {}).get(name, ())]:
+                contents[name] = kept
+        with new_release(self.spark, self.path, self._last_seen) as release:
             rows.write.parquet(release.folder, partitionBy=self.partition)
             for name in self._written_partitions(release, rows.schema, adding=bool(contents)):
                 contents.setdefault(name, []).append(release.number)
@@ -105,22 +129,19 @@ class StoredTable:
                 contents=contents,
                 batch_id=previous.get("batch_id") if batch_id is None else batch_id,
             )
+        self._last_seen = release
 
-    def _read(self, wanted: set[str] | None) -> DataFrame:
-        notes = current_release(self.spark, self.path).notes
-        schema = StructType.fromJson(notes["schema"])
-        oldest, later = [], []
-        for name, numbers in notes["contents"].items():
-            if wanted is None or name in wanted:
-                first, *others = (f"{Release(self.path, number).folder}/{name}" for number in numbers)
-                oldest.append(first)
-                later.extend(others)
+    def _read(self, contents: Contents) -> DataFrame:
+        """The rows of those versions; for a keyed table the newest row per key, be it a deletion."""
+        schema = StructType.fromJson(current_release(self.spark, self.path, self._last_seen).notes["schema"])
+        oldest = [self._folder(name, numbers[0]) for name, numbers in contents.items()]
+        later = [self._folder(name, number) for name, numbers in contents.items() for number in numbers[1:]]
         if self.key and later:
-            rows = self._overlay(self._scan(oldest, schema), self._scan(later, schema))
-        else:
-            rows = self._scan(oldest + later, schema)
-        rows = rows.select(*schema.names)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED) if self.key else rows
+            return self._overlay(self._scan(oldest, schema), self._scan(later, schema)).select(*schema.names)
+        return self._scan(oldest + later, schema).select(*schema.names)
+
+    def _folder(self, name: str, number: int) -> str:
+        return f"{Release(self.path, number).folder}/{name}"
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -143,13 +164,14 @@ class StoredTable:
     def _partition_folder(self, value: object) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"
 
-    def _contents(self) -> dict[str, list[int]]:
-        """Per partition folder ("" in a table without partitions), the versions that hold its rows, oldest first."""
-        return self._notes().get("contents", {})
+    def _contents(self, partitions: Iterable[object] | None = None) -> Contents:
+        contents = self._notes().get("contents", {})
+        wanted = contents if partitions is None else map(self._partition_folder, partitions)
+        return {name: contents[name] for name in wanted if name in contents}
 
     def _notes(self) -> dict:
-        release = find_release(self.spark, self.path)
-        return release.notes if release else {}
+        self._last_seen = find_release(self.spark, self.path, self._last_seen)
+        return self._last_seen.notes if self._last_seen else {}
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revpulse.functions.amounts import credit_total, ratio
 from revpulse.functions.dates import in_window
 from revpulse.functions.rules import OVERAGE_RATIO, at_risk
+from revpulse.operators.frames import with_every_group
 from revpulse.operators.ratings import with_pulse
 from revpulse.operators.snapshot import live_accounts, with_activation, with_route
 from revpulse.operators.timeline import rows_so_far
@@ -75,18 +76,22 @@ def stream_overage_alerts(
     """Keep one alert per account and month whose month-to-date usage reached ``multiple`` times its credits.
 
     A late or negative log can move the day of the crossing or undo it. So the daily totals are stored, and
-    each account's month that a micro-batch touches is assessed again from them. The table is ``<output>/alerts``.
+    each account's month that a micro-batch touches is assessed again from them. A month's credits are read from
+    the contracts once, when its first log arrives. The table is ``<output>/alerts``.
     """
     tables = open_tables(spark, source)
     folder = output_folder(spark, output, "overage-alerts")
     days = monthly_table(spark, f"{folder}/days", key=["account_id", "date"])
     alerts = monthly_table(spark, f"{folder}/alerts", key=_ACCOUNT_MONTH)
+    limits = monthly_table(spark, f"{folder}/allowances")
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
         add_to_totals(days, with_month(daily_usage(logs)), batch_id)
         touched = materialize(with_month(dated(logs)).select(*_ACCOUNT_MONTH).distinct())
-        months = months_in(touched)
-        allowances = _allowances(tables, months).join(touched, _ACCOUNT_MONTH, "left_semi")
+        months = [date.fromisoformat(month) for month in months_in(touched)]
+        if (new_months := limits.missing_partitions(months)) or not limits.exists():
+            limits.append(_allowances(tables, new_months))
+        allowances = limits.read(months).join(touched, _ACCOUNT_MONTH, "left_semi")
         crossings = overage_crossings(days.read(months), allowances, multiple)
         alerts.upsert(crossings, delete_when=F.col("crossed_on").isNull())
 
@@ -105,8 +110,13 @@ def overage_crossings(days: DataFrame, allowances: DataFrame, multiple: float) -
     )
 
 
-def _allowances(tables: Tables, months: list[str]) -> DataFrame:
-    """Each account's positive monthly credits in each month, by the contract that leads on its first day."""
-    first_days = [date.fromisoformat(month) for month in months] or [ANCHOR]
-    live = live_accounts(tables.accounts, tables.contracts, first_days).where(F.col(MONTHLY_CREDITS) > 0)
-    return live.select("account_id", F.col("anchor_date").alias(MONTH), F.col(MONTHLY_CREDITS).alias("monthly_credits"))
+def _allowances(tables: Tables, months: list[date]) -> DataFrame:
+    """Each account's positive monthly credits in each month, by the contract that leads on its first day.
+
+    Every month also gets a row without an account, so that one without any credits still counts as stored.
+    """
+    if not months:
+        return _allowances(tables, [ANCHOR]).limit(0)
+    live = live_accounts(tables.accounts, tables.contracts, months).where(F.col(MONTHLY_CREDITS) > 0)
+    rows = with_every_group(live, anchor_date=months)
+    return rows.select("account_id", F.col("anchor_date").alias(MONTH), F.col(MONTHLY_CREDITS).alias("monthly_credits"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revpulse.errors import MissingInputError
-from revpulse.sources import stored
+from revpulse.sources import files, stored
 from revpulse.sources.releases import current_release, new_release
 from revpulse.sources.stored import StoredTable, read_stored
 from tests.comparison import rows
@@ -90,3 +90,26 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, frame, output, monk
         assert {(name, month): amount for name, month, amount in found} == expected
     assert table.unused_folders()
     assert not [name for name in table.read().inputFiles() for old in table.unused_folders() if f"{old}/" in name]
+
+
+def test_fifty_appends_leave_few_versions_and_list_no_releases(spark, output, monkeypatch):
+    table = StoredTable(spark, output)
+    table.append(spark.range(-200_000, 0, numPartitions=1))
+    history = table.read().inputFiles()
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "last_match", lambda *_: pytest.fail("the releases were listed"))
+        for batch_id in range(50):
+            table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    live = read_stored(spark, output)
+    assert rows(live.where("id >= -1")) == [(number,) for number in range(-1, 50)]
+    assert len(live.inputFiles()) <= stored.MAX_VERSIONS_PER_PARTITION
+    assert set(history) < set(live.inputFiles())
+
+
+def test_a_deletion_outlives_the_merging_of_the_newest_versions(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_VERSIONS_PER_PARTITION", 2)
+    table = StoredTable(spark, output, key=["id"])
+    table.replace(spark.range(50_000))
+    for number in range(3):
+        table.upsert(spark.range(number, number + 1), delete_when=F.lit(True))
+    assert rows(table.read().where("id < 4")) == [(3,)]
