@@ -31,11 +31,12 @@ HIGH_RISK_BELOW = 60
 def account_risk_score(
     spark: SparkSession, source: Source, *, anchor: date = ANCHOR, policy: ActivationPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """Give every unactivated account a health score from 0 (worst) to 100 and a risk severity.
+    """Give every unactivated account a health score from 0 (worst) to below 100 and a risk severity.
 
     Points are earned for nearness to the usage gate, recent use, holding the previous window's level and
-    a good rating; a rating earns nothing while the meters show no use. ``exposure_arr`` is the commit
-    weighted by the missing points, and is the order in which to work the queue.
+    a good rating; a rating earns nothing while the meters show no use. ``exposure_arr`` is the order in which
+    to work the queue. As the whole commit is at risk, it is half the commit even at the best score, and rises
+    to all of it with the missing points.
     """
     tables = open_tables(spark, source)
     totals = usage_to_date(tables.usage, anchor, policy.window_days, last_used_on())
@@ -54,7 +55,7 @@ def account_risk_score(
         "action_text",
         "health_score",
         _severity(policy).alias("risk_severity"),
-        two_decimals(F.greatest(COMMIT, F.lit(0.0)) * (100 - F.col("health_score")) / 100).alias("exposure_arr"),
+        two_decimals(F.greatest(COMMIT, F.lit(0.0)) * (200 - F.col("health_score")) / 200).alias("exposure_arr"),
     )
 
 
@@ -67,14 +68,14 @@ def _health_score(policy: ActivationPolicy) -> Column:
         "pulse": F.when(in_use, mapped("health_color", PULSE_SHARES, UNRATED_SHARE)),
     }
     earned = (POINTS[name] * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) for name, share in shares.items())
-    return F.round(sum(earned)).cast("int")
+    return F.least(F.round(sum(earned)).cast("int"), F.lit(99))
 
 
 def _severity(policy: ActivationPolicy) -> Column:
     severities = [
         (spiked_and_dropped(policy.window_days), "Severe Drop"),
         (or_else(F.col("idle_days") >= INACTIVE_DAYS, True), "API Inactive"),
-        (or_else("prorated_90d", 0.0) <= 0, "License Limit"),
+        (or_else("prorated_90d", 0.0) <= 0, "No Credits Included"),
         (F.col("health_score") < HIGH_RISK_BELOW, "High Risk"),
     ]
     return first_match(severities, "Stagnant")

@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import array_total, credit_total
-from revpulse.functions.dates import in_year
+from revpulse.functions.dates import QUARTERS, in_year
 from revpulse.models.reports import report
 from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.usage import MONTHS, credits_by_month
@@ -16,7 +16,9 @@ from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import CREDITS
 
 # k-means is started again, at most this often, while it does worse than grouping by peak quarter.
+# After that the peak quarters themselves are refined.
 _MAX_STARTS = 5
+_MAX_STEPS = 20
 
 
 def usage_trend_forecast(spark: SparkSession, source: Source, *, year: int = YEAR, min_months: int = 3) -> DataFrame:
@@ -59,7 +61,7 @@ def usage_shape_clusters(
     clustered = _with_cluster(materialize(usage_shapes(by_month)), clusters)
     profiles = materialize(group_profiles(clustered, "cluster"))
     report(spark, output, "usage-clusters", {"clusters": [row.asDict() for row in sorted(profiles.take(clusters))]})
-    distance = F.sqrt(array_total(F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)))
+    distance = F.sqrt(_squared_distance(F.col("mean_shape")))
     return clustered.join(F.broadcast(profiles), "cluster").select(
         "account_id", "total_credits", "peak_quarter", "cluster", distance.alias("distance")
     )
@@ -96,10 +98,26 @@ def _with_cluster(shapes: DataFrame, clusters: int) -> DataFrame:
     if to_beat is None:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    models = []
     for seed in range(_MAX_STARTS):
         # Only the row solver copes with fewer distinct shapes than clusters.
-        models.append(KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster").fit(points))
-        if models[-1].summary.trainingCost <= to_beat:
+        model = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row", predictionCol="cluster").fit(points)
+        if model.summary.trainingCost <= to_beat or clusters < len(QUARTERS):
+            return model.transform(points)
+    return _refined(shapes, F.col("peak_quarter") - 1)
+
+
+def _refined(shapes: DataFrame, cluster: Column) -> DataFrame:
+    """Lloyd's steps from a given grouping. No step can raise the sum of squared distances."""
+    means = None
+    for _ in range(_MAX_STEPS):
+        profiles = group_profiles(shapes.withColumn("cluster", cluster), "cluster").collect()
+        previous, means = means, {row.cluster: [round(share, 12) for share in row.mean_shape] for row in profiles}
+        if means == previous:
             break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+        options = (F.struct(_squared_distance(F.lit(mean)), F.lit(number).alias("n")) for number, mean in means.items())
+        cluster = F.array_min(F.array(*options))["n"]
+    return shapes.withColumn("cluster", cluster)
+
+
+def _squared_distance(mean_shape: Column) -> Column:
+    return array_total(F.zip_with("shape", mean_shape, lambda own, mean: (own - mean) ** 2))

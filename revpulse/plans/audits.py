@@ -61,12 +61,12 @@ def table_inventory(spark: SparkSession, source: Source) -> DataFrame:
 
     def summary(name: str) -> DataFrame:
         dates = [field.name for field in CSV_SCHEMAS[name] if field.dataType == DateType()]
-        day = F.col(dates[0]) if dates else F.lit(None).cast("date")
+        undated = F.lit(None).cast("date")
         return tables[name].agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
+            F.array_min(F.array(undated, *map(F.min, dates))).alias("first_date"),
+            F.array_max(F.array(undated, *map(F.max, dates))).alias("last_date"),
         )
 
     return stack(*map(summary, CSV_SCHEMAS))

@@ -13,6 +13,7 @@ from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.snapshot import snapshot
 from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.tables import Source, open_tables
+from revpulse.vocabulary import ONBOARDING
 
 
 def monthly_arr_bridge(spark: SparkSession, source: Source, *, year: int = YEAR) -> DataFrame:
@@ -54,7 +55,8 @@ def signup_cohort_retention(
 ) -> DataFrame:
     """Follow the accounts that signed in each quarter: how many are under contract and activated at each quarter end.
 
-    Comparing cohorts at the same ``quarters_since`` shows whether onboarding is getting better.
+    Comparing cohorts at the same ``quarters_since`` shows whether onboarding is getting better. Of the activated
+    accounts, the ``onboarding_accounts`` count as such only by their grace period.
     """
     tables = open_tables(spark, source)
     anchors = quarter_ends(year)
@@ -70,6 +72,7 @@ def signup_cohort_retention(
             F.sum("count").alias("signed_accounts"),
             F.count("account_id").alias("live_accounts"),
             F.count_if(~at_risk()).alias("activated_accounts"),
+            F.count_if(F.col("activation_status") == ONBOARDING).alias("onboarding_accounts"),
             percent(F.count("account_id"), F.sum("count")).alias("retained_pct"),
             dollar_total(where=~at_risk()).alias("activated_arr"),
         )

@@ -7,6 +7,7 @@ WITH members AS (
 SELECT cohort, q.anchor_date, date_diff('quarter', cohort, q.anchor_date)::INT AS quarters_since,
     count(*) AS signed_accounts, count(s.account_id) AS live_accounts,
     count(*) FILTER (activation_status <> 'Unactivated') AS activated_accounts,
+    count(*) FILTER (activation_status = 'Onboarding') AS onboarding_accounts,
     100 * live_accounts / signed_accounts AS retained_pct,
     sum(if(activation_status <> 'Unactivated', dollars, 0))::DOUBLE AS activated_arr
 FROM members m

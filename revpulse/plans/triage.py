@@ -11,7 +11,7 @@ from revpulse.functions.basics import or_else
 from revpulse.functions.dates import in_window, quarter_end
 from revpulse.functions.display import compact_money, usage_percent
 from revpulse.functions.rules import at_risk, button_style, spiked_and_dropped
-from revpulse.operators.joins import lookup_join
+from revpulse.operators.joins import lookup_join, rows_with_keys
 from revpulse.operators.ranking import number_rows, top_per_group
 from revpulse.operators.ratings import with_pulse
 from revpulse.operators.reps import accounts_in_slice, with_rep
@@ -19,7 +19,7 @@ from revpulse.operators.snapshot import snapshot, snapshot_from_totals, with_rou
 from revpulse.operators.usage import last_two_windows
 from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.releases import publish_json
-from revpulse.sources.scratch import materialize, output_folder
+from revpulse.sources.scratch import cached, materialize, output_folder
 from revpulse.sources.tables import Source, Tables, open_tables
 
 # What a "discrepancy" pin asserts about an account, whatever the tables say.
@@ -65,11 +65,13 @@ def triage_table(
     accounts = lookup_join(accounts, pins, ["company_name"], "left").fillna({"pinned": False})
     pinned = F.col("pinned")
     rows = snapshot(accounts, tables.contracts, tables.usage, [anchor], policy).where(pinned | at_risk())
-    shown = ["account_id", "company_name", v.COMMIT, "pinned", "pin_rule", *_DISCREPANCY]
-    candidates = materialize(with_pulse(rows, tables.ratings, anchor).select(*shown))
-    listed = candidates.where(pinned).unionByName(candidates.where(~pinned).orderBy(*_largest_first()).limit(size))
+    shown = ["account_id", "company_name", v.COMMIT, "pinned", "pin_rule", "consumption_pct", "activation_status"]
+    with cached(rows.select(*shown)) as candidates:
+        largest = candidates.where(~pinned).orderBy(*_largest_first()).limit(size)
+        listed = materialize(candidates.where(pinned).unionByName(largest))
     order = [pinned.desc(), F.when(~pinned, F.col(v.COMMIT)).desc_nulls_last(), "account_id"]
-    documents = _as_table_rows(number_rows(listed, order)).orderBy("position")
+    rated = with_pulse(number_rows(listed, order), rows_with_keys(tables.ratings, listed, "account_id"), anchor)
+    documents = _as_table_rows(rated).orderBy("position")
     return publish_json(documents, output_folder(spark, output, "triage-table"))
 
 

@@ -123,8 +123,9 @@ def test_predicted_colors_ignore_the_held_out_ratings(spark, small):
     assert first == second
 
 
-@pytest.mark.parametrize("tables", ["medium", "large"])
-def test_clusters_are_tighter_than_peak_quarters(spark, request, output, tables):
+@pytest.mark.parametrize(("tables", "starts", "clusters"), [("medium", 5, 6), ("large", 5, 6), ("medium", 0, 4)])
+def test_clusters_are_tighter_than_peak_quarters(spark, request, output, monkeypatch, tables, starts, clusters):
+    monkeypatch.setattr("revpulse.models.usage_patterns._MAX_STARTS", starts)
     source = request.getfixturevalue(tables)
     found = usage_shape_clusters(spark, source, output=output).toPandas().set_index("account_id").sort_index()
     months = query(source, MONTHLY_CREDITS).to_pandas().pivot(index="account_id", columns="month", values="credits")
@@ -142,7 +143,7 @@ def test_clusters_are_tighter_than_peak_quarters(spark, request, output, tables)
     means = shapes.groupby(found.cluster).mean().to_numpy()
     nearest = np.linalg.norm(shapes.to_numpy()[:, None] - means, axis=2).min(axis=1)
     assert np.isclose(found.distance, nearest).mean() >= 0.9
-    assert set(found.cluster) == set(range(6))
+    assert set(found.cluster) == set(range(clusters))
     reported = read_report(spark, output)["clusters"]
     assert [each["accounts"] for each in reported] == list(found.groupby("cluster").size())
     assert np.allclose([each["mean_shape"] for each in reported], means)
@@ -156,15 +157,17 @@ def test_every_flagged_account_gets_a_score_in_range(spark, awkward):
 
 def test_scores_and_severities_of_typical_accounts(spark, make_tables):
     logs = {"silent": [], "dropped": [(100, 300.0), (0, 30.0)], "weak": [(15, 15.0)], "close": [(0, 140.0)]}
+    logs["brink"] = [(0, 149.75)]
     source = make_tables(
         accounts=[account(key) for key in logs],
         contracts=[contract(key, key, "2026-01-01", ANCHOR) for key in logs],
         daily_usage_logs=[log(key, before_anchor(days), credits) for key in logs for days, credits in logs[key]],
-        account_health=[("Green", key, ANCHOR, 5.0) for key in ("silent", "close")],
+        account_health=[("Green", key, ANCHOR, 5.0) for key in ("silent", "close", "brink")],
     )
     assert rows(account_risk_score(spark, source), "health_score", "account_id", "risk_severity", "exposure_arr") == [
         (0, "silent", "API Inactive", 1000),
-        (35, "dropped", "Severe Drop", 650),
-        (38, "weak", "High Risk", 620),
-        (97, "close", "Stagnant", 30),
+        (35, "dropped", "Severe Drop", 825),
+        (38, "weak", "High Risk", 810),
+        (97, "close", "Stagnant", 515),
+        (99, "brink", "Stagnant", 505),
     ]
