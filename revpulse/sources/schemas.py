@@ -58,6 +58,9 @@ SCHEMAS = {
     "agent_actions": _schema(
         action_id=LongType(), account_id=StringType(), action_label=StringType(), queued_at=TimestampNTZType()
     ),
+    "overage_rates": _schema(
+        rate_id=LongType(), contract_id=StringType(), valid_from=DateType(), cents_per_credit=LongType()
+    ),
 }
 
 # The five tables that travel as CSV. Usage exports do not say when a log was sent.

@@ -41,6 +41,11 @@ def log(account_id: str | None, used_on: date | str, credits: float | None, dela
     return f"LOG-{next(_log_numbers)}", account_id, used_on, credits, reported_at
 
 
+def year_long_customers(*ids: str) -> dict[str, list[tuple]]:
+    """Accounts with one contract each over the whole year. They pass the gate at 150 credits."""
+    return {"accounts": list(map(account, ids)), "contracts": [contract(key, key, "2026-01-01", ANCHOR) for key in ids]}
+
+
 def write_file(path: Path, name: str, rows: Rows) -> None:
     """Write rows of the named input table as one Parquet file."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -137,6 +142,7 @@ class _Awkward:
             "csv_lines": self.csv_lines(),
             "pinned_accounts": list(zip(self.NAMES[1:], rules, strict=False)),
             "agent_actions": [self.action(number) for number in range(80)],
+            "overage_rates": [self.rate(number) for number in range(900)],
         }
 
     def account_id(self) -> str | None:
@@ -190,6 +196,10 @@ class _Awkward:
         queued_at = datetime.combine(self.boundary_day(), self.random.choice([time.min, time.max]))
         return number, self.account_id(), label, queued_at
 
+    def rate(self, number: int) -> tuple:
+        contract_id = self.random.choice([None, *(f"C{self.random.randrange(400)}" for _ in range(20))])
+        return number, contract_id, self.any_day(), self.random.choice([None, -3, 0, 2, 7, 50])
+
     def csv_lines(self) -> list[tuple]:
         def field(kind: str) -> str:
             return self.random.choice(self.DAMAGED_FIELDS if self.random.random() < 0.1 else self.CSV_FIELDS[kind])
