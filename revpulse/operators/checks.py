@@ -51,7 +51,7 @@ def large_and_live(anchor: date, min_commit: float) -> Column:
 
 
 def profile_measures() -> list[Column]:
-    """Aggregates of an id's logs: ``logs``, ``negative_logs``, ``last_day`` and ``first_day``, null if any is undated."""
+    """Aggregates: ``logs``, ``negative_logs``, ``last_day`` and ``first_day``, which is null if any log is undated."""
     return [
         F.count("*").alias("logs"),
         F.count_if(negative_usage()).alias("negative_logs"),
@@ -71,7 +71,7 @@ def with_side(usage: DataFrame, accounts: DataFrame) -> DataFrame:
         known = accounts.select("account_id", F.lit(CLEAN_SIDE).alias("side"))
         return lookup_join(usage, known, ["account_id"], "left").withColumn("side", or_else("side", QUARANTINED_SIDE))
     sizes = materialize(usage.groupBy("account_id").count())
-    unknown = sizes.join(accounts, "account_id", "left_anti").select("account_id", F.lit(QUARANTINED_SIDE).alias("side"))
+    unknown = sizes.select("account_id", F.lit(QUARANTINED_SIDE).alias("side")).join(accounts, "account_id", "anti")
     marked = lookup_join(usage, unknown, ["account_id"], "left", key_sizes=sizes)
     side = F.when(F.isnull("account_id"), QUARANTINED_SIDE).otherwise(or_else("side", CLEAN_SIDE))
     return marked.withColumn("side", side)

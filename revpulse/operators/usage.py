@@ -27,7 +27,7 @@ def daily_usage(usage: DataFrame) -> DataFrame:
 
 
 def day_masks(usage: DataFrame, first_day: date) -> DataFrame:
-    """The days with a log, none before ``first_day``, as the bits of one ``mask`` per account id and ``block`` of 64."""
+    """The days with a log, none before ``first_day``, as one bit ``mask`` per account id and ``block`` of 64."""
     numbered = usage.select("account_id", F.datediff("date", F.lit(first_day)).alias("day"))
     blocks = numbered.groupBy("account_id", F.expr("day - day % 64").alias("block"))
     return blocks.agg(F.expr("bit_or(shiftleft(1L, day % 64))").alias("mask"))

@@ -1,6 +1,7 @@
 """The figures behind the retention dashboard: the account snapshot and its roll-ups."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from revpulse.operators.snapshot import headline_figures, snapshot
 from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.releases import publish_json
 from revpulse.sources.scratch import output_folder
-from revpulse.sources.tables import Source, open_tables
+from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import ALL, COMMIT, CREDITS, MONTHLY_CREDITS, REGIONS, SEGMENTS
 
 # What the dashboard's two filters offer.
@@ -42,8 +43,13 @@ def snapshot_master(
     A row holds the account's rep, largest live contract, trailing usage, latest rating and activation
     status, which puts what the meters say next to what the rep says.
     """
-    tables = open_tables(spark, source)
-    anchor = quarter_end(year, quarter)
+    return account_snapshot(open_tables(spark, source), quarter_end(year, quarter), policy, region, segment)
+
+
+def account_snapshot(
+    tables: Tables, anchor: date, policy: ActivationPolicy, region: str = ALL, segment: str = ALL
+) -> DataFrame:
+    """The rows of :func:`snapshot_master` for any day."""
     accounts = accounts_in_slice(tables.accounts, tables.reps, region, segment)
     rows = with_pulse(snapshot(accounts, tables.contracts, tables.usage, [anchor], policy), tables.ratings, anchor)
     return rows.select(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse import vocabulary as v
@@ -15,8 +15,9 @@ from revpulse.functions.rules import at_risk, spiked_and_dropped
 from revpulse.operators.contracts import live_contracts
 from revpulse.operators.frames import grid, stack
 from revpulse.operators.joins import lookup_join
+from revpulse.operators.periods import merged_periods
 from revpulse.operators.snapshot import with_activation
-from revpulse.operators.usage import last_two_windows
+from revpulse.operators.usage import last_two_windows, trailing_usage
 from revpulse.policy import ANCHOR, STANDARD_POLICY, ActivationPolicy
 from revpulse.sources.releases import publish
 from revpulse.sources.scratch import materialize, output_folder
@@ -99,6 +100,28 @@ def executive_report_export(
     return stack(*summaries)
 
 
+def blended_activation_status(
+    spark: SparkSession, source: Source, *, anchor: date = ANCHOR, policy: ActivationPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Give each account's status with its overlapping contracts blended into one period, and unknown ids quarantined.
+
+    The period's commits and credits are summed, and the grace period runs from its start, so an overlapping
+    expansion raises the allowance without making the account new again.
+    """
+    tables = open_tables(spark, source)
+    periods = merged_periods(tables.contracts).where(covers(anchor))
+    blended = periods.select(
+        "account_id",
+        F.lit(anchor).alias("anchor_date"),
+        "start_date",
+        F.col("commit").cast("double").alias(v.COMMIT),
+        F.col("monthly_credits").alias(v.MONTHLY_CREDITS),
+    )
+    totals = trailing_usage(tables.usage, [anchor], policy.window_days, F.count("*").alias("logs"))
+    rows = _with_status(_of_every_id(tables.accounts, totals), blended, policy)
+    return rows.select("account_id", F.when(F.col("known"), F.col("start_date")).alias("period_start"), *_verdict())
+
+
 def metric_definitions(spark: SparkSession, policy: ActivationPolicy = STANDARD_POLICY) -> DataFrame:
     """The scorecard's data dictionary: one ``definition`` per ``column_name``."""
     texts = {name: text.format(**vars(policy)) for name, text in _DEFINITIONS.items()}
@@ -106,18 +129,40 @@ def metric_definitions(spark: SparkSession, policy: ActivationPolicy = STANDARD_
 
 
 def _usage_by_id(tables: Tables, anchor: date, policy: ActivationPolicy) -> DataFrame:
+    return _of_every_id(tables.accounts, last_two_windows(tables.usage, anchor, policy.window_days))
+
+
+def _of_every_id(accounts: DataFrame, totals: DataFrame) -> DataFrame:
     """Usage totals of every account, and of every other id that has logs in the trailing window."""
-    known = tables.accounts.select("account_id", "company_name", F.lit(True).alias("known"))
-    totals = last_two_windows(tables.usage, anchor, policy.window_days).drop("anchor_date")
-    ids = known.join(totals, "account_id", "full").fillna({"known": False, "credits": 0.0})
+    known = accounts.select("account_id", "company_name", F.lit(True).alias("known"))
+    ids = known.join(totals.drop("anchor_date"), "account_id", "full").fillna({"known": False, "credits": 0.0})
     return ids.where(F.col("known") | (F.col("logs") > 0))
 
 
+def _with_status(usage_by_id: DataFrame, live: DataFrame, policy: ActivationPolicy) -> DataFrame:
+    """The accounts that have a row in ``live``, measured against it, and the unknown ids."""
+    rows = usage_by_id.join(live, "account_id", "left").where(~F.col("known") | F.col("start_date").isNotNull())
+    return with_activation(rows, policy)
+
+
+def _verdict() -> list[Column]:
+    """The measures as leadership sees them: blank where the gate does not apply."""
+    known, status = F.col("known"), F.col("activation_status")
+    gated = known & (status != v.ONBOARDING)
+    return [
+        F.when(known, F.col(v.COMMIT)).alias(v.COMMIT),
+        F.when(gated, F.col("prorated_90d")).alias("prorated_90d"),
+        F.col("credits").alias("consumption_90d"),
+        F.when(gated, F.col("consumption_pct")).alias("consumption_pct"),
+        F.when(known, status).otherwise(v.QUARANTINED).alias("activation_status"),
+        or_else(F.when(known & ~at_risk(), F.col(v.COMMIT)), 0.0).alias("activated_arr"),
+    ]
+
+
 def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date, policy: ActivationPolicy) -> DataFrame:
     known, status = F.col("known"), F.col("activation_status")
     live = live_contracts(contracts, [anchor])
     live = live.join(_expanded_accounts(contracts, live, anchor), "account_id", "left")
-    rows = usage_by_id.join(live, "account_id", "left").where(~known | F.col("contract_id").isNotNull())
     flags = [
         (~known, v.ORPHANED_USAGE),
         (status == v.ONBOARDING, v.NEW_CUSTOMER),
@@ -126,17 +171,11 @@ def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date,
         (F.col("expanded"), v.EXPANSION),
         (status == v.ACTIVATED, v.HEALTHY),
     ]
-    gated = known & (status != v.ONBOARDING)
     stand_in_name = fill("Unknown ({id})", id=or_else("account_id", ""))
-    scored = with_activation(rows, policy).select(
+    scored = _with_status(usage_by_id, live, policy).select(
         "account_id",
         F.when(known, F.col("company_name")).otherwise(stand_in_name).alias("account_name"),
-        F.when(known, F.col(v.COMMIT)).alias(v.COMMIT),
-        F.when(gated, F.col("prorated_90d")).alias("prorated_90d"),
-        F.col("credits").alias("consumption_90d"),
-        F.when(gated, F.col("consumption_pct")).alias("consumption_pct"),
-        F.when(known, status).otherwise(v.QUARANTINED).alias("activation_status"),
-        or_else(F.when(known & ~at_risk(), F.col(v.COMMIT)), 0.0).alias("activated_arr"),
+        *_verdict(),
         first_match(flags, v.STALLED_ADOPTION).alias("edge_case_flag"),
     )
     why = explanation("edge_case_flag", F.format_number("consumption_90d", 2), whole_percent("consumption_pct"))

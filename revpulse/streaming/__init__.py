@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current from a feed of Parquet files.
+"""Structured Streaming jobs that keep stored tables current from a feed of Parquet or CSV files.
 
 Each job works off the files that have arrived and returns its table. Started again with the same
 ``output``, it continues from its checkpoint; with ``every`` it keeps running at that interval instead.

@@ -98,7 +98,7 @@ def stream_quarantine(
 
     def on_batch(logs: DataFrame, batch_id: int) -> None:
         with cached(with_side(logs, accounts)) as sided:
-            appends = [partial(table.append, sided.where(sided.side == side), batch_id) for side, table in sides.items()]
+            appends = [partial(sides[side].append, sided.where(sided.side == side), batch_id) for side in sides]
             side_by_side(spark, appends)
 
     run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
