@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Join the sets of each pair of indices. Before and after, ``roots`` holds the smallest member of each one's set."""
+    """Join the sets of each pair of indices. Before and after, ``roots`` holds each one's smallest fellow member."""
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))

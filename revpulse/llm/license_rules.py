@@ -26,7 +26,8 @@ _END = r"(?![\w.])"
 def _named(name: str, version: str = "") -> str:
     """A sentence that puts something under the named licence, points to its text or tags it, and does not deny it."""
     lead = r"(?<!not )(?<!never )\b(?:licensed|released|distributed|available|published|provided|covered|governed)"
-    grant = rf"(?:{lead} (?:\S+ ){{0,8}}?(?:under|by)|it under|subject to|terms of|license identifier|licenses|^license)"
+    pointer = "it under|subject to|terms of|license identifier|licenses|^license"
+    grant = rf"(?:{lead} (?:\S+ ){{0,8}}?(?:under|by)|{pointer})"
     return rf"{grant} (?:(?!not )\S+ ){{0,12}}?(?:{name}){_VERSION + version if version else ''}{_END}"
 
 
@@ -45,7 +46,7 @@ SENTENCES = {
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MIT_NOTICE": r"\bthis permission notice (?:including the next paragraph )?shall be included in all copies\b",
     "MIT_NAMED": _named("mit|expat"),
-    "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "ISC_NOTICE": r"\bprovided that the above copyright notice and this permission notice appear in all copies\b",
     "ISC_NAMED": _named("isc"),
     "BSD_GRANT": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",

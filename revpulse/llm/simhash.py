@@ -54,7 +54,8 @@ def near_duplicate_groups(
     prints = materialize(docs.select(F.col(id_col).cast("long").alias("id"), marks))
     distinct = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("id").alias("node")))
     roots = connected_components(close_links(distinct, max_distance))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    smallest = F.coalesce("root", "node").alias("component_id")
+    groups = distinct.join(roots, "node", "left").select("fingerprint", smallest)
     members = lookup_join(prints, groups, ["fingerprint"], "left")
     return members.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 

@@ -43,7 +43,8 @@ def test_lcs_equals_the_full_table(first, second):
 
 def test_the_distributed_svd_finds_the_directions_of_a_dense_one(spark):
     chance = random.Random(0)
-    texts = [" ".join(chance.choices(VOCABULARY[topic * 9 :][:9], k=64)) for topic in range(4) for _ in range(topic + 5)]
+    topics = [VOCABULARY[topic * 9 :][:9] for topic in range(4) for _ in range(topic + 5)]
+    texts = [" ".join(chance.choices(words, k=64)) for words in topics]
     docs = documents(spark, texts).repartition(3)
     space = fit_latent_space(docs, docs.limit(0), rank=4, power_iterations=2)
     terms = np.flatnonzero(space.rows)
@@ -58,7 +59,8 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, medium):
         return " ".join(re.findall(r"\w+", text.lower()))
 
     items = [words(item["text"]) for item in read_rows(medium, "benchmark")]
-    quoted = [sum(item in text for item in items) for text in (words(d["text"]) for d in read_rows(medium, "documents"))]
+    texts = [words(document["text"]) for document in read_rows(medium, "documents")]
+    quoted = [sum(item in text for item in items) for text in texts]
     assert sum(quoted) > 10
     assert column(queries.benchmark_contamination(spark, medium), "n_items") == quoted
 

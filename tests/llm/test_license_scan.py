@@ -33,7 +33,7 @@ STATEMENTS = {
     GNU.format("Affero ", 3): ("AGPL-3.0-or-later", "copyleft"),
     "Distributed under the GPLv2.": ("GPL-2.0-only", "copyleft"),
     "SPDX-License-Identifier: Apache-2.0 OR MIT": ("Apache-2.0,MIT", "permissive"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "weak_copyleft"),
+    "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "weak_copyleft"),
     "RELEASED UNDER THE MIT LICENCE. Released under the MIT License.": ("MIT", "permissive"),
     "Under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": ("CC-BY-NC-SA-3.0", "restricted"),
     "Text: CC BY-SA 4.0. Code is released under the MIT License.": ("CC-BY-SA-4.0,MIT", "copyleft"),

@@ -23,8 +23,8 @@ LAYOUTS = {
         <footer>{OTHER}</footer></article><section>{REMARKS * 5}</section></main><footer>{OTHER}</footer>""",
     "telling classes": f"""<div class="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="post">{BODY}
         <div class="ad-slot">{OTHER}</div></div><div id="comments">{REMARKS * 9}</div></div><form>{OTHER}</form>""",
-    "meaningless classes": f"""<div class="a">{LINKS}</div><div class="b">{OTHER}</div><div class="k">{BODY}{LINKS}</div>
-        <div class="m">{REMARKS}</div><div class="z"><p>{OTHER}</p></div>""",
+    "meaningless classes": f"""<div class="a">{LINKS}</div><div class="b">{OTHER}</div>
+        <div class="k">{BODY}{LINKS}</div><div class="m">{REMARKS}</div><div class="z"><p>{OTHER}</p></div>""",
     "table": f"<table><tr><td class=l>{LINKS}<p>{OTHER}<td class=r>{BODY}<tr><td class=b><p>{OTHER}</table>",
     "one form around all": f"<form><div class='menu'>{LINKS}</div><div class='content-sidebar'>{BODY}</div></form>",
     "bare": f"<title>Tab</title>{LINKS}{BODY}<div hidden>{FIRST}</div><p style='display: none'>{OTHER}",
@@ -60,7 +60,7 @@ def test_counts_are_added_up_per_path():
     assert counts == [(2, 17, 4, 2), (1, 5, 0, 1)]
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> </div> <div <a href=' <!-- &# 99 x <i hidden>".split())))
+@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> </div> <div <a href=' <!-- &#9 x <i hidden>".split())))
 def test_broken_markup_never_fails(parts):
     text = main_text(" ".join(parts))
     assert text == " ".join(text.split())

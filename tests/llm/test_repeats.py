@@ -56,9 +56,10 @@ def test_the_corpus(spark, small):
 
 def test_the_boundary_periodic_texts_and_document_ends(spark):
     passage, other = prose(0, 60), prose(1, 60)
-    texts = [passage, f"<{passage[:99]}>", f"({passage[:100]})", passage[:100] + passage[200:300], other[:60], other[60:]]
+    texts = [passage, f"<{passage[:99]}>", f"({passage[:100]})", passage[:100] + passage[200:300]]
+    texts += [other[:60], other[60:], other]
     periodic = ["a" * 100, "b" * 101, "é😀" * 20, "xyz" * 5000, "\0" * 150, prose(2, 7) * 3]
-    assert_matches_brute_force(spark, [*texts, other, *periodic, "", None, prose(3, 60_000) + passage])
+    assert_matches_brute_force(spark, [*texts, *periodic, "", None, prose(3, 60_000) + passage])
 
 
 @pytest.mark.parametrize("length", [8, 30])

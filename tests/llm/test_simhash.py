@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -70,7 +70,7 @@ def test_no_link_is_lost_in_a_crowd_of_near_copies(spark, slice_rows):
 
 def test_components_of_chains_and_stars_spread_over_many_tasks(spark):
     shuffled = random.Random(2).sample(range(60), 60)
-    links = [*zip(shuffled, shuffled[1:]), *((at, at + 1) for at in range(60, 90)), *((199, at) for at in range(95, 199))]
+    links = [*pairwise(shuffled), *pairwise(range(60, 91)), *((199, at) for at in range(95, 199))]
     edges = spark.createDataFrame([*links, (93, 93), (92, None)], "one long, other long")
     roots = dict(connected_components(edges, edges_per_task=20).collect())
     assert [roots.get(node, node) for node in range(200)] == smallest_reachable(200, links)
