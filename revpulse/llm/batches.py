@@ -51,7 +51,8 @@ def map_values(values: Column, function: Callable[[pa.Array], pa.Array], returns
     def apply(batch: pa.Array) -> pa.Array:
         return function(batch)
 
-    return F.arrow_udf(apply, returns)(values)
+    # Spark would otherwise run the function again for every other Python function or filter that reads its result.
+    return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, **limits: int) -> Column:

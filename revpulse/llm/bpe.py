@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
@@ -134,5 +134,10 @@ def decode_ids(docs: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids"
     The result is binary because a part of an encoding can end inside a character. Rows and other columns are kept
     as in :func:`encode_texts`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    return docs.withColumn("decoded", map_values(F.col(ids_col), lambda ids: shared.value.decode(ids), "binary"))
+    return docs.withColumn("decoded", decoded(F.col(ids_col), tokenizer))
+
+
+def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
+    """The column that :func:`decode_ids` adds."""
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+    return map_values(ids, lambda lists: shared.value.decode(lists), "binary")

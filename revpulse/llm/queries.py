@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.llm.batches import map_values
-from revpulse.llm.bpe import Tokenizer, decode_ids, encode_texts
+from revpulse.llm.bpe import Tokenizer, decoded, encode_texts
 from revpulse.llm.decontamination import find_leaks
 from revpulse.llm.language import fit_language_model, identify_languages
 from revpulse.llm.license_scan import scan_licenses
@@ -62,12 +62,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
     tokenizer = Tokenizer.load()
-    encoded = encode_texts(CorpusTables(spark, folder)["documents"], tokenizer)
-    return decode_ids(encoded, tokenizer).select(
+    return encode_texts(CorpusTables(spark, folder)["documents"], tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(map_values(F.col("token_ids"), _little_endian, "binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(decoded(F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
     )
 
 
