@@ -47,9 +47,10 @@ def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return frame.select("*").checkpoint()  # a frame reads the setting when it is made
+        releasing = frame.select("*")  # a frame reads the setting when it is made
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    return releasing.checkpoint()
 
 
 def reusable(frame: DataFrame) -> DataFrame:
