@@ -1,8 +1,9 @@
 """The life of every alert over a year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.functions.amounts import dollar_total, percent
 from revpulse.functions.basics import or_else
 from revpulse.functions.dates import in_year, year_span
 from revpulse.functions.rules import anomaly_flag, at_risk
@@ -13,8 +14,8 @@ from revpulse.operators.timeline import as_of, by_account
 from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.scratch import output_folder
 from revpulse.sources.stored import store
-from revpulse.sources.tables import Source, open_tables
-from revpulse.vocabulary import COMMIT
+from revpulse.sources.tables import Source, Tables, open_tables
+from revpulse.vocabulary import ABSENT, ACTIVATED, COMMIT
 
 STILL_OPEN = "Open"
 
@@ -32,7 +33,33 @@ def alert_episodes(
     An alert is a run of consecutive days on which an account is unactivated. Its flag and commit are those of the
     first day. Its ``outcome`` is the status of the day after, or ``Open`` if it lasts to the end of the year.
     """
-    tables = open_tables(spark, source)
+    return store(_episodes(open_tables(spark, source), year, policy), output_folder(spark, output, "alert-episodes"))
+
+
+def alert_response(
+    spark: SparkSession, source: Source, *, year: int = YEAR, policy: ActivationPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """Show per flag how many of a year's alerts got outreach, how soon, and how often they recovered with and without.
+
+    The recovery shares are of the alerts that have ended; longer alerts attract more outreach, so they describe and do
+    not prove an effect. ``lost_unattended_arr`` ran out of contract during an alert that nobody acted on.
+    """
+    attended, outcome = F.col("actions") > 0, F.col("outcome")
+
+    def recovered(among: Column) -> Column:
+        return percent(F.count_if(among & (outcome == ACTIVATED)), F.count_if(among & (outcome != STILL_OPEN)))
+
+    return _episodes(open_tables(spark, source), year, policy).groupBy("flag").agg(
+        F.count("*").alias("alerts"),
+        F.count_if(attended).alias("with_outreach"),
+        F.avg(F.datediff("first_action_on", "opened_on")).alias("mean_days_to_outreach"),
+        recovered(attended).alias("recovered_with_outreach_pct"),
+        recovered(~attended).alias("recovered_without_pct"),
+        dollar_total(where=~attended & (outcome == ABSENT)).alias("lost_unattended_arr"),
+    )
+
+
+def _episodes(tables: Tables, year: int, policy: ActivationPolicy) -> DataFrame:
     first_day, last_day = year_span(year)
     status, in_order = F.col("activation_status"), by_account("date")
     history = status_history(tables, first_day, last_day, policy).withColumn("before", F.lag(status).over(in_order))
@@ -52,9 +79,8 @@ def alert_episodes(
     actions = tables["agent_actions"].select("account_id", F.col("queued_at").cast("date").alias("date"))
     action_days = actions.where(in_year(year)).groupBy("account_id", "date").count()
     while_open = F.col("date").between(F.col("opened_on"), F.col("last_open_on"))
-    episodes = (
+    return (
         join_on(alerts, action_days, ["account_id"], "left", while_open)
         .groupBy(*alerts.columns)
         .agg(or_else(F.sum("count"), 0).alias("actions"), F.min("date").alias("first_action_on"))
     )
-    return store(episodes, output_folder(spark, output, "alert-episodes"))

@@ -4,12 +4,13 @@ Unlike the activation reports, billing counts a log once however often it was de
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.amounts import credit_total, exact
-from revpulse.functions.basics import first_match
+from revpulse.functions.amounts import credit_total, dollar_total, exact, ratio
+from revpulse.functions.basics import first_match, or_else
 from revpulse.functions.dates import covers, has_term
 from revpulse.operators.checks import rogue_usage
 from revpulse.operators.contracts import largest_first
@@ -20,10 +21,12 @@ from revpulse.operators.prices import PRICE, with_price
 from revpulse.operators.ranking import first_per_key, sortable
 from revpulse.operators.timeline import as_of, by_account, rows_so_far
 from revpulse.operators.usage import daily_usage
+from revpulse.policy import ANCHOR
 from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.scratch import output_folder, reusable
 from revpulse.sources.stored import store
 from revpulse.sources.tables import Source, Tables, open_tables
+from revpulse.vocabulary import MONTHLY_CREDITS
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +41,7 @@ def overage_invoice_lines(spark: SparkSession, source: Source, *, output: str |
     largest contract on the month's last covered day, in decimal arithmetic. Lines without a price keep a null amount
     and are reported. The table is replaced as a whole, so a rerun bills nothing twice.
     """
-    tables = open_tables(spark, source)
-    months = _months_over_allowance(tables)
-    live = lookup_join(tables.contracts, months, ["account_id"], where=covers(F.col("priced_on")))
-    leading = first_per_key(live, _LINE, largest_first(), [*_QUANTITIES, "contract_id", "priced_on"])
-    lines = with_price(leading, tables["overage_rates"]).select(
-        *_LINE,
-        *(F.col(name).cast("double") for name in _QUANTITIES),
-        "contract_id",
-        PRICE,
-        F.round(F.col("overage_credits") * F.col(PRICE)).cast("bigint").alias("amount_cents"),
-    )
-    stored = store(lines, output_folder(spark, output, "overage-invoice-lines"))
+    stored = store(_invoice_lines(open_tables(spark, source)), output_folder(spark, output, "overage-invoice-lines"))
     unpriced = stored.where(F.isnull(PRICE))
     count, credits = unpriced.agg(F.count("*"), credit_total("overage_credits")).first()
     if count:
@@ -92,14 +84,50 @@ def unbilled_usage_value(spark: SparkSession, source: Source) -> DataFrame:
     return summed.select("account_id", *span, "kind", "contract_id", *totals)
 
 
+def upsell_candidates(
+    spark: SparkSession, source: Source, *, anchor: date = ANCHOR, months: int = 6, min_months: int = 3
+) -> DataFrame:
+    """Find customers that had overage in ``min_months`` of the last ``months``, and size the expansion that ends it.
+
+    ``extra_monthly_credits`` is their mean overage over all those months. ``expansion_arr`` prices it like the
+    credits of their live contracts, to set against the ``billed_dollars`` of overage.
+    """
+    tables = open_tables(spark, source)
+    since = F.add_months(F.lit(anchor.replace(day=1)), 1 - months)
+    recent = _invoice_lines(tables, F.col("date").between(since, anchor)).groupBy("account_id").agg(
+        F.count("*").alias("months_over"),
+        (or_else(F.sum("amount_cents"), 0) / 100).alias("billed_dollars"),
+        F.ceil(credit_total("overage_credits") / months).alias("extra_monthly_credits"),
+    )
+    live = tables.contracts.where(covers(anchor)).groupBy("account_id")
+    held = live.agg(dollar_total().alias("contracted_arr"), F.sum(MONTHLY_CREDITS).alias("monthly_credits"))
+    expansion = ratio(F.col("contracted_arr") * F.col("extra_monthly_credits"), "monthly_credits")
+    candidates = recent.where(F.col("months_over") >= min_months).join(held, "account_id")
+    shown = ["account_id", "months_over", "billed_dollars", "contracted_arr", "extra_monthly_credits"]
+    return candidates.select(*shown, expansion.alias("expansion_arr"))
+
+
+def _invoice_lines(tables: Tables, period: Column | None = None) -> DataFrame:
+    months = _months_over_allowance(tables, tables.usage if period is None else tables.usage.where(period))
+    live = lookup_join(tables.contracts, months, ["account_id"], where=covers(F.col("priced_on")))
+    leading = first_per_key(live, _LINE, largest_first(), [*_QUANTITIES, "contract_id", "priced_on"])
+    return with_price(leading, tables["overage_rates"]).select(
+        *_LINE,
+        *(F.col(name).cast("double") for name in _QUANTITIES),
+        "contract_id",
+        PRICE,
+        F.round(F.col("overage_credits") * F.col(PRICE)).cast("bigint").alias("amount_cents"),
+    )
+
+
 def _distinct_daily_usage(usage: DataFrame) -> DataFrame:
     return daily_usage(usage.select(*LOG_COLUMNS).distinct())
 
 
-def _months_over_allowance(tables: Tables) -> DataFrame:
+def _months_over_allowance(tables: Tables, usage: DataFrame) -> DataFrame:
     """The three quantities of each month to be billed, as decimals, and its last covered day ``priced_on``."""
     stretches = reusable(of_known_accounts(entitlement_stretches(tables.contracts), tables.accounts))
-    days = as_of(_distinct_daily_usage(tables.usage), stretches.withColumnRenamed("valid_from", "date"), "valid_to")
+    days = as_of(_distinct_daily_usage(usage), stretches.withColumnRenamed("valid_from", "date"), "valid_to")
     used = (
         days.where(F.col("date") <= F.col("valid_to"))
         .groupBy("account_id", F.trunc("date", "month").alias("month_start"))

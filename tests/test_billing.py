@@ -1,9 +1,9 @@
 """Invoice lines and unbilled usage, with the expected results worked out by hand."""
 
-from revpulse.plans.billing import overage_invoice_lines, unbilled_usage_value
+from revpulse.plans.billing import overage_invoice_lines, unbilled_usage_value, upsell_candidates
 from revpulse.sources.stored import read_stored
 from tests.comparison import rows
-from tests.datasets import account, contract, day, log
+from tests.datasets import account, contract, day, log, year_long_customers
 
 
 def test_overage_is_billed_once_at_the_price_of_the_last_covered_day(spark, make_tables, output, caplog):
@@ -51,3 +51,14 @@ def test_unbilled_usage_is_priced_by_the_neighbouring_contract(spark, make_table
         ("A", day("2026-05-01"), day("2026-05-01"), "lapsed", "last", 1, 8, 8, 0),
         ("B", day("2026-06-01"), day("2026-06-01"), "trial", None, 1, 3, 3, 0),
     ]
+
+
+def test_an_upsell_needs_three_recent_months_of_overage(spark, make_tables):
+    months = {"often": ("07", "09", "12"), "partly too long ago": ("06", "11", "12")}
+    source = make_tables(
+        **year_long_customers(*months),
+        daily_usage_logs=[log(key, f"2026-{month}-01", 141.0) for key in months for month in months[key]],
+        overage_rates=[(1, "often", day("2026-08-01"), 50)],
+    )
+    # 123 credits over six months are 20.5 a month, and July's 41 came before the price.
+    assert rows(upsell_candidates(spark, source)) == [("often", 3, 41, 1000, 21, 210)]

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from revpulse.plans import retention, triage
-from revpulse.plans.alert_history import alert_episodes
+from revpulse.plans.alert_history import alert_episodes, alert_response
 from revpulse.plans.executive import blended_activation_status
 from revpulse.plans.growth import signup_cohort_retention
 from revpulse.plans.outreach import draft_by_action
@@ -129,7 +129,7 @@ def test_blended_activation_status(spark, make_tables):
     ]
 
 
-def test_alert_episodes(spark, make_tables):
+def test_alert_episodes_and_the_response_to_them(spark, make_tables):
     source = make_tables(
         accounts=[account("A"), account("B")],
         contracts=[
@@ -147,3 +147,8 @@ def test_alert_episodes(spark, make_tables):
         ("A", day("2026-11-15"), ANCHOR, "Critical Data Discrepancy", 2000, "Open", 0, None),
         ("B", day("2026-01-01"), day("2026-01-10"), "Severe Under-utilization", 1000, "Absent", 0, None),
     ]
+    assert rows(alert_response(spark, source)) == [
+        ("Critical Data Discrepancy", 2, 0, None, None, 0, 0),
+        ("Severe Under-utilization", 1, 0, None, None, 0, 1000),
+        ("Shelfware", 1, 1, 0, 100, None, 0),
+    ]
