@@ -10,6 +10,7 @@ The benchmark travels to the documents in blocks of bounded size; no text of the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,22 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from revpulse.llm.batches import map_batches, map_texts, or_empty, pieces
-from revpulse.llm.latent import PASSAGE_WORDS, LatentSpace, fit_latent_space, pad_rows, passages_of, terms_of, unit_rows
-from revpulse.llm.ragged import as_lists, owners, ranges
+from revpulse.llm.latent import (
+    LONGEST_SUM,
+    PASSAGE_WORDS,
+    LatentSpace,
+    fit_latent_space,
+    pad_rows,
+    passages_of,
+    terms_of,
+    unit_rows,
+)
+from revpulse.llm.ragged import as_lists, even_parts, owners, ranges
 from revpulse.llm.words import Characters, Runs
 from revpulse.sources.scratch import materialize
 
 # A longer item is cut into equal excerpts, each of which counts as a leak of the item.
-EXCERPT_WORDS = 2 * PASSAGE_WORDS
+EXCERPT_WORDS = LONGEST_SUM
 
 # Size bound of what is collected and broadcast at once: about 1 KB per excerpt.
 EXCERPTS_PER_BLOCK = 50_000
@@ -38,6 +48,7 @@ _STRIDE = PASSAGE_WORDS // 2
 _MAX_STRETCH = 1.5
 _CLOSING_WORDS = 4
 _COSINES_PER_PRODUCT = 1 << 22
+_CANDIDATES_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -102,17 +113,25 @@ def lcs_length(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
+class Candidates(NamedTuple):
+    """Windows that come close to an excerpt. ``starts`` count the words of all texts together."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    excerpts: np.ndarray
+    cosines: np.ndarray
+
+
 class ExcerptIndex:
     """One block of excerpts and their latent vectors, to be searched for in texts."""
 
     def __init__(self, excerpts: pa.Table, space: LatentSpace, rule: LeakRule) -> None:
-        self.excerpts, self.rule = excerpts.to_pylist(), rule
+        self.rule, self.item_ids, self.answers = rule, excerpts["item_id"].to_pylist(), excerpts["answer"].to_pylist()
         words = excerpts["words"].combine_chunks()
-        self.sizes = words.value_lengths().to_numpy()
-        terms, _ = pad_rows(terms_of(words.flatten().to_numpy()), self.sizes, EXCERPT_WORDS)
-        self.vectors = unit_rows(space.project(terms))
-        stated = excerpts["answer"].combine_chunks().value_lengths().to_numpy() > 0
-        cosines = np.where(stated, rule.min_cosine_answered, rule.min_cosine)
+        self.sizes, hashes = words.value_lengths().to_numpy(), words.flatten().to_numpy().astype(np.uint32)
+        self.words, terms = (pad_rows(each, self.sizes, EXCERPT_WORDS)[0] for each in (hashes, terms_of(hashes)))
+        self.vectors, self.weights = unit_rows(space.project(terms)), np.square(unit_rows(space.idf[terms]))
+        cosines = np.array([rule.min_cosine_answered if answer else rule.min_cosine for answer in self.answers])
         # An excerpt that fills only a part of a window cannot come as close to it.
         self.thresholds = (cosines * np.sqrt(np.minimum(self.sizes / _STRIDE, 1))).astype(np.float32)
 
@@ -120,50 +139,58 @@ class ExcerptIndex:
         """The leaks of each text."""
         words = Characters(texts).words()
         found: list[dict] = [{} for _ in range(len(texts))]
-        for text, start, excerpt, cosine in self.candidates(words, space):
-            reach = self.sizes[excerpt]
-            own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
-            around = own[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
-            if verdict := self._verify(self.excerpts[excerpt], around, space.idf):
-                item = self.excerpts[excerpt]["item_id"]
-                found[text][item] = max(found[text].get(item, ()), (*verdict, round(cosine, 3)))
+        for close in self.candidates(words, space):
+            for text, excerpt, cosine, around in self._with_shared_words(close, words):
+                if verdict := self._verify(excerpt, around):
+                    item = self.item_ids[excerpt]
+                    found[text][item] = max(found[text].get(item, ()), (*verdict, round(cosine, 3)))
         leaks = [[(item, cosine, *verdict) for item, (*verdict, cosine) in items.items()] for items in found]
         return pa.array(leaks, to_arrow_type(LEAKS))
 
-    def candidates(self, words: Runs, space: LatentSpace) -> Iterator[tuple[int, int, int, float]]:
-        """(text, first word of the window, excerpt, cosine) for every window that comes close to an excerpt."""
+    def candidates(self, words: Runs, space: LatentSpace) -> Iterator[Candidates]:
+        """Every window that reaches an excerpt's cosine threshold, a bounded number at a time."""
         passages, heights = passages_of(words)
         halves, texts = space.project(passages.reshape(-1, _STRIDE)), owners(2 * heights)
-        within_text = texts[:-1] == texts[1:]
         windows = unit_rows(halves[:-1] + halves[1:])
-        starts = ranges(0, 2 * heights) * _STRIDE
+        windows[texts[:-1] != texts[1:]] = 0
+        starts = words.offsets[texts] + ranges(0, 2 * heights) * _STRIDE
         step = max(_COSINES_PER_PRODUCT // max(len(self.sizes), 1), 1)
         for first in range(0, len(windows), step):
             cosines = windows[first : first + step] @ self.vectors.T
-            rows, excerpts = np.divmod(np.flatnonzero(cosines >= self.thresholds), len(self.sizes))
-            hits = (texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
-            yield from zip(*(column[within_text[first + rows]].tolist() for column in hits))
-
-    def _verify(self, excerpt: dict, around: list[int], idf: np.ndarray) -> tuple[float, bool] | None:
+            hits = np.flatnonzero(cosines >= self.thresholds)
+            for at in range(0, len(hits), _CANDIDATES_AT_ONCE):
+                rows, excerpts = np.divmod(hits[at : at + _CANDIDATES_AT_ONCE], len(self.sizes))
+                yield Candidates(texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
+
+    def _with_shared_words(self, close: Candidates, words: Runs) -> Iterator[tuple[int, int, float, list[int]]]:
+        """(text, excerpt, cosine, words around the window) where those words hold enough of the excerpt's weight."""
+        reach = self.sizes[close.excerpts]
+        lows = np.maximum(close.starts - reach, words.offsets[close.texts])
+        highs = np.minimum(close.starts + PASSAGE_WORDS + reach, words.offsets[close.texts + 1])
+        around = words.hashes[np.minimum(lows[:, None] + np.arange((highs - lows).max()), highs[:, None] - 1)]
+        shared = (self.words[close.excerpts, :, None] == around[:, None]).any(axis=2)
+        for at in np.flatnonzero((shared * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight):
+            stretch = words.hashes[lows[at] : highs[at]].tolist()
+            yield close.texts[at], close.excerpts[at], float(close.cosines[at]), stretch
+
+    def _verify(self, excerpt: int, around: list[int]) -> tuple[float, bool] | None:
         """(LCS ratio, whether the answer is there) if the words around a window hold a leak of the excerpt."""
-        words, answer = excerpt["words"], excerpt["answer"] or excerpt["words"][-_CLOSING_WORDS:]
-        shared = list(map(set(around).__contains__, words))
-        if sum(shared) < self.rule.min_lcs_answered * len(words):
-            return None
-        weights = np.square(idf[terms_of(np.array(words))])
-        if weights[shared].sum() < self.rule.min_weight * weights.sum():
-            return None
-        ratio = _best_lcs(words, around, math.ceil(_MAX_STRETCH * len(words))) / len(words)
+        words = self.words[excerpt, : self.sizes[excerpt]].tolist()
+        answer = self.answers[excerpt] or words[-_CLOSING_WORDS:]
         answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
-        return (ratio, answered) if ratio >= (self.rule.min_lcs_answered if answered else self.rule.min_lcs) else None
-
-
-def _best_lcs(words: list[int], around: list[int], width: int) -> int:
-    """The greatest LCS of the words with any ``width`` consecutive ones."""
-    best, bound = 0, lcs_length(words, around)
-    for start, word in enumerate(around):
-        if best < bound and word in words:
-            best = max(best, lcs_length(words, around[start : start + width]))
+        needed = (self.rule.min_lcs_answered if answered else self.rule.min_lcs) * len(words)
+        common = _best_lcs(words, around, needed)
+        return (common / len(words), answered) if common >= needed else None
+
+
+def _best_lcs(words: list[int], around: list[int], needed: float) -> int:
+    """The greatest LCS of the words with any short stretch of ``around``; 0 if it cannot reach what is needed."""
+    best, bound, width = 0, lcs_length(words, around), math.ceil(_MAX_STRETCH * len(words))
+    if bound >= needed:
+        # A stretch that opens with an early word of the excerpt is the likeliest to reach the bound.
+        for _, start in sorted((words.index(word), at) for at, word in enumerate(around) if word in words):
+            if (best := max(best, lcs_length(words, around[start : start + width]))) == bound:
+                break
     return best
 
 
@@ -192,11 +219,10 @@ def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words, answers = (Characters(items[name]).words() for name in ("text", "answer"))
         parts = -(-words.counts // EXCERPT_WORDS)
         item = owners(parts)
-        sizes = (words.counts[item] + ranges(0, parts)) // parts[item]
         yield pa.record_batch(
             {
                 "item_id": items["item_id"].take(item),
-                "words": as_lists(words.hashes.astype(np.int64), sizes),
+                "words": as_lists(words.hashes.astype(np.int64), even_parts(words.counts, parts)),
                 "answer": as_lists(answers.hashes.astype(np.int64), answers.counts).take(item),
             }
         )

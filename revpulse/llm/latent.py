@@ -8,6 +8,7 @@ follow from that sketch alone (Tropp, Yurtsever, Udell and Cevher, 2017).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revpulse.llm.batches import pieces, sum_arrays
-from revpulse.llm.ragged import offsets_of, ranges
+from revpulse.llm.ragged import even_parts, offsets_of, ranges
 from revpulse.llm.words import Characters, Runs
 
 PASSAGE_WORDS = 32
@@ -24,8 +25,10 @@ PASSAGE_WORDS = 32
 _TERM_BITS = 18
 TERMS = (1 << _TERM_BITS) + 1
 
-_ROWS_IN_CACHE = 256
-_SCATTER_WIDTH = 16
+# Sparse products add at most this many rows at a time.
+LONGEST_SUM = 2 * PASSAGE_WORDS
+
+_ROWS_IN_CACHE = 512
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,13 @@ class LatentSpace:
     vectors: np.ndarray
 
     def project(self, passages: np.ndarray) -> np.ndarray:
-        """The latent vector of each row of terms. The idf is already multiplied into ``vectors``."""
-        return _add_rows(self.vectors, self.rows[passages])
+        """The latent vector of each row of up to ``LONGEST_SUM`` terms. ``vectors`` already carries their idf."""
+        (table, unit), rows = self._compact_vectors, self.rows.take(passages)
+        return _add_rows(table, rows[rows != 0], np.count_nonzero(rows, axis=1)) * unit
+
+    @cached_property
+    def _compact_vectors(self) -> tuple[np.ndarray, np.float32]:
+        return _fixed_point(self.vectors)
 
 
 def fit_latent_space(
@@ -84,7 +92,7 @@ def fit_latent_space(
 def singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """The right singular vectors of ``A`` as columns, strongest first, from ``sketch = AᵀA @ probe``."""
     values, vectors = np.linalg.eigh((probe.T @ sketch + sketch.T @ probe) / 2)
-    kept = values > 1e-6 * values.max()
+    kept = values > 1e-4 * values.max()
     return np.linalg.svd(sketch @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0]
 
 
@@ -147,23 +155,36 @@ def _squared_lengths(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", np.square(idf)[passages], (2 * earlier + 1).astype(np.float32))
 
 
-def _add_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """``table[picks].sum(axis=1)``, a sparse times a dense matrix, without the large intermediate."""
-    sums = np.zeros((len(picks), table.shape[1]), table.dtype)
-    for start in range(0, len(picks), _ROWS_IN_CACHE):
-        block = sums[start : start + _ROWS_IN_CACHE]
-        for column in picks[start : start + _ROWS_IN_CACHE].T:
-            block += table.take(column, axis=0)
+def _add_rows(table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each list of ``picks`` the sum of those rows of the table: a sparse times a dense matrix.
+
+    Lists of similar size advance together, one element per step, so there is no padding and no large intermediate.
+    """
+    sums, starts = np.empty((len(sizes), table.shape[1]), table.dtype), offsets_of(sizes)
+    longest_first = np.argsort(-sizes, kind="stable")
+    for lists in np.split(longest_first, range(_ROWS_IN_CACHE, len(sizes), _ROWS_IN_CACHE)):
+        block = np.zeros((len(lists), table.shape[1]), table.dtype)
+        steps = np.arange(sizes[lists].max(initial=0))[:, None]
+        for column, live in zip(picks.take(starts[lists] + steps, mode="clip"), (sizes[lists] > steps).sum(axis=1)):
+            block[:live] += table.take(column[:live], axis=0)
+        sums[lists] = block
     return sums
 
 
 def _scatter_rows(values: np.ndarray, targets: np.ndarray, height: int) -> np.ndarray:
-    """The transpose of :func:`_add_rows`: add row ``i`` of ``values`` to each non-zero row ``targets[i]``."""
-    entries = targets.astype(np.int64) << 32 | np.arange(1, len(targets) + 1)[:, None]
-    entries = np.sort(entries[targets != 0])
+    """The transposed product: add row ``i`` of ``values`` to each non-zero row ``targets[i]``."""
+    entries = np.sort((targets.astype(np.int64) << 32 | np.arange(len(targets))[:, None])[targets != 0])
     sizes = np.bincount(entries >> 32, minlength=height)
-    picks, heights = pad_rows(entries & 0xFFFFFFFF, sizes, _SCATTER_WIDTH)
-    partial = _add_rows(np.pad(values, ((1, 0), (0, 0))), picks)
-    sums = np.zeros((height, values.shape[1]), values.dtype)
-    sums[sizes > 0] = np.add.reduceat(partial, offsets_of(heights)[:-1][sizes > 0])
-    return sums
+    # The long list of a frequent term is added up in parts first.
+    (table, unit), parts = _fixed_point(values), -(-sizes // LONGEST_SUM)
+    partial = _add_rows(table, entries & 0xFFFFFFFF, even_parts(sizes, parts)) * unit
+    return _add_rows(partial, np.arange(len(partial)), parts)
+
+
+def _fixed_point(values: np.ndarray) -> tuple[np.ndarray, np.float32]:
+    """The values as 16-bit multiples of a unit, small enough to add ``LONGEST_SUM`` of them, and that unit.
+
+    Sparse products wait on memory, so half the bytes take half the time. The rounding moves a cosine by about 0.003.
+    """
+    unit = np.float32(np.abs(values).max(initial=1e-30) / (np.iinfo(np.int16).max // LONGEST_SUM))
+    return np.rint(values / unit).astype(np.int16), unit

@@ -20,6 +20,11 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def even_parts(sizes: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The sizes after each list is cut into that many parts of nearly equal size."""
+    return (np.repeat(sizes, parts) + ranges(0, parts)) // np.repeat(parts, parts)
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """The Arrow form of the lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
