@@ -1,8 +1,9 @@
 """From raw documents to training tokens: quality filter, near-duplicate removal, decontamination, masking, BPE.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. All
-but the last return the columns that they were given. Null, empty and repeated rows are treated as each stage's
-operator describes, and an empty table stays empty.
+but the last return the columns that they were given, further ones included whatever their names. Texts of any
+length are read whole, and an empty table stays empty. Repeated rows share their fate, except that near-duplicate
+removal keeps only one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -12,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.functions.basics import or_else
 from revpulse.llm.bpe import Tokenizer, encode_texts
 from revpulse.llm.decontamination import drop_contaminated
 from revpulse.llm.quality import drop_low_quality
@@ -24,12 +26,18 @@ from revpulse.sources.scratch import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier on the labelled documents and drop those that it rejects; none if no labels apply."""
+    """Fit the quality classifier on the labelled documents and drop those that it rejects.
+
+    A null text is judged as an empty one. If no label applies, nothing is dropped.
+    """
     return drop_low_quality(docs, corpus_quality_model(docs, CorpusTables(spark, sf_dir)["labels"]))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of exact and near copies, and all without an id."""
+    """Keep the document of the smallest id in each group of exact and near copies, and all without an id.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -39,8 +47,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and set ``n_chars`` to the length of the text: null if the text is null."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a mask and correct ``n_chars`` by the difference. All other rows stay as they are."""
+    length = or_else(F.length("text"), 0)
+    masked = mask_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
