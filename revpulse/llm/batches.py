@@ -84,7 +84,8 @@ def map_groups(
 ) -> DataFrame:
     """Apply a function to batches of about ``rows`` rows that hold whole groups of a non-null integer key.
 
-    Unlike ``applyInArrow`` this makes no Python call per group. The caller must bound the size of a group.
+    Unlike ``applyInArrow`` this makes no Python call per group. The frame must already be partitioned by the key,
+    and the caller must bound the size of a group.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def map_groups(
             held = [joined.slice(last_group)]
         yield from map(function, held)
 
-    return map_batches(frame.repartition(key).sortWithinPartitions(key), apply, schema)
+    return map_batches(frame.sortWithinPartitions(key), apply, schema)
 
 
 def sum_arrays(

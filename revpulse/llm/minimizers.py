@@ -10,10 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from revpulse.llm.ragged import owners, ranges
+from revpulse.llm.ragged import offsets_of, owners, ranges
 
 # A stretch has at most this many windows, so that one 64-bit mask can name any of them.
 STRETCH_WINDOWS = 64
+FINER_WINDOWS = 16
 MIN_LENGTH = 8
 
 _BLOCK_BYTES = 1 << 15
@@ -42,8 +43,8 @@ def cut_stretches(texts: pa.Array, length: int) -> Stretches:
     values = texts.to_pylist()
     data = np.frombuffer(b"".join([*values, bytes(length)]), np.uint8)
     sizes = np.fromiter(map(len, values), np.int64, len(values))
-    offsets = np.append(0, np.cumsum(sizes))
-    anchors, anchored_at_start = _window_anchors(data, length)
+    offsets = offsets_of(sizes)
+    anchors, anchored_at_start = _window_anchors(data, length, STRETCH_WINDOWS)
 
     unchanged = anchors[1:] == anchors[:-1]
     window_ends = offsets[:-1] + np.maximum(sizes - length + 1, 0)
@@ -63,6 +64,13 @@ def cut_stretches(texts: pa.Array, length: int) -> Stretches:
     return Stretches(data, offsets, run_texts[runs], ordinals, starts, windows, anchors[starts], periodic)
 
 
+def finer_anchors(stretches: Stretches, chosen: np.ndarray, length: int) -> np.ndarray:
+    """For each window of the chosen stretches a second, longer anchor, which takes in more of its surroundings."""
+    windows = stretches.windows[chosen]
+    data = np.pad(stretches.data[ranges(stretches.starts[chosen], windows + length - 1)], (0, length))
+    return _window_anchors(data, length, FINER_WINDOWS)[0][ranges(offsets_of(windows + length - 1)[:-1], windows)]
+
+
 def hash_strings(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes at each start, read eight bytes at a time."""
     words = np.ndarray(len(data) - 7, "<i8", data, strides=1)
@@ -72,9 +80,9 @@ def hash_strings(data: np.ndarray, starts: np.ndarray | slice, length: int) -> n
     return hashes
 
 
-def _window_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of the window at each position, and whether the window starts with it."""
-    choices = min(STRETCH_WINDOWS, length - max(MIN_LENGTH, length // 3) + 1)
+def _window_anchors(data: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window at each position, the least of up to ``choices`` hashes, and whether that is its first."""
+    choices = min(choices, length - max(MIN_LENGTH, length // 3) + 1)
     anchors = np.empty(len(data) - length + 1, np.int64)
     at_start = np.empty(len(anchors), bool)
     for start in range(0, len(anchors), _BLOCK_BYTES):

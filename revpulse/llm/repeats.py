@@ -4,7 +4,7 @@ One suffix array over the corpus would shuffle a hundred times its size. Equal w
 :mod:`revpulse.llm.minimizers`), so the array falls apart into one small array per anchor:
 
 1. Anchors are counted. A stretch whose anchor occurs once repeats nothing and stays at home; most do.
-2. The other stretches are sent to their anchor. Of equal stretches only the earliest travels.
+2. The other stretches are sent to their anchor. Of equal stretches, a task sends only the earliest.
 3. Each task sorts the suffixes it received. A window whose longest previous factor is shorter than a window is a
    first occurrence, and is reported to its document.
 4. Each document removes the bytes of all its other travelling windows.
@@ -14,6 +14,7 @@ Hashes only decide where bytes are compared, never whether they are equal, so th
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +23,34 @@ from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
 from revpulse.llm.batches import map_batches, map_groups, or_empty, pieces
-from revpulse.llm.minimizers import MIN_LENGTH, Stretches, cut_stretches, hash_strings
+from revpulse.llm.minimizers import (
+    FINER_WINDOWS,
+    MIN_LENGTH,
+    STRETCH_WINDOWS,
+    Stretches,
+    cut_stretches,
+    finer_anchors,
+    hash_strings,
+)
 from revpulse.llm.ragged import as_lists, offsets_of, owners, ranges
 from revpulse.llm.suffix_arrays import longest_previous_factors
 from revpulse.sources.scratch import materialize
 
 REPEAT_BYTES = 100
 
-# The windows of an anchor with more stretches are dealt to several suffix arrays by their own hash.
+# The windows of an anchor with more stretches are dealt to several suffix arrays: by a finer anchor, which keeps
+# neighbouring windows together, and by their own hash, which bounds every array whatever the texts are.
 STRETCHES_PER_ARRAY = 4096
 
 # Size bound of the broadcast list of such anchors, the most frequent first, at 16 bytes each.
 MAX_FREQUENT_ANCHORS = 2_000_000
 
 _DOCUMENT = ["rank", "variant"]
+_PLACE = [*_DOCUMENT, "start"]
+_CONTENT = ["array", "mask", "bytes"]
+
 _PIECE_BYTES = 1 << 20
+_COMBINED_BYTES = 32 << 20
 _STRETCHES_PER_CALL = 1000
 
 
@@ -70,15 +84,14 @@ def remove_repeats(
     shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
 
     texts = texts.join(at_home, _DOCUMENT, "left")
-    sent = _map_stretches(
-        texts,
-        length,
-        lambda rows, stretches: _dispatch(rows, stretches, length, *shared.value),
-        "array long, bytes binary, mask long, rank long, variant int, start long",
-    )
-    earliest = sent.groupBy("array", "mask", "bytes").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("place"))
+
+    def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _combined(_dispatch(*cut, length, *shared.value) for cut in _in_stretches(batches, length))
+
+    sent = map_batches(texts, dispatch, "array long, bytes binary, mask long, rank long, variant int, start long")
+    earliest = sent.repartition("array").groupBy(_CONTENT).agg(F.min(F.struct(*_PLACE)).alias("place"))
     firsts = map_groups(
-        earliest.select("array", "mask", "bytes", "place.*"),
+        earliest.select(*_CONTENT, "place.*"),
         "array",
         partial(_first_occurrences, length=length),
         "rank long, variant int, start long, firsts long",
@@ -116,7 +129,7 @@ def _census(texts: DataFrame, length: int, stretches_per_array: int) -> DataFram
             if_once("block", F.col("ordinal") - F.col("ordinal") % 64),
             if_once("bit", F.expr("shiftleft(1L, int(ordinal % 64))")),
             F.when(~once, F.col("anchor")).alias("anchor"),
-            F.ceil(F.col("n") / stretches_per_array).alias("arrays"),
+            F.ceil(F.col("n") * FINER_WINDOWS / (stretches_per_array * STRETCH_WINDOWS)).alias("arrays"),
         )
         .groupBy(*_DOCUMENT, "block", "anchor", "arrays")
         .agg(F.bit_or("bit").alias("home"))
@@ -131,11 +144,12 @@ def _per_document(masks: DataFrame, base: str, mask: str) -> DataFrame:
 def _map_stretches(
     texts: DataFrame, length: int, function: Callable[[pa.RecordBatch, Stretches], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[piece] for batch in batches for piece in pieces(batch["data"], _PIECE_BYTES)):
-            yield function(rows, cut_stretches(rows["data"], length))
+    return map_batches(texts, lambda batches: starmap(function, _in_stretches(batches, length)), schema)
+
 
-    return map_batches(texts, apply, schema)
+def _in_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, Stretches]]:
+    for rows in (batch[piece] for batch in batches for piece in pieces(batch["data"], _PIECE_BYTES)):
+        yield rows, cut_stretches(rows["data"], length)
 
 
 def _dispatch(
@@ -146,9 +160,11 @@ def _dispatch(
     stretch, starts = away[owners(stretches.windows[away])], ranges(stretches.starts[away], stretches.windows[away])
     targets = stretches.anchors[stretch]
     if len(frequent):
-        listed = np.searchsorted(frequent, targets) % len(frequent)
-        dealt = frequent[listed] == targets
-        targets[dealt] += (hash_strings(stretches.data, starts[dealt], length) >> 24) % arrays[listed[dealt]]
+        listed = np.searchsorted(frequent, stretches.anchors) % len(frequent)
+        is_frequent = frequent[listed] == stretches.anchors
+        dealt = is_frequent[stretch]
+        lots = (hash_strings(stretches.data, starts[dealt], length) >> 24) % arrays[listed[stretch[dealt]]]
+        targets[dealt] = finer_anchors(stretches, is_frequent, length) + lots
         order = np.lexsort((targets[dealt], stretch[dealt]))
         starts[dealt], targets[dealt] = starts[dealt][order], targets[dealt][order]
 
@@ -165,9 +181,26 @@ def _dispatch(
     return pa.record_batch(columns | places)
 
 
+def _combined(sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the earliest of equal rows within a bounded buffer. Spark's own combining would cost another shuffle."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(sent, [None]):
+        if held and (batch is None or sum(each.nbytes for each in held) > _COMBINED_BYTES):
+            rows = _in_corpus_order(pa.concat_batches(held))
+            numbered = pa.table(rows).append_column("row", pa.array(np.arange(len(rows))))
+            earliest = numbered.group_by(_CONTENT, use_threads=False).aggregate([("row", "min")])
+            yield rows.take(earliest["row_min"].to_numpy())
+            held = []
+        held.append(batch)
+
+
+def _in_corpus_order(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.sort_by([(name, "ascending") for name in _PLACE])
+
+
 def _first_occurrences(received: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Narrow each row's mask to the windows that start nowhere earlier."""
-    rows = received.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+    rows = _in_corpus_order(received)
     values = rows["bytes"].to_pylist()
     row, window = _set_bits(rows["mask"])
     starts = offsets_of([len(value) for value in values])[row] + window

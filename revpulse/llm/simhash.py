@@ -90,7 +90,7 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows:
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
     tiled = lookup_join(keyed, crowded, ["key"], "left").select("*", own.alias("own"), other.alias("other"))
     tile = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    members = tiled.select(tile.alias("tile"), "fingerprint", "node")
+    members = tiled.select(tile.alias("tile"), "fingerprint", "node").repartition("tile")
     return map_groups(members, "tile", lambda rows: _forest(rows, max_distance), "node long, root long", _ROWS_PER_CALL)
 
 
