@@ -10,7 +10,7 @@ Only the vocabulary is broadcast, and there is no shuffle.
 import base64
 import heapq
 import os
-from functools import cached_property, lru_cache
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from revpulse.errors import ConfigurationError
 from revpulse.llm.batches import map_texts, map_values
 from revpulse.llm.perfect_hash import PerfectHash
-from revpulse.llm.ragged import offsets_of
+from revpulse.llm.ragged import as_lists, offsets_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -33,9 +33,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 << 20
 
 # Each worker remembers the merges of this many short pre-tokens.
-_REMEMBERED = 1 << 18
+_REMEMBERED = 340_000
 _REMEMBERED_BYTES = 32
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
 
 
 class Tokenizer:
@@ -51,6 +51,7 @@ class Tokenizer:
         self.index = PerfectHash(list(ranks))
         self.rank_in_slot = np.empty(len(ranks), np.int32)
         self.rank_in_slot[self.index.slots(list(ranks))] = list(ranks.values())
+        self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -77,7 +78,7 @@ class Tokenizer:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), pa.scalar(b""))
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
+    def merge(self, word: bytes) -> list[int]:
         """Merge the bytes of a pre-token, always the pair of lowest rank first, and of equal pairs the leftmost."""
         size, rank_of = len(word), self.ranks.get
         # Each part is known by its first byte. An absorbed part ends at 0, which voids its entries in the heap.
@@ -96,32 +97,34 @@ class Tokenizer:
                 previous[end] = start
                 if (rank := rank_of(word[start : ends[end]])) is not None:
                     heapq.heappush(heap, (rank, start, ends[end]))
-        return tuple([rank_of(word[start:end]) for start, end in enumerate(ends) if end])
+        return [rank_of(word[start:end]) for start, end in enumerate(ends) if end]
 
     def _resolve(self, distinct: pa.Array) -> pa.ListArray:
         words = distinct.to_numpy(zero_copy_only=False)
         ranks = self.rank_in_slot[self.index.slots(words)]
         whole = pc.equal(self.tokens.take(ranks), distinct).to_numpy(zero_copy_only=False)
-        remembered = self._remembered_merge
-        ids = [
-            (rank,) if hit else remembered(word) if len(word) <= _REMEMBERED_BYTES else self.merge(word)
-            for word, rank, hit in zip(words, ranks.tolist(), whole.tolist())
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    @cached_property
-    def _remembered_merge(self):
-        return lru_cache(_REMEMBERED)(self.merge)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
+        remembered = self._remembered.get
+        merged = [remembered(word) or self._merge_and_remember(word) for word in words[~whole]]
+        sizes = np.ones(len(words), np.int64)
+        sizes[~whole] = np.fromiter(map(len, merged), np.int64) // ranks.itemsize
+        ids = np.repeat(ranks, sizes)
+        ids[np.repeat(~whole, sizes)] = np.frombuffer(b"".join(merged), np.int32)
+        return as_lists(ids, sizes)
+
+    def _merge_and_remember(self, word: bytes) -> bytes:
+        packed = array("i", self.merge(word)).tobytes()
+        if len(self._remembered) >= _REMEMBERED:
+            self._remembered.clear()
+        if len(word) <= _REMEMBERED_BYTES:
+            self._remembered[word] = packed
+        return packed
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of the whole text without special tokens.
 
-    Null and empty texts have no ids. Every row is kept, repeated or not, with its other columns; one that is named
-    ``token_ids`` is replaced.
+    Texts and pre-tokens may have any length; null and empty texts have no ids. Every row is kept, repeated or not, so
+    an empty table stays empty. Other columns stay too, but one that is named ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     ids = map_texts(text_col, lambda texts: shared.value.encode(texts), "array<int>", max_bytes=_PIECE_BYTES)
