@@ -3,7 +3,8 @@
 One suffix array over the corpus would shuffle a hundred times its size. Equal windows have equal anchors (see
 :mod:`revpulse.llm.minimizers`), so the array falls apart into one small array per anchor:
 
-1. Anchors are counted. A stretch whose anchor occurs once repeats nothing and stays at home; most do.
+1. Frequent anchors are set aside and the others counted. A stretch whose anchor occurs once repeats nothing and
+   stays at home; most do.
 2. The other stretches are sent to their anchor. Of equal stretches, a task sends only the earliest.
 3. Each task sorts the suffixes it received. A window whose longest previous factor is shorter than a window is a
    first occurrence, and is reported to its document.
@@ -12,17 +13,19 @@ One suffix array over the corpus would shuffle a hundred times its size. Equal w
 Hashes only decide where bytes are compared, never whether they are equal, so the result is exact.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, starmap
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
-from revpulse.llm.batches import map_batches, map_groups, or_empty, pieces
+from revpulse.functions.basics import or_else
+from revpulse.llm.batches import map_batches, map_groups, pieces
 from revpulse.llm.minimizers import (
     FINER_WINDOWS,
     MIN_LENGTH,
@@ -49,10 +52,27 @@ _DOCUMENT = ["rank", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
 _CONTENT = ["array", "mask", "bytes"]
 
+_ANCHORS = "rank long, variant int, ordinal long, anchor long"
+_SENT = "array long, bytes binary, mask long, rank long, variant int, start long"
+_FIRSTS = "rank long, variant int, start long, firsts long"
+_RESULT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+
 _PIECE_BYTES = 1 << 20
-_COMBINED_BYTES = 32 << 20
+_COMBINED_BYTES = 16 << 20
 _STRETCHES_PER_CALL = 1000
 
+# An anchor that is just frequent is seen about this often in the documents from which that is estimated.
+_SIGHTINGS = 128
+
+
+class _Cut(NamedTuple):
+    """Some documents and their stretches. ``lots`` is 0 for a stretch whose anchor is not frequent."""
+
+    rows: pa.RecordBatch
+    stretches: Stretches
+    lots: np.ndarray
+    length: int
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -67,106 +87,84 @@ def remove_repeats(
     of smaller id, or earlier in the same one. Strings may overlap and never cross documents. ``kept`` is binary
     because a run can end inside a character.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. Null ids come last. Rows equal in id and
-    text are one document and each gets its result; different texts under one id are ordered by their hash. Other
-    columns are not read.
+    Texts of any length are judged whole; a null text is empty, and one shorter than ``length`` loses nothing. Null ids
+    come last. Rows equal in id and text are one document and each gets its result; different texts under one id are
+    ordered by their hash. An empty table stays empty, and other columns are not read, whatever their names.
     """
     if length < MIN_LENGTH:
         raise ConfigurationError(f"repeats must be at least {MIN_LENGTH} bytes long")
-    ids, data = F.col(id_col).cast("long"), or_empty(text_col).cast("binary")
+    ids, data = F.col(id_col).cast("long"), or_else(text_col, "").cast("binary")
     rank = F.coalesce(ids, F.lit(np.iinfo(np.int64).max))
     texts = docs.select(ids.alias("id"), rank.alias("rank"), F.hash(data).alias("variant"), data.alias("data"))
 
-    census = materialize(_census(texts, length, stretches_per_array), release_shuffles=True)
-    at_home = _per_document(census.where(F.col("home").isNotNull()), "block", "home")
-    frequent = census.where(F.col("home").isNull()).select("anchor", "arrays")
-    listed = frequent.orderBy(F.desc("arrays"), "anchor").limit(MAX_FREQUENT_ANCHORS).toArrow().sort_by("anchor")
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_anchors(texts, length, stretches_per_array))
 
-    texts = texts.join(at_home, _DOCUMENT, "left")
+    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Cut]:
+        return _cuts(batches, length, frequent.value)
 
-    def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _combined(_dispatch(*cut, length, *shared.value) for cut in _in_stretches(batches, length))
-
-    sent = map_batches(texts, dispatch, "array long, bytes binary, mask long, rank long, variant int, start long")
+    anchors = map_batches(texts, lambda batches: map(_anchors, cuts(batches)), _ANCHORS)
+    texts = texts.join(materialize(_recurring(anchors), release_shuffles=True), _DOCUMENT, "left")
+    sent = map_batches(texts, lambda batches: _combined(map(_dispatch, cuts(batches))), _SENT)
     earliest = sent.repartition("array").groupBy(_CONTENT).agg(F.min(F.struct(*_PLACE)).alias("place"))
-    firsts = map_groups(
-        earliest.select(*_CONTENT, "place.*"),
-        "array",
-        partial(_first_occurrences, length=length),
-        "rank long, variant int, start long, firsts long",
-        _STRETCHES_PER_CALL,
-    )
+    judge = partial(_first_occurrences, length=length)
+    firsts = map_groups(earliest.select(*_CONTENT, "place.*"), "array", judge, _FIRSTS, _STRETCHES_PER_CALL)
     judged = texts.join(_per_document(firsts, "start", "firsts"), _DOCUMENT, "left")
-    schema = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return _map_stretches(judged, length, partial(_cut_out, length=length), schema).withColumnRenamed("id", id_col)
+    return map_batches(judged, lambda batches: map(_cut_out, cuts(batches)), _RESULT).withColumnRenamed("id", id_col)
 
 
-def _census(texts: DataFrame, length: int, stretches_per_array: int) -> DataFrame:
-    """Two kinds of row from one count of the anchors.
+def _cuts(batches: Iterator[pa.RecordBatch], length: int, frequent: pa.Table | None = None) -> Iterator[_Cut]:
+    for rows in (batch[piece] for batch in batches for piece in pieces(batch["data"], _PIECE_BYTES)):
+        stretches = cut_stretches(rows["data"], length)
+        lots = np.zeros(len(stretches.anchors), np.int64)
+        if frequent:
+            anchors = frequent["anchor"].to_numpy()
+            listed = np.searchsorted(anchors, stretches.anchors) % len(anchors)
+            lots = frequent["lots"].to_numpy()[listed] * (anchors[listed] == stretches.anchors)
+        yield _Cut(rows, stretches, lots, length)
 
-    Those with ``home`` hold a mask of a document's stretches, from ordinal ``block`` on, whose anchor occurs once.
-    The others name a frequent ``anchor`` and the number of suffix ``arrays`` that it needs.
-    """
 
-    def occurrences(rows: pa.RecordBatch, stretches: Stretches) -> pa.RecordBatch:
-        columns = {name: rows[name].take(stretches.texts) for name in _DOCUMENT}
-        weights = 1 + stretches.periodic.astype(np.int64)
-        return pa.record_batch(columns | {"ordinal": stretches.ordinals, "anchor": stretches.anchors, "n": weights})
-
-    anchors = _map_stretches(texts, length, occurrences, "rank long, variant int, ordinal long, anchor long, n long")
-    places = (F.min(name).alias(name) for name in (*_DOCUMENT, "ordinal"))
-    counted = anchors.groupBy("anchor").agg(F.sum("n").alias("n"), *places)
-    once = F.col("n") == 1
-
-    def if_once(name: str, value: Column) -> Column:
-        return F.when(once, value).alias(name)
-
-    return (
-        counted.where(once | (F.col("n") > stretches_per_array))
-        .select(
-            *(if_once(name, F.col(name)) for name in _DOCUMENT),
-            if_once("block", F.col("ordinal") - F.col("ordinal") % 64),
-            if_once("bit", F.expr("shiftleft(1L, int(ordinal % 64))")),
-            F.when(~once, F.col("anchor")).alias("anchor"),
-            F.ceil(F.col("n") * FINER_WINDOWS / (stretches_per_array * STRETCH_WINDOWS)).alias("arrays"),
-        )
-        .groupBy(*_DOCUMENT, "block", "anchor", "arrays")
-        .agg(F.bit_or("bit").alias("home"))
-    )
+def _anchors(cut: _Cut) -> pa.RecordBatch:
+    """One row per stretch whose anchor is not already known to be frequent."""
+    rows, stretches, lots, _ = cut
+    documents = {name: rows[name].take(stretches.texts) for name in _DOCUMENT}
+    return pa.record_batch(documents | {"ordinal": stretches.ordinals, "anchor": stretches.anchors}).filter(lots == 0)
 
 
-def _per_document(masks: DataFrame, base: str, mask: str) -> DataFrame:
-    entry = F.struct(F.col(base).alias("base"), F.col(mask).alias("mask"))
-    return masks.groupBy(*_DOCUMENT).agg(F.collect_list(entry).alias(mask))
+def _frequent_anchors(texts: DataFrame, length: int, stretches_per_array: int) -> pa.Table:
+    """The frequent anchors in ascending order, and into how many ``lots`` the windows of each are dealt.
 
+    They are estimated from a sample of the documents, which affects how the work is divided and never a result.
+    """
+    every = max(stretches_per_array // _SIGHTINGS, 1)
+    seen = map_batches(texts.sample(1 / every, seed=0), lambda batches: map(_anchors, _cuts(batches, length)), _ANCHORS)
+    loads = seen.groupBy("anchor").agg((F.count("*") * every / stretches_per_array).alias("load"))
+    listed = loads.where(F.col("load") > 1).orderBy(F.desc("load"), "anchor").limit(MAX_FREQUENT_ANCHORS)
+    lots = F.ceil(F.col("load") * FINER_WINDOWS / STRETCH_WINDOWS)
+    return listed.select("anchor", lots.alias("lots")).toArrow().sort_by("anchor")
 
-def _map_stretches(
-    texts: DataFrame, length: int, function: Callable[[pa.RecordBatch, Stretches], pa.RecordBatch], schema: str
-) -> DataFrame:
-    return map_batches(texts, lambda batches: starmap(function, _in_stretches(batches, length)), schema)
 
+def _recurring(anchors: DataFrame) -> DataFrame:
+    """Per document, masks of the ordinals of its stretches whose anchor occurs more than once."""
+    counted = anchors.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+    blocks = counted.where(F.col("n") > 1).groupBy(*_DOCUMENT, F.expr("ordinal - ordinal % 64").alias("block"))
+    masks = blocks.agg(F.expr("bit_or(shiftleft(1L, int(ordinal % 64)))").alias("recurring"))
+    return _per_document(masks, "block", "recurring")
 
-def _in_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, Stretches]]:
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["data"], _PIECE_BYTES)):
-        yield rows, cut_stretches(rows["data"], length)
+
+def _per_document(masks: DataFrame, base: str, mask: str) -> DataFrame:
+    entry = F.struct(F.col(base).alias("base"), F.col(mask).alias("mask"))
+    return masks.groupBy(*_DOCUMENT).agg(F.collect_list(entry).alias(mask))
 
 
-def _dispatch(
-    rows: pa.RecordBatch, stretches: Stretches, length: int, frequent: np.ndarray, arrays: np.ndarray
-) -> pa.RecordBatch:
+def _dispatch(cut: _Cut) -> pa.RecordBatch:
     """One row per travelling stretch and suffix array: the bytes that hold its windows there, and their mask."""
-    away = _travelling(rows, stretches)
-    stretch, starts = away[owners(stretches.windows[away])], ranges(stretches.starts[away], stretches.windows[away])
-    targets = stretches.anchors[stretch]
-    if len(frequent):
-        listed = np.searchsorted(frequent, stretches.anchors) % len(frequent)
-        is_frequent = frequent[listed] == stretches.anchors
-        dealt = is_frequent[stretch]
-        lots = (hash_strings(stretches.data, starts[dealt], length) >> 24) % arrays[listed[stretch[dealt]]]
-        targets[dealt] = finer_anchors(stretches, is_frequent, length) + lots
-        order = np.lexsort((targets[dealt], stretch[dealt]))
-        starts[dealt], targets[dealt] = starts[dealt][order], targets[dealt][order]
+    rows, stretches, lots, length = cut
+    stretch, starts = _travelling(cut)
+    targets, dealt = stretches.anchors[stretch], lots[stretch] > 0
+    drawn = (hash_strings(stretches.data, starts[dealt], length) >> 24) % lots[stretch[dealt]]
+    targets[dealt] = finer_anchors(stretches, lots > 0, length) + drawn
+    order = np.lexsort((targets[dealt], stretch[dealt]))
+    starts[dealt], targets[dealt] = starts[dealt][order], targets[dealt][order]
 
     heads = np.flatnonzero((np.diff(stretch, prepend=-1) != 0) | (np.diff(targets, prepend=0) != 0))
     counts = np.diff(heads, append=len(starts))
@@ -209,10 +207,11 @@ def _first_occurrences(received: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return rows.select([*_DOCUMENT, "start"]).append_column("firsts", pa.array(firsts)).filter(firsts != 0)
 
 
-def _cut_out(rows: pa.RecordBatch, stretches: Stretches, length: int) -> pa.RecordBatch:
-    offsets, away = stretches.offsets, _travelling(rows, stretches)
+def _cut_out(cut: _Cut) -> pa.RecordBatch:
+    rows, stretches, _, length = cut
+    offsets = stretches.offsets
     repeated = np.zeros(offsets[-1], bool)
-    repeated[ranges(stretches.starts[away], stretches.windows[away])] = True
+    repeated[_travelling(cut)[1]] = True
     repeated[_marked(rows["firsts"], offsets)] = False
 
     starts = np.flatnonzero(repeated)
@@ -231,11 +230,12 @@ def _cut_out(rows: pa.RecordBatch, stretches: Stretches, length: int) -> pa.Reco
     )
 
 
-def _travelling(rows: pa.RecordBatch, stretches: Stretches) -> np.ndarray:
-    """The stretches whose anchor occurs more than once."""
-    away = np.ones(len(stretches.texts), bool)
-    away[_marked(rows["home"], np.searchsorted(stretches.texts, np.arange(len(rows))))] = False
-    return np.flatnonzero(away)
+def _travelling(cut: _Cut) -> tuple[np.ndarray, np.ndarray]:
+    """The stretch and the start of every window that may have an equal."""
+    rows, stretches, lots, _ = cut
+    away = (lots > 0) | stretches.periodic
+    away[_marked(rows["recurring"], np.searchsorted(stretches.texts, np.arange(len(rows))))] = True
+    return owners(stretches.windows * away), ranges(stretches.starts, stretches.windows * away)
 
 
 def _marked(masks: pa.ListArray, origins: np.ndarray) -> np.ndarray:

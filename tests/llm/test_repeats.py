@@ -5,11 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from revpulse.llm import queries
+from revpulse.llm import queries, repeats
+from revpulse.llm.minimizers import cut_stretches
 from revpulse.llm.repeats import remove_repeats
 from revpulse.llm.suffix_arrays import longest_previous_factors
 from tests.llm.corpus import column, documents, prose, read_rows
@@ -79,3 +81,15 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text = prose(0, 50)
     kept = column(remove_repeats(documents(spark, [text] * 4, ids=[None, 9, -5, -5])), "kept")
     assert kept == [text.encode(), text.encode(), b"", b""]
+
+
+def test_no_array_receives_more_than_a_small_share_of_a_line_that_is_everywhere():
+    line = prose(0, 20)[:95]
+    data = pa.array([f"{prose(seed, 15)}{line}{prose(-seed - 5000, 15)}".encode() for seed in range(1, 2001)])
+    no_masks = pa.nulls(len(data), pa.list_(pa.struct({"base": pa.int64(), "mask": pa.int64()})))
+    rows = pa.record_batch({"rank": range(len(data)), "variant": [0] * len(data), "data": data, "recurring": no_masks})
+    anchors, counts = np.unique(cut_stretches(data, 100).anchors, return_counts=True)
+    frequent = pa.table({"anchor": anchors, "lots": counts // 20 + 1}).filter(counts > 5)
+    (combined,) = repeats._combined(map(repeats._dispatch, repeats._cuts([rows], 100, frequent)))
+    assert counts.max() >= 2000
+    assert np.unique(combined["array"], return_counts=True)[1].max() < 300
