@@ -38,7 +38,7 @@ BOILERPLATE_WORDS = frozenset(
 
 # Elements that structure a text and do not set it apart from the text around them.
 TEXT_TAGS = frozenset(
-    """blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table tbody
+    """a blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table tbody
     td tfoot th thead tr ul""".split()
 )
 
@@ -51,6 +51,9 @@ _DECAY_IN_ARTICLE = 0.8
 # Text outside the article or main element of a page that has one counts for this share.
 _OUTSIDE_LANDMARK = 0.1
 
+# Text in the container of a headline counts this many times.
+_BESIDE_HEADLINE = 3.0
+
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_STATE = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no|tag|category)[-_]\S+")
 
@@ -79,8 +82,9 @@ class PathCounts:
 def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by one space.
 
-    Null and empty pages, and pages that hold only boilerplate, give the empty text. Paths with equal scores share
-    their fate. Every row is kept, repeated or not, with its other columns; one that is named ``text`` is replaced.
+    Pages of any length or depth are read whole. Null and empty pages, and those that hold only boilerplate, give the
+    empty text. Paths with equal scores share their fate. Every row is kept, repeated or not, so an empty table stays
+    empty. Other columns stay too, but one that is named ``text`` is replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -94,9 +98,10 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     paths, blocks = read_blocks(page)
     counts = count_by_path(blocks)
     weights = _markup_weights(paths, counts)
-    smoothed = smooth(paths, {path: counts[path].fused * weight for path, weight in weights.items()})
+    scores = {path: counts[path].fused * weight for path, weight in weights.items()}
+    smoothed = smooth(paths, scores)
     least = threshold * max(smoothed.values())
-    kept = {path for path in weights if smoothed[path] * _leniency(path, counts[path]) >= least > 0}
+    kept = {path for path in scores if _standing(path, counts[path], scores[path], smoothed[path]) >= least > 0}
     return " ".join(block.text for block in blocks if block.path in kept)
 
 
@@ -114,14 +119,7 @@ def count_by_path(blocks: list[Block]) -> dict[TagPath, PathCounts]:
 
 def smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """For each path the sum of all scores, each decayed by the containers on the way, in two sweeps over the tree."""
-    holders = {path.parent for path in paths}
-    in_article, decays = set(), {}
-    for path in paths[1:]:
-        if path.parent in in_article or path.parent.tag == "article":
-            in_article.add(path)
-        lays_out = path.tag == "td" and path in holders
-        runs_on = path.tag in TEXT_TAGS and not lays_out or path in in_article and not path.labels
-        decays[path] = 1.0 if runs_on else _DECAY_IN_ARTICLE if path in in_article else _DECAY
+    decays = _decays(paths)
     sums = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
         sums[path.parent] += decays[path] * sums[path]
@@ -130,18 +128,39 @@ def smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     return sums
 
 
-def _leniency(path: TagPath, counts: PathCounts) -> float:
-    """A headline may stand one container away from its text, and be a link. Other links get no credit."""
+def _decays(paths: list[TagPath]) -> dict[TagPath, float]:
+    """The share of a score that passes between each path and its parent: all of it unless the path is a container."""
+    holders = {path.parent for path in paths if path.tag != "a"}
+    in_article, decays = set(), {}
+    for path in paths[1:]:
+        if path.parent in in_article or path.parent.tag == "article":
+            in_article.add(path)
+            decays[path] = _DECAY_IN_ARTICLE if path.labels and path.tag not in TEXT_TAGS else 1.0
+        elif path.tag == "td" or path.tag == "div" and not path.labels and path.parent is not paths[0]:
+            decays[path] = _DECAY if path in holders else 1.0
+        else:
+            decays[path] = 1.0 if path.tag in TEXT_TAGS else _DECAY
+    return decays
+
+
+def _standing(path: TagPath, counts: PathCounts, own: float, smoothed: float) -> float:
+    """What is held against the threshold.
+
+    A headline may stand one container away from its text. Of blocks that are links, only headings and paragraphs count.
+    """
+    tag = path.parent.tag if path.tag == "a" else path.tag
+    if tag == "h1":
+        return own + (smoothed - own) / _DECAY
     if path.tag == "a":
-        return _DECAY**-2 if path.parent.tag == "h1" else 0
-    return 1 / _DECAY if path.tag == "h1" else counts.unlinked_share**0.5
+        return smoothed if tag in ("h2", "h3", "p") else 0.0
+    return smoothed * counts.unlinked_share**0.5
 
 
 def _markup_weights(paths: list[TagPath], counts: dict[TagPath, PathCounts]) -> dict[TagPath, float]:
     """The weight of each path with text that is not inside declared boilerplate.
 
     It is less outside an article or main element that has text, and for a path spread over many parents, as comments
-    and teasers are.
+    and teasers are. It is more beside a headline.
     """
     wrappers = _wrappers(paths, counts)
     landmarks: dict[TagPath, frozenset[str]] = {paths[0]: frozenset()}
@@ -150,8 +169,11 @@ def _markup_weights(paths: list[TagPath], counts: dict[TagPath, PathCounts]) ->
         if path.parent in landmarks and not declared:
             landmarks[path] = landmarks[path.parent] | ({path.tag} & {"article", "main"})
     used = frozenset().union(*(landmarks[path] for path in counts if path in landmarks))
+    to_headline = smooth(paths, {path: 1.0 for path in landmarks if path.tag == "h1"})
     return {
-        path: _OUTSIDE_LANDMARK ** len(used - landmarks[path]) / (path.parent or path).elements ** 0.75
+        path: _OUTSIDE_LANDMARK ** len(used - landmarks[path])
+        * _BESIDE_HEADLINE ** min(to_headline[path], path.tag != "h1")
+        / (path.parent or path).elements ** 0.75
         for path in counts
         if path in landmarks
     }

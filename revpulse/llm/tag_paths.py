@@ -39,16 +39,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DIGITS = re.compile(r"\d+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements reached from the root by the same tags and ``labels``: class, id and role, without digits."""
+    """All elements reached from the root by the same tags and ``labels``: their class, id and role.
+
+    Elements that may be regions of the page and have no label are told apart by their ``place``, counted from 1.
+    """
 
     parent: "TagPath | None" = field(repr=False)
     tag: str
     labels: str
+    place: int = 0
     elements: int = 0
 
 
@@ -83,15 +87,16 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
 
 class _Reader:
     def __init__(self) -> None:
-        self.path = TagPath(None, "body", "", 1)
+        self.path = TagPath(None, "body", "", elements=1)
         self.paths: dict[tuple, TagPath] = {(): self.path}
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.depths: Counter[str] = Counter()
+        self.places: Counter[TagPath] = Counter()
         self.in_link, self.linked_chars = False, 0
 
     def add_text(self, raw: str) -> None:
-        text = html.unescape(raw)
+        text = html.unescape(_ENDLESS_NUMBER.sub("\ufffd", raw))
         self.parts.append(text)
         if self.in_link:
             self.linked_chars += len(" ".join(text.split()))
@@ -135,12 +140,22 @@ class _Reader:
 
     def _enter(self, tag: str, labels: str) -> None:
         self.end_block()
-        self.path = self._child(tag, labels)
+        self.path = self._child(tag, labels, 0 if labels else self._place(tag))
         self.path.elements += 1
         self.depths[tag] += 1
 
-    def _child(self, tag: str, labels: str) -> TagPath:
-        key = (self.path, tag, labels)
+    def _place(self, tag: str) -> int:
+        """The column of a cell, or the number of a division on the two outermost levels; otherwise 0."""
+        outermost = self.path.parent is None or self.path.parent.parent is None and self.path.tag == "div"
+        if tag == "tr":
+            self.places[self._child(tag, "")] = 0
+        if tag != "td" and not (tag == "div" and outermost):
+            return 0
+        self.places[self.path] += 1
+        return self.places[self.path]
+
+    def _child(self, tag: str, labels: str, place: int = 0) -> TagPath:
+        key = (self.path, tag, labels, place)
         if key not in self.paths:
             self.paths[key] = TagPath(*key)
         return self.paths[key]
@@ -157,4 +172,4 @@ def _labels(attributes: str) -> str:
     names = [values.get(name, "") for name in ("class", "id", "role")]
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         names.append("hidden")
-    return " ".join(_DIGITS.sub("", " ".join(names)).split())
+    return " ".join(" ".join(names).split())

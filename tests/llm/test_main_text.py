@@ -26,6 +26,11 @@ LAYOUTS = {
     "meaningless classes": f"""<div class="a">{LINKS}</div><div class="b">{OTHER}</div>
         <div class="k">{BODY}{LINKS}</div><div class="m">{REMARKS}</div><div class="z"><p>{OTHER}</p></div>""",
     "table": f"<table><tr><td class=l>{LINKS}<p>{OTHER}<td class=r>{BODY}<tr><td class=b><p>{OTHER}</table>",
+    "numbered columns": f"<div class=col-4><p>{OTHER}</div><div class=col-8>{BODY}</div>",
+    "nameless cells": f"<table><tr><td><p>{OTHER}<tr><td>{LINKS}<p>{OTHER}<td>{BODY}<td><p>{OTHER}</table>",
+    "nameless divisions": f"<div>{OTHER}</div><div><div>{BODY}</div><div><p>{OTHER}</div></div><div><p>{OTHER}</div>",
+    "divisions as paragraphs": f"""<div>{LINKS}</div><div><div>Head line</div><div>{FIRST}</div><div>Part one two</div>
+        <div>Ok.</div><div>{SECOND}</div></div><div>{OTHER}</div>""",
     "one form around all": f"<form><div class='menu'>{LINKS}</div><div class='content-sidebar'>{BODY}</div></form>",
     "bare": f"<title>Tab</title>{LINKS}{BODY}<div hidden>{FIRST}</div><p style='display: none'>{OTHER}",
 }
@@ -47,15 +52,16 @@ def test_only_the_article_is_kept(layout):
         ("<article><p>De.</article><div class=ad>A far longer advert, with commas, and more.</div>", "De."),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>kept<script>never closed", "kept"),
+        (f"&#{'9' * 5000};", "\ufffd"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_and_white_space(page, text):
     assert main_text(page) == text
 
 
 def test_counts_are_added_up_per_path():
-    _, blocks = read_blocks("<div id=a1><p>One, two.</p></div><div id=a2><p>See <a href=x>this</a></p></div><p>Else!")
+    _, blocks = read_blocks("<div id=a><p>One, two.</p></div><div id=a><p>See <a href=x>this</a></p></div><p>Else!")
     counts = [tuple(vars(each).values()) for each in count_by_path(blocks).values()]
     assert counts == [(2, 17, 4, 2), (1, 5, 0, 1)]
 
