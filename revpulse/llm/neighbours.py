@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from revpulse.llm.batches import prepare_workers
 from revpulse.llm.proximity_graph import NO_EDGE, GraphSettings, beam_search, build_graph
 from revpulse.llm.ragged import as_lists, as_matrix, owners, ranges, rows_as_lists
+from revpulse.sources.sizes import shuffle_width
 
 SHARD_ROWS = 8192
 QUERIES_PER_BLOCK = 8192
+BEAM = 128
 
 _INDEX = "dimensions int, shard long, node long, ids array<long>, vector array<double>, edges array<int>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -33,7 +35,8 @@ def build_index(
     """The graphs over all vectors as a table that can be stored: one row per node, with its ids and out-edges.
 
     Equal vectors of a shard share a node, and repeated rows count once. Rows with a null id, and vectors that are
-    null, empty, zero or hold a null or non-finite component, take no part. Other columns are not read.
+    null, empty, zero or hold a null or non-finite component, take no part; without any others the index is empty
+    and finds nothing. Other columns are not read, whatever their names.
     """
     prepare_workers(vectors.sparkSession)
     dealt = _usable(vectors, id_col, vector_col).withColumn("shard", _lot(vectors.count(), shard_rows))
@@ -49,7 +52,9 @@ def build_index(
         graph = {"ids": ids, "vector": rows_as_lists(points), "edges": rows_as_lists(edges)}
         return pa.table(keys | {"node": np.arange(len(points))} | graph)
 
-    return dealt.groupBy("dimensions", "shard").applyInArrow(build, _INDEX)
+    # A stated number of tasks keeps Spark from judging the work by its few bytes and packing shards together.
+    keys = ["dimensions", "shard"]
+    return dealt.repartition(shuffle_width(vectors.sparkSession), *keys).groupBy(keys).applyInArrow(build, _INDEX)
 
 
 def search_index(
@@ -58,14 +63,15 @@ def search_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     k: int = 10,
-    beam: int = 128,
+    beam: int | None = BEAM,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
     ``score`` is the exact distance in double precision, and ties go to the smaller id. A query never finds its own
     id, nor vectors of another length. Queries take part on the same terms as the vectors of :func:`build_index`.
-    The index is read twice, so store or materialize it first.
+    Without a ``beam`` the graphs are ignored and every vector is compared. The index is read twice, so store or
+    materialize it first.
     """
     prepare_workers(index.sparkSession)
     shards, count = (index.agg(F.max("shard")).first()[0] or 0) + 1, queries.count()
@@ -82,19 +88,33 @@ def search_index(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+def measure_recall(index: DataFrame, queries: DataFrame, beam: int = BEAM, **options: str | int) -> float:
+    """The share of the true neighbours, by brute force, that :func:`search_index` finds; 1 if there are none."""
+    found = search_index(index, queries, beam=beam, **options).select("query_id", "vec_id", F.lit(1).alias("found"))
+    exact = search_index(index, queries, beam=None, **options).join(found, ["query_id", "vec_id"], "left")
+    hits, total = exact.agg(F.count("found"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
+def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int | None) -> pa.Table:
     points, edges, queries = (
         as_matrix(column.combine_chunks()) for column in (nodes["vector"], nodes["edges"], block["vector"])
     )
-    centre = np.median(points, axis=0)
-    beams = beam_search(points - centre, edges, queries - centre, max(beam, k + 1))
+    ids = nodes["ids"].combine_chunks()
+    all_ids, first_places = ids.values.to_numpy(), ids.offsets.to_numpy()[:-1]
+    if beam:
+        centre = np.median(points, axis=0)
+        beams = beam_search(points - centre, edges, queries - centre, max(beam, k + 1))
+    else:
+        ranked = (np.lexsort((all_ids[first_places], np.linalg.norm(points - query, axis=1))) for query in queries)
+        beams = np.array([order[: k + 1].tolist() for order in ranked])
     distances = np.column_stack([np.linalg.norm(points[column] - queries, axis=1) for column in beams.T])
 
     # A node's ids are sorted and equally far, so only its first k + 1 can matter, the query's own among them.
     query, place = np.nonzero(beams != NO_EDGE)
-    ids, node = nodes["ids"].combine_chunks(), beams[query, place]
+    node = beams[query, place]
     taken = np.minimum(ids.value_lengths().to_numpy()[node], k + 1)
-    vec_ids = ids.values.to_numpy()[ranges(ids.offsets.to_numpy()[node], taken)]
+    vec_ids = all_ids[ranges(first_places[node], taken)]
     query, scores = query[owners(taken)], distances[query, place][owners(taken)]
 
     query_ids = block["id"].to_numpy()[query]

@@ -65,7 +65,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     """Choose up to ``degree`` diverse neighbours for each node from its row of distinct candidates.
 
     Candidates are taken nearest first unless a chosen one shadows them: first strictly, then relaxed by ``alpha``.
-    The strict round comes first so that the few long edges out of a cluster are not crowded out by short ones.
+    The strict pass comes first so that the few long edges out of a cluster are not crowded out by short ones.
     """
     kept = np.full((len(nodes), settings.degree), NO_EDGE)
     step = max((1 << 20) // candidates.shape[1] // max(candidates.shape[1], points.shape[1]), 1)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from revpulse.llm import queries
-from revpulse.llm.neighbours import build_index, search_index
+from revpulse.llm.neighbours import build_index, measure_recall, search_index
 from revpulse.llm.proximity_graph import NO_EDGE, GraphSettings, robust_prune
 from revpulse.sources.scratch import materialize
 from tests.llm.corpus import read_rows, write_corpus
@@ -36,6 +36,8 @@ def test_recall_with_a_dense_cluster_several_shards_and_query_blocks(spark):
     assert sorted(vec_id for (ids,) in index.select("ids").collect() for vec_id in ids) == list(range(3000))
     found = search_index(index, vectors.where("vec_id % 50 = 0"), queries_per_block=25)
     assert recall(found, points, range(0, 3000, 50)) >= 0.95
+    narrow = recall(search_index(index, vectors.where("vec_id < 40"), beam=12), points, range(40))
+    assert measure_recall(index, vectors.where("vec_id < 40"), beam=12) == narrow < 1
 
 
 @pytest.mark.parametrize(("alpha", "kept"), [(1.0, [1, 3]), (1.2, [1, 3, 4])])
