@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revpulse.llm.algebra import ridge_inverse
 from revpulse.llm.batches import map_texts, map_values, sum_arrays
 from revpulse.llm.ragged import as_matrix, rows_as_lists
 from revpulse.llm.statistics import STATISTICS, document_statistics
@@ -102,7 +103,7 @@ def fit_quality_model(
         return (np.column_stack([mapped.T @ mapped, mapped.T @ targets]) for mapped, targets in in_blocks(rows))
 
     sums = sum_arrays(examples, normal_equations, (features, features + 1))
-    inverse = np.linalg.inv(sums[:, :-1] + ridge * np.eye(features))
+    inverse = ridge_inverse(sums[:, :-1], ridge)
     weights = inverse @ sums[:, -1]
 
     def left_out_scores(rows: pa.StructArray) -> pa.Array:
@@ -123,8 +124,9 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1 and judged on the whole text, and ``predicted``: 1 from ``min_score`` on, else 0.
 
-    A null text is scored as an empty one, and equal texts score alike. Every row is kept, repeated or not, with its
-    other columns; those named like the two new ones are replaced.
+    Texts may have any length. A null text is scored as an empty one, and equal texts score alike. Every row is kept,
+    repeated or not, so an empty table stays empty. Other columns stay too, but those named like the two new ones are
+    replaced.
     """
     scored = docs.withColumn("score", model.score(text_col))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
