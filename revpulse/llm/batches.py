@@ -1,7 +1,6 @@
 """Running numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -11,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.llm.expressions import readable
+
 # Text is worked on in pieces of about this size, which keeps the temporary arrays in the CPU's cache.
 PIECE_BYTES = 1 << 18
 
@@ -28,11 +29,6 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def or_empty(text: Column | str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
     """Cut an array of texts into runs within both limits. A longer text is never cut; it is a run of its own."""
     offsets = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
@@ -56,19 +52,12 @@ def map_values(values: Column, function: Callable[[pa.Array], pa.Array], returns
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, **limits: int) -> Column:
-    """Like :func:`map_values`, but the function sees :func:`pieces` of texts, and nulls as empty texts."""
+    """Like :func:`map_values`, but the function sees :func:`pieces` of texts, none of them null."""
 
     def in_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in pieces(texts, **limits)])
 
-    return map_values(or_empty(text), in_pieces, returns)
-
-
-def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, computing it once. Columns of the same names are replaced."""
-    holder = f"_{uuid.uuid4().hex}"
-    held = frame.withColumn(holder, struct)
-    return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
+    return map_values(readable(text), in_pieces, returns)
 
 
 def map_batches(

@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor one task."""
+"""Connected components of a graph that is too large for any one machine."""
 
 import math
 
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ``edges`` has two integer columns; loops and edges with a null end are ignored.
 
-    Every edge points from its larger end to its smaller. A round deals the edges out by their larger end, and each
+    Every edge points from its larger end to its smaller. An iteration deals the edges out by their larger end, and each
     task replaces its share by stars around the smallest nodes it can see. Then every edge jumps ahead to its target's
-    target. Neither step changes the components or adds an edge, and rounds repeat until only stars are left. A star's
+    target. Neither step changes the components or adds an edge, and both repeat until only stars are left. A star's
     centre is a smaller end, so the edges of a huge component are never dealt to one task.
     """
     prepare_workers(edges.sparkSession)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from revpulse.llm.batches import map_batches, map_texts, or_empty, pieces
+from revpulse.llm.batches import map_batches, map_texts, pieces
+from revpulse.llm.expressions import let, readable
 from revpulse.llm.latent import (
     LONGEST_SUM,
     PASSAGE_WORDS,
@@ -29,6 +30,7 @@ from revpulse.llm.latent import (
     passages_of,
     terms_of,
     unit_rows,
+    without_stutter,
 )
 from revpulse.llm.ragged import as_lists, even_parts, owners, ranges
 from revpulse.llm.words import Characters, Runs
@@ -38,10 +40,10 @@ from revpulse.sources.scratch import materialize
 EXCERPT_WORDS = LONGEST_SUM
 
 # Size bound of what is collected and broadcast at once: about 1 KB per excerpt.
-EXCERPTS_PER_BLOCK = 50_000
+EXCERPTS_PER_BLOCK = 100_000
 
 LEAKS = ArrayType(
-    StructType().add("item_id", "long").add("cosine", "double").add("lcs_ratio", "double").add("answered", "boolean")
+    StructType().add("item_id", "long").add("lcs_ratio", "double").add("answered", "boolean").add("cosine", "double")
 )
 
 _STRIDE = PASSAGE_WORDS // 2
@@ -57,9 +59,9 @@ class LeakRule:
 
     Its window must reach ``min_cosine``, and it must hold ``min_weight`` of the excerpt's squared idf, so that
     function words alone never match. The LCS with a stretch half as long again as the excerpt must then cover
-    ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near. An item with a stated answer can thus be found in
-    looser words, and is a candidate from ``min_cosine_answered`` on. Items of fewer than ``min_words`` words occur by
-    chance and are not searched for.
+    ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near; ``enough_words`` always suffice. An item with a
+    stated answer can thus be found in looser words, and is a candidate from ``min_cosine_answered`` on. Items of fewer
+    than ``min_words`` words occur by chance and are not searched for.
     """
 
     min_cosine: float = 0.6
@@ -67,6 +69,7 @@ class LeakRule:
     min_weight: float = 0.35
     min_lcs: float = 0.65
     min_lcs_answered: float = 0.4
+    enough_words: int = 20
     min_words: int = 6
 
 
@@ -78,16 +81,33 @@ def find_leaks(
     rule: LeakRule = LeakRule(),
     excerpts_per_block: int = EXCERPTS_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``leaks``: one (item_id, cosine, lcs_ratio, answered) per benchmark item in the text, by item.
+    """Add ``leaks``: one (item_id, lcs_ratio, answered, cosine) per benchmark item in the text, by item.
 
-    ``benchmark`` has ``item_id`` and ``text``. Where ``answer_col`` gives no answer, an item's closing words stand
-    in for it. Case and punctuation never matter.
+    ``benchmark`` has ``item_id`` and ``text``. An answer is recognised by its closing words; where ``answer_col``
+    gives none, those of the item stand in. Case and punctuation never matter.
 
-    Null and empty texts have no leaks, and such items are never found; with an empty benchmark nothing is. Items
-    that share an id, null included, count as one, by their best match. Every row is kept, repeated or not, with its
-    other columns; one that is named ``leaks`` is replaced.
+    Texts and items of any length are read whole. Null and empty texts have no leaks, and such items are never found;
+    with an empty benchmark nothing is. Items that share an id, null included, count as one, by their best match. Every
+    row is kept, repeated or not, so an empty table stays empty. Other columns stay too, but one that is named ``leaks``
+    is replaced.
     """
-    return docs.withColumn("leaks", _leaks(docs, benchmark, text_col, answer_col, rule, excerpts_per_block))
+    answer = readable(F.col(answer_col).cast("string")) if answer_col else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"), answer.alias("answer"))
+    space = fit_latent_space(docs.select(readable(text_col).alias("text")), items)
+    cut = map_batches(items, _cut_excerpts, "item_id long, words array<long>, answer array<long>")
+    excerpts = materialize(cut.where(F.size("words") >= rule.min_words).distinct())
+    blocks = max(math.ceil(excerpts.count() / excerpts_per_block), 1)
+
+    def leaks_of(block: int) -> Column:
+        members = excerpts.where(F.pmod(F.xxhash64("*"), blocks) == block).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(ExcerptIndex(members, space, rule))
+        return map_texts(text_col, lambda texts: index.value.search(texts), LEAKS.simpleString())
+
+    docs = docs.withColumn("leaks", leaks_of(0))
+    for block in range(1, blocks):
+        # A pass ends before the next begins, so that no executor holds two blocks.
+        docs = materialize(docs).withColumn("leaks", F.concat("leaks", leaks_of(block)))
+    return docs.withColumn("leaks", let(F.sort_array("leaks"), _last_of_each_item))
 
 
 def drop_contaminated(
@@ -98,7 +118,8 @@ def drop_contaminated(
     rule: LeakRule = LeakRule(),
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, unchanged."""
-    return docs.where(F.size(_leaks(docs, benchmark, text_col, answer_col, rule, EXCERPTS_PER_BLOCK)) == 0)
+    rows = docs.select(F.struct("*").alias("row"))
+    return find_leaks(rows, benchmark, f"row.{text_col}", answer_col, rule).where(F.size("leaks") == 0).select("row.*")
 
 
 def lcs_length(first: Sequence[int], second: Sequence[int]) -> int:
@@ -126,31 +147,32 @@ class ExcerptIndex:
     """One block of excerpts and their latent vectors, to be searched for in texts."""
 
     def __init__(self, excerpts: pa.Table, space: LatentSpace, rule: LeakRule) -> None:
-        self.rule, self.item_ids, self.answers = rule, excerpts["item_id"].to_pylist(), excerpts["answer"].to_pylist()
+        self.space, self.rule = space, rule
+        self.item_ids, self.answers = excerpts["item_id"].to_pylist(), excerpts["answer"].to_pylist()
         words = excerpts["words"].combine_chunks()
         self.sizes, hashes = words.value_lengths().to_numpy(), words.flatten().to_numpy().astype(np.uint32)
         self.words, terms = (pad_rows(each, self.sizes, EXCERPT_WORDS)[0] for each in (hashes, terms_of(hashes)))
-        self.vectors, self.weights = unit_rows(space.project(terms)), np.square(unit_rows(space.idf[terms]))
+        self.vectors = unit_rows(space.project(without_stutter(terms)))
+        self.weights = np.square(unit_rows(space.idf[terms]))
         cosines = np.array([rule.min_cosine_answered if answer else rule.min_cosine for answer in self.answers])
         # An excerpt that fills only a part of a window cannot come as close to it.
         self.thresholds = (cosines * np.sqrt(np.minimum(self.sizes / _STRIDE, 1))).astype(np.float32)
 
-    def search(self, texts: pa.Array, space: LatentSpace) -> pa.Array:
+    def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         words = Characters(texts).words()
         found: list[dict] = [{} for _ in range(len(texts))]
-        for close in self.candidates(words, space):
+        for close in self.candidates(words):
             for text, excerpt, cosine, around in self._with_shared_words(close, words):
                 if verdict := self._verify(excerpt, around):
                     item = self.item_ids[excerpt]
                     found[text][item] = max(found[text].get(item, ()), (*verdict, round(cosine, 3)))
-        leaks = [[(item, cosine, *verdict) for item, (*verdict, cosine) in items.items()] for items in found]
-        return pa.array(leaks, to_arrow_type(LEAKS))
+        return pa.array([[(item, *best) for item, best in items.items()] for items in found], to_arrow_type(LEAKS))
 
-    def candidates(self, words: Runs, space: LatentSpace) -> Iterator[Candidates]:
+    def candidates(self, words: Runs) -> Iterator[Candidates]:
         """Every window that reaches an excerpt's cosine threshold, a bounded number at a time."""
         passages, heights = passages_of(words)
-        halves, texts = space.project(passages.reshape(-1, _STRIDE)), owners(2 * heights)
+        halves, texts = self.space.project(without_stutter(passages.reshape(-1, _STRIDE))), owners(2 * heights)
         windows = unit_rows(halves[:-1] + halves[1:])
         windows[texts[:-1] != texts[1:]] = 0
         starts = words.offsets[texts] + ranges(0, 2 * heights) * _STRIDE
@@ -178,7 +200,8 @@ class ExcerptIndex:
         words = self.words[excerpt, : self.sizes[excerpt]].tolist()
         answer = self.answers[excerpt] or words[-_CLOSING_WORDS:]
         answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
-        needed = (self.rule.min_lcs_answered if answered else self.rule.min_lcs) * len(words)
+        share = self.rule.min_lcs_answered if answered else self.rule.min_lcs
+        needed = min(share * len(words), self.rule.enough_words)
         common = _best_lcs(words, around, needed)
         return (common / len(words), answered) if common >= needed else None
 
@@ -194,35 +217,23 @@ def _best_lcs(words: list[int], around: list[int], needed: float) -> int:
     return best
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, text_col: str, answer_col: str | None, rule: LeakRule, per_block: int
-) -> Column:
-    answer = or_empty(F.col(answer_col).cast("string")) if answer_col else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text"), answer.alias("answer"))
-    space = fit_latent_space(docs.select(or_empty(text_col).alias("text")), items)
-    cut = map_batches(items, _cut_excerpts, "item_id long, words array<long>, answer array<long>")
-    excerpts = materialize(cut.where(F.size("words") >= rule.min_words))
-    blocks = max(math.ceil(excerpts.count() / per_block), 1)
-    context = docs.sparkSession.sparkContext
-    shared_space = context.broadcast(space)
-
-    def search(block: int) -> Column:
-        members = excerpts.where(F.pmod(F.xxhash64("item_id"), blocks) == block).toArrow()
-        index = context.broadcast(ExcerptIndex(members, space, rule))
-        return map_texts(text_col, lambda texts: index.value.search(texts, shared_space.value), LEAKS.simpleString())
+def _last_of_each_item(leaks: Column) -> Column:
+    def is_last(leak: Column, at: Column) -> Column:
+        return (at == F.size(leaks) - 1) | ~leak["item_id"].eqNullSafe(F.get(leaks, at + 1)["item_id"])
 
-    return F.sort_array(F.concat(*map(search, range(blocks))))
+    return F.filter(leaks, is_last)
 
 
 def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         words, answers = (Characters(items[name]).words() for name in ("text", "answer"))
         parts = -(-words.counts // EXCERPT_WORDS)
-        item = owners(parts)
+        item, closing = owners(parts), np.minimum(answers.counts, _CLOSING_WORDS)
+        endings = answers.hashes[ranges(answers.offsets[1:] - closing, closing)]
         yield pa.record_batch(
             {
                 "item_id": items["item_id"].take(item),
                 "words": as_lists(words.hashes.astype(np.int64), even_parts(words.counts, parts)),
-                "answer": as_lists(answers.hashes.astype(np.int64), answers.counts).take(item),
+                "answer": as_lists(endings.astype(np.int64), closing).take(item),
             }
         )

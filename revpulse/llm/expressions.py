@@ -1,11 +1,24 @@
-"""Building blocks for operators written as SQL expressions over arrays."""
+"""Building blocks for operators written as SQL expressions."""
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def readable(text: Column | str) -> Column:
+    """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, computing it once. Columns of the same names are replaced."""
+    holder = f"_{uuid.uuid4().hex}"
+    held = frame.withColumn(holder, struct)
+    return held.withColumns({name: held[holder][name] for name in held.schema[holder].dataType.names}).drop(holder)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would otherwise repeat it at every use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

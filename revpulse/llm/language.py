@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
-from revpulse.llm.batches import map_texts, sum_arrays, with_fields
+from revpulse.llm.algebra import ridge_inverse, whitening
+from revpulse.llm.batches import map_texts, sum_arrays
+from revpulse.llm.expressions import with_fields
 from revpulse.llm.words import Characters, Kind, scramble
 from revpulse.sources.scratch import materialize
 
@@ -101,11 +103,11 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, judged on the whole text, and ``score``, its softmax share from 0 to 1.
+    """Add ``lang_pred``, judged on the whole text however long, and ``score``, its softmax share from 0 to 1.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model knows no language. A tie
-    goes to the language that sorts first. Every row is kept, repeated or not, with its other columns; those named
-    like the two new ones are replaced.
+    goes to the language that sorts first. Every row is kept, repeated or not, so an empty table stays empty. Other
+    columns stay too, but those named like the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     returns = "struct<lang_pred: string, score: double>"
@@ -129,7 +131,8 @@ def gram_presence(texts: pa.Array, max_n: int) -> np.ndarray:
 
 def _draw(labelled: DataFrame, per_language: int, max_n: int) -> DataFrame:
     """The sample: ``lang``, the packed presence vector ``grams``, and ``turn``, the text's place in the draw."""
-    counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    labelled = labelled.withColumn("lot", F.xxhash64("text"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ConfigurationError(f"the labels name more than {MAX_LANGUAGES} languages")
     rate = F.lit(0.0)
@@ -140,7 +143,7 @@ def _draw(labelled: DataFrame, per_language: int, max_n: int) -> DataFrame:
         return pa.array([row.tobytes() for row in np.packbits(gram_presence(texts, max_n), axis=1)], pa.binary())
 
     # Thinning first, and dropping copies before the shuffle, keeps the ranking of a frequent language small.
-    thinned = labelled.withColumn("lot", F.xxhash64("text")).where(F.pmod("lot", 1 << 40) / (1 << 40) < rate)
+    thinned = labelled.where(F.pmod("lot", 1 << 40) / (1 << 40) < rate)
     distinct = thinned.select("lang", "lot", map_texts("text", packed, "binary", max_rows=64).alias("grams")).distinct()
     ranked = distinct.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     return materialize(ranked.where(F.col("turn") <= per_language).drop("lot"))
@@ -148,10 +151,8 @@ def _draw(labelled: DataFrame, per_language: int, max_n: int) -> DataFrame:
 
 def _solve(among_landmarks: np.ndarray, gram: np.ndarray, moments: np.ndarray, ridge: float) -> np.ndarray:
     """Ridge regression on the Nyström features, returned as one coefficient per landmark and language."""
-    values, vectors = np.linalg.eigh(among_landmarks)
-    kept = values > 1e-5 * values.max()
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-    return whiten @ np.linalg.solve(whiten.T @ gram @ whiten + ridge * np.eye(kept.sum()), whiten.T @ moments)
+    whiten = whitening(among_landmarks, 1e-5)
+    return whiten @ ridge_inverse(whiten.T @ gram @ whiten, ridge) @ whiten.T @ moments
 
 
 def _unpack(grams: pa.Array) -> np.ndarray:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revpulse.llm.algebra import whitening
 from revpulse.llm.batches import pieces, sum_arrays
 from revpulse.llm.ragged import even_parts, offsets_of, ranges
 from revpulse.llm.words import Characters, Runs
@@ -84,16 +85,20 @@ def fit_latent_space(
         return spanned_by(sketch)
     row_weights = np.array([1, focus_weight]) / np.maximum(passages, 1)
     for _ in range(power_iterations + 1):
-        probe = np.linalg.qr(sketch)[0]
+        probe = _orthonormal(sketch)
         sketch = _gram_product(texts, spanned_by(probe), row_weights)[1:] * idf[vocabulary, None]
     return spanned_by(singular_vectors(probe, sketch)[:, :rank])
 
 
 def singular_vectors(probe: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     """The right singular vectors of ``A`` as columns, strongest first, from ``sketch = AᵀA @ probe``."""
-    values, vectors = np.linalg.eigh((probe.T @ sketch + sketch.T @ probe) / 2)
-    kept = values > 1e-4 * values.max()
-    return np.linalg.svd(sketch @ (vectors[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0]
+    factor = sketch @ whitening((probe.T @ sketch + sketch.T @ probe) / 2, 1e-4)
+    return _orthonormal(factor)[:, ::-1]
+
+
+def _orthonormal(tall: np.ndarray) -> np.ndarray:
+    """The left singular vectors of a matrix of few columns, weakest first."""
+    return tall @ whitening(tall.T @ tall, 1e-12)
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -114,6 +119,13 @@ def pad_rows(values: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndar
     return matrix, heights
 
 
+def without_stutter(passages: np.ndarray) -> np.ndarray:
+    """Rows that hold each term at most twice, so that a word said over and over cannot drown the others."""
+    terms = np.sort(passages)
+    terms[:, 2:] *= terms[:, 2:] != terms[:, :-2]
+    return terms
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1; zero rows stay zero."""
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]

@@ -35,7 +35,7 @@ _GPL = r"(?<!lesser )(?<!library )(?<!affero )(?:general public license(?: gpl)?
 _LGPL = r"(?:lesser|library) (?:general public license(?: lgpl)?|gpl)|lgpl"
 _AGPL = r"affero (?:general public license(?: agpl)?|gpl)|agpl"
 _CC = r"\b(?:cc by|creative commons attribution|creativecommons org licenses by)\b"
-_CC_TERMS = r"(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*(?: works)?))*"
+_CC_TERMS = r"(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*(?: works)?)){0,3}"
 
 # Identifier and pattern. Where one sentence holds several, they count in the order in which they end.
 SENTENCES = {

@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.llm.batches import or_empty, with_fields
-from revpulse.llm.expressions import let
+from revpulse.llm.expressions import let, readable, with_fields
 from revpulse.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, UNKNOWN, Rule
 
 # A sentence ends at its closing mark, unless that follows an abbreviation, and at a line without letters or digits.
@@ -40,9 +39,10 @@ def scan_licenses(
 
     The category is that of the most restrictive licence. It is ``unknown`` if a text speaks of licences in words
     that no rule knows, and ``none`` if it does not, as with null and empty texts. A licence stated twice is listed
-    once. Every row is kept, repeated or not, with its other columns; those named like the new ones are replaced.
+    once, and texts of any length are read whole. Every row is kept, repeated or not, so an empty table stays empty.
+    Other columns stay too, but those named like the new ones are replaced.
     """
-    identifiers = sentence_identifiers(or_empty(text_col), sentences, legal_words)
+    identifiers = sentence_identifiers(readable(text_col), sentences, legal_words)
     return with_fields(docs, let(identifiers, lambda found: _verdict(found, rules)))
 
 

@@ -17,8 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.llm.batches import or_empty
-from revpulse.llm.expressions import let, running
+from revpulse.llm.expressions import let, readable, running
 
 
 @dataclass(frozen=True)
@@ -85,10 +84,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[s
     that of the most random window, and null for a pattern's span. A candidate in which a regular expression of
     ``allow_list`` is found is passed over; the patterns' spans always stay.
 
-    Null and empty texts have no secrets. Every row is kept, repeated or not, with its other columns; one that is
-    named ``secrets`` is replaced.
+    Texts of any length are read whole; null and empty ones have no secrets. Every row is kept, repeated or not, so an
+    empty table stays empty. Other columns stay too, but one that is named ``secrets`` is replaced.
     """
-    return docs.withColumn("secrets", _spans(or_empty(text_col), allow_list, F.length))
+    return docs.withColumn("secrets", let(readable(text_col), lambda text: _spans(text, allow_list, F.length)))
 
 
 def mask_secrets(
@@ -98,14 +97,15 @@ def mask_secrets(
 
     Texts without secrets, null and empty ones among them, and all other columns stay as they are.
     """
-    text = F.make_valid_utf8(text_col)
+    text = readable(text_col)
+    found = let(text, lambda valid: _spans(valid, allow_list, F.octet_length))
 
     # Cutting by bytes costs only the length of the cut; cutting by characters would walk the text every time.
     def masked(spans: Column) -> Column:
         cut = F.struct(text.cast("binary").alias("bytes"), running(spans["end"], F.greatest).alias("reached"))
         return F.when(F.size(spans) > 0, let(cut, lambda it: _splice(it["bytes"], spans, it["reached"], mask)))
 
-    return docs.withColumn(text_col, F.coalesce(let(_spans(text, allow_list, F.octet_length), masked), text_col))
+    return docs.withColumn(text_col, F.coalesce(let(found, masked), text_col))
 
 
 def peak_entropy(run: Column, alphabet: str) -> Column:

@@ -89,8 +89,11 @@ def test_long_texts_partial_leaks_and_odd_items(spark):
     long_item, item = prose(1, 400), prose(2, 30)
     shuffled = " ".join(random.Random(0).sample(item.split(), 30))
     texts = [prose(3, 200_000) + " " + item, " ".join(long_item.split()[100:230]), shuffled, "bababa", "", None]
-    benchmark = benchmark_of(spark, [long_item, item, item, item, "bababa", "", None], [0, 1, 1, None, 3, 4, 5])
-    assert items_found(find_leaks(documents(spark, texts), benchmark)) == [[None, 1], [0], [], [], [], []]
+    stutter = max(long_item.split(), key=str.lower) + " "
+    texts.append(f"{stutter * 105}{prose(4, 15)} {stutter * 100}")
+    items = [long_item, item, item, item, "bababa", "", None, prose(4, 15)]
+    benchmark = benchmark_of(spark, items, [0, 1, 1, None, 3, 4, 5, 6])
+    assert items_found(find_leaks(documents(spark, texts), benchmark)) == [[None, 1], [0], [], [], [], [], [6]]
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
