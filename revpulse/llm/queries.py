@@ -124,6 +124,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+JOBS = (
+    benchmark_contamination,
+    secret_findings,
+    token_round_trip,
+    page_articles,
+    document_languages,
+    nearest_embeddings,
+    document_licenses,
+    quality_scores,
+    repeated_passages,
+    near_duplicates,
+)
+
+
 def corpus_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The quality model, fitted on the labels that are not held out."""
     return fit_quality_model(docs, labels.where(~_quality_held_out()))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revpulse.llm import queries
+from revpulse.llm.__main__ import main
 from revpulse.llm.bpe import Tokenizer, encode_texts
 from revpulse.llm.decontamination import find_leaks
 from revpulse.llm.language import fit_language_model, identify_languages
@@ -19,7 +20,7 @@ from revpulse.llm.simhash import near_duplicate_groups
 from tests.comparison import physical_plan
 from tests.llm.corpus import documents, prose, write_corpus
 
-JOBS = {
+COLUMNS = {
     queries.benchmark_contamination: "doc_id contaminated n_items item_id cosine lcs_ratio answered",
     queries.secret_findings: "doc_id n_assign n_access n_hex base_sha256 spans n_entropy",
     queries.token_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
@@ -53,16 +54,17 @@ def with_clashing_columns(frame):
     return frame.withColumns({name: F.lit("mine") for name in sorted(CLASHING - {"text"})})
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", queries.JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     result = job(spark, write_corpus(tmp_path))
-    assert (result.columns, result.collect()) == (JOBS[job].split(), [])
+    assert (result.columns, result.collect()) == (COLUMNS[job].split(), [])
 
 
 @pytest.mark.parametrize("outputs", OPERATORS)
 def test_repeated_and_null_rows_stay_and_clashing_columns_are_replaced(spark, outputs):
     docs = with_clashing_columns(documents(spark, [prose(0, 40), prose(0, 40), "", None], ids=[1, 1, 2, None]))
-    result = OPERATORS[outputs](docs).toArrow().sort_by("doc_id")
+    docs = docs.withColumn("text", F.expr("if(text = '', string(x'41ff'), text)"))  # deliberately not UTF-8
+    result = OPERATORS[outputs](docs).withColumn("text", F.lit(None)).toArrow().sort_by("doc_id")
     first, copy, _, last = result.to_pylist()
     assert len(set(result.column_names)) == len(result.column_names)
     assert first == copy
@@ -85,3 +87,8 @@ def test_the_scans_neither_shuffle_nor_leave_the_jvm(spark, small, operator):
 
 def test_texts_are_encoded_once_however_often_the_ids_are_used(spark, small):
     assert physical_plan(queries.token_round_trip(spark, small)).count("(coalesce(text") == 1
+
+
+def test_the_command_line_writes_a_result_for_a_page_without_html(spark, tmp_path, output):
+    main(["page_articles", write_corpus(tmp_path, pages=[(1, None, None)]), output])
+    assert spark.read.parquet(output).collect() == [(1, None, "", 0)]
