@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -208,14 +208,18 @@ def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool
 
 
 def _assert_empty(
-    name: str, offenders: DataFrame, order: Sequence[ColumnOrName], strict: bool, blamed: str = "account_id"
+    name: str, offenders: DataFrame, order: Sequence[ColumnOrName], strict: bool, blamed: str | None = None
 ) -> DataFrame:
-    """The offenders in order, with a verdict that counts the ids in ``blamed`` and names the most frequent."""
-    rows, totals = materialize(offenders), Observation()
-    ids = rows.groupBy(blamed).count().observe(totals, F.count("*").alias("ids"), F.sum("count").alias("rows"))
-    worst = [repr(key) for key, _ in ids.orderBy(F.desc("count"), blamed).limit(NAMED_IDS).collect()]
-    counts = totals.get if worst else {"ids": 0, "rows": 0}
-    more = ", ..." * (counts["ids"] > len(worst))
-    detail = f" ({counts['ids']} {blamed.replace('_', ' ')}s: {', '.join(worst)}{more})"
+    """The offenders in order, with a verdict that names the most frequent ids in the column ``blamed``."""
+    rows = materialize(offenders)
+    count = rows.count()
     listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
-    return _with_verdicts(listed, {name: counts["rows"]}, strict, detail)
+    return _with_verdicts(listed, {name: count}, strict, _named_ids(rows, blamed) if count and blamed else "")
+
+
+def _named_ids(rows: DataFrame, name: str) -> str:
+    ids = rows.groupBy(name).count()
+    total = ids.agg(F.count("*")).scalar().alias("total")
+    worst = ids.orderBy(F.desc("count"), name).limit(NAMED_IDS).select(name, total).collect()
+    named = [repr(row[name]) for row in worst] + ["..."] * (worst[0].total > len(worst))
+    return f" ({worst[0].total} {name.replace('_', ' ')}s: {', '.join(named)})"
