@@ -48,7 +48,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, so all null and empty texts form one group. Rows
     that share an id are one document and join their groups. A row with a null id links nothing: it takes the group
-    of an equal fingerprint, or null. Other columns are not read.
+    of an equal fingerprint, or null. Texts of any length are read whole. An empty table stays empty, and other columns
+    are not read, whatever their names.
     """
     marks = fingerprint(text_col, shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col(id_col).cast("long").alias("id"), marks))
@@ -69,14 +70,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, one row of each group of :func:`near_duplicate_groups`: that of the smallest id.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows with a null id all stay.
+    Of rows that share that id, one stays, chosen by the hash of its text. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    turn = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    named = docs.where(F.col(id_col).isNotNull()).select(F.struct("*").alias("row"), turn.alias("turn"))
-    kept = named.where(F.col("turn") == 1).select("row.*").join(firsts, id_col, "left_semi")
-    return docs.where(F.col(id_col).isNull()).unionByName(kept)
+    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    # Ranking and join both go by this one column, so the texts are shuffled once.
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset=["id"])
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(f"row.{text_col}")))
+    kept = named.withColumn("turn", turn).where(F.col("turn") == 1).join(firsts, "id", "left_semi")
+    return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 
 def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS) -> DataFrame:
