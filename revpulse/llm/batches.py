@@ -16,7 +16,7 @@ from revpulse.llm.expressions import readable
 PIECE_BYTES = 1 << 18
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _VALUES_PER_CHUNK = 4096
 
 
