@@ -46,10 +46,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row its integer id, ``fingerprint`` and ``component_id``: the smallest id reachable over links.
 
-    Fingerprints link at ``max_distance`` or fewer differing bits, so all null and empty texts form one group. Rows
-    that share an id are one document and join their groups. A row with a null id links nothing: it takes the group
-    of an equal fingerprint, or null. Texts of any length are read whole. An empty table stays empty, and other columns
-    are not read, whatever their names.
+    Fingerprints link at ``max_distance`` or fewer differing bits, so all null and empty texts form one group, as do
+    repeated rows. Each fingerprint stands under the smallest id that has it, and fingerprints under one id count as
+    linked. A row with a null id links nothing: it takes the group of an equal fingerprint, or null. Texts of any length
+    are read whole. An empty table stays empty, and other columns are not read, whatever their names.
     """
     marks = fingerprint(text_col, shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col(id_col).cast("long").alias("id"), marks))
