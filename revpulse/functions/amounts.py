@@ -1,8 +1,8 @@
 """Sums and ratios of dollars and credits.
 
 Dollars are added as decimals, so a total does not depend on how the rows were split over tasks and an
-amount that is taken back leaves exactly zero. Credits, of which there are far more rows, are added as whole
-millionths, which is as exact for up to six decimals and needs no conversion.
+amount that is taken back leaves exactly zero. Credits, of which there are far more rows, are added as
+millionths in doubles, which is as exact for up to six decimals and needs no conversion.
 """
 
 from pyspark.sql import Column
@@ -28,8 +28,9 @@ def dollar_total(amount: ColumnOrName = COMMIT, where: Column | None = None) ->
 def credit_total(amount: ColumnOrName = CREDITS, where: Column | None = None) -> Column:
     """Aggregate: the credits of the rows that meet ``where``, 0 if there are none."""
     credits = _only(column(amount), where)
-    millionths = F.rint(credits * _MILLION)
-    return or_else(F.sum(millionths) / _MILLION + F.sum(credits - millionths / _MILLION), 0.0)
+    scaled = credits * _MILLION
+    whole = F.rint(scaled)
+    return or_else(F.sum(F.when(whole / _MILLION == credits, whole).otherwise(scaled)) / _MILLION, 0.0)
 
 
 def array_total(amounts: ColumnOrName) -> Column:

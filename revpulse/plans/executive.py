@@ -161,8 +161,7 @@ def _verdict() -> list[Column]:
 
 def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date, policy: ActivationPolicy) -> DataFrame:
     known, status = F.col("known"), F.col("activation_status")
-    live = live_contracts(contracts, [anchor])
-    live = live.join(_expanded_accounts(contracts, live, anchor), "account_id", "left")
+    live = _with_expansion(live_contracts(contracts, [anchor]), contracts, anchor)
     flags = [
         (~known, v.ORPHANED_USAGE),
         (status == v.ONBOARDING, v.NEW_CUSTOMER),
@@ -182,13 +181,13 @@ def _scorecard_rows(usage_by_id: DataFrame, contracts: DataFrame, anchor: date,
     return scored.withColumn("business_logic_explanation", why)
 
 
-def _expanded_accounts(contracts: DataFrame, live: DataFrame, anchor: date) -> DataFrame:
-    """Accounts whose ``live`` contract started this year, with one of lower commit live on the day before."""
-    recent = live.where(F.col("start_date") > date(anchor.year, 1, 1))
-    upgrades = recent.select("account_id", F.date_sub("start_date", 1).alias("eve"), F.col(v.COMMIT).alias("raised_to"))
-    smaller = covers(F.col("eve")) & (F.col(v.COMMIT) < F.col("raised_to"))
-    outgrown = lookup_join(contracts, upgrades, ["account_id"], "left_semi", smaller)
-    return outgrown.groupBy("account_id").agg(F.lit(True).alias("expanded"))
+def _with_expansion(live: DataFrame, contracts: DataFrame, anchor: date) -> DataFrame:
+    """Add ``expanded``: the live contract started this year, and one of lower commit was live on the day before."""
+    others = contracts.select("account_id", "start_date", "end_date", v.COMMIT)
+    pairs = lookup_join(others.toDF("account_id", "first_day", "last_day", "commit"), live, ["account_id"])
+    on_the_eve = F.date_sub("start_date", 1).between(F.col("first_day"), F.col("last_day"))
+    outgrown = (F.col("start_date") > date(anchor.year, 1, 1)) & on_the_eve & (F.col("commit") < F.col(v.COMMIT))
+    return pairs.groupBy(*live.columns).agg(F.bool_or(outgrown).alias("expanded"))
 
 
 def _with_display_text(scorecard: DataFrame) -> DataFrame:

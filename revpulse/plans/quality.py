@@ -212,14 +212,15 @@ def _assert_empty(
 ) -> DataFrame:
     """The offenders in order, with a verdict that names the most frequent ids in the column ``blamed``."""
     rows = materialize(offenders)
-    count = rows.count()
+    count, detail = _count_and_name(rows, blamed) if blamed else (rows.count(), "")
     listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
-    return _with_verdicts(listed, {name: count}, strict, _named_ids(rows, blamed) if count and blamed else "")
+    return _with_verdicts(listed, {name: count}, strict, detail)
 
 
-def _named_ids(rows: DataFrame, name: str) -> str:
+def _count_and_name(rows: DataFrame, name: str) -> tuple[int, str]:
     ids = rows.groupBy(name).count()
-    total = ids.agg(F.count("*")).scalar().alias("total")
-    worst = ids.orderBy(F.desc("count"), name).limit(NAMED_IDS).select(name, total).collect()
-    named = [repr(row[name]) for row in worst] + ["..."] * (worst[0].total > len(worst))
-    return f" ({worst[0].total} {name.replace('_', ' ')}s: {', '.join(named)})"
+    totals = ids.agg(F.struct(F.count("*"), F.sum("count"))).scalar()
+    worst = ids.orderBy(F.desc("count"), name).limit(NAMED_IDS).select(name, totals).collect()
+    distinct, count = worst[0][1] if worst else (0, 0)
+    named = [repr(key) for key, _ in worst] + ["..."] * (distinct > len(worst))
+    return count, f" ({distinct} {name.replace('_', ' ')}s: {', '.join(named)})"
