@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
 Overlapping windows of every document are compared with the benchmark by their cosine in a latent semantic space.
-Around each window that comes close, the longest common subsequence (LCS) of words with the item decides, helped by
-whether the item's answer stands nearby.
+That space tells items apart less well the more there are, so every phrase of three words is also looked up exactly.
+Around each window that comes close or shares a phrase, the longest common subsequence (LCS) of words with the item
+decides, helped by whether the item's answer stands nearby.
 
 The benchmark travels to the documents in blocks of bounded size; no text of the corpus is shuffled.
 """
@@ -24,6 +25,7 @@ from revpulse.llm.expressions import let, readable
 from revpulse.llm.latent import (
     LONGEST_SUM,
     PASSAGE_WORDS,
+    TERMS,
     LatentSpace,
     fit_latent_space,
     pad_rows,
@@ -32,14 +34,14 @@ from revpulse.llm.latent import (
     unit_rows,
     without_stutter,
 )
-from revpulse.llm.ragged import as_lists, even_parts, owners, ranges
-from revpulse.llm.words import Characters, Runs
+from revpulse.llm.ragged import as_lists, even_parts, offsets_of, owners, ranges
+from revpulse.llm.words import Characters, Runs, scramble
 from revpulse.sources.scratch import materialize
 
 # A longer item is cut into equal excerpts, each of which counts as a leak of the item.
 EXCERPT_WORDS = LONGEST_SUM
 
-# Size bound of what is collected and broadcast at once: about 1 KB per excerpt.
+# Size bound of what is collected and broadcast at once: about 1.5 KB per excerpt.
 EXCERPTS_PER_BLOCK = 100_000
 
 LEAKS = ArrayType(
@@ -49,7 +51,9 @@ LEAKS = ArrayType(
 _STRIDE = PASSAGE_WORDS // 2
 _MAX_STRETCH = 1.5
 _CLOSING_WORDS = 4
+_PHRASE_WORDS = 3
 _COSINES_PER_PRODUCT = 1 << 22
+_MATCHES_AT_ONCE = 1 << 18
 _CANDIDATES_AT_ONCE = 128
 
 
@@ -57,11 +61,11 @@ _CANDIDATES_AT_ONCE = 128
 class LeakRule:
     """When a stretch of a document counts as a leak of an excerpt.
 
-    Its window must reach ``min_cosine``, and it must hold ``min_weight`` of the excerpt's squared idf, so that
-    function words alone never match. The LCS with a stretch half as long again as the excerpt must then cover
-    ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near; ``enough_words`` always suffice. An item with a
-    stated answer can thus be found in looser words, and is a candidate from ``min_cosine_answered`` on. Items of fewer
-    than ``min_words`` words occur by chance and are not searched for.
+    Its window, or a half of it, must reach ``min_cosine`` or share three words in a row with the excerpt. It must hold
+    ``min_weight`` of the excerpt's squared idf, so that function words alone never match. The LCS with a stretch half
+    as long again as the excerpt must then cover ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near;
+    ``enough_words`` always suffice. An item with a stated answer can thus be found in looser words, and is a candidate
+    from ``min_cosine_answered`` on. Items of fewer than ``min_words`` words occur by chance and are not searched for.
     """
 
     min_cosine: float = 0.6
@@ -143,8 +147,30 @@ class Candidates(NamedTuple):
     cosines: np.ndarray
 
 
+class PhraseIndex:
+    """All excerpts that hold each run of ``_PHRASE_WORDS`` words, however common it is."""
+
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray) -> None:
+        counts = np.maximum(sizes - _PHRASE_WORDS + 1, 0)
+        phrases = _phrases(hashes)[ranges(offsets_of(sizes)[:-1], counts)]
+        entries = np.unique(phrases.astype(np.uint64) << 32 | owners(counts).astype(np.uint64))
+        self.phrases, self.excerpts = (entries >> 32).astype(np.uint32), entries.astype(np.uint32)
+        # Spares most phrases of a text the binary search.
+        self.may_hold = np.bincount(terms_of(phrases), minlength=TERMS) > 0
+
+    def matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(place among the words, excerpt) of every shared phrase, a bounded number at a time."""
+        phrases = _phrases(hashes)
+        places = np.flatnonzero(self.may_hold.take(terms_of(phrases)))
+        lows, highs = (np.searchsorted(self.phrases, phrases[places], side) for side in ("left", "right"))
+        counts = highs - lows
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _MATCHES_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(places)), cuts):
+            yield np.repeat(places[part], counts[part]), self.excerpts[ranges(lows[part], counts[part])]
+
+
 class ExcerptIndex:
-    """One block of excerpts and their latent vectors, to be searched for in texts."""
+    """One block of excerpts with their latent vectors and phrases, to be searched for in texts."""
 
     def __init__(self, excerpts: pa.Table, space: LatentSpace, rule: LeakRule) -> None:
         self.space, self.rule = space, rule
@@ -155,8 +181,12 @@ class ExcerptIndex:
         self.vectors = unit_rows(space.project(without_stutter(terms)))
         self.weights = np.square(unit_rows(space.idf[terms]))
         cosines = np.array([rule.min_cosine_answered if answer else rule.min_cosine for answer in self.answers])
-        # An excerpt that fills only a part of a window cannot come as close to it.
-        self.thresholds = (cosines * np.sqrt(np.minimum(self.sizes / _STRIDE, 1))).astype(np.float32)
+        # An excerpt that fills only a part of a window, or of a half, cannot come as close to it.
+        self.thresholds, self.half_thresholds = (
+            (cosines * np.sqrt(np.minimum(self.sizes / width, 1))).astype(np.float32)
+            for width in (PASSAGE_WORDS, _STRIDE)
+        )
+        self.phrases = PhraseIndex(hashes, self.sizes)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -170,16 +200,24 @@ class ExcerptIndex:
         return pa.array([[(item, *best) for item, best in items.items()] for items in found], to_arrow_type(LEAKS))
 
     def candidates(self, words: Runs) -> Iterator[Candidates]:
-        """Every window that reaches an excerpt's cosine threshold, a bounded number at a time."""
+        """Every window that is close to an excerpt or shares a phrase with it, a bounded number at a time."""
         passages, heights = passages_of(words)
         halves, texts = self.space.project(without_stutter(passages.reshape(-1, _STRIDE))), owners(2 * heights)
-        windows = unit_rows(halves[:-1] + halves[1:])
-        windows[texts[:-1] != texts[1:]] = 0
+        half_lengths, lengths = _row_lengths(halves), _row_lengths(halves[:-1] + halves[1:])
         starts = words.offsets[texts] + ranges(0, 2 * heights) * _STRIDE
+        bounds = np.append(np.minimum(starts, words.offsets[texts + 1]), len(words.hashes))
         step = max(_COSINES_PER_PRODUCT // max(len(self.sizes), 1), 1)
-        for first in range(0, len(windows), step):
-            cosines = windows[first : first + step] @ self.vectors.T
-            hits = np.flatnonzero(cosines >= self.thresholds)
+        for first in range(0, len(lengths), step):
+            last = min(first + step, len(lengths))
+            products = halves[first : last + 1] @ self.vectors.T
+            close_halves = products >= half_lengths[first : last + 1] * self.half_thresholds
+            low, high = bounds[first], bounds[last + 1] + _PHRASE_WORDS - 1
+            for places, excerpts in self.phrases.matches(words.hashes[low:high]):
+                close_halves[np.searchsorted(bounds, low + places, "right") - 1 - first, excerpts] = True
+            cosines = (products[:-1] + products[1:]) / lengths[first:last]
+            close = (cosines >= self.thresholds) | close_halves[:-1] | close_halves[1:]
+            close[texts[first:last] != texts[first + 1 : last + 1]] = False
+            hits = np.flatnonzero(close)
             for at in range(0, len(hits), _CANDIDATES_AT_ONCE):
                 rows, excerpts = np.divmod(hits[at : at + _CANDIDATES_AT_ONCE], len(self.sizes))
                 yield Candidates(texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
@@ -206,6 +244,19 @@ class ExcerptIndex:
         return (common / len(words), answered) if common >= needed else None
 
 
+def _phrases(hashes: np.ndarray) -> np.ndarray:
+    """A hash of the ``_PHRASE_WORDS`` words from each place on."""
+    phrases = hashes
+    for ahead in range(1, _PHRASE_WORDS):
+        phrases = scramble(phrases[:-1]) + hashes[ahead:]
+    return phrases
+
+
+def _row_lengths(vectors: np.ndarray) -> np.ndarray:
+    """The lengths of the rows as a column, none of them zero."""
+    return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
+
+
 def _best_lcs(words: list[int], around: list[int], needed: float) -> int:
     """The greatest LCS of the words with any short stretch of ``around``; 0 if it cannot reach what is needed."""
     best, bound, width = 0, lcs_length(words, around), math.ceil(_MAX_STRETCH * len(words))

@@ -75,6 +75,20 @@ def test_recall_with_many_more_items_than_dimensions_and_several_blocks(spark):
     assert not any(found[200:])
 
 
+def test_short_items_of_a_large_benchmark_are_found_wherever_they_stand(spark):
+    chance = random.Random(0)
+
+    def other_topic(count: int) -> str:
+        return " ".join(chance.choices(VOCABULARY[:100], k=count))
+
+    # The items and their paraphrases are made up for the test.
+    items = [" ".join(chance.choices(VOCABULARY[100:], k=6 + at % 15)) for at in range(10_000)]
+    leaks = items[:240] + [paraphrase(item, at) for at, item in enumerate(items[240:480])]
+    texts = [f"{other_topic(at % 47)} {leak} {other_topic(at % 4 * 20)}" for at, leak in enumerate(leaks)]
+    found = items_found(find_leaks(documents(spark, texts), benchmark_of(spark, items)))
+    assert found == [[at] for at in range(480)]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     # The question and its paraphrases are made up for the test.
     question = "Which river flows through the old harbour town of Velmora before it reaches the northern sea?"
