@@ -66,6 +66,9 @@ class LeakRule:
     as long again as the excerpt must then cover ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near;
     ``enough_words`` always suffice. An item with a stated answer can thus be found in looser words, and is a candidate
     from ``min_cosine_answered`` on. Items of fewer than ``min_words`` words occur by chance and are not searched for.
+
+    A quotation of a part need not hold ``min_weight`` of the whole. It counts once ``enough_words`` of the excerpt
+    stand in order in a stretch half as long again as they are, which scattered function words do not.
     """
 
     min_cosine: float = 0.6
@@ -223,15 +226,22 @@ class ExcerptIndex:
                 yield Candidates(texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
 
     def _with_shared_words(self, close: Candidates, words: Runs) -> Iterator[tuple[int, int, float, list[int]]]:
-        """(text, excerpt, cosine, words around the window) where those words hold enough of the excerpt's weight."""
+        """(text, excerpt, cosine, words around the window) where those hold enough of its weight or quote a part."""
         reach = self.sizes[close.excerpts]
         lows = np.maximum(close.starts - reach, words.offsets[close.texts])
         highs = np.minimum(close.starts + PASSAGE_WORDS + reach, words.offsets[close.texts + 1])
         around = words.hashes[np.minimum(lows[:, None] + np.arange((highs - lows).max()), highs[:, None] - 1)]
         shared = (self.words[close.excerpts, :, None] == around[:, None]).any(axis=2)
-        for at in np.flatnonzero((shared * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight):
+        weighty = (shared * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight
+        for at in np.flatnonzero(weighty | (shared.sum(axis=1) >= self.rule.enough_words)):
             stretch = words.hashes[lows[at] : highs[at]].tolist()
-            yield close.texts[at], close.excerpts[at], float(close.cosines[at]), stretch
+            if weighty[at] or self._quotes_part(close.excerpts[at], stretch):
+                yield close.texts[at], close.excerpts[at], float(close.cosines[at]), stretch
+
+    def _quotes_part(self, excerpt: int, around: list[int]) -> bool:
+        """Whether ``enough_words`` of the excerpt stand in order and close together in the words around a window."""
+        words, enough = self.words[excerpt, : self.sizes[excerpt]].tolist(), self.rule.enough_words
+        return _best_lcs(words, around, enough, enough) >= enough
 
     def _verify(self, excerpt: int, around: list[int]) -> tuple[float, bool] | None:
         """(LCS ratio, whether the answer is there) if the words around a window hold a leak of the excerpt."""
@@ -240,7 +250,7 @@ class ExcerptIndex:
         answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
         share = self.rule.min_lcs_answered if answered else self.rule.min_lcs
         needed = min(share * len(words), self.rule.enough_words)
-        common = _best_lcs(words, around, needed)
+        common = _best_lcs(words, around, needed, len(words))
         return (common / len(words), answered) if common >= needed else None
 
 
@@ -257,9 +267,9 @@ def _row_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
 
 
-def _best_lcs(words: list[int], around: list[int], needed: float) -> int:
-    """The greatest LCS of the words with any short stretch of ``around``; 0 if it cannot reach what is needed."""
-    best, bound, width = 0, lcs_length(words, around), math.ceil(_MAX_STRETCH * len(words))
+def _best_lcs(words: list[int], around: list[int], needed: float, size: int) -> int:
+    """The greatest LCS of the words with a stretch half as long again as ``size``; 0 if ``around`` holds too few."""
+    best, bound, width = 0, lcs_length(words, around), math.ceil(_MAX_STRETCH * size)
     if bound >= needed:
         # A stretch that opens with an early word of the excerpt is the likeliest to reach the bound.
         for _, start in sorted((words.index(word), at) for at, word in enumerate(around) if word in words):

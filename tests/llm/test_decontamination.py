@@ -110,5 +110,14 @@ def test_long_texts_partial_leaks_and_odd_items(spark):
     assert items_found(find_leaks(documents(spark, texts), benchmark)) == [[None, 1], [0], [], [], [], [], [6]]
 
 
+def test_every_quotation_of_enough_words_counts_but_scattered_common_words_do_not(spark):
+    items = [prose(seed, 50 + seed % 15) for seed in range(300)]
+    quotes = [(at, " ".join(items[at].split()[start : start + 20])) for at in range(10) for start in range(31 + at)]
+    texts = [f"{prose(1000 + at, 1 + at % 40)} {quote} {prose(2000 + at, 30)}" for at, (_, quote) in enumerate(quotes)]
+    clean = [prose(5000 + at, 300) for at in range(300)]
+    found = items_found(find_leaks(documents(spark, texts + clean), benchmark_of(spark, items)))
+    assert found == [[item] for item, _ in quotes] + [[]] * len(clean)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [prose(0, 50), None]), benchmark_of(spark, [])).count() == 2
