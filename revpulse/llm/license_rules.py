@@ -12,12 +12,24 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restr
 # Stands for a sentence that speaks of licences and is not known.
 UNKNOWN = "UNKNOWN"
 
-# One of these stems is in every known sentence.
-LEGAL_WORDS = (
-    "licen[sc]|copyright|copyleft|©|rights|permission|permitted|redistribut|warrant|liable|public\\s+domain|"
-    "free\\s+software|creative\\s*commons|acknowledg|misrepresent|gpl|cc[^a-z]?(?:by|0)|as.is\\W"
+# What becomes one space, and one word, of the normal form.
+_GAP = r"[^\p{L}\p{N}]++"
+_WORD = r"[\p{L}\p{N}]++(?:(?<=\d)\.(?=\d)[\p{L}\p{N}]++)*+"
+
+_STEMS = (
+    f"licen[sc]|copyright|copyleft|©|rights|permission|permitted|redistribut|warrant|liable|public{_GAP}domain|"
+    f"free{_GAP}software|creative(?:{_GAP})?commons|acknowledg|misrepresent|gpl|gfdl|cc(?:{_GAP})?(?:by|0)|"
+    rf"as{_GAP}is(?!\p{{L}})"
 )
 
+# Names without a stem count after words that put something under them, so "published by MIT" is no licence.
+_UNDER = rf"under|terms{_GAP}of|subject{_GAP}to|covered|governed"
+_PLAIN_NAMES = rf"(?:mit|expat|isc|bsd)(?!\p{{L}})|apache|bsl|[em]pl(?:v|(?!\p{{L}}))|(?:boost|mozilla|eclipse){_GAP}"
+
+# Tells legal sentences from others, in which "or later" or the name of a licence mean something else.
+# Up to 23 words stand before the name in a sentence of ``_named``.
+LEGAL_WORDS = rf"{_STEMS}|(?:{_UNDER})(?:{_GAP}{_WORD}){{0,23}}?{_GAP}(?:{_PLAIN_NAMES})"
+
 # A version that follows the name of a licence; "or later" comes after it.
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _END = r"(?![\w.])"

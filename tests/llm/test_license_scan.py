@@ -46,6 +46,25 @@ STATEMENTS = {
     None: ("", "none"),
 }
 
+BARE_STATEMENTS = {
+    "Released under MIT.": "MIT",
+    "Distributed under the terms of Apache 2.0.": "Apache-2.0",
+    "Available under BSD-3-Clause.": "BSD-3-Clause",
+    "Published under MPL 2.0.": "MPL-2.0",
+    "Use it under ISC": "ISC",
+    "# Available under\n# the simplified BSD terms.": "BSD-2-Clause",
+    "Released under, as of version 1.2.3, _BSD_.": "BSD",
+    "Subject to MPLv1.1.": "MPL-1.1",
+    "Governed by EPL-2.0.": "EPL-2.0",
+    "Covered in full by Eclipse Public 1.0.": "EPL-1.0",
+    "See the terms of BSL-1.0.": "BSL-1.0",
+    "Available under the GFDL.": "GFDL",
+    " * This is in the public\n * domain.": "Public-Domain",
+    "Creative-Commons Attribution 4.0": "CC-BY-4.0",
+    "CC - BY - SA 3.0": "CC-BY-SA-3.0",
+    "It is provided as is.": "",
+}
+
 
 def test_rules_use_only_known_sentences():
     assert {step.rstrip("?") for rule in RULES for step in rule.sequence.split()} <= set(SENTENCES)
@@ -57,6 +76,18 @@ def test_statements(spark):
     assert rows[0]["sentence_ids"] == "COPYRIGHT ALL_RIGHTS BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT".split()
 
 
+def test_the_filter_of_legal_words_loses_no_bare_statement(spark):
+    docs = documents(spark, list(BARE_STATEMENTS))
+    rows = scan_licenses(docs).toArrow().sort_by("doc_id").to_pylist()
+    assert [",".join(row["licenses"]) for row in rows] == list(BARE_STATEMENTS.values())
+    assert rows == scan_licenses(docs, legal_words="").toArrow().sort_by("doc_id").to_pylist()
+
+
+def test_ordinary_sentences_neither_name_nor_widen_a_licence(spark):
+    texts = ["Published by MIT Press.", "Distributed under the GPLv2. Sooner or later it will be done."]
+    assert column(scan_licenses(documents(spark, texts)), "licenses") == [[], ["GPL-2.0-only"]]
+
+
 def test_the_corpus(spark, medium):
     lines = {
         "All rights reserved.": "All-Rights-Reserved",
