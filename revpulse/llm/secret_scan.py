@@ -52,10 +52,11 @@ PATTERNS = (
 
 WINDOW = 20
 
-# Random windows of these alphabets average 3.4, 3.8 and 4.0 bits.
+# Random windows of these alphabets average 3.4, 3.8, 3.8 and 4.0 bits.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 3.6),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, 3.6),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.8),
 )
 
