@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from revpulse.crosscheck import statement
-from revpulse.sources.schemas import SCHEMAS
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -29,11 +28,9 @@ def physical_plan(frame: DataFrame) -> str:
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
