@@ -51,13 +51,38 @@ def map_values(values: Column, function: Callable[[pa.Array], pa.Array], returns
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
+def in_pieces(function: Callable[[pa.Array], pa.Array], **limits: int) -> Callable[[pa.Array], pa.Array]:
+    """The function, applied to one of the :func:`pieces` of its texts at a time."""
+    return lambda texts: pa.concat_arrays([function(texts[rows]) for rows in pieces(texts, **limits)])
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, **limits: int) -> Column:
     """Like :func:`map_values`, but the function sees :func:`pieces` of texts, none of them null."""
+    return map_values(readable(text), in_pieces(function, **limits), returns)
+
 
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in pieces(texts, **limits)])
+def map_text_blocks(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, size: int) -> Column:
+    """Like :func:`map_texts`, but the function sees a partition's batches together, about ``size`` bytes at a time."""
+    prepare_workers(SparkSession.active())
+
+    def of_block(block: list[pa.Array]) -> Iterator[pa.Array]:
+        results = function(pa.concat_arrays(block))
+        for batch in block:
+            yield results[: len(batch)]
+            results = results[len(batch) :]
 
-    return map_values(readable(text), in_pieces, returns)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block, held = [], 0
+        for batch in batches:
+            block.append(batch)
+            held += batch.nbytes
+            if held >= size:
+                yield from of_block(block)
+                block, held = [], 0
+        if block:
+            yield from of_block(block)
+
+    return F.arrow_udf(apply, returns).asNondeterministic()(readable(text))
 
 
 def map_batches(

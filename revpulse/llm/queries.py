@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from revpulse.llm.batches import map_values
 from revpulse.llm.bpe import Tokenizer, decoded, encode_texts
 from revpulse.llm.decontamination import find_leaks
+from revpulse.llm.filter_audit import audit_filters
 from revpulse.llm.language import fit_language_model, identify_languages
+from revpulse.llm.lexical_search import rank_documents
 from revpulse.llm.license_scan import scan_licenses
 from revpulse.llm.main_text import extract_main_text
 from revpulse.llm.neighbours import build_index, search_index
@@ -21,6 +23,7 @@ from revpulse.llm.repeats import remove_repeats
 from revpulse.llm.secret_scan import PATTERNS, find_secrets
 from revpulse.llm.simhash import near_duplicate_groups
 from revpulse.llm.tables import CorpusTables
+from revpulse.llm.word_bpe import WordTokenizer, decode_words, encode_words
 from revpulse.sources.scratch import materialize
 
 # Every vector whose id is a multiple of this is a query of the neighbour search.
@@ -124,6 +127,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of word-end BPE tokens, a digest of their ids, and a digest of what they decode to."""
+    tokenizer = WordTokenizer.load()
+    encoded = encode_words(CorpusTables(spark, folder)["documents"], tokenizer).select("doc_id", "token_ids")
+    return decode_words(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five document filters removes at each step of every order."""
+    tables = CorpusTables(spark, folder)
+    return audit_filters(tables["documents"], tables["labels"])
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by BM25."""
+    tables = CorpusTables(spark, folder)
+    return rank_documents(tables["documents"], tables["benchmark"])
+
+
 JOBS = (
     benchmark_contamination,
     secret_findings,
@@ -135,6 +162,9 @@ JOBS = (
     quality_scores,
     repeated_passages,
     near_duplicates,
+    word_token_round_trip,
+    filter_interactions,
+    benchmark_search,
 )
 
 

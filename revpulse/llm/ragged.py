@@ -38,3 +38,13 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """One or more Arrow lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts in one array, and how many each text has."""
+    if not len(texts):
+        return np.empty(0, np.uint8), np.empty(0, np.int64)
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)

@@ -9,6 +9,7 @@ from revpulse.llm import queries
 from revpulse.llm.__main__ import main
 from revpulse.llm.bpe import Tokenizer, encode_texts
 from revpulse.llm.decontamination import find_leaks
+from revpulse.llm.filter_audit import measure_texts
 from revpulse.llm.language import fit_language_model, identify_languages
 from revpulse.llm.license_scan import scan_licenses
 from revpulse.llm.main_text import extract_main_text
@@ -17,6 +18,7 @@ from revpulse.llm.quality import fit_quality_model, score_quality
 from revpulse.llm.repeats import remove_repeats
 from revpulse.llm.secret_scan import find_secrets, mask_secrets
 from revpulse.llm.simhash import near_duplicate_groups
+from revpulse.llm.word_bpe import WordTokenizer, decode_words, encode_words
 from tests.comparison import physical_plan
 from tests.llm.corpus import documents, prose, write_corpus
 
@@ -31,6 +33,11 @@ COLUMNS = {
     queries.quality_scores: "doc_id held_out score predicted",
     queries.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
     queries.near_duplicates: "doc_id fingerprint component_id",
+    queries.word_token_round_trip: "doc_id n_tokens ids_sha256 decoded_sha256",
+    queries.filter_interactions: (
+        "part filter_order step kept removed redundant unique_fails good_lost toxic_lost shapley"
+    ),
+    queries.benchmark_search: "item_id rank doc_id score",
 }
 
 # Each operator, and the columns that it makes.
@@ -44,6 +51,8 @@ OPERATORS = {
     "score predicted": lambda docs: score_quality(docs, fit_quality_model(docs, docs.withColumn("quality", F.lit(1)))),
     "n_bytes removed kept": remove_repeats,
     "fingerprint component_id": near_duplicate_groups,
+    "token_ids decoded": lambda docs: decode_words(encode_words(docs, WordTokenizer.load()), WordTokenizer.load()),
+    "n_words n_distinct_words n_capitals n_code_points n_symbols": measure_texts,
 }
 
 # Names that the operators use for their outputs or on the way.
