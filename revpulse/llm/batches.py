@@ -63,7 +63,6 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
 
 def map_text_blocks(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, size: int) -> Column:
     """Like :func:`map_texts`, but the function sees a partition's batches together, about ``size`` bytes at a time."""
-    prepare_workers(SparkSession.active())
 
     def of_block(block: list[pa.Array]) -> Iterator[pa.Array]:
         results = function(pa.concat_arrays(block))
@@ -82,7 +81,21 @@ def map_text_blocks(text: Column | str, function: Callable[[pa.Array], pa.Array]
         if block:
             yield from of_block(block)
 
-    return F.arrow_udf(apply, returns).asNondeterministic()(readable(text))
+    return _map_partition(readable(text), apply, returns)
+
+
+def map_further(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """:func:`map_values` on the result of itself or of :func:`map_text_blocks`, which then stays in its worker."""
+    return _map_partition(values, lambda batches: map(function, batches), returns)
+
+
+def _map_partition(values: Column, function: Callable[[Iterator], Iterator], returns: str) -> Column:
+    prepare_workers(SparkSession.active())
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
+
+    return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
 def map_batches(

@@ -4,12 +4,15 @@ The jobs report digests in place of bulky outputs, so that two runs can be compa
 themselves for texts, spans and token ids.
 """
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.llm.batches import map_values
+from revpulse.llm.batches import map_further, map_values
 from revpulse.llm.bpe import Tokenizer, decoded, encode_texts
 from revpulse.llm.decontamination import find_leaks
 from revpulse.llm.filter_audit import audit_filters
@@ -19,11 +22,12 @@ from revpulse.llm.license_scan import scan_licenses
 from revpulse.llm.main_text import extract_main_text
 from revpulse.llm.neighbours import build_index, search_index
 from revpulse.llm.quality import QualityModel, fit_quality_model, score_quality
+from revpulse.llm.ragged import as_lists
 from revpulse.llm.repeats import remove_repeats
 from revpulse.llm.secret_scan import PATTERNS, find_secrets
 from revpulse.llm.simhash import near_duplicate_groups
 from revpulse.llm.tables import CorpusTables
-from revpulse.llm.word_bpe import WordTokenizer, decode_words, encode_words
+from revpulse.llm.word_bpe import WordTokenizer, round_trip
 from revpulse.sources.scratch import materialize
 
 # Every vector whose id is a multiple of this is a query of the neighbour search.
@@ -129,14 +133,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of word-end BPE tokens, a digest of their ids, and a digest of what they decode to."""
-    tokenizer = WordTokenizer.load()
-    encoded = encode_words(CorpusTables(spark, folder)["documents"], tokenizer).select("doc_id", "token_ids")
-    return decode_words(encoded, tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digests = map_further(round_trip("text", WordTokenizer.load()), _word_token_digests, columns)
+    return CorpusTables(spark, folder)["documents"].select("doc_id", digests.alias("of")).select("doc_id", "of.*")
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +182,15 @@ def _fold(folds: int) -> Column:
 
 def _little_endian(ids: pa.ListArray) -> pa.Array:
     return pa.array([np.asarray(row, "<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)], pa.binary())
+
+
+def _word_token_digests(round_trips: pa.StructArray) -> pa.StructArray:
+    ids, texts = round_trips.flatten()
+    sizes = ids.value_lengths().to_numpy().astype(np.int64)
+    decimal = pc.binary_join(as_lists(ids.flatten().cast(pa.string()), sizes), " ")
+    digests = [sizes, _sha256(decimal), _sha256(texts)]
+    return pa.StructArray.from_arrays(digests, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())

@@ -16,11 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
-from revpulse.llm.batches import map_text_blocks, map_values
+from revpulse.llm.batches import map_further, map_text_blocks, map_values
 from revpulse.llm.pair_index import MergeRules, PairIndex
 from revpulse.llm.ragged import as_bytes, as_lists, offsets_of
 from revpulse.llm.unicode_rules import SplitPattern, composed, lower_cased
@@ -92,12 +93,12 @@ class WordTokenizer:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens as the vocabulary spells them, joined by one space. Null and unknown ids are skipped."""
-        in_range = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self._tokens)))
-        tokens, offsets = self._tokens.take(pc.if_else(in_range, ids.values, None)), ids.offsets
+        flat, offsets = ids.flatten(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(in_range, flat, None))
         if tokens.null_count:
-            known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-            tokens, offsets = tokens.drop_null(), pa.array(known_before[offsets.to_numpy()], pa.int32())
-        return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " "), None)
+            tokens, offsets = tokens.drop_null(), offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        return pc.if_else(ids.is_valid(), pc.binary_join(as_lists(tokens, np.diff(offsets)), " "), None)
 
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
         (joined,) = pc.binary_join(as_lists(runs, [len(runs)]), _RUN_END).to_pylist()
@@ -138,8 +139,7 @@ def encode_words(
     ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    ids = map_text_blocks(text_col, lambda texts: shared.value.encode(texts), "array<int>", block_bytes)
-    return docs.withColumn("token_ids", ids)
+    return docs.withColumn("token_ids", _token_ids(text_col, shared, block_bytes))
 
 
 def decode_words(docs: DataFrame, tokenizer: WordTokenizer, ids_col: str = "token_ids") -> DataFrame:
@@ -152,6 +152,23 @@ def decode_words(docs: DataFrame, tokenizer: WordTokenizer, ids_col: str = "toke
     return docs.withColumn("decoded", map_values(F.col(ids_col), lambda ids: shared.value.decode(ids), "string"))
 
 
+def round_trip(text: Column | str, tokenizer: WordTokenizer, block_bytes: int = BLOCK_BYTES) -> Column:
+    """A struct of the ``token_ids`` of :func:`encode_words` and their text as ``decoded`` by :func:`decode_words`.
+
+    Both are made in one worker, where :func:`~revpulse.llm.batches.map_further` can reduce them before they leave it.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer)
+
+    def with_decoded(ids: pa.ListArray) -> pa.StructArray:
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    return map_further(_token_ids(text, shared, block_bytes), with_decoded, "token_ids array<int>, decoded string")
+
+
+def _token_ids(text: Column | str, tokenizer: Broadcast, block_bytes: int) -> Column:
+    return map_text_blocks(text, lambda texts: tokenizer.value.encode(texts), "array<int>", block_bytes)
+
+
 def _joined(lists: pa.ListArray, bounds: pa.Array) -> pa.ListArray:
     """The lists from each bound up to the next as one list."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

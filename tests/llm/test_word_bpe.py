@@ -21,7 +21,8 @@ from revpulse.llm.pair_index import MergeRules, PairIndex
 from revpulse.llm.ragged import as_lists
 from revpulse.llm.unicode_rules import SplitPattern, composed, lower_cased
 from revpulse.llm.word_bpe import VOCABULARY_FILE, WordTokenizer, decode_words, encode_words
-from tests.llm.corpus import column, documents, prose, read_rows
+from tests.comparison import physical_plan
+from tests.llm.corpus import column, documents, prose, read_rows, write_corpus
 
 EVERY_CHARACTER = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
 SPECIAL_TOKENS = ["<|startoftext|>", "<|endoftext|>"]
@@ -87,10 +88,13 @@ def test_every_character_is_normalised_and_classified_as_expected():
         assert SplitPattern(pattern).split(pa.array([EVERY_CHARACTER])) == [matches]
 
 
-def test_the_corpus(spark, medium, expected):
-    rows = queries.word_token_round_trip(spark, medium).toArrow().sort_by("doc_id").to_pylist()
-    for document, row in zip(read_rows(medium, "documents"), rows, strict=True):
-        ids, decoded = expected(document["text"])
+def test_the_corpus_and_missing_texts(spark, configure, medium, tmp_path, expected):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    texts = [None, "", *(document["text"] for document in read_rows(medium, "documents"))]
+    digests = queries.word_token_round_trip(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    assert physical_plan(digests).count("EvalPython") == 1
+    for text, row in zip(texts, digests.toArrow().sort_by("doc_id").to_pylist(), strict=True):
+        ids, decoded = expected(text)
         assert row["n_tokens"] == len(ids)
         assert row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
