@@ -5,14 +5,15 @@ amount that is taken back leaves exactly zero. Credits, of which there are far m
 millionths in doubles, which is as exact for up to six decimals and needs no conversion.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from revpulse.functions.basics import ColumnOrName, column, or_else
 from revpulse.vocabulary import COMMIT, CREDITS
 
+MILLION = 1e6
+
 _EXACT = "decimal(38,10)"
-_MILLION = 1e6
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -25,12 +26,23 @@ def dollar_total(amount: ColumnOrName = COMMIT, where: Column | None = None) ->
     return or_else(F.sum(_only(exact(amount), where)).cast("double"), 0.0)
 
 
-def credit_total(amount: ColumnOrName = CREDITS, where: Column | None = None) -> Column:
-    """Aggregate: the credits of the rows that meet ``where``, 0 if there are none."""
-    credits = _only(column(amount), where)
-    scaled = credits * _MILLION
+def millionths(amount: ColumnOrName) -> Column:
+    """Credits in millionths: a whole number if they have at most six decimals."""
+    credits = column(amount)
+    scaled = credits * MILLION
     whole = F.rint(scaled)
-    return or_else(F.sum(F.when(whole / _MILLION == credits, whole).otherwise(scaled)) / _MILLION, 0.0)
+    return F.when(whole / MILLION == credits, whole).otherwise(scaled)
+
+
+def credit_total(amount: ColumnOrName = CREDITS, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function ``over`` a frame: the credits of the rows that meet ``where``, else 0."""
+    total = F.sum(millionths(_only(column(amount), where)))
+    return or_else((total if over is None else total.over(over)) / MILLION, 0.0)
+
+
+def reaches(credits: ColumnOrName, multiple: float, allowance: ColumnOrName) -> Column:
+    """Whether credits are at least a multiple of a whole allowance. A quotient could round to just below it."""
+    return millionths(credits) >= millionths(F.lit(multiple)) * column(allowance)
 
 
 def array_total(amounts: ColumnOrName) -> Column:

@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revpulse.functions.basics import ColumnOrName, or_else
+from revpulse.functions.amounts import credit_total
+from revpulse.functions.basics import ColumnOrName
 from revpulse.operators.frames import stack
 
 
@@ -45,5 +46,5 @@ def with_usage_around(days: DataFrame, daily: DataFrame, spans: Mapping[str, tup
     """Add to ``days`` one column per span: the ``daily`` credits from its first to its last day offset."""
     usage = daily.select("account_id", "date", F.col("credits").alias("_credits"))
     timeline = stack(days.withColumn("_asks", F.lit(True)), usage)
-    sums = {name: or_else(F.sum("_credits").over(days_around(*span)), 0.0) for name, span in spans.items()}
+    sums = {name: credit_total("_credits", over=days_around(*span)) for name, span in spans.items()}
     return timeline.withColumns(sums).where("_asks").drop("_asks", "_credits")

@@ -114,5 +114,6 @@ def sliding_windows(daily: DataFrame, days: int) -> DataFrame:
     filled = extended.withColumn("date", F.explode(F.sequence("logged_on", "until")))
     own_day = F.col("date") == F.col("logged_on")
     window = days_around(1 - days, 0)
-    sums = (F.sum(F.when(own_day, F.col(name))).over(window).alias(name) for name in ("logs", "credits"))
-    return filled.select("account_id", F.col("date").alias("window_end"), *sums)
+    logs = F.sum(F.when(own_day, F.col("logs"))).over(window).alias("logs")
+    credits = credit_total("credits", own_day, over=window).alias("credits")
+    return filled.select("account_id", F.col("date").alias("window_end"), logs, credits)

@@ -69,7 +69,7 @@ def contract_burn_down(spark: SparkSession, source: Source) -> DataFrame:
     takeovers = contract_takeovers(tables.contracts, first_day or ANCHOR, last_day or ANCHOR)
     charged = as_of(daily_usage(tables.usage), takeovers, "contract").select("*", "contract.*")
     contract = ["account_id", "contract_id"]
-    burned = F.sum("credits").over(rows_so_far(Window.partitionBy(*contract).orderBy("date")))
+    burned = credit_total("credits", over=rows_so_far(Window.partitionBy(*contract).orderBy("date")))
     included = prorated_credits(or_else(MONTHLY_CREDITS, 0) * (F.datediff("end_date", "start_date") + 1))
     exhausted = (included > 0) & (F.col("burned") >= included)
     burn = (

@@ -24,7 +24,7 @@ def monthly_usage(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("account_id", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(F.count("*").alias("logs"), active_days.alias("active_days"), credit_total().alias("credits"))
     )
-    year_credits = F.sum("credits").over(Window.partitionBy("account_id", "year"))
+    year_credits = credit_total("credits", over=Window.partitionBy("account_id", "year"))
     return months.withColumn("share_of_year", ratio("credits", year_credits))
 
 
@@ -68,5 +68,5 @@ def daily_usage_spine(spark: SparkSession, source: Source, *, year: int = YEAR)
 
 def rolling_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Give each account id's credits over the last 30 and 90 calendar days, on every day it logged usage."""
-    sums = (F.sum("credits").over(days_around(1 - days, 0)).alias(f"credits_{days}d") for days in (30, 90))
+    sums = (credit_total("credits", over=days_around(1 - days, 0)).alias(f"credits_{days}d") for days in (30, 90))
     return daily_usage(open_tables(spark, source).usage).select("account_id", "date", "credits", *sums)

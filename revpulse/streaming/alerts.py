@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revpulse.functions.amounts import credit_total, ratio
+from revpulse.functions.amounts import credit_total, reaches
 from revpulse.functions.dates import in_window
 from revpulse.functions.rules import OVERAGE_RATIO, at_risk
 from revpulse.operators.frames import with_every_group
@@ -101,10 +101,10 @@ def stream_overage_alerts(
 
 def overage_crossings(days: DataFrame, allowances: DataFrame, multiple: float) -> DataFrame:
     """Per account and month, its usage and the first day on which that reached the limit, null if none did."""
-    to_date = F.sum("credits").over(rows_so_far(Window.partitionBy(*_ACCOUNT_MONTH).orderBy("date")))
+    to_date = credit_total("credits", over=rows_so_far(Window.partitionBy(*_ACCOUNT_MONTH).orderBy("date")))
     return (
         days.join(allowances.hint("merge"), _ACCOUNT_MONTH)
-        .withColumn("over_on", F.when(ratio(to_date, "monthly_credits") >= multiple, F.col("date")))
+        .withColumn("over_on", F.when(reaches(to_date, multiple, "monthly_credits"), F.col("date")))
         .groupBy(*_ACCOUNT_MONTH, "monthly_credits")
         .agg(F.min("over_on").alias("crossed_on"), credit_total("credits").alias("month_credits"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.functions.amounts import credit_total
 from revpulse.operators.frames import stack
 from revpulse.operators.joins import join_on
 from revpulse.sources.scratch import cached
@@ -28,15 +29,37 @@ def months_in(rows: DataFrame) -> list[str | None]:
     return [month for (month,) in rows.select(F.col(MONTH).cast("string")).distinct().collect()]
 
 
-def add_to_totals(table: StoredTable, increments: DataFrame, batch_id: int, maxima: Collection[str] = ()) -> None:
-    """Add one row per key to the table's totals and write only those keys. ``maxima`` keep the greater value."""
-    if table.has_batch(batch_id):
+def read_days(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """The rows of a monthly table that share a ``date``, null included, with one of the given rows.
+
+    The calendar bounds the number of dates. They choose the partitions and reach the file scan as a filter.
+    """
+    wanted = with_month(rows).select(F.unix_date("date"), F.col(MONTH).cast("string")).distinct().collect()
+    dates = [F.date_from_unix_date(F.lit(day)) for day, _ in wanted if day is not None]
+    on_those_days = F.col("date").isin(dates) | (F.isnull("date") & (len(dates) < len(wanted)))
+    return table.read({month for _, month in wanted}).where(on_those_days)
+
+
+def append_days(table: StoredTable, rows: DataFrame, batch_id: int, day: str = "date") -> None:
+    """Append to a monthly table in order of date, which lets a read of a few days skip the others."""
+    table.append(with_month(rows, day).sortWithinPartitions(MONTH, day), batch_id)
+
+
+def add_to_totals(
+    table: StoredTable, increments: DataFrame, batch_id: int | None = None, maxima: Collection[str] = ()
+) -> None:
+    """Add one row per key to the table's totals and write only those keys.
+
+    ``maxima`` keep the greater value instead, and doubles are added as credits.
+    """
+    if batch_id is not None and table.has_batch(batch_id):
         return
     if not table.exists():
         table.upsert(increments, batch_id=batch_id)
         return
     keys = [name for name in increments.columns if name in (*table.key, table.partition)]
-    merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in increments.columns if name not in keys]
+    merges = {name: credit_total if kind == "double" else F.sum for name, kind in increments.dtypes if name not in keys}
+    merged = [merge(name).alias(name) for name, merge in (merges | dict.fromkeys(maxima, F.max)).items()]
     with cached(increments):
         stored = table.read(months_in(increments) if table.partition else None)
         touched = join_on(stored, increments.select(*table.key), table.key, "left_semi", match_nulls=True)

@@ -1,13 +1,19 @@
-"""The usage gate is exact for credits in tenths and hundredths, which doubles cannot add up exactly."""
+"""The usage gate and the other thresholds are exact for credits in tenths and hundredths, unlike sums of doubles."""
 
 import random
 from datetime import timedelta
 
+from revpulse.plans.contracts import contract_burn_down
 from revpulse.plans.daily_revenue import daily_activated_arr
 from revpulse.plans.dashboard import snapshot_master
+from revpulse.plans.pulse import reported_vs_measured_credits
 from revpulse.plans.retention import time_to_activation
+from revpulse.plans.usage import monthly_usage, rolling_usage
+from revpulse.streaming.alerts import stream_overage_alerts
+from revpulse.streaming.usage_tables import stream_rolling_30d
 from tests.comparison import rows
 from tests.datasets import ANCHOR, account, before_anchor, contract, day, log
+from tests.feeds import USAGE, deliver
 
 
 def test_credits_that_left_the_window_leave_no_trace(spark, make_tables):
@@ -34,3 +40,33 @@ def test_the_daily_series_and_the_snapshot_agree_at_the_gate_and_a_hundredth_bel
     activated = snapshot_master(spark, source).where("activation_status = 'Activated'")
     assert rows(activated, "account_id") == sorted((key,) for key in ids[::2])
     assert rows(daily_activated_arr(spark, source), "date", "unactivated_accounts")[-1] == (ANCHOR, 100)
+
+
+def test_usage_right_at_the_overage_limit_raises_an_alert_for_any_allowance(spark, make_tables):
+    ids = {f"A{credits}": credits for credits in range(1, 101)}
+    source = make_tables(
+        accounts=list(map(account, ids)),
+        contracts=[contract(key, key, "2026-01-01", ANCHOR, credits=credits) for key, credits in ids.items()],
+        daily_usage_logs=[log(key, before_anchor(ago), ids[key] * 48 / 1000) for key in ids for ago in range(25)],
+    )
+    assert rows(stream_overage_alerts(spark, source), "crossed_on") == [(ANCHOR,)] * 100
+
+
+def test_a_contract_is_exhausted_by_exactly_its_credits(spark, make_tables):
+    logs = [log("A", before_anchor(ago), 1.2) for ago in range(10)]
+    source = make_tables(contracts=[contract("C", "A", "2026-01-01", ANCHOR, credits=1)], daily_usage_logs=logs)
+    assert rows(contract_burn_down(spark, source), "used_credits", "exhausted_on") == [(12, ANCHOR)]
+
+
+def test_credits_that_cancel_out_are_exactly_zero_in_every_window(spark, make_tables):
+    days = {day("2026-04-30"): 0.1, day("2026-05-01"): 0.2, day("2026-05-02"): -0.3}
+    rating = ("Green", "A", max(days), 5.0)
+    source = make_tables(accounts=[account("A")], account_health=[rating], daily_usage_logs=None)
+    for used_on, credits in days.items():
+        deliver(source, USAGE, [log("A", used_on, credits)])
+    assert rows(reported_vs_measured_credits(spark, source), "measured_credits", "phantom_usage") == [(0, True)]
+    assert rows(rolling_usage(spark, source), "credits_30d") == [(0,), (0.1,), (0.3,)]
+    assert rows(monthly_usage(spark, source), "share_of_year") == [(None,), (None,)]
+    for files_per_batch in (1, 3):
+        windows = stream_rolling_30d(spark, source, files_per_batch=files_per_batch)
+        assert rows(windows.select("credits").distinct()) == [(-0.3,), (-0.1,), (0,), (0.1,), (0.3,)]

@@ -4,11 +4,9 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from revpulse.jobs import JOBS
 from revpulse.sources.releases import current_release
@@ -16,9 +14,8 @@ from revpulse.sources.stored import read_stored
 from revpulse.streaming.alerts import stream_interventions, stream_overage_alerts
 from revpulse.streaming.usage_tables import stream_daily_usage, stream_late_logs
 from tests.comparison import assert_matches_statement, rows
-from tests.datasets import ANCHOR, account, awkward_rows, contract, day, log, write_file
-
-USAGE = "daily_usage_logs"
+from tests.datasets import ANCHOR, account, awkward_rows, contract, day, log
+from tests.feeds import USAGE, crash_after_the_batch, deliver
 
 # Each stream, its feed, and how many tables a micro-batch writes to.
 STREAMS = [
@@ -34,26 +31,6 @@ STREAMS = [
 ]
 
 
-def deliver(source, name, arriving):
-    folder = Path(source, f"{name}.parquet")
-    write_file(folder / "_arriving", name, arriving)
-    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-
-def crash_after_the_batch():
-    """Let a micro-batch finish its writes, then fail before Spark records it as done."""
-    register = DataStreamWriter.foreachBatch
-
-    def crashing(writer, on_batch):
-        def then_crash(batch, batch_id):
-            on_batch(batch, batch_id)
-            raise RuntimeError("simulated crash")
-
-        return register(writer, then_crash)
-
-    return patch.object(DataStreamWriter, "foreachBatch", crashing)
-
-
 @pytest.fixture
 def one_account(make_tables):
     contracts = [contract("C", "A", "2026-01-01", ANCHOR, credits=100)]
