@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,11 +39,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among those matching a glob pattern, without fetching all the others."""
+def matches_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern in descending order, each fetched only when it is asked for."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    matches = system.globStatus(location) or []
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

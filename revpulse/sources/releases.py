@@ -3,9 +3,13 @@
 A run writes into a fresh ``<path>/version=<n>`` and then creates the small file ``<path>/_published/<n>``.
 Readers follow the highest such file, so a run that fails leaves the previous output in force and a run
 that succeeds replaces it at once. Nothing is overwritten or removed. A path has one writer at a time.
+
+Releases of several outputs can be tied to one commit. Readers pass over them until that has its own small file.
 """
 
 import json
+import posixpath
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -39,38 +43,61 @@ class Release:
         return f"{self.path}/{VERSION}={self.number}"
 
 
-def find_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Release | None:
-    """The release in force, if any has been published.
+def find_release(
+    spark: SparkSession, path: str, last_seen: Release | None = None, commit: str | None = None
+) -> Release | None:
+    """The release in force, if any has been published. The run that holds a ``commit`` also sees those made with it.
 
     The releases are not listed if nobody has begun a version after ``last_seen``.
     """
     if last_seen and not files.exists(spark, Release(path, last_seen.number + 1).folder):
         return last_seen
-    newest = files.last_match(spark, f"{path}/_published/*[0-9]")
-    if newest is None:
-        return None
-    return Release(path, int(newest), json.loads(files.read_text(spark, f"{path}/_published/{newest}")))
+    for name in files.matches_from_last(spark, f"{path}/_published/*[0-9]"):
+        notes = json.loads(files.read_text(spark, f"{path}/_published/{name}"))
+        awaited = notes.get("commit")
+        if awaited in (None, commit) or files.exists(spark, _commit_marker(parent_of(path), awaited)):
+            return Release(path, int(name), notes)
+    return None
 
 
-def current_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Release:
+def current_release(
+    spark: SparkSession, path: str, last_seen: Release | None = None, commit: str | None = None
+) -> Release:
     """The release in force; an error if there is none."""
-    release = find_release(spark, path, last_seen)
+    release = find_release(spark, path, last_seen, commit)
     if release is None:
         raise MissingInputError(f"nothing has been published at {path}")
     return release
 
 
 @contextmanager
-def new_release(spark: SparkSession, path: str, last_seen: Release | None = None) -> Iterator[Release]:
+def new_release(
+    spark: SparkSession, path: str, last_seen: Release | None = None, commit: str | None = None
+) -> Iterator[Release]:
     """A fresh version to write into. It is published if the block ends without an error."""
-    previous = find_release(spark, path, last_seen)
+    previous = find_release(spark, path, last_seen, commit)
     # Folders that failed runs have left behind are skipped.
     candidates = (Release(path, number) for number in count(previous.number + 1 if previous else 1))
     release = next(candidate for candidate in candidates if not files.exists(spark, candidate.folder))
+    if commit:
+        release.notes["commit"] = commit
     yield release
     files.write_text(spark, f"{path}/_published/{release.number:010}", json.dumps(release.notes))
 
 
+@contextmanager
+def new_commit(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A commit for outputs directly inside a folder. Their releases made with it come into force as the block ends."""
+    commit = uuid.uuid4().hex
+    yield commit
+    files.write_text(spark, _commit_marker(folder, commit), "")
+
+
+def parent_of(path: str) -> str:
+    """The folder that holds an output."""
+    return posixpath.dirname(str(path).rstrip("/")) or "."
+
+
 def publish(
     spark: SparkSession, path: str, frames: Mapping[str, DataFrame], file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
@@ -93,3 +120,7 @@ def publish_to_catalog(frame: DataFrame, path: str, name: str) -> None:
     location = files.qualified(spark, f"{current_release(spark, path).folder}/{ROWS}").replace("`", "``")
     view = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+
+
+def _commit_marker(folder: str, commit: str) -> str:
+    return f"{folder}/_published/commits/{commit}"

@@ -4,7 +4,8 @@ Every write is one release (see :mod:`revpulse.sources.releases`) that holds onl
 notes list the versions that make up each partition, and a keyed table is read as the newest row per key.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revpulse.sources import files
-from revpulse.sources.releases import VERSION, Release, current_release, find_release, new_release
+from revpulse.sources.releases import (
+    VERSION,
+    Release,
+    current_release,
+    find_release,
+    new_commit,
+    new_release,
+    parent_of,
+)
 
 # Once a partition consists of more versions than this, its newest ones are merged.
 MAX_VERSIONS_PER_PARTITION = 12
@@ -21,8 +30,10 @@ MAX_VERSIONS_PER_PARTITION = 12
 # Per partition folder ("" in a table without partitions), versions that hold its rows, oldest first.
 Contents = dict[str, list[int]]
 
+# Marks the rows of a keyed table that remove their key. Readers never see the column.
+DELETED = "_deleted"
+
 _MERGE_RATIO = 2
-_DELETED = "_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,6 +46,7 @@ class StoredTable:
     key: Sequence[str] = ()
     partition: str | None = None
     _last_seen: Release | None = field(default=None, init=False, repr=False, compare=False)
+    _commit: str | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -42,6 +54,24 @@ class StoredTable:
         notes = current_release(spark, path).notes
         return cls(spark, path, tuple(notes["key"]), notes["partition"])
 
+    @staticmethod
+    @contextmanager
+    def together(*tables: "StoredTable") -> Iterator[None]:
+        """Let all that the block writes to these tables, which lie in one folder, appear at once or not at all."""
+        (folder,) = {parent_of(table.path) for table in tables}
+        try:
+            with new_commit(tables[0].spark, folder) as commit:
+                for table in tables:
+                    table._commit = commit
+                yield
+        except BaseException:
+            for table in tables:
+                table._last_seen = None
+            raise
+        finally:
+            for table in tables:
+                table._commit = None
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._notes())
@@ -66,7 +96,7 @@ class StoredTable:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones. Later writes do not change the frame."""
         rows = self._read(self._contents(partitions))
-        return rows.where(~F.col(_DELETED)).drop(_DELETED) if self.key else rows
+        return rows.where(~F.col(DELETED)).drop(DELETED) if self.key else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace all of it."""
@@ -95,9 +125,9 @@ class StoredTable:
         merged = {name: self._worth_merging(name, numbers) for name, numbers in crowded.items()}
         rows = self._read(merged)
         if self.key and merged == crowded:
-            rows = rows.where(~F.col(_DELETED))
+            rows = rows.where(~F.col(DELETED))
         rows = rows.hint("rebalance", *([self.partition] if self.partition else []))
-        self._write(rows, superseded=merged, delete_when=F.col(_DELETED))
+        self._write(rows, superseded=merged, delete_when=F.col(DELETED))
 
     def _worth_merging(self, name: str, numbers: list[int]) -> list[int]:
         """The versions from the oldest that is not far larger than all after it, so a large one is seldom rewritten."""
@@ -113,12 +143,12 @@ class StoredTable:
         batch_id: int | None = None,
     ) -> None:
         if self.key:
-            rows = rows.withColumn(_DELETED, F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
+            rows = rows.withColumn(DELETED, F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
         previous, contents = self._notes(), {}
         for name, numbers in self._contents().items():
             if kept := [number for number in numbers if number not in (superseded or {}).get(name, ())]:
                 contents[name] = kept
-        with new_release(self.spark, self.path, self._last_seen) as release:
+        with new_release(self.spark, self.path, self._last_seen, self._commit) as release:
             rows.write.parquet(release.folder, partitionBy=self.partition)
             for name in self._written_partitions(release, rows.schema, adding=bool(contents)):
                 contents.setdefault(name, []).append(release.number)
@@ -133,7 +163,8 @@ class StoredTable:
 
     def _read(self, contents: Contents) -> DataFrame:
         """The rows of those versions; for a keyed table the newest row per key, be it a deletion."""
-        schema = StructType.fromJson(current_release(self.spark, self.path, self._last_seen).notes["schema"])
+        release = current_release(self.spark, self.path, self._last_seen, self._commit)
+        schema = StructType.fromJson(release.notes["schema"])
         oldest = [self._folder(name, numbers[0]) for name, numbers in contents.items()]
         later = [self._folder(name, number) for name, numbers in contents.items() for number in numbers[1:]]
         if self.key and later:
@@ -170,7 +201,7 @@ class StoredTable:
         return {name: contents[name] for name in wanted if name in contents}
 
     def _notes(self) -> dict:
-        self._last_seen = find_release(self.spark, self.path, self._last_seen)
+        self._last_seen = find_release(self.spark, self.path, self._last_seen, self._commit)
         return self._last_seen.notes if self._last_seen else {}
 
 

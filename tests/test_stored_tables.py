@@ -58,6 +58,20 @@ def test_of_two_overlapping_runs_only_the_first_to_finish_is_published(spark, ou
     assert current_release(spark, output).notes == {"run": "faster"}
 
 
+def test_tables_that_change_together_show_nothing_before_the_end(spark, frame, output):
+    first, second = tables = StoredTable(spark, f"{output}/first"), StoredTable(spark, f"{output}/second")
+    first.append(frame(("a", JANUARY, 1)))
+    with pytest.raises(RuntimeError, match="simulated crash"), StoredTable.together(*tables):
+        first.append(frame(("b", JANUARY, 2)))
+        second.replace(first.read())
+        assert (second.read().count(), read_stored(spark, first.path).count()) == (2, 1)
+        raise RuntimeError("simulated crash")
+    assert (first.read().count(), second.exists()) == (1, False)
+    with StoredTable.together(*tables):
+        second.replace(first.read())
+    assert [rows(read_stored(spark, table.path), "id") for table in tables] == [[("a",)], [("a",)]]
+
+
 def test_replacing_partitions_leaves_the_others(spark, frame, output):
     table = StoredTable(spark, output, partition="month")
     table.replace(frame(("a", JANUARY, 1), ("b", FEBRUARY, 2), ("c", None, 3)))
@@ -97,7 +111,7 @@ def test_fifty_appends_leave_few_versions_and_list_no_releases(spark, output, mo
     table.append(spark.range(-200_000, 0, numPartitions=1))
     history = table.read().inputFiles()
     with monkeypatch.context() as patched:
-        patched.setattr(files, "last_match", lambda *_: pytest.fail("the releases were listed"))
+        patched.setattr(files, "matches_from_last", lambda *_: pytest.fail("the releases were listed"))
         for batch_id in range(50):
             table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
     live = read_stored(spark, output)
