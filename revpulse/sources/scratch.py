@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.errors import ConfigurationError
+from revpulse.session import changed_settings
 from revpulse.sources.sizes import is_small
 
 _SETTING = "spark.checkpoint.dir"
@@ -43,13 +44,8 @@ def materialize(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
     shared_folder(frame.sparkSession)
     if not release_shuffles:
         return frame.checkpoint()
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with changed_settings(frame.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         releasing = frame.select("*")  # a frame reads the setting when it is made
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return releasing.checkpoint()
 
 
