@@ -1,5 +1,7 @@
 """Business rules: activation status, anomaly routing and health colors."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,3 +119,8 @@ def color_for_usage(monthly_ratio: ColumnOrName) -> Column:
 def normalized_rep_id(rep_id: ColumnOrName) -> Column:
     """``CSM_001`` as ``CSM-001``."""
     return F.translate(rep_id, "_", "-")
+
+
+def loose_spelling(account_id: ColumnOrName) -> Column:
+    """An id without outer spaces and ASCII letter case, the usual slips in a meter's configuration."""
+    return F.translate(F.trim(account_id), string.ascii_uppercase, string.ascii_lowercase)

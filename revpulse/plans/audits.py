@@ -1,7 +1,6 @@
 """Audits of a delivered data set: what it lacks, what does not match and which anomalies it holds."""
 
 import logging
-import string
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import DateType
 from revpulse.functions.amounts import array_total, credit_total, dollar_total, percent, ratio, two_decimals
 from revpulse.functions.basics import first_match, or_else
 from revpulse.functions.dates import covers
-from revpulse.functions.rules import always_over, burned_in_january, normalized_rep_id
+from revpulse.functions.rules import always_over, burned_in_january, loose_spelling, normalized_rep_id
 from revpulse.operators import checks
 from revpulse.operators.contracts import primary_credits
 from revpulse.operators.frames import stack, tally_by_account
@@ -93,7 +92,7 @@ def audit_orphan_ids(spark: SparkSession, source: Source) -> DataFrame:
     The guess ignores outer spaces and ASCII letter case, the usual slips in a meter's configuration.
     """
     tables = open_tables(spark, source)
-    spelling = F.translate(F.trim("account_id"), string.ascii_uppercase, string.ascii_lowercase).alias("spelling")
+    spelling = loose_spelling("account_id").alias("spelling")
     guesses = tables.accounts.groupBy(spelling).agg(F.min("account_id").alias("likely_account_id"))
     ids = tables.usage.groupBy("account_id").agg(
         F.count("*").alias("logs"),

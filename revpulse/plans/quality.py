@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from revpulse.errors import DataQualityError
 from revpulse.functions.amounts import credit_total
@@ -19,12 +18,10 @@ from revpulse.operators import checks
 from revpulse.operators.frames import stack, tally_by_account
 from revpulse.operators.ranking import sorted_rows
 from revpulse.operators.usage import dated
+from revpulse.plans.quarantine import split_usage
 from revpulse.policy import ANCHOR
-from revpulse.sources.formats import read_files
-from revpulse.sources.releases import current_release, new_release
-from revpulse.sources.schemas import SCHEMAS
 from revpulse.sources.scratch import materialize, output_folder, reusable
-from revpulse.sources.tables import Source, open_tables
+from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.vocabulary import COLORS, COMMIT, CREDITS, REGIONS, SEGMENTS
 
 log = logging.getLogger(__name__)
@@ -46,10 +43,7 @@ OFFENDERS = {
 
 def dq_orphaned_usage(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
     """Assert that every usage log belongs to an account; list those that do not, by id and date."""
-    tables = open_tables(spark, source)
-    rows = checks.orphaned_usage(tables.usage, tables.accounts)
-    rows = rows.select("log_id", F.col("account_id").alias("unknown_account_id"), "date", CREDITS)
-    order = ["unknown_account_id", "date", "log_id"]
+    rows, order = orphaned_logs(open_tables(spark, source)), ["unknown_account_id", "date", "log_id"]
     return _assert_empty("orphaned_usage", rows, order, strict, blamed="unknown_account_id")
 
 
@@ -58,9 +52,7 @@ def dq_rogue_usage(spark: SparkSession, source: Source, *, strict: bool = False)
 
     Logs of unknown accounts are left to :func:`dq_orphaned_usage`, so the two fail independently.
     """
-    tables = open_tables(spark, source)
-    rows = checks.rogue_usage(tables.usage, tables.accounts, tables.contracts)
-    rows = rows.select("log_id", "account_id", F.col("date").alias("usage_date"), CREDITS, "latest_contract_end_date")
+    rows = rogue_logs(open_tables(spark, source))
     return _assert_empty("rogue_out_of_contract_usage", rows, ["account_id", "usage_date", "log_id"], strict)
 
 
@@ -73,11 +65,26 @@ def dq_shelfware(
     strict: bool = False,
 ) -> DataFrame:
     """Assert that no account with a large live contract is entirely unused; list them, largest first."""
-    tables = open_tables(spark, source)
+    rows = shelfware_accounts(open_tables(spark, source), anchor, min_commit)
+    return _assert_empty("shelfware_zero_usage", rows, [F.desc("total_active_commit_dollars"), "account_id"], strict)
+
+
+def orphaned_logs(tables: Tables) -> DataFrame:
+    """The offenders of :func:`dq_orphaned_usage`."""
+    rows = checks.orphaned_usage(tables.usage, tables.accounts)
+    return rows.select("log_id", F.col("account_id").alias("unknown_account_id"), "date", CREDITS)
+
+
+def rogue_logs(tables: Tables) -> DataFrame:
+    """The offenders of :func:`dq_rogue_usage`."""
+    rows = checks.rogue_usage(tables.usage, tables.accounts, tables.contracts)
+    return rows.select("log_id", "account_id", F.col("date").alias("usage_date"), CREDITS, "latest_contract_end_date")
+
+
+def shelfware_accounts(tables: Tables, anchor: date, min_commit: float) -> DataFrame:
+    """The offenders of :func:`dq_shelfware`."""
     rows = checks.unused_large_accounts(tables.accounts, tables.contracts, tables.usage, anchor, min_commit)
-    commit = F.col("total_active_commit_dollars")
-    rows = rows.select("account_id", "company_name", "active_contracts", commit)
-    return _assert_empty("shelfware_zero_usage", rows, [commit.desc(), "account_id"], strict)
+    return rows.select("account_id", "company_name", "active_contracts", "total_active_commit_dollars")
 
 
 def dq_invalid_values(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
@@ -92,7 +99,7 @@ def dq_invalid_values(spark: SparkSession, source: Source, *, strict: bool = Fal
     rows = materialize(stack(*(part.toDF(*columns) for part in parts)))
     names = [*contract_checks, "negative_usage"]
     counts = rows.agg(*(F.count_if(F.col("check_name") == name).alias(name) for name in names))
-    return _with_verdicts(rows, counts.first().asDict(), strict)
+    return with_verdicts(rows, counts.first().asDict(), strict)
 
 
 def dq_report(
@@ -131,7 +138,7 @@ def dq_report(
     }
     counts = materialize(ids.agg(*(or_else(count, 0).alias(name) for name, count in offenders.items())))
     report = counts.unpivot([], list(offenders), "check_name", "offenders")
-    return _with_verdicts(report.withColumn("passed", F.col("offenders") == 0), counts.first().asDict(), strict)
+    return with_verdicts(report.withColumn("passed", F.col("offenders") == 0), counts.first().asDict(), strict)
 
 
 def dq_keys_and_domains(spark: SparkSession, source: Source) -> DataFrame:
@@ -170,12 +177,8 @@ def quarantine_split(spark: SparkSession, source: Source, *, output: str | None
     One write makes both tables, as the folders ``side=clean`` and ``side=quarantined``, and they replace
     the earlier pair together. The result sums up what each of them holds per day.
     """
-    tables = open_tables(spark, source)
-    sided = checks.with_side(tables.usage, tables.accounts)
-    with new_release(spark, output_folder(spark, output, "usage-quarantine")) as release:
-        sided.write.partitionBy("side").parquet(release.folder)
     return (
-        read_files(spark, release.folder, sided.schema)
+        split_usage(open_tables(spark, source), output_folder(spark, output, "usage-quarantine"))
         .groupBy("side", "date")
         .agg(
             F.count("*").alias("logs"),
@@ -185,15 +188,7 @@ def quarantine_split(spark: SparkSession, source: Source, *, output: str | None
     )
 
 
-def read_quarantine(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The clean and the quarantined table that :func:`quarantine_split` last published at ``path``."""
-    schema = StructType([*SCHEMAS["daily_usage_logs"], StructField("side", StringType())])
-    both = read_files(spark, current_release(spark, path).folder, schema)
-    clean = F.col("side") == checks.CLEAN_SIDE
-    return both.where(clean).drop("side"), both.where(~clean).drop("side")
-
-
-def _with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool, detail: str = "") -> DataFrame:
+def with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool, detail: str = "") -> DataFrame:
     """Log a verdict for each check and hand back the result: inside an error if ``strict`` and one failed."""
     failures = []
     for name, count in offenders.items():
@@ -214,7 +209,7 @@ def _assert_empty(
     rows = materialize(offenders)
     count, detail = _count_and_name(rows, blamed) if blamed else (rows.count(), "")
     listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
-    return _with_verdicts(listed, {name: count}, strict, detail)
+    return with_verdicts(listed, {name: count}, strict, detail)
 
 
 def _count_and_name(rows: DataFrame, name: str) -> tuple[int, str]:

@@ -3,7 +3,7 @@
 import pytest
 
 from revpulse.errors import DataQualityError
-from revpulse.plans import quality
+from revpulse.plans import quality, quarantine
 from revpulse.sources.releases import current_release
 from revpulse.sources.tables import ParquetTables
 from tests.comparison import rows
@@ -69,7 +69,7 @@ def test_shelfware_comes_largest_first(spark, medium):
 
 def test_the_two_sides_of_the_quarantine_hold_every_log_unchanged(spark, awkward, output):
     quality.quarantine_split(spark, awkward, output=output)
-    clean, quarantined = quality.read_quarantine(spark, output)
+    clean, quarantined = quarantine.read_quarantine(spark, output)
     assert rows(clean.union(quarantined)) == rows(ParquetTables(spark, awkward).usage)
     assert rows(quarantined, "log_id") == rows(quality.dq_orphaned_usage(spark, awkward), "log_id")
     assert all(f"{current_release(spark, output).folder}/side=" in name for name in clean.inputFiles())
