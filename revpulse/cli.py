@@ -9,9 +9,8 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -21,15 +20,10 @@ from revpulse.errors import DataQualityError, RevpulseError
 from revpulse.jobs import JOBS, Job
 from revpulse.policy import ActivationPolicy
 from revpulse.session import get_session
+from revpulse.sources.catalog import NewTable, replace_tables
 from revpulse.sources.releases import ROWS, publish, publish_to_catalog
 from revpulse.sources.tables import CatalogTables, CsvTables, ParquetTables, Tables
 
-_SOURCES: dict[str, Callable[[SparkSession, str], Tables]] = {
-    "parquet": partial(ParquetTables, check_schemas=True),
-    "csv": CsvTables,
-    "catalog": CatalogTables,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
@@ -37,21 +31,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if arguments.view and not arguments.save:
         parser.error("--view needs --save")
+    if (arguments.bind_table or arguments.bind_column) and arguments.source_format != "catalog":
+        parser.error("--bind-table and --bind-column need --source-format catalog")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("revpulse").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
     try:
-        options = _job_options(job, arguments)
-        spark = get_session(arguments.master)
-        result = job(spark, _SOURCES[arguments.source_format](spark, arguments.source), **options)
-    except DataQualityError as failure:
-        _deliver(failure.result, arguments)
-        return 1
+        return _run(JOBS[arguments.job], arguments)
     except RevpulseError as error:
         print(f"{arguments.job}: {error}", file=sys.stderr)
         return 2
-    _deliver(result, arguments)
-    return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,12 +50,17 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="folder of input tables, or a database of the catalog")
-        command.add_argument("--source-format", choices=_SOURCES, default="parquet")
+        command.add_argument("--source-format", choices=("parquet", "csv", "catalog"), default="parquet")
+        for kind in ("table", "column"):
+            pairs = {"type": _named_text, "nargs": "+", "default": [], "metavar": "NAME=STORED"}
+            command.add_argument(f"--bind-{kind}", help=f"what the catalog calls an input {kind}", **pairs)
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--save", metavar="FOLDER", help="publish the result here, replacing an earlier one")
         saved_as = command.add_mutually_exclusive_group()
         saved_as.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
         saved_as.add_argument("--view", metavar="NAME", help="point this catalog view at the saved result")
+        saved_as.add_argument("--table", metavar="NAME", help="create or replace this catalog table with the result")
+        command.add_argument("--bucket-by", metavar="COLUMN", help="bucket that table, so joins need not shuffle it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if nothing is saved")
         group = command.add_argument_group("job parameters")
         for parameter in _keyword_parameters(job):
@@ -79,6 +72,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(job: Job, arguments: argparse.Namespace) -> int:
+    options = _job_options(job, arguments)
+    spark = get_session(arguments.master)
+    try:
+        result, status = job(spark, _open_source(spark, arguments), **options), 0
+    except DataQualityError as failure:
+        result, status = failure.result, 1
+    _deliver(result, arguments)
+    return status
+
+
+def _open_source(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    if arguments.source_format == "catalog":
+        return CatalogTables(spark, arguments.source, dict(arguments.bind_table), dict(arguments.bind_column))
+    if arguments.source_format == "csv":
+        return CsvTables(spark, arguments.source)
+    return ParquetTables(spark, arguments.source, check_schemas=True)
+
+
 def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.kind is each.KEYWORD_ONLY]
 
@@ -97,8 +109,13 @@ def _add_option(group: Any, name: str, kind: Any, default: Any) -> None:
     group.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **details)
 
 
+def _named_text(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _named_number(text: str) -> tuple[str, int]:
-    name, _, number = text.partition("=")
+    name, number = _named_text(text)
     return name, int(number)
 
 
@@ -116,7 +133,9 @@ def _job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
-    if arguments.view:
+    if arguments.table:
+        replace_tables([NewTable(arguments.table, result, arguments.bucket_by)], arguments.save)
+    elif arguments.view:
         publish_to_catalog(result, arguments.save, arguments.view)
     elif arguments.save:
         publish(result.sparkSession, arguments.save, {ROWS: result}, arguments.save_format)

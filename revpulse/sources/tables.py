@@ -4,11 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from revpulse.errors import ConfigurationError, MissingInputError, SchemaMismatchError
 from revpulse.sources import files
+from revpulse.sources.catalog import quoted, quoted_part
 from revpulse.sources.csv_records import read_lines
 from revpulse.sources.formats import read_files
 from revpulse.sources.schemas import CSV_SCHEMAS, SCHEMAS
@@ -40,13 +43,21 @@ class Tables(ABC):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def refresh(self) -> None:
+        """Open each table anew when it is next asked for, so that a long-running job sees what has changed."""
+        self._opened.clear()
+
+    def stored_name(self, name: str) -> str:
+        """What the table is called where it is kept."""
+        return name
+
     def optional(self, name: str) -> DataFrame:
         """The table, or an empty one if it is not there."""
         return self[name] if self.exists(name) else self.spark.createDataFrame([], self.schemas[name]).limit(0)
 
     def require(self, *names: str) -> None:
         """Raise an error that names every one of these tables that is missing."""
-        missing = [name for name in names if not self.exists(name)]
+        missing = [self.stored_name(name) for name in names if not self.exists(name)]
         if missing:
             raise MissingInputError(f"missing input in {self}: {', '.join(missing)}")
 
@@ -162,6 +173,10 @@ class CsvTables(Tables):
     def exists(self, name: str) -> bool:
         return any(map(self.paths, CSV_SCHEMAS if name == "csv_lines" else [name]))
 
+    def refresh(self) -> None:
+        super().refresh()
+        self._entries = files.list_names(self.spark, self.folder)
+
     def _open(self, name: str) -> DataFrame:
         if name == "csv_lines":
             return read_lines(self.spark, {each: self.paths(each) for each in CSV_SCHEMAS if self.exists(each)})
@@ -171,23 +186,66 @@ class CsvTables(Tables):
 
 
 class CatalogTables(Tables):
-    """Tables kept under their names in one database of the session's catalog."""
+    """Tables of the session's catalog, by default under their own names in one database.
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
+    ``tables`` gives the name that a table has in the warehouse, with a database if it lies in another. ``columns``
+    does the same for a ``column`` of every table or for one ``table.column``. Columns are read under their declared
+    types, and usage may lack ``reported_at``, as it does in CSV.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        tables: Mapping[str, str] | None = None,
+        columns: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark)
-        self.database = database
+        self.database, self.tables, self.columns = database, dict(tables or {}), dict(columns or {})
+        declared = {key for name in SCHEMAS for each in SCHEMAS[name].names for key in (each, f"{name}.{each}")}
+        if unknown := sorted(self.tables.keys() - SCHEMAS.keys() | self.columns.keys() - declared):
+            raise ConfigurationError(f"there is no input table or column to bind as {', '.join(unknown)}")
 
     def __str__(self) -> str:
         return f"database {self.database}"
 
+    def stored_name(self, name: str) -> str:
+        bound = self.tables.get(name, name)
+        return bound if "." in bound else f"{self.database}.{bound}"
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        return self.spark.catalog.tableExists(quoted(self.stored_name(name)))
+
+    def refresh(self) -> None:
+        for name in filter(self.exists, self.schemas):
+            self.spark.catalog.refreshTable(quoted(self.stored_name(name)))
+        super().refresh()
+
+    def read_with(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        """The table, as a batch or a stream, with its declared columns. Those that it lacks are an error."""
+        stored = reader.table(quoted(self.stored_name(name)))
+        found = self._stored_fields(name, stored.schema)
+        required = [each for each in self.schemas[name].names if self._stored_column(name, each) != "reported_at"]
+        if missing := [self._stored_column(name, each) for each in required if each not in found]:
+            raise SchemaMismatchError(f"{self.stored_name(name)} has no column {', '.join(missing)}")
+        types = {field.name: field.dataType for field in self.schemas[name]}
+        return stored.select(*(F.col(quoted_part(found[each].name)).cast(types[each]).alias(each) for each in found))
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}").select(*self.schemas[name].names)
+        return self.read_with(self.spark.read, name)
 
     def _stored_schema(self, name: str) -> StructType:
-        return self.spark.table(f"{self.database}.{name}").schema
+        found = self._stored_fields(name, self.spark.table(quoted(self.stored_name(name))).schema)
+        return StructType([StructField(declared, field.dataType) for declared, field in found.items()])
+
+    def _stored_column(self, name: str, column: str) -> str:
+        return self.columns.get(f"{name}.{column}", self.columns.get(column, column))
+
+    def _stored_fields(self, name: str, stored: StructType) -> dict[str, StructField]:
+        """The field behind each declared column that has one. Catalogs ignore letter case."""
+        fields = {field.name.lower(): field for field in stored}
+        wanted = {column: self._stored_column(name, column).lower() for column in self.schemas[name].names}
+        return {column: fields[bound] for column, bound in wanted.items() if bound in fields}
 
 
 class FrameTables(Tables):
@@ -213,3 +271,13 @@ Source = Tables | str | PathLike
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables behind a job's ``source`` argument: a folder of Parquet tables, or any ``Tables``."""
     return source if isinstance(source, Tables) else ParquetTables(spark, source)
+
+
+def open_csv_folder(spark: SparkSession, source: Source) -> CsvTables:
+    """The CSV files behind a ``source`` that must be an existing folder."""
+    tables = open_tables(spark, source)
+    if not isinstance(tables, ParquetTables | CsvTables):
+        raise ConfigurationError(f"CSV files are read from a folder, not from {tables}")
+    if not files.exists(spark, tables.folder):
+        raise MissingInputError(f"there is no folder {tables.folder}")
+    return tables if isinstance(tables, CsvTables) else CsvTables(spark, tables.folder)
