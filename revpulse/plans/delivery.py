@@ -17,8 +17,8 @@ from revpulse.sources.csv_records import KEY_FIELDS, accepted, last_per_key, rej
 from revpulse.sources.formats import side_by_side
 from revpulse.sources.schemas import CSV_SCHEMAS
 from revpulse.sources.scratch import materialize, output_folder
-from revpulse.sources.stored import StoredTable, store
-from revpulse.sources.tables import FrameTables, Source, Tables, open_tables
+from revpulse.sources.stored import StoredTable
+from revpulse.sources.tables import FrameTables, ParquetTables, Source, Tables, open_csv_folder, open_tables
 from revpulse.vocabulary import ABSENT, COMMIT, CREDITS
 
 # The default day of the republished snapshot: two weeks after the year's close.
@@ -39,28 +39,38 @@ def apply_csv_delivery(
 ) -> DataFrame:
     """Merge a CSV delivery into stored copies of the five tables, check them and republish the account snapshot.
 
-    ``delivery`` holds the table ``csv_lines``, by default that of the source. The first run starts
-    ``<output>/<table>`` as a copy of the source's. Only records that change a table are written, so a delivery can be
-    applied twice, and a stopped run is completed by running it again. Failed assertions are logged and stop nothing.
-    Unfit lines go to ``<output>/rejected_lines``, and ``<output>/snapshot`` is replaced last.
+    ``delivery`` is a folder of CSV files or holds the table ``csv_lines``, by default that of the source. The first
+    run starts ``<output>/<table>`` as a copy of the source's. Only records that change a table are written, so a
+    delivery can be applied twice. Failed assertions are logged and stop nothing. The five tables, the unfit lines in
+    ``<output>/rejected_lines`` and ``<output>/snapshot`` change together, so a stopped run leaves all as they were.
 
     The result shows each account's status over the source's tables and over the merged ones.
     """
     tables = open_tables(spark, source)
     tables.require(*CSV_SCHEMAS)
     folder = output_folder(spark, output, "csv-delivery")
-    records = stage_records(open_tables(spark, delivery or source)["csv_lines"], *CSV_SCHEMAS)
+    records = stage_records(_delivered_lines(spark, delivery or source), *CSV_SCHEMAS)
     keys = {name: [KEY_FIELDS[name]] for name in _KEYED}
     copies = {name: StoredTable(spark, f"{folder}/{name}", keys.get(name, ())) for name in CSV_SCHEMAS}
-    merges = [partial(_merge, copy, tables[name], records, name) for name, copy in copies.items()]
-    side_by_side(spark, [*merges, partial(store, rejected(records), f"{folder}/rejected_lines")])
+    unfit, published = StoredTable(spark, f"{folder}/rejected_lines"), StoredTable(spark, f"{folder}/snapshot")
 
-    merged = FrameTables(spark, **{name: copy.read() for name, copy in copies.items()})
-    side_by_side(spark, [partial(assertion, spark, merged) for assertion in (dq_orphaned_usage, dq_invalid_values)])
-    after = store(account_snapshot(merged, anchor, policy), f"{folder}/snapshot")
+    with StoredTable.together(*copies.values(), unfit, published):
+        merges = [partial(_merge, copy, tables[name], records, name) for name, copy in copies.items()]
+        side_by_side(spark, [*merges, partial(unfit.replace, rejected(records))])
+        merged = FrameTables(spark, **{name: copy.read() for name, copy in copies.items()})
+        side_by_side(spark, [partial(assertion, spark, merged) for assertion in (dq_orphaned_usage, dq_invalid_values)])
+        published.replace(account_snapshot(merged, anchor, policy))
+    after = published.read()
     return _compared(tables, merged, snapshot(tables.accounts, tables.contracts, tables.usage, [anchor], policy), after)
 
 
+def _delivered_lines(spark: SparkSession, delivery: Source) -> DataFrame:
+    tables = open_tables(spark, delivery)
+    if isinstance(tables, ParquetTables) and not tables.exists("csv_lines"):
+        tables = open_csv_folder(spark, tables)
+    return tables["csv_lines"]
+
+
 def _merge(table: StoredTable, original: DataFrame, records: DataFrame, name: str) -> None:
     if not table.exists():
         table.replace(original)

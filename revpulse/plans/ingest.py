@@ -6,20 +6,32 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
 
 from revpulse.errors import MissingInputError
-from revpulse.functions.basics import first_match, or_else
+from revpulse.functions.basics import first_match, mapped, or_else
 from revpulse.operators.changes import ledger_updates, opening_ledger, standing
-from revpulse.operators.frames import stack
-from revpulse.operators.joins import not_yet_stored
+from revpulse.operators.history import not_yet_stored
 from revpulse.operators.profiles import column_profiles
-from revpulse.sources.csv_records import ORIGIN, REASONS, accepted, last_per_key, rejected, stage_records
-from revpulse.sources.releases import publish
+from revpulse.sources import files
+from revpulse.sources.csv_records import (
+    ORIGIN,
+    REASONS,
+    is_record,
+    last_per_key,
+    parse_every_line,
+    rejected,
+    stage_records,
+)
+from revpulse.sources.formats import read_files
+from revpulse.sources.releases import current_release, new_release, publish
 from revpulse.sources.schemas import CONTRACT_COLUMNS, CSV_SCHEMAS, LOG_COLUMNS
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable, store
-from revpulse.sources.tables import Source, open_tables
+from revpulse.sources.tables import FrameTables, Source, open_tables
+
+# What becomes of a line in a load. Headers and blank lines are skipped.
+_LOADED, _REJECTED, _SKIPPED = "loaded", "rejected", "skipped"
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +41,31 @@ def load_csv_exports(
 ) -> DataFrame:
     """Load raw CSV lines into five typed tables, and set unfit lines aside with their reason.
 
-    The tables and ``rejected_lines`` replace the previous load together. A data set without any file is
-    logged by name, or stops the load if ``require_all`` is set. The result accounts for every file: its
-    lines by outcome, and control totals of the records as they were stored.
+    One pass parses every line once and writes it to the folder of its data set and outcome, and all of them replace
+    the previous load together; :func:`read_load` opens them. A data set without any file is logged by name, or stops
+    the load if ``require_all`` is set. The result accounts for every file: its lines by outcome, and control totals
+    of the records as they were stored.
     """
-    lines = open_tables(spark, source)["csv_lines"].where(F.col("dataset").isin(*CSV_SCHEMAS))
-    delivered_files = materialize(lines.select("dataset", "file_name").distinct())
-    _report_missing_datasets(delivered_files, require_all)
-    records = stage_records(lines, *CSV_SCHEMAS)
-    outputs = {dataset: accepted(records, dataset).drop("line_id") for dataset in CSV_SCHEMAS}
-    outputs["rejected_lines"] = rejected(records)
-    written = publish(spark, output_folder(spark, output, "csv-load"), outputs)
-    loaded = (_record_controls(written[dataset], dataset) for dataset in CSV_SCHEMAS)
-    outcomes = stack(delivered_files, written["rejected_lines"].select("dataset", "file_name", "reason"), *loaded)
-    return outcomes.groupBy("dataset", "file_name").agg(
-        F.count("null_fields").alias("loaded"),
-        *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
-        *(or_else(F.sum(name), 0).alias(name) for name in ("null_fields", "text_chars", "amount")),
-        F.max("last_date").alias("last_date"),
-    )
+    unfit = F.col("reason").isNotNull()
+    outcome = first_match([(~is_record(), _SKIPPED), (unfit, _REJECTED)], _LOADED)
+    lines = parse_every_line(open_tables(spark, source)["csv_lines"], *CSV_SCHEMAS).drop("line_id")
+    lines = lines.withColumns({"outcome": outcome, "line_text": F.when(unfit, F.col("line_text"))})
+    with new_release(spark, output_folder(spark, output, "csv-load")) as release:
+        lines.write.partitionBy("dataset", "outcome").parquet(release.folder)
+        _report_missing_datasets(files.list_names(spark, release.folder), require_all)
+        release.notes["schema"] = lines.schema.jsonValue()
+    return read_files(spark, release.folder, lines.schema).groupBy("dataset", "file_name").agg(*_control_totals())
+
+
+def read_load(spark: SparkSession, path: str) -> FrameTables:
+    """The five tables and the ``rejected_lines`` that :func:`load_csv_exports` last published, as a job's source."""
+    release = current_release(spark, path)
+    lines = read_files(spark, release.folder, StructType.fromJson(release.notes["schema"]))
+    loaded = lines.where(F.col("outcome") == _LOADED)
+    tables = {
+        name: loaded.where(F.col("dataset") == name).select(*schema.names) for name, schema in CSV_SCHEMAS.items()
+    }
+    return FrameTables(spark, **tables, rejected_lines=rejected(lines.where(F.col("outcome") == _REJECTED)))
 
 
 def export_source_csv(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -108,27 +126,31 @@ def merge_contract_changes(spark: SparkSession, source: Source, *, output: str |
     )
 
 
-def _report_missing_datasets(delivered_files: DataFrame, require_all: bool) -> None:
-    files_of = delivered_files.agg(*(F.count_if(F.col("dataset") == name).alias(name) for name in CSV_SCHEMAS)).first()
-    missing = ", ".join(name for name in CSV_SCHEMAS if not files_of[name])
+def _report_missing_datasets(written_folders: list[str], require_all: bool) -> None:
+    missing = ", ".join(name for name in CSV_SCHEMAS if f"dataset={name}" not in written_folders)
     if missing and require_all:
         raise MissingInputError(f"no CSV file was delivered for: {missing}")
     if missing:
         log.warning("no CSV file was delivered for: %s", missing)
 
 
-def _record_controls(records: DataFrame, dataset: str) -> DataFrame:
-    """What each loaded record adds to its file's control totals."""
-    schema = CSV_SCHEMAS[dataset]
+def _control_totals() -> list[Column]:
+    """Aggregates over a file's stored lines, in which the columns of the other data sets are null."""
+    types = {field.name: field.dataType for schema in CSV_SCHEMAS.values() for field in schema}
+    loaded, set_aside = F.col("outcome") == _LOADED, F.col("outcome") == _REJECTED
 
-    def of_type(data_type: DataType) -> list[Column]:
-        return [F.col(field.name) for field in schema if field.dataType == data_type]
+    def of_type(data_type: DataType) -> list[str]:
+        return [name for name in types if types[name] == data_type]
 
+    width = mapped("dataset", {name: len(schema) for name, schema in CSV_SCHEMAS.items()})
     controls = {
-        "dataset": F.lit(dataset),
-        "null_fields": reduce(add, (F.isnull(name).cast("int") for name in schema.names)),
+        "null_fields": width - reduce(add, (F.isnotnull(name).cast("int") for name in types)),
         "text_chars": F.length(F.concat_ws("", *of_type(StringType()))),
-        "amount": F.coalesce(*of_type(DoubleType()), F.lit(0.0)),
-        "last_date": F.array_max(F.array(*of_type(DateType()), F.lit(None).cast("date"))),
+        "amount": F.coalesce(*of_type(DoubleType())),
     }
-    return records.withColumns(controls).select("file_name", *controls)
+    return [
+        F.count_if(loaded).alias("loaded"),
+        *(F.count_if(set_aside & (F.col("reason") == reason)).alias(reason) for reason in REASONS),
+        *(or_else(F.sum(F.when(loaded, value)), 0).alias(name) for name, value in controls.items()),
+        F.max(F.when(loaded, F.greatest(*of_type(DateType())))).alias("last_date"),
+    ]

@@ -1,21 +1,39 @@
 """Daily usage, kept from CSV files that are dropped into a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revpulse.functions.amounts import credit_total, exact
+from revpulse.functions.amounts import exact
+from revpulse.functions.basics import or_else
 from revpulse.operators.frames import stack
-from revpulse.operators.joins import rows_with_keys
+from revpulse.operators.history import stored_matches
 from revpulse.operators.usage import dated
-from revpulse.sources.csv_records import ORIGIN, last_per_key, number_lines, parse_lines, rejected
+from revpulse.sources.csv_records import (
+    ORIGIN,
+    accepted,
+    list_versions,
+    number_lines,
+    parse_lines,
+    placed_lines,
+    rejected,
+)
 from revpulse.sources.scratch import cached, materialize, output_folder
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import Source
-from revpulse.streaming.feeds import read_dropped_lines, run_stream
+from revpulse.sources.tables import Source, open_csv_folder
+from revpulse.streaming.feeds import feed_reader, repeat, run_stream
 from revpulse.streaming.totals import add_to_totals, monthly_table, with_month
 from revpulse.vocabulary import CREDITS
 
+# Figures from this size on could overflow an exact total. They are added up apart, as doubles.
+OUTSIZED_CREDITS = 1e18
+
 _DATASET = "daily_usage_logs"
+_RECORD = (*ORIGIN, "account_id", "date", CREDITS)
+_FILES_PER_SWEEP = 1000
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def stream_csv_usage_drops(
@@ -30,35 +48,95 @@ def stream_csv_usage_drops(
     """Keep the logs and credits per account id and day current from a drop folder of headered usage CSV files.
 
     Every file under ``source`` whose name fits ``pattern`` is read. A log counts once, by its last record in the
-    order of file paths and lines, whichever arrived first; a re-export takes the earlier figure back. The totals are
-    ``<output>/days``. Unfit lines never stop the stream; they go to ``<output>/rejected_lines``.
+    order of file paths and lines, whichever arrived first; a re-export takes the earlier figure back. A file that is
+    written again under its name replaces all its earlier records, while removing a file changes nothing.
+
+    The totals are ``<output>/days``. Unfit lines never stop the stream; they go to ``<output>/rejected_lines``. Nor do
+    figures of any size: the outsized ones have columns of their own, so taking one back leaves the rest exact.
+    """
+    drops, folder = open_csv_folder(spark, source).folder, output_folder(spark, output, "csv-usage-drops")
+    matching, intake = {"recursiveFileLookup": True, "pathGlobFilter": pattern}, _Intake(spark, folder)
+
+    def catch_up() -> None:
+        arriving = feed_reader(spark, files_per_batch).options(**matching).text(drops)
+        run_stream(placed_lines(arriving, _DATASET), folder, lambda lines, _: intake.take(lines))
+        # Spark's file source never looks at a path twice, so rewritten files are found by their size and time.
+        rewritten = intake.unknown(list_versions(spark, [drops], **matching))
+        for some in batched(rewritten.toLocalIterator(), files_per_batch or _FILES_PER_SWEEP):
+            paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", version.file_name) for version in some]
+            intake.take(placed_lines(spark.read.text(paths, recursiveFileLookup=True), _DATASET))
+
+    repeat(spark, catch_up, every)
+    outsized = F.when(F.col("outsized_logs") > 0, F.col("outsized_credits")).otherwise(0.0)
+    credits = (F.col("credits").cast("double") + outsized).alias("credits")
+    return intake.days.read().where(F.col("logs") > 0).select("account_id", "date", "logs", credits)
+
+
+class _Intake:
+    """The tables behind the totals, which all change together.
+
+    ``records`` is only appended to. It holds each file's last record of a log with ``sign`` 1, and the same row with
+    -1 once a new version of the file has withdrawn it.
     """
-    folder = output_folder(spark, output, "csv-usage-drops")
-    days = monthly_table(spark, f"{folder}/days", key=["account_id", "date"])
-    winners = StoredTable(spark, f"{folder}/logs", key=["log_id"])
-    unfit = StoredTable(spark, f"{folder}/rejected_lines")
-
-    def on_batch(lines: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(number_lines(lines), _DATASET)) as records:
-            unfit.append(rejected(records), batch_id)
-            arrivals = materialize(last_per_key(records, _DATASET).drop("line_id"))
-        updates = materialize(_outranking(arrivals, winners.read() if winners.exists() else arrivals.limit(0)))
-        # The difference is taken against the old winners, so they must be the last thing to change.
-        add_to_totals(days, with_month(_difference(updates)), batch_id)
-        winners.upsert(updates.drop("replaced"))
-
-    run_stream(read_dropped_lines(spark, source, _DATASET, pattern, files_per_batch), folder, on_batch, every)
-    return days.read().where(F.col("logs") > 0).select("account_id", "date", "logs", F.col("credits").cast("double"))
-
-
-def _outranking(arrivals: DataFrame, winners: DataFrame) -> DataFrame:
-    """The arrivals that are new or come after their log's stored record, each with the one it has ``replaced``."""
-    stored = rows_with_keys(winners, arrivals, "log_id").select("log_id", F.struct("*").alias("replaced"))
-    later = F.struct(*ORIGIN) > F.struct(*(f"replaced.{name}" for name in ORIGIN))
-    return arrivals.join(stored, "log_id", "left").where(F.isnull("replaced") | later)
-
-
-def _difference(updates: DataFrame) -> DataFrame:
-    signed = stack(updates.withColumn("sign", F.lit(1)), updates.select("replaced.*", F.lit(-1).alias("sign")))
-    credits = exact(credit_total(F.col("sign") * F.col(CREDITS)))
-    return dated(signed).groupBy("account_id", "date").agg(F.sum("sign").alias("logs"), credits.alias("credits"))
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.days = monthly_table(spark, f"{folder}/days", key=["account_id", "date"])
+        self.files = StoredTable(spark, f"{folder}/files", key=["file_name"])
+        self.records = StoredTable(spark, f"{folder}/records")
+        self.unfit = StoredTable(spark, f"{folder}/rejected_lines")
+
+    def unknown(self, versions: DataFrame) -> DataFrame:
+        """Those versions of files that have not been taken in."""
+        return versions.join(self.files.read(), ["file_name", "stamp"], "left_anti")
+
+    def take(self, lines: DataFrame) -> None:
+        """Apply the versions of files that the lines come from, unless that has been done before."""
+        versions, resumed = materialize(lines.select("file_name", "stamp").distinct()), self.files.exists()
+        # These are at most the files of one batch, which Spark's driver has listed anyway.
+        met_before = versions.join(self.files.read(), "file_name").collect() if resumed else []
+        applied = [name for name, now, then in met_before if now == then]
+        rewritten = [name for name, now, then in met_before if now != then]
+        if resumed and len(applied) == versions.count():
+            return
+        parsed = parse_lines(number_lines(lines.where(~F.col("file_name").isin(applied))), _DATASET)
+        with StoredTable.together(self.days, self.files, self.records, self.unfit):
+            with cached(parsed):
+                self.unfit.append(rejected(parsed))
+                changes = materialize(stack(_last_in_each_file(parsed), *self._withdrawals(rewritten)))
+            earlier = stored_matches(self.records.read(), changes, "log_id") if resumed else changes.limit(0)
+            add_to_totals(self.days, with_month(_difference(earlier, changes)))
+            self.records.append(changes)
+            self.files.upsert(versions)
+
+    def _withdrawals(self, file_names: list[str]) -> list[DataFrame]:
+        if not file_names:
+            return []
+        of_files = self.records.read().where(F.col("file_name").isin(file_names))
+        return [of_files.groupBy("log_id", *_RECORD).agg((-F.sum("sign")).alias("sign")).where(F.col("sign") != 0)]
+
+
+def _last_in_each_file(parsed: DataFrame) -> DataFrame:
+    last = accepted(parsed, _DATASET).groupBy("log_id", "file_name").agg(F.max(F.struct(*_RECORD)).alias("record"))
+    return last.select("log_id", "record.*", F.lit(1).cast("bigint").alias("sign"))
+
+
+def _difference(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """What the changes add to each day, given all earlier records of their logs: new winners in and old ones out."""
+
+    def winner(among: str, sign: int) -> Column:
+        return F.max(F.when(F.col(among) > 0, F.struct(*_RECORD, F.lit(sign).alias("sign"))))
+
+    history = stack(earlier.withColumn("before", F.col("sign")), changes).groupBy("log_id", *_RECORD)
+    standing = history.agg(F.sum("before").alias("before"), F.sum("sign").alias("after"))
+    winners = standing.groupBy("log_id").agg(F.array(winner("before", -1), winner("after", 1)).alias("both"))
+    outsized, signed = or_else(F.abs(CREDITS) >= OUTSIZED_CREDITS, False), F.col("sign") * F.col(CREDITS)
+    return (
+        dated(winners.select(F.inline("both")))
+        .groupBy("account_id", "date")
+        .agg(
+            F.sum("sign").alias("logs"),
+            F.sum(exact(F.when(~outsized, signed))).alias("credits"),
+            or_else(F.sum(F.when(outsized, F.col("sign"))), 0).alias("outsized_logs"),
+            or_else(F.sum(F.when(outsized, signed)), 0.0).alias("outsized_credits"),
+        )
+    )

@@ -6,17 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from revpulse.plans.delivery import apply_csv_delivery
-from revpulse.sources.releases import current_release
+from revpulse.sources.releases import current_release, find_release
 from revpulse.sources.schemas import CSV_SCHEMAS, LOG_COLUMNS
 from revpulse.sources.stored import read_stored
 from revpulse.streaming.csv_drops import stream_csv_usage_drops
 from tests.comparison import rows
-from tests.datasets import ANCHOR, account, contract, day, log
+from tests.datasets import ANCHOR, account, contract, day, log, year_long_customers
+from tests.feeds import running, touch
 
 
 def drop(folder: Path, name: str, *lines: str) -> None:
     folder.mkdir(exist_ok=True)
     (folder / name).write_text("\r\n".join([",".join(LOG_COLUMNS), *lines]))
+    touch(folder / name)
 
 
 def test_a_delivery_is_merged_checked_and_can_be_repeated(spark, make_tables, output, stop_before_publishing, caplog):
@@ -38,10 +40,12 @@ def test_a_delivery_is_merged_checked_and_can_be_repeated(spark, make_tables, ou
     delivery = make_tables(csv_lines=[(line_id, *line) for line_id, line in enumerate(lines)])
 
     apply_csv_delivery(spark, source, output=output)
-    stop_before_publishing(skip=2)
-    with pytest.raises(RuntimeError, match="simulated crash"):
-        apply_csv_delivery(spark, source, delivery=delivery, output=output)
-    assert rows(read_stored(spark, f"{output}/snapshot"), "activation_status") == [("Unactivated",)]
+    for files_published in (2, 7):
+        stop_before_publishing(skip=files_published)
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            apply_csv_delivery(spark, source, delivery=delivery, output=output)
+        assert [read_stored(spark, f"{output}/{name}").count() for name in CSV_SCHEMAS] == [0, 1, 1, 1, 1]
+        assert rows(read_stored(spark, f"{output}/snapshot"), "activation_status") == [("Unactivated",)]
 
     releases = []
     for _ in range(2):
@@ -65,7 +69,7 @@ def test_a_later_file_takes_a_figure_back_whenever_it_arrives(spark, tmp_path, o
     drop(drops, "b .csv", "L1,A,2026-01-01,777", 'L9,"A,2026-01-01,1')
     drop(drops, "c.csv", "L2,,2026-01-02,5", "L3,B,2026-02-01,", "")
     drop(drops, "c.csv.bak", "L7,A,2026-01-01,1000")
-    for writes_done in (2, 0):
+    for writes_done in (4, 2, 0):
         stop_before_publishing(skip=writes_done)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             stream_csv_usage_drops(spark, drops, output=output)
@@ -80,3 +84,35 @@ def test_the_last_line_wins_when_many_tasks_read_a_dropped_file(spark, tmp_path,
     configure("spark.sql.files.maxPartitionBytes", "2000")
     drop(tmp_path, "usage.csv", *(f"L,A,2026-01-01,{number}" for number in range(900, 0, -1)))
     assert rows(stream_csv_usage_drops(spark, tmp_path), "logs", "credits") == [(1, 1)]
+
+
+def test_a_delivery_may_be_a_plain_folder_of_csv_files(spark, make_tables, tmp_path):
+    drop(tmp_path, "Daily_Usage_Logs.csv", "L,A,2026-12-31,150")
+    statuses = apply_csv_delivery(spark, make_tables(**year_long_customers("A")), delivery=str(tmp_path), anchor=ANCHOR)
+    assert rows(statuses, "status_before", "status_after") == [("Unactivated", "Activated")]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_file_exported_again_replaces_its_records_even_huge_ones(spark, tmp_path, output):
+    drops, name = tmp_path / "drops", "b [50%+].csv"
+    drop(drops, "a.csv", "L2,A,2026-01-01,0.2")
+    drop(drops, name, "L1,A,2026-01-01,10", f"L2,A,2026-01-01,{10**30}", "L3,B,2026-01-01,1")
+    (drops / "empty at first.csv").touch()
+    assert rows(stream_csv_usage_drops(spark, drops, output=output), "logs", "credits") == [(1, 1), (2, 1e30)]
+
+    drop(drops, name, "L1,A,2026-01-01,99.1", "L3,B")
+    drop(drops, "empty at first.csv", "L4,C,2026-01-01,4")
+    for _ in range(2):
+        totals = stream_csv_usage_drops(spark, drops, output=output)
+        assert rows(totals, "account_id", "logs", "credits") == [("A", 2, 99.3), ("C", 1, 4)]
+        assert current_release(spark, f"{output}/days").number == 2
+    assert rows(read_stored(spark, f"{output}/rejected_lines"), "line_text") == [("L3,B",)]
+
+
+def test_a_running_stream_notices_a_file_that_is_exported_again(spark, tmp_path, output):
+    drops = tmp_path / "drops"
+    drop(drops, "usage.csv", "L,A,2026-01-01,10")
+    with running(spark, lambda: stream_csv_usage_drops(spark, drops, output=output, every="1 second")) as wait_until:
+        wait_until(lambda: find_release(spark, f"{output}/days"))
+        drop(drops, "usage.csv", "L,A,2026-01-01,99")
+        wait_until(lambda: rows(read_stored(spark, f"{output}/days"), "logs", "credits") == [(1, 99)])

@@ -13,7 +13,7 @@ from revpulse.errors import ConfigurationError, MissingInputError, SchemaMismatc
 from revpulse.plans.audits import dataset_audit
 from revpulse.plans.contracts import merge_contract_islands
 from revpulse.plans.dashboard import snapshot_master
-from revpulse.plans.ingest import export_source_csv, load_csv_exports
+from revpulse.plans.ingest import export_source_csv, load_csv_exports, read_load
 from revpulse.plans.triage import triage_table
 from revpulse.plans.validated_run import validated_scorecard_run
 from revpulse.sources.csv_records import parse_lines
@@ -141,10 +141,11 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 def test_a_load_writes_typed_tables_and_rejected_lines(spark, small, output):
     summary = load_csv_exports(spark, small, output=output).collect()
-    folder = current_release(spark, output).folder
+    loaded = read_load(spark, output)
     for name, schema in CSV_SCHEMAS.items():
-        assert spark.read.parquet(f"{folder}/{name}").drop("file_name", "line_no").schema == schema
-    rejected = spark.read.parquet(f"{folder}/rejected_lines")
+        assert loaded[name].schema == schema
+        assert loaded[name].count() == sum(row.loaded for row in summary if row.dataset == name)
+    rejected = loaded["rejected_lines"]
     assert rejected.columns == ["dataset", "file_name", "line_no", "reason", "line_text"]
     assert rejected.count() == sum(row.bad_shape + row.bad_value + row.no_key for row in summary) > 0
 
