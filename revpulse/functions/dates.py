@@ -10,6 +10,8 @@ from revpulse.errors import ConfigurationError
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 
+DAY_SECONDS = 86_400
+
 Day = date | Column
 
 
@@ -76,6 +78,13 @@ def has_term() -> Column:
     return F.col("account_id").isNotNull() & (F.col("start_date") <= F.col("end_date"))
 
 
+def reported_second() -> Column:
+    """When a usage log was sent, in whole seconds since 1970 whatever the session's time zone."""
+    sent = F.col("reported_at")
+    midnight = F.unix_date(sent.cast("date")).cast("bigint") * DAY_SECONDS
+    return midnight + F.hour(sent) * 3600 + F.minute(sent) * 60 + F.second(sent)
+
+
 def reporting_delay(day: Day) -> Column:
     """Calendar days from ``day`` to the day on which a usage log was sent."""
     return F.datediff(F.col("reported_at").cast("date"), F.lit(day))

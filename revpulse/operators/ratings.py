@@ -18,6 +18,14 @@ def daily_colors(ratings: DataFrame) -> DataFrame:
     return dated(ratings).groupBy("date", "account_id").agg(color.alias("health_color"))
 
 
+def colors_between(ratings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """:func:`daily_colors` for a range of days, on the first of which stands the newest rating up to it."""
+    rated = dated(ratings).where(F.col("date") <= last_day)
+    moved = rated.withColumns({"rated_on": F.col("date"), "date": F.greatest("date", F.lit(first_day))})
+    order = [-F.unix_date("rated_on"), *nulls_last("health_color")]
+    return first_per_key(moved, ["account_id", "date"], order, ["health_color"]).fillna(UNKNOWN_COLOR, "health_color")
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each account id's newest ``rated_on``, ``health_color`` and ``csm_reported_credits``; also on streams."""
     order = [-F.unix_date("date"), *nulls_last("health_color"), *nulls_last(CREDITS)]

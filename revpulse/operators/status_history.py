@@ -26,7 +26,7 @@ def status_history(tables: Tables, first_day: date, last_day: date, policy: Acti
     They hold until the account's next date; before its first it is absent. A date can come in several equal rows.
     """
     events = stack(
-        _contract_events(tables, first_day, last_day, policy),
+        contract_events(tables, first_day, last_day, policy),
         window_edges(tables.usage, first_day, last_day, policy.window_days),
     )
     to_date = by_account("date")
@@ -43,7 +43,7 @@ def status_history(tables: Tables, first_day: date, last_day: date, policy: Acti
     )
 
 
-def _contract_events(tables: Tables, first_day: date, last_day: date, policy: ActivationPolicy) -> DataFrame:
+def contract_events(tables: Tables, first_day: date, last_day: date, policy: ActivationPolicy) -> DataFrame:
     """The days on which a ``contract`` takes over an account, and those on which its grace or term is over."""
 
     def event(day: Column, taking_over: Column | None = None) -> Column:
