@@ -51,11 +51,6 @@ def rows_with_keys(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup_join(facts, wanted.select(key), [key], "left_semi")
 
 
-def not_yet_stored(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The arrivals, one per ``key``, that a much larger table lacks. Few arrivals leave it unshuffled."""
-    return arrivals.join(rows_with_keys(stored, arrivals, key).select(key).distinct(), key, "left_anti")
-
-
 def of_known_accounts(frame: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows whose account exists, for frames already reduced to a few rows per account and day."""
     return frame.join(accounts.select("account_id"), "account_id", "left_semi")

@@ -1,10 +1,11 @@
-"""Structured Streaming jobs that keep stored tables current from a feed of Parquet or CSV files.
+"""Structured Streaming jobs that keep stored tables current from a feed of files or from a catalog table.
 
-Each job works off the files that have arrived and returns its table. Started again with the same
-``output``, it continues from its checkpoint; with ``every`` it keeps running at that interval instead.
+Each job works off what has arrived and returns its table. Started again with the same ``output``, it
+continues from its checkpoint; with ``every`` it keeps running at that interval instead.
 ``files_per_batch`` bounds a micro-batch.
 
-Meters report up to weeks late and every log must count, so no job sets a watermark. State that is bounded
-by the number of accounts lives in Spark's state store. State that grows with history lives in the stored
-table itself, partitioned by month, of which a micro-batch reads only the months that it touches.
+Meters report up to weeks late and every log must count. So a watermark only ever expires state or moves a
+clock, and the rows that it would drop are diverted to a slower, exact path. State that is bounded by the
+accounts or by a horizon lives in Spark's state store. State that grows with history lives in the stored
+table itself, partitioned by month, of which a micro-batch reads only the part that it touches.
 """

@@ -9,7 +9,6 @@ from revpulse.functions.amounts import credit_total
 from revpulse.functions.dates import reported_after_close, reporting_delay
 from revpulse.operators.checks import CLEAN_SIDE, QUARANTINED_SIDE, with_side
 from revpulse.operators.frames import stack
-from revpulse.operators.joins import not_yet_stored
 from revpulse.operators.usage import daily_usage, sliding_windows
 from revpulse.sources.formats import side_by_side
 from revpulse.sources.schemas import LOG_COLUMNS
@@ -17,7 +16,8 @@ from revpulse.sources.scratch import cached, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, run_stream
-from revpulse.streaming.totals import MONTH, add_to_totals, monthly_table, months_in, with_month
+from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, run_over_new_logs
+from revpulse.streaming.totals import MONTH, add_to_totals, append_days, monthly_table, with_month
 
 
 def stream_daily_usage(
@@ -62,24 +62,24 @@ def stream_dedup_logs(
     spark: SparkSession,
     source: Source,
     *,
+    horizon_days: int = HORIZON_DAYS,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Turn the at-least-once feed into a table that holds every log once, however late a copy arrives.
 
-    Copies of a log share its date, so only the months that a micro-batch touches are searched for them.
+    Copies of logs sent within ``horizon_days`` of the newest are caught by Spark's state, without reading the table.
+    Older rows are looked up among the stored logs of their dates. ``read_batch_counts`` accounts for every row.
     """
     folder = output_folder(spark, output, "distinct-logs")
     seen = monthly_table(spark, folder)
 
-    def on_batch(logs: DataFrame, batch_id: int) -> None:
-        fresh = with_month(logs.select(*LOG_COLUMNS).distinct())
-        if seen.exists():
-            fresh = not_yet_stored(fresh, seen.read(months_in(with_month(logs))), "log_id")
-        seen.append(fresh, batch_id)
+    def on_batch(batch: NewLogs) -> None:
+        batch.record()
+        append_days(seen, batch.logs.select(*LOG_COLUMNS), batch.batch_id)
 
-    run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
+    run_over_new_logs(_usage_feed(spark, source, files_per_batch), folder, seen, on_batch, horizon_days, every)
     return seen.read().drop(MONTH)
 
 
