@@ -11,6 +11,7 @@ The benchmark travels to the documents in blocks of bounded size; no text of the
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from revpulse.errors import ConfigurationError
 from revpulse.llm.batches import map_batches, map_texts, pieces
 from revpulse.llm.expressions import let, readable
 from revpulse.llm.latent import (
+    CORPUS_TERMS,
     LONGEST_SUM,
     PASSAGE_WORDS,
     TERMS,
@@ -38,10 +41,10 @@ from revpulse.llm.ragged import as_lists, even_parts, offsets_of, owners, ranges
 from revpulse.llm.words import Characters, Runs, scramble
 from revpulse.sources.scratch import materialize
 
-# A longer item is cut into equal excerpts, each of which counts as a leak of the item.
+# A longer item is cut into equal, overlapping excerpts, each of which counts as a leak of the item.
 EXCERPT_WORDS = LONGEST_SUM
 
-# Size bound of what is collected and broadcast at once: about 1.5 KB per excerpt.
+# Size bound of what is collected and broadcast at once: about 1.5 KB per excerpt. Answers count by their length.
 EXCERPTS_PER_BLOCK = 100_000
 
 LEAKS = ArrayType(
@@ -63,12 +66,15 @@ class LeakRule:
 
     Its window, or a half of it, must reach ``min_cosine`` or share three words in a row with the excerpt. It must hold
     ``min_weight`` of the excerpt's squared idf, so that function words alone never match. The LCS with a stretch half
-    as long again as the excerpt must then cover ``min_lcs`` of it, or ``min_lcs_answered`` if the answer is near;
-    ``enough_words`` always suffice. An item with a stated answer can thus be found in looser words, and is a candidate
-    from ``min_cosine_answered`` on. Items of fewer than ``min_words`` words occur by chance and are not searched for.
+    as long again as the excerpt must then cover ``min_lcs`` of it, and either ``min_common`` words or all but one;
+    ``enough_words`` always suffice. An item with a stated answer is a candidate from ``min_cosine_answered`` on, and
+    needs only ``min_lcs_answered`` if the whole answer is near.
 
     A quotation of a part need not hold ``min_weight`` of the whole. It counts once ``enough_words`` of the excerpt
     stand in order in a stretch half as long again as they are, which scattered function words do not.
+
+    An item of fewer than ``exact_below`` words must stand word for word. It then counts if its stated answer is near,
+    or if words as frequent as its own would form it by chance less than ``max_chance`` times in the whole corpus.
     """
 
     min_cosine: float = 0.6
@@ -76,8 +82,20 @@ class LeakRule:
     min_weight: float = 0.35
     min_lcs: float = 0.65
     min_lcs_answered: float = 0.4
+    min_common: int = 7
     enough_words: int = 20
-    min_words: int = 6
+    exact_below: int = 6
+    max_chance: float = 0.001
+
+    def __post_init__(self) -> None:
+        if not 0 < self.enough_words <= EXCERPT_WORDS:
+            raise ConfigurationError(f"enough_words must lie between 1 and {EXCERPT_WORDS}")
+
+    def needed_words(self, size: int, answered: bool) -> float:
+        """The LCS that an excerpt of that many words calls for."""
+        if answered:
+            return min(self.min_lcs_answered * size, self.enough_words)
+        return min(max(self.min_lcs * size, min(self.min_common, size - 1)), self.enough_words)
 
 
 def find_leaks(
@@ -87,11 +105,13 @@ def find_leaks(
     answer_col: str | None = None,
     rule: LeakRule = LeakRule(),
     excerpts_per_block: int = EXCERPTS_PER_BLOCK,
+    corpus_terms: int | None = CORPUS_TERMS,
 ) -> DataFrame:
     """Add ``leaks``: one (item_id, lcs_ratio, answered, cosine) per benchmark item in the text, by item.
 
-    ``benchmark`` has ``item_id`` and ``text``. An answer is recognised by its closing words; where ``answer_col``
-    gives none, those of the item stand in. Case and punctuation never matter.
+    ``benchmark`` has ``item_id`` and ``text``. Where ``answer_col`` states no answer, ``answered`` tells whether
+    the item's closing words are there, which does not ease the rule. Case and punctuation never matter. The latent
+    space has all terms of the benchmark and the ``corpus_terms`` most frequent others, or with None all of them.
 
     Texts and items of any length are read whole. Null and empty texts have no leaks, and such items are never found;
     with an empty benchmark nothing is. Items that share an id, null included, count as one, by their best match. Every
@@ -100,10 +120,11 @@ def find_leaks(
     """
     answer = readable(F.col(answer_col).cast("string")) if answer_col else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"), answer.alias("answer"))
-    space = fit_latent_space(docs.select(readable(text_col).alias("text")), items)
-    cut = map_batches(items, _cut_excerpts, "item_id long, words array<long>, answer array<long>")
-    excerpts = materialize(cut.where(F.size("words") >= rule.min_words).distinct())
-    blocks = max(math.ceil(excerpts.count() / excerpts_per_block), 1)
+    space = fit_latent_space(docs.select(readable(text_col).alias("text")), items, corpus_terms=corpus_terms)
+    cut = partial(_cut_excerpts, overlap=rule.enough_words - 1)
+    excerpts = materialize(map_batches(items, cut, "item_id long, words array<long>, answer array<long>").distinct())
+    load = excerpts.agg(F.sum(1 + F.size("answer") / EXCERPT_WORDS)).first()[0] or 1
+    blocks = math.ceil(load / excerpts_per_block)
 
     def leaks_of(block: int) -> Column:
         members = excerpts.where(F.pmod(F.xxhash64("*"), blocks) == block).toArrow()
@@ -151,11 +172,11 @@ class Candidates(NamedTuple):
 
 
 class PhraseIndex:
-    """All excerpts that hold each run of ``_PHRASE_WORDS`` words, however common it is."""
+    """All of the ``listed`` excerpts that hold each run of ``length`` words, however common it is."""
 
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray) -> None:
-        counts = np.maximum(sizes - _PHRASE_WORDS + 1, 0)
-        phrases = _phrases(hashes)[ranges(offsets_of(sizes)[:-1], counts)]
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, length: int, listed: np.ndarray) -> None:
+        self.length, counts = length, (sizes - length + 1) * listed
+        phrases = _phrases(hashes, length)[ranges(offsets_of(sizes)[:-1], counts)]
         entries = np.unique(phrases.astype(np.uint64) << 32 | owners(counts).astype(np.uint64))
         self.phrases, self.excerpts = (entries >> 32).astype(np.uint32), entries.astype(np.uint32)
         # Spares most phrases of a text the binary search.
@@ -163,7 +184,7 @@ class PhraseIndex:
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(place among the words, excerpt) of every shared phrase, a bounded number at a time."""
-        phrases = _phrases(hashes)
+        phrases = _phrases(hashes, self.length)
         places = np.flatnonzero(self.may_hold.take(terms_of(phrases)))
         lows, highs = (np.searchsorted(self.phrases, phrases[places], side) for side in ("left", "right"))
         counts = highs - lows
@@ -184,12 +205,16 @@ class ExcerptIndex:
         self.vectors = unit_rows(space.project(without_stutter(terms)))
         self.weights = np.square(unit_rows(space.idf[terms]))
         cosines = np.array([rule.min_cosine_answered if answer else rule.min_cosine for answer in self.answers])
+        short = self.sizes < rule.exact_below
         # An excerpt that fills only a part of a window, or of a half, cannot come as close to it.
         self.thresholds, self.half_thresholds = (
-            (cosines * np.sqrt(np.minimum(self.sizes / width, 1))).astype(np.float32)
+            np.where(short, np.inf, cosines * np.sqrt(np.minimum(self.sizes / width, 1))).astype(np.float32)
             for width in (PASSAGE_WORDS, _STRIDE)
         )
-        self.phrases = PhraseIndex(hashes, self.sizes)
+        self.distinctive = ~short | (space.chance_occurrences(terms) < rule.max_chance)
+        can_count = self.distinctive | np.array(list(map(bool, self.answers)), bool)
+        lengths = np.minimum(self.sizes, _PHRASE_WORDS) * can_count
+        self.phrases = [PhraseIndex(hashes, self.sizes, each, lengths == each) for each in set(lengths.tolist()) - {0}]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -197,7 +222,8 @@ class ExcerptIndex:
         found: list[dict] = [{} for _ in range(len(texts))]
         for close in self.candidates(words):
             for text, excerpt, cosine, around in self._with_shared_words(close, words):
-                if verdict := self._verify(excerpt, around):
+                whole_text = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+                if verdict := self._verify(excerpt, whole_text, around):
                     item = self.item_ids[excerpt]
                     found[text][item] = max(found[text].get(item, ()), (*verdict, round(cosine, 3)))
         return pa.array([[(item, *best) for item, best in items.items()] for items in found], to_arrow_type(LEAKS))
@@ -214,9 +240,10 @@ class ExcerptIndex:
             last = min(first + step, len(lengths))
             products = halves[first : last + 1] @ self.vectors.T
             close_halves = products >= half_lengths[first : last + 1] * self.half_thresholds
-            low, high = bounds[first], bounds[last + 1] + _PHRASE_WORDS - 1
-            for places, excerpts in self.phrases.matches(words.hashes[low:high]):
-                close_halves[np.searchsorted(bounds, low + places, "right") - 1 - first, excerpts] = True
+            low, high = bounds[first], bounds[last + 1]
+            for phrases in self.phrases:
+                for places, excerpts in phrases.matches(words.hashes[low : high + phrases.length - 1]):
+                    close_halves[np.searchsorted(bounds, low + places, "right") - 1 - first, excerpts] = True
             cosines = (products[:-1] + products[1:]) / lengths[first:last]
             close = (cosines >= self.thresholds) | close_halves[:-1] | close_halves[1:]
             close[texts[first:last] != texts[first + 1 : last + 1]] = False
@@ -225,7 +252,7 @@ class ExcerptIndex:
                 rows, excerpts = np.divmod(hits[at : at + _CANDIDATES_AT_ONCE], len(self.sizes))
                 yield Candidates(texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
 
-    def _with_shared_words(self, close: Candidates, words: Runs) -> Iterator[tuple[int, int, float, list[int]]]:
+    def _with_shared_words(self, close: Candidates, words: Runs) -> Iterator[tuple[int, int, float, slice]]:
         """(text, excerpt, cosine, words around the window) where those hold enough of its weight or quote a part."""
         reach = self.sizes[close.excerpts]
         lows = np.maximum(close.starts - reach, words.offsets[close.texts])
@@ -234,8 +261,9 @@ class ExcerptIndex:
         shared = (self.words[close.excerpts, :, None] == around[:, None]).any(axis=2)
         weighty = (shared * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight
         for at in np.flatnonzero(weighty | (shared.sum(axis=1) >= self.rule.enough_words)):
-            stretch = words.hashes[lows[at] : highs[at]].tolist()
-            if weighty[at] or self._quotes_part(close.excerpts[at], stretch):
+            if weighty[at] or self._quotes_part(close.excerpts[at], words.hashes[lows[at] : highs[at]].tolist()):
+                first = words.offsets[close.texts[at]]
+                stretch = slice(lows[at] - first, highs[at] - first)
                 yield close.texts[at], close.excerpts[at], float(close.cosines[at]), stretch
 
     def _quotes_part(self, excerpt: int, around: list[int]) -> bool:
@@ -243,21 +271,28 @@ class ExcerptIndex:
         words, enough = self.words[excerpt, : self.sizes[excerpt]].tolist(), self.rule.enough_words
         return _best_lcs(words, around, enough, enough) >= enough
 
-    def _verify(self, excerpt: int, around: list[int]) -> tuple[float, bool] | None:
+    def _verify(self, excerpt: int, text: np.ndarray, around: slice) -> tuple[float, bool] | None:
         """(LCS ratio, whether the answer is there) if the words around a window hold a leak of the excerpt."""
-        words = self.words[excerpt, : self.sizes[excerpt]].tolist()
-        answer = self.answers[excerpt] or words[-_CLOSING_WORDS:]
-        answered = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
-        share = self.rule.min_lcs_answered if answered else self.rule.min_lcs
-        needed = min(share * len(words), self.rule.enough_words)
-        common = _best_lcs(words, around, needed, len(words))
+        words, stated = self.words[excerpt, : self.sizes[excerpt]].tolist(), self.answers[excerpt]
+        answer = stated or words[-_CLOSING_WORDS:]
+        answered = _holds(text[max(around.start - len(answer), 0) : around.stop + len(answer)].tolist(), answer)
+        helped = answered and bool(stated)
+        if len(words) < self.rule.exact_below:
+            counts = (self.distinctive[excerpt] or helped) and _holds(text[around].tolist(), words)
+            return (1.0, answered) if counts else None
+        needed = self.rule.needed_words(len(words), helped)
+        common = _best_lcs(words, text[around].tolist(), needed, len(words))
         return (common / len(words), answered) if common >= needed else None
 
 
-def _phrases(hashes: np.ndarray) -> np.ndarray:
-    """A hash of the ``_PHRASE_WORDS`` words from each place on."""
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[at : at + len(phrase)] == phrase for at, word in enumerate(words) if word == phrase[0])
+
+
+def _phrases(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
     phrases = hashes
-    for ahead in range(1, _PHRASE_WORDS):
+    for ahead in range(1, length):
         phrases = scramble(phrases[:-1]) + hashes[ahead:]
     return phrases
 
@@ -285,16 +320,17 @@ def _last_of_each_item(leaks: Column) -> Column:
     return F.filter(leaks, is_last)
 
 
-def _cut_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_excerpts(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
+    """Every run of ``overlap + 1`` words of an item lies whole in one of its excerpts."""
     for items in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
         words, answers = (Characters(items[name]).words() for name in ("text", "answer"))
-        parts = -(-words.counts // EXCERPT_WORDS)
-        item, closing = owners(parts), np.minimum(answers.counts, _CLOSING_WORDS)
-        endings = answers.hashes[ranges(answers.offsets[1:] - closing, closing)]
+        parts = np.maximum(-((overlap - words.counts) // (EXCERPT_WORDS - overlap)), words.counts > 0)
+        item, sizes = owners(parts), even_parts(words.counts + (parts - 1) * overlap, parts)
+        repeated = np.cumsum((ranges(0, parts) > 0) * overlap)
         yield pa.record_batch(
             {
                 "item_id": items["item_id"].take(item),
-                "words": as_lists(words.hashes.astype(np.int64), even_parts(words.counts, parts)),
-                "answer": as_lists(endings.astype(np.int64), closing).take(item),
+                "words": as_lists(words.hashes[ranges(offsets_of(sizes)[:-1] - repeated, sizes)].astype("i8"), sizes),
+                "answer": as_lists(answers.hashes.astype("i8"), answers.counts).take(item),
             }
         )

@@ -26,6 +26,9 @@ PASSAGE_WORDS = 32
 _TERM_BITS = 18
 TERMS = (1 << _TERM_BITS) + 1
 
+# Rarer terms of the corpus hardly move the leading directions, but each adds 512 bytes to what every task sends.
+CORPUS_TERMS = 8192
+
 # Sparse products add at most this many rows at a time.
 LONGEST_SUM = 2 * PASSAGE_WORDS
 
@@ -39,6 +42,12 @@ class LatentSpace:
     idf: np.ndarray
     rows: np.ndarray
     vectors: np.ndarray
+    passages: float
+
+    def chance_occurrences(self, phrases: np.ndarray) -> np.ndarray:
+        """How often each padded row of terms would stand in the texts if their words followed each other at random."""
+        rarity = np.where(phrases != 0, PASSAGE_WORDS * np.expm1(self.idf[phrases], dtype=float), 1)
+        return PASSAGE_WORDS * self.passages * np.exp(-np.log(rarity).sum(axis=1))
 
     def project(self, passages: np.ndarray) -> np.ndarray:
         """The latent vector of each row of up to ``LONGEST_SUM`` terms. ``vectors`` already carries their idf."""
@@ -56,7 +65,7 @@ def fit_latent_space(
     rank: int = 120,
     oversampling: int = 8,
     power_iterations: int = 0,
-    corpus_terms: int = 8192,
+    corpus_terms: int | None = CORPUS_TERMS,
     focus_weight: float = 4.0,
     seed: int = 0,
 ) -> LatentSpace:
@@ -64,7 +73,7 @@ def fit_latent_space(
 
     The ``focus`` texts are those that will be searched for. However few they are, their rows together weigh
     ``focus_weight`` times those of the corpus, or the space would hold nothing that tells them apart. The vocabulary
-    is their terms and the ``corpus_terms`` most frequent ones. Each power iteration costs one more pass.
+    is their terms and the ``corpus_terms`` most frequent ones, or with None all. Each power iteration costs a pass.
     """
     texts = corpus.select("text", F.lit(0).alias("side")).union(focus.select("text", F.lit(1)))
     frequencies = sum_arrays(texts, _passage_frequencies, (2, TERMS))
@@ -78,7 +87,8 @@ def fit_latent_space(
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
 
     def spanned_by(basis: np.ndarray) -> LatentSpace:
-        return LatentSpace(idf, rows, np.pad(basis * idf[vocabulary, None], ((1, 0), (0, 0))).astype(np.float32))
+        vectors = np.pad(basis * idf[vocabulary, None], ((1, 0), (0, 0))).astype(np.float32)
+        return LatentSpace(idf, rows, vectors, passages.sum())
 
     sketch = np.random.default_rng(seed).standard_normal((len(vocabulary), rank + oversampling))
     if not len(vocabulary):

@@ -1,5 +1,6 @@
 """Benchmark decontamination on planted leaks, and its parts against dense or brute-force versions."""
 
+import math
 import random
 import re
 
@@ -10,10 +11,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from revpulse.llm import queries
-from revpulse.llm.decontamination import drop_contaminated, find_leaks, lcs_length
+from revpulse.llm.decontamination import LeakRule, drop_contaminated, find_leaks, lcs_length
 from revpulse.llm.latent import fit_latent_space, passages_of, unit_rows
 from revpulse.llm.words import Characters
-from tests.llm.corpus import VOCABULARY, column, documents, prose, read_rows
+from tests.llm.corpus import VOCABULARY, column, documents, prose, read_rows, write_corpus
 
 
 def benchmark_of(spark, texts, ids=None):
@@ -121,3 +122,54 @@ def test_every_quotation_of_enough_words_counts_but_scattered_common_words_do_no
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert drop_contaminated(documents(spark, [prose(0, 50), None]), benchmark_of(spark, [])).count() == 2
+
+
+def test_short_items_count_word_for_word_unless_chance_explains_them(spark):
+    # The questions are made up for the test.
+    common = " ".join(VOCABULARY[:3])
+    items = [(0, "Who wrote Zarathustra Quixote Velmora?", None), (1, "Xylo Quorn", None), (2, common, None)]
+    benchmark = spark.createDataFrame([*items, (3, "Why?", "Nine owls")], "item_id long, text string, answer string")
+    inserts = [items[0][1], "Who read Zarathustra Quixote Velmora?", "xylo quorn", common, "Why? Nine owls.", "Why?"]
+    docs = documents(spark, [f"{prose(at, 990 + at)} {text} {prose(50 + at, 990)}" for at, text in enumerate(inserts)])
+    assert items_found(find_leaks(docs, benchmark, answer_col="answer")) == [[0], [], [1], [], [3], []]
+
+
+def test_a_quotation_from_anywhere_in_a_long_item_counts(spark):
+    item = prose(1, 128)
+    texts = [f"{prose(at, 40)} {' '.join(item.split()[at - 2 : at + 18])} {prose(-at, 9)}" for at in range(2, 111)]
+    assert items_found(find_leaks(documents(spark, texts), benchmark_of(spark, [item]))) == [[0]] * 109
+
+
+def test_neither_closing_words_nor_the_end_of_an_answer_ease_the_rule(spark):
+    # The questions and texts are made up for the test.
+    question, answer = "Which river flows through the old harbour town of Velmora?", prose(7, 150)
+    items = [(0, "What is the capital of the United States?", None), (1, question, answer)]
+    loose = "Which river passes the harbour in Velmora?"
+    texts = ["He was elected President of the United States in a landslide.", "He is the head of the United States."]
+    docs = documents(spark, [*texts, f"{loose} {answer[-60:]}", f"{loose} {answer}", prose(0, 300)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    assert items_found(find_leaks(docs, benchmark, answer_col="answer")) == [[], [], [], [1], []]
+
+
+@pytest.mark.parametrize("corpus_terms", [50, None])
+def test_paraphrases_are_flagged_as_by_the_lcs_of_all_windows(spark, corpus_terms):
+    chance, rule = random.Random(0), LeakRule()
+    items = [chance.choices(VOCABULARY[300:], k=10 + at) for at in range(20)]
+    changed = [[word if chance.random() > at / 200 else "other" for word in items[at % 20]] for at in range(120)]
+    texts = [f"{prose(at, 1 + at % 40)} {' '.join(words)} {prose(500 + at, 20)}" for at, words in enumerate(changed)]
+
+    def leaks(text: str, item: list[str]) -> bool:
+        words, width = re.findall(r"\w+", text.lower()), math.ceil(1.5 * len(item))
+        longest = max(lcs_length(item, words[start : start + width]) for start in range(len(words)))
+        return longest >= max(rule.min_lcs * len(item), rule.min_common)
+
+    expected = [[at for at, item in enumerate(items) if leaks(text, item)] for text in texts]
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    assert 40 < sum(map(bool, expected)) < 100
+    assert items_found(find_leaks(documents(spark, texts), benchmark, corpus_terms=corpus_terms)) == expected
+
+
+def test_of_equally_good_items_the_smallest_id_is_reported(spark, tmp_path):
+    item = prose(1, 30)
+    folder = write_corpus(tmp_path, documents=[(0, item)], benchmark=[(9, item), (4, item), (6, item)])
+    assert queries.benchmark_contamination(spark, folder).select("n_items", "item_id").collect() == [(3, 4)]
