@@ -4,8 +4,8 @@ The paragraphs of an article share a root-to-leaf tag path, and that path carrie
 node; menus and notices spread little of both over many nodes. So, for each page:
 
 1. Text length and punctuation are added up per tag path.
-2. Their totals and their ratios per node are fused into one score, discounted for links and for markup that
-   declares itself boilerplate.
+2. Their totals and their ratios per node are fused into one score, discounted for links. Regions whose labels
+   declare them boilerplate are left out, unless their score leads the page even after a heavy discount.
 3. Scores are smoothed over the tree of paths, which lifts the headings, lists and tables beside strong paragraphs.
 4. The blocks of the paths that reach a share of the best score are the article.
 
@@ -27,15 +27,30 @@ THRESHOLD = 0.45
 
 BOILERPLATE_TAGS = frozenset("aside button dialog footer header menu nav search select".split())
 
-# Words in a class, id or role that declare boilerplate.
-BOILERPLATE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer
-    gdpr header hidden legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
-    popup promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe tags toolbar topbar widget""".split()
+# Words in a class, id or role that declare an advert, even inside a line.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement adverts promo sponsor sponsored".split())
+
+# Words that declare any boilerplate.
+BOILERPLATE_WORDS = ADVERT_WORDS | frozenset(
+    """breadcrumb breadcrumbs comment commentlist comments contentinfo cookie cookies disqus footer masthead nav navbar
+    newsletter pager pagination popup sidebar signup subscribe toolbar topbar widget""".split()
+)
+
+# Words that declare boilerplate too, but can also name the subject of a section, as in "market-share".
+AMBIGUOUS_WORDS = frozenset(
+    """advertising alert banner complementary consent copyright dialog disclaimer discussion foot gdpr header hidden
+    legal login menu modal navigation notice overlay recommended related replies reply respond search share sharing side
+    social tags""".split()
 )
 
+# Words for parts of a page, which name no subject, as in "share-buttons".
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container content form icons inner item items left link links
+    list main media page panel post posts right section site stories text thread tools top wrap wrapper""".split()
+)
+
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+
 # Elements that structure a text and do not set it apart from the text around them.
 TEXT_TAGS = frozenset(
     """a blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table tbody
@@ -54,8 +69,13 @@ _OUTSIDE_LANDMARK = 0.1
 # Text in the container of a headline counts this many times.
 _BESIDE_HEADLINE = 3.0
 
+# Each label that declares boilerplate leaves this share of a score. To overrule the label, the rest must still lead
+# the page and reach the score of a short sentence.
+_LABEL_DISCOUNT = 0.1
+_LEAST_TO_OVERRULE = 40.0
+
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_LAYOUT_STATE = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|with|without|no|tag|category)[-_]\S+")
+_LAYOUT_STATE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_].|s[-_](?:open|closed|on|off)$")
 
 
 @dataclass
@@ -82,9 +102,9 @@ class PathCounts:
 def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by one space.
 
-    Pages of any length or depth are read whole. Null and empty pages, and those that hold only boilerplate, give the
-    empty text. Paths with equal scores share their fate. Every row is kept, repeated or not, so an empty table stays
-    empty. Other columns stay too, but one that is named ``text`` is replaced.
+    A page is read whole, however deep, and takes some 40 bytes of memory per byte. Null and empty pages, and those
+    that hold only boilerplate, give the empty text. Paths with equal scores share their fate. Every row is kept,
+    repeated or not, so an empty table stays empty. Other columns stay too, but one that is named ``text`` is replaced.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -95,13 +115,15 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
-    paths, blocks = read_blocks(page)
+    paths, blocks = read_blocks(page, _is_advert)
     counts = count_by_path(blocks)
     weights = _markup_weights(paths, counts)
     scores = {path: counts[path].fused * weight for path, weight in weights.items()}
     smoothed = smooth(paths, scores)
     least = threshold * max(smoothed.values())
     kept = {path for path in scores if _standing(path, counts[path], scores[path], smoothed[path]) >= least > 0}
+    kept_rows = {path.parent for path in kept if path.tag in ("td", "th")}
+    kept |= {path for path in scores if path.tag == "a" and path.parent.parent in kept_rows}
     return " ".join(block.text for block in blocks if block.path in kept)
 
 
@@ -146,7 +168,8 @@ def _decays(paths: list[TagPath]) -> dict[TagPath, float]:
 def _standing(path: TagPath, counts: PathCounts, own: float, smoothed: float) -> float:
     """What is held against the threshold.
 
-    A headline may stand one container away from its text. Of blocks that are links, only headings and paragraphs count.
+    A headline may stand one container away from its text. Of blocks that are links, only headings and paragraphs count
+    here; linked cells follow the other cells of their rows.
     """
     tag = path.parent.tag if path.tag == "a" else path.tag
     if tag == "h1":
@@ -157,40 +180,96 @@ def _standing(path: TagPath, counts: PathCounts, own: float, smoothed: float) ->
 
 
 def _markup_weights(paths: list[TagPath], counts: dict[TagPath, PathCounts]) -> dict[TagPath, float]:
-    """The weight of each path with text that is not inside declared boilerplate.
+    """The weight of each path with text that is not inside boilerplate.
 
     It is less outside an article or main element that has text, and for a path spread over many parents, as comments
     and teasers are. It is more beside a headline.
     """
-    wrappers = _wrappers(paths, counts)
     landmarks: dict[TagPath, frozenset[str]] = {paths[0]: frozenset()}
-    for path in paths[1:]:
-        declared = path.tag in BOILERPLATE_TAGS or path not in wrappers and _declares(path.tag, path.labels)
-        if path.parent in landmarks and not declared:
-            landmarks[path] = landmarks[path.parent] | ({path.tag} & {"article", "main"})
+    for path in _outside_boilerplate(paths, counts)[1:]:
+        landmarks[path] = landmarks[path.parent] | ({path.tag} & {"article", "main"})
     used = frozenset().union(*(landmarks[path] for path in counts if path in landmarks))
     to_headline = smooth(paths, {path: 1.0 for path in landmarks if path.tag == "h1"})
     return {
         path: _OUTSIDE_LANDMARK ** len(used - landmarks[path])
         * _BESIDE_HEADLINE ** min(to_headline[path], path.tag != "h1")
-        / (path.parent or path).elements ** 0.75
+        / _spread(path)
         for path in counts
         if path in landmarks
     }
 
 
+def _spread(path: TagPath) -> float:
+    return (path.parent or path).elements ** 0.75
+
+
+def _outside_boilerplate(paths: list[TagPath], counts: dict[TagPath, PathCounts]) -> list[TagPath]:
+    """The paths, parents first, under no boilerplate element and under no declaring label that stands."""
+    wrappers, in_article = _wrappers(paths, counts), set()
+    labels_above = {paths[0]: 0}
+    for path in paths[1:]:
+        inside = path.parent in in_article or path.parent.tag == "article"
+        if inside:
+            in_article.add(path)
+        barred = path.tag in BOILERPLATE_TAGS and not (inside and path.tag == "header") or path.hidden
+        if path.parent in labels_above and not barred:
+            declared = path not in wrappers and _declares(path.tag, path.labels, inside)
+            labels_above[path] = labels_above[path.parent] + declared
+    overruled, free = _overruled(labels_above, counts), {paths[0]}
+    for path in list(labels_above)[1:]:
+        if path.parent in free and (path in overruled or labels_above[path] == labels_above[path.parent]):
+            free.add(path)
+    return [path for path in labels_above if path in free]
+
+
+def _overruled(labels_above: dict[TagPath, int], counts: dict[TagPath, PathCounts]) -> set[TagPath]:
+    """The path with the best discounted score and those around it, unless the page marks its article plainly."""
+    if any(path.tag == "article" and not labels for path, labels in labels_above.items()):
+        return set()
+    scored = (path for path in labels_above if path in counts)
+    discounted = {path: counts[path].fused / _spread(path) * _LABEL_DISCOUNT ** labels_above[path] for path in scored}
+    best, around = max(discounted, key=discounted.get, default=None), set()
+    path = best if best and discounted[best] >= _LEAST_TO_OVERRULE else None
+    while path:
+        around.add(path)
+        path = path.parent
+    return around
+
+
 def _wrappers(paths: list[TagPath], counts: dict[TagPath, PathCounts]) -> set[TagPath]:
-    """Paths that hold most of the text and a headline or main element. They lay out the page, whatever their names."""
+    """Paths that lay out the page, whatever their names.
+
+    They hold most of the text and a headline or main element. For a form, the page's first heading is enough.
+    """
     chars = {path: counts[path].chars - counts[path].linked_chars if path in counts else 0 for path in paths}
-    around_headline = set()
+    around_headline, around_first = set(), {next((path for path in paths if path.tag in HEADINGS), None)}
     for path in reversed(paths[1:]):
         chars[path.parent] += chars[path]
         if path.tag in ("h1", "main") or path in around_headline:
             around_headline |= {path, path.parent}
-    return {path for path in around_headline if 2 * chars[path] > chars[paths[0]]}
+        if path in around_first:
+            around_first.add(path.parent)
+    forms = {path for path in around_first if path and path.tag == "form"}
+    return {path for path in around_headline | forms if 2 * chars[path] > chars[paths[0]]}
 
 
 @lru_cache(maxsize=4096)
-def _declares(tag: str, labels: str) -> bool:
-    words = _LABEL_WORD.findall(_LAYOUT_STATE.sub("", labels))
-    return tag == "form" or not BOILERPLATE_WORDS.isdisjoint(map(str.lower, words))
+def _declares(tag: str, labels: str, in_article: bool) -> bool:
+    """Whether an element's labels say that it is boilerplate. An article's own header is not."""
+    may_name_a_subject = in_article or tag == "section" or tag in HEADINGS
+    for words in _names(labels):
+        hints = words & AMBIGUOUS_WORDS - ({"header"} if in_article else set())
+        names_a_subject = may_name_a_subject and (tag in HEADINGS or words - AMBIGUOUS_WORDS - LAYOUT_WORDS)
+        if words & BOILERPLATE_WORDS or hints and not names_a_subject:
+            return True
+    return tag == "form"
+
+
+@lru_cache(maxsize=4096)
+def _is_advert(labels: str) -> bool:
+    return any(words & ADVERT_WORDS for words in _names(labels))
+
+
+def _names(labels: str) -> list[set[str]]:
+    """The words of each label that says what an element is, and not merely what it has or allows."""
+    return [set(map(str.lower, _LABEL_WORD.findall(name))) for name in labels.split() if not _LAYOUT_STATE.search(name)]

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -55,6 +56,11 @@ class TagPath:
     place: int = 0
     elements: int = 0
 
+    @property
+    def hidden(self) -> bool:
+        """Whether the elements are marked as not shown."""
+        return "hidden" in self.labels.split()
+
 
 @dataclass
 class Block:
@@ -68,9 +74,12 @@ class Block:
     linked_chars: int
 
 
-def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
-    """The tag paths of a page, parents first, and its non-empty blocks in page order."""
-    reader, position = _Reader(), 0
+def read_blocks(page: str, sets_apart: Callable[[str], bool] = lambda _: False) -> tuple[list[TagPath], list[Block]]:
+    """The tag paths of a page, parents first, and its non-empty blocks in page order.
+
+    An element inside a line gets a path of its own if it is hidden or ``sets_apart`` holds for its labels.
+    """
+    reader, position = _Reader(sets_apart), 0
     for found in _MARKUP.finditer(page):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -86,7 +95,8 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, sets_apart: Callable[[str], bool]) -> None:
+        self.sets_apart = sets_apart
         self.path = TagPath(None, "body", "", elements=1)
         self.paths: dict[tuple, TagPath] = {(): self.path}
         self.blocks: list[Block] = []
@@ -111,19 +121,21 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         if tag in VOID_TAGS:
             self.parts.append(" " if tag in ("br", "hr") else "")
-        elif tag == "a":
-            self.in_link = "href" in attributes.lower()
         elif tag in BLOCK_TAGS:
             self.close("p")
             self._close_sibling(tag)
             self._enter(tag, _labels(attributes))
-        elif tag not in _FRAME_TAGS and (self.depths[tag] or "hidden" in _labels(attributes).split()):
-            self._enter(tag, "hidden")
+        elif tag not in _FRAME_TAGS:
+            labels = _labels(attributes)
+            if self.depths[tag] or labels and ("hidden" in labels.split() or self.sets_apart(labels)):
+                self._enter(tag, labels)
+            if tag == "a":
+                self.in_link = "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif self.depths[tag]:
+        if self.depths[tag]:
             self.end_block()
             self.in_link &= tag not in _SIBLINGS and tag not in ("nav", "ul")  # a link left open in a menu
             while self._leave() != tag:

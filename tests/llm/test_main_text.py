@@ -1,6 +1,7 @@
 """Article extraction from pages of several layouts. The pages are made up for the test."""
 
 import html
+import math
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from revpulse.llm import queries
-from revpulse.llm.main_text import count_by_path, main_text
+from revpulse.llm.main_text import _decays, count_by_path, main_text, smooth
 from revpulse.llm.tag_paths import read_blocks
 from tests.llm.corpus import prose, read_rows
 
@@ -60,6 +61,57 @@ def test_markup_and_white_space(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<header><h1>Head</h1><p>The lede.</p></header>", "Head The lede."),
+        ("<header class=entry-header><h1>Head</h1><div class=share-buttons>Tell a friend</div></header>", "Head"),
+        ("<section id=legal-status><h2>Status</h2><p>It is lawful.</p></section>", "Status It is lawful."),
+        ("<h2 id=related-work>A</h2><h2 id=binary-search>B</h2><h2 id=market-share>C</h2>", "A B C"),
+        ("<table><tr><td><a href=/fr>France</a></td><td>67</td></tr></table>", "France 67"),
+        ("<p>A <span class=advert>buy <span>it</span> now</span> b <ins class=ad>buy</ins> c</p>", "A b c"),
+        ("<p>A <a class=sponsored href=x>buy</a> <span class=comment>b</span></p>", "A b"),
+        (f"<p>A</p><section id=comments>{REMARKS}</section><div id=related-posts>{OTHER}</div>", "A"),
+    ],
+    ids=range(8),
+)
+def test_what_belongs_to_an_article_and_what_only_stands_in_it(markup, text):
+    assert main_text(f"<nav>{LINKS}</nav><article>{markup}<p>{FIRST}</p></article>") == f"{text} {FIRST}"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<h1>Head</h1><article class='post comments-open'><p>Short.</article>", "Head Short."),
+        (f"<h1>Head</h1><article class='post widget-ready'><p>{FIRST}<p>{SECOND}</article>", f"Head {FIRST} {SECOND}"),
+        (f"<form><div class=menu>{LINKS}</div><h2>Head</h2><p>Short.</form>", "Head Short."),
+        (f"<form><p>{FIRST}<p>{SECOND}<div class=ad>{OTHER}</div></form>", f"{FIRST} {SECOND}"),
+        (f"<div class=cookie-notice>{OTHER}</div><form>Name: Password:</form>", ""),
+        (f"<article></article><div class=ad>{FIRST} {SECOND}</div>", ""),
+    ],
+    ids=range(6),
+)
+def test_strong_text_overrules_a_label_and_weak_text_does_not(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_smoothing_equals_the_sum_over_all_pairs_of_paths(layout):
+    def to_root(path) -> set:
+        return {path} | to_root(path.parent) if path.parent else set()
+
+    paths, blocks = read_blocks(LAYOUTS[layout])
+    scores, decays = {path: counts.fused for path, counts in count_by_path(blocks).items()}, _decays(paths)
+    for path, smoothed in smooth(paths, scores).items():
+        arriving = (scores[other] * math.prod(map(decays.get, to_root(path) ^ to_root(other))) for other in scores)
+        assert smoothed == pytest.approx(sum(arriving))
+
+
+def test_equal_paths_share_their_fate_and_a_long_article_stays_whole():
+    assert main_text(f"<div class=a><p>{FIRST}</div><div class=b><p>{FIRST}</div>") == f"{FIRST} {FIRST}"
+    assert main_text(f"<nav>{LINKS}</nav><article>{f'<p>{FIRST}' * 10_000}</article>") == " ".join([FIRST] * 10_000)
+
+
 def test_counts_are_added_up_per_path():
     _, blocks = read_blocks("<div id=a><p>One, two.</p></div><div id=a><p>See <a href=x>this</a></p></div><p>Else!")
     counts = [tuple(vars(each).values()) for each in count_by_path(blocks).values()]
