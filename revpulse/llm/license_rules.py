@@ -34,18 +34,31 @@ LEGAL_WORDS = rf"{_STEMS}|(?:{_UNDER})(?:{_GAP}{_WORD}){{0,23}}?{_GAP}(?:{_PLAIN
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _END = r"(?![\w.])"
 
+_DENIAL = "(?:not|never|nor|no longer)"
+_UNDENIED = rf"(?<!{_DENIAL} )(?<!{_DENIAL} (?:be|been|yet) )"
+_CALLED_LICENSE = r"(?= (?:\S+ ){0,2}?license)"
 
-def _named(name: str, version: str = "") -> str:
-    """A sentence that puts something under the named licence, points to its text or tags it, and does not deny it."""
-    lead = r"(?<!not )(?<!never )\b(?:licensed|released|distributed|available|published|provided|covered|governed)"
-    pointer = "it under|subject to|terms of|license identifier|licenses|^license"
-    grant = rf"(?:{lead} (?:\S+ ){{0,8}}?(?:under|by)|{pointer})"
-    return rf"{grant} (?:(?!not )\S+ ){{0,12}}?(?:{name}){_VERSION + version if version else ''}{_END}"
+
+def _named(name: str, version: str = "", ambiguous: bool = False) -> str:
+    """A sentence that puts something under the named licence, points to its text or tags it, and does not deny it.
+
+    An ``ambiguous`` name can also be that of an institution. After weaker words, it needs the word "license".
+    """
+    lead = r"\b(?:licensed|released|distributed|available|published|provided|covered|governed) (?:\S+ ){0,8}?"
+    terms = rf"terms of(?<!{_DENIAL} .{{1,30}} the terms of)"
+    strong = rf"{lead}under|it under|{terms}|license identifier|licenses|^license"
+    weak, gap = rf"{lead}by|subject to", r" (?:(?!not )\S+ ){0,12}?"
+    named = rf"(?:{name}){_VERSION + version if version else ''}{_END}"
+    if not ambiguous:
+        return rf"{_UNDENIED}(?:{strong}|{weak}){gap}{named}"
+    no_institution = r"(?<!\b(?:by|at|from|with) )(?:(?<!\bof )|(?<=terms of ))"
+    return rf"{_UNDENIED}(?:(?:{strong}){gap}{no_institution}{named}|(?:{strong}|{weak}){gap}{named}{_CALLED_LICENSE})"
 
 
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )(?:general public license(?: gpl)?|gpl)"
 _LGPL = r"(?:lesser|library) (?:general public license(?: lgpl)?|gpl)|lgpl"
 _AGPL = r"affero (?:general public license(?: agpl)?|gpl)|agpl"
+_OPTION = "(?: at your option)?"
 _CC = r"\b(?:cc by|creative commons attribution|creativecommons org licenses by)\b"
 _CC_TERMS = r"(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*(?: works)?)){0,3}"
 
@@ -57,10 +70,10 @@ SENTENCES = {
     "NO_LIABILITY": r"\bin no event (?:shall|will) .{1,80}? be (?:held )?liable\b",
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MIT_NOTICE": r"\bthis permission notice (?:including the next paragraph )?shall be included in all copies\b",
-    "MIT_NAMED": _named("mit|expat"),
+    "MIT_NAMED": _named("mit|expat", ambiguous=True),
     "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any purpose with or",
     "ISC_NOTICE": r"\bprovided that the above copyright notice and this permission notice appear in all copies\b",
-    "ISC_NAMED": _named("isc"),
+    "ISC_NAMED": _named("isc", ambiguous=True),
     "BSD_GRANT": r"\bredistribution and use in source and binary forms with or without modification are permitted\b",
     "BSD_SOURCE": r"\bredistributions of source code must retain the (?:above )?copyright notice\b",
     "BSD_BINARY": r"\bredistributions in binary form must reproduce the (?:above )?copyright notice\b",
@@ -68,7 +81,7 @@ SENTENCES = {
     "BSD_ENDORSEMENT": r"\bto endorse or promote products derived from this software without .{0,30}?permission\b",
     "BSD_2_NAMED": _named("(?:2|two) clause bsd|bsd 2 clause|simplified bsd"),
     "BSD_3_NAMED": _named("(?:3|three) clause bsd|bsd 3 clause|(?:new|modified|revised) bsd"),
-    "BSD_NAMED": _named(r"(?<!clause )(?<!simplified )(?<!new )(?<!modified )(?<!revised )bsd(?! \d)"),
+    "BSD_NAMED": _named(r"(?<!(?:clause|simplified|new|modified|revised) )bsd(?! \d)", ambiguous=True),
     "ZLIB_GRANT": r"\bpermission is granted to anyone to use this software for any purpose including commercial\b",
     "ZLIB_ORIGIN": r"\bthe origin of this software must not be misrepresented\b",
     "BOOST_NAMED": _named("boost software|bsl", r"1\.0"),
@@ -87,11 +100,12 @@ SENTENCES = {
     "GNU_2": rf"(?:general public|gpl){_VERSION}2(?:\.0)?{_END}",
     "GNU_2_1": rf"(?:general public|gpl){_VERSION}2\.1{_END}",
     "GNU_3": rf"(?:general public|gpl){_VERSION}3(?:\.0)?{_END}",
-    "OR_LATER": r"\bor (?:at your option )?(?:any )?later\b",
+    "OR_GNU_3": rf"(?:general public|gpl){_VERSION}2(?:\.\d)?(?: of the license)? or{_OPTION}{_VERSION}3(?:\.0)?{_END}",
+    "OR_LATER": rf"\bor{_OPTION} (?:any )?later\b",
     "GNU_NO_WARRANTY": r"\bin the hope that it will be useful but without any warranty\b",
     "GNU_SEE": r"\bsee the gnu .{0,20}?general public license for more details\b",
     "GNU_COPY": r"\byou should have received a copy of the gnu .{0,20}?general public license\b",
-    "CC_BY": rf"(?<!not licensed under )(?<!not under ){_CC}",
+    "CC_BY": rf"(?<!{_DENIAL} licensed under )(?<!{_DENIAL} under ){_CC}",
     "CC_NC": rf"{_CC} (?:nc|non ?commercial)\b",
     "CC_SA": rf"{_CC}{_CC_TERMS} (?:sa|share ?alike)\b",
     "CC_ND": rf"{_CC}{_CC_TERMS} (?:nd\b|no ?deriv)",
@@ -100,18 +114,26 @@ SENTENCES = {
     "CC_4": rf"{_CC}{_CC_TERMS}{_VERSION}4\.0{_END}",
     "CC0": r"\bcc ?0 (?:1\.0|license|public domain|universal)|\bunder (?:the )?cc ?0\b",
     "UNLICENSE": r"\bfree and unencumbered software\b(?= released into the public domain)|\bunlicense\b",
-    "PUBLIC_DOMAIN": r"(?<!not )\b(?:is|are|released|placed|dedicated) (?:in|into|to) the public domain\b",
+    "PUBLIC_DOMAIN": rf"{_UNDENIED}\b(?:is|are|released|placed|dedicated) (?:in|into|to) the public domain\b",
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence and the identifiers that must follow each other for it; one that ends in ``?`` may be missing."""
+    """A licence and the identifiers that must follow each other for it; one that ends in ``?`` may be missing.
+
+    A choice of licences is written with `` OR `` between them.
+    """
 
     license: str
     category: str
     sequence: str
 
+    @property
+    def spells_out_a_grant(self) -> bool:
+        """Whether the rule matches a licence's own words, and not just a sentence that names it."""
+        return any(step.endswith(("_GRANT", "_COMPLIANCE")) for step in self.sequence.split())
+
 
 def _gnu_rules(family: str, category: str, versions: dict[str, str]) -> list[Rule]:
     endings = {"or-later": " OR_LATER", "only": ""}
@@ -120,7 +142,13 @@ def _gnu_rules(family: str, category: str, versions: dict[str, str]) -> list[Rul
         for version, identifier in versions.items()
         for ending, tail in endings.items()
     ]
-    return [*versioned, Rule(family, category, f"{family}_NAMED")]
+    with_choice = [
+        Rule(f"{family}-{version}-only OR {family}-3.0-{ending}", category, f"{family}_NAMED {older} OR_GNU_3{tail}")
+        for version, older in versions.items()
+        if version != "3.0"
+        for ending, tail in endings.items()
+    ]
+    return [*with_choice, *versioned, Rule(family, category, f"{family}_NAMED")]
 
 
 def _creative_commons_rules(terms: str, category: str) -> list[Rule]:
@@ -146,6 +174,7 @@ RULES = (
     Rule("ISC", "permissive", "ISC_NAMED"),
     Rule("Zlib", "permissive", "AS_IS? NO_LIABILITY? ZLIB_GRANT ZLIB_ORIGIN"),
     Rule("BSL-1.0", "permissive", "BOOST_NAMED"),
+    Rule("Apache-2.0", "permissive", "APACHE_2_NAMED APACHE_COMPLIANCE"),
     Rule("Apache-2.0", "permissive", "APACHE_2_NAMED"),
     Rule("MPL-1.1", "weak_copyleft", "MPL_1_1_NAMED"),
     Rule("MPL-2.0", "weak_copyleft", "MPL_2_NAMED"),

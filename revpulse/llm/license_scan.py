@@ -8,23 +8,29 @@ Every text is scanned whole and on its own, so there is no shuffle.
 """
 
 from collections.abc import Mapping, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.llm.expressions import let, readable, with_fields
+from revpulse.llm.expressions import let, readable, running, with_fields
 from revpulse.llm.license_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, UNKNOWN, Rule
 
 # A sentence ends at its closing mark, unless that follows an abbreviation, and at a line without letters or digits.
 _SENTENCE_END = r"(?i)[.!?](?<!\b(?:v|ver|inc|ltd|co|corp|[a-z])\.)(?=\s)|\n[^\p{L}\p{N}\n]*+\n"
 
 # Steps to the normal form, after lower-casing.
-_NORMALISATION = (("licenc", "licens"), ("©", " copyright "), (r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++", " "))
+_NORMALISATION = (
+    ("licenc", "licens"),
+    ("n['’]t", " not"),
+    ("©", " copyright "),
+    (r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++", " "),
+)
 
 # An unknown sentence is reported only if it speaks of licences outright.
 _SPEAKS_OF_LICENSES = r"\blicense[ds]?\b"
 
-# "All rights reserved" after a copyright line and before a licence is part of that licence's heading.
+# "All rights reserved" after a copyright line and before a licence's own text is part of that text's heading.
 _HEADING = "(?:<COPYRIGHT><ALL_RIGHTS>(?:<COPYRIGHT>|<ALL_RIGHTS>|<UNKNOWN>)*+)?"
 
 
@@ -53,8 +59,9 @@ def sentence_identifiers(text: Column, sentences: Mapping[str, str], legal_words
         return words.rlike(f"(?i){legal_words}")
 
     def identify(sentence: Column) -> Column:
-        hits = F.array(*(_hit(sentence, order, *known) for order, known in enumerate(sentences.items())))
-        known = F.sort_array(F.filter(hits, lambda hit: hit.isNotNull()))["identifier"]
+        marked = F.array(*(F.regexp_replace(sentence, pattern, "$0|") for pattern in sentences.values()))
+        in_order = F.sort_array(F.flatten(F.transform(marked, _ends_of_matches)))["number"]
+        known = F.transform(in_order, lambda number: F.lit(list(sentences))[number])
         unknown = sentence.rlike(_SPEAKS_OF_LICENSES)
         return let(known, lambda found: F.when((F.size(found) == 0) & unknown, F.lit([UNKNOWN])).otherwise(found))
 
@@ -70,10 +77,11 @@ def normalise(sentence: Column) -> Column:
     return F.trim(normal)
 
 
-def _hit(sentence: Column, order: int, identifier: str, pattern: str) -> Column:
-    end = F.regexp_instr(sentence, F.lit(pattern)) + F.length(F.regexp_substr(sentence, F.lit(pattern)))
-    found = F.struct(end.alias("end"), F.lit(order).alias("order"), F.lit(identifier).alias("identifier"))
-    return F.when(sentence.rlike(pattern), found)
+def _ends_of_matches(marked: Column, number: Column) -> Column:
+    """Where each match of a pattern ends, with the pattern's number, from a sentence with a bar after each match."""
+    ends = running(F.transform(F.split(marked, r"\|"), lambda part: F.length(part)), add)
+    hits = F.transform(ends, lambda end: F.struct(end.alias("end"), number.alias("number")))
+    return F.when(marked.contains("|"), F.slice(hits, 1, F.regexp_count(marked, F.lit(r"\|")))).otherwise(F.array())
 
 
 def _verdict(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -86,7 +94,8 @@ def _verdict(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.regexp_replace(sequence, patterns[number], F.concat(F.lit("["), number.cast("string"), F.lit("]")))
 
     def describe(matched: Column) -> Column:
-        licenses = F.sort_array(F.array_distinct(F.transform(matched, lambda number: names[number])))
+        named = F.flatten(F.transform(matched, lambda number: F.split(names[number], " OR ")))
+        licenses = F.sort_array(F.array_distinct(named))
         strictest = F.get(F.lit(list(CATEGORIES)), F.array_max(F.transform(matched, lambda at: severities[at])))
         category = F.coalesce(strictest, F.when(F.array_contains(identifiers, UNKNOWN), "unknown").otherwise("none"))
         return F.struct(identifiers.alias("sentence_ids"), licenses.alias("licenses"), category.alias("category"))
@@ -99,4 +108,4 @@ def _verdict(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
 def _rule_pattern(rule: Rule) -> str:
     steps = (f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>" for step in rule.sequence.split())
-    return _HEADING + "".join(steps)
+    return (_HEADING if rule.spells_out_a_grant else "") + "".join(steps)

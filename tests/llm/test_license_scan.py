@@ -1,5 +1,8 @@
 """Licence recognition. The copyright holders are made up for the test."""
 
+import random
+from itertools import takewhile
+
 from revpulse.llm import queries
 from revpulse.llm.license_rules import RULES, SENTENCES
 from revpulse.llm.license_scan import scan_licenses
@@ -22,6 +25,9 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GNU = """// This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 // {}General Public License as published by the Free Software Foundation, either version {} of the
 // License, or (at your option) any later version."""
+RESERVED = "Copyright 2020 Foo. All rights reserved."
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
 
 STATEMENTS = {
     BSD + SOURCE + BINARY + ENDORSEMENT: ("BSD-3-Clause", "permissive"),
@@ -39,6 +45,16 @@ STATEMENTS = {
     "Text: CC BY-SA 4.0. Code is released under the MIT License.": ("CC-BY-SA-4.0,MIT", "copyleft"),
     "This is free and unencumbered software released into the public domain.": ("Unlicense", "public_domain"),
     "This file is not licensed under the MIT License.": ("", "unknown"),
+    "This file isn't licensed under the MIT License.": ("", "unknown"),
+    "It is no longer distributed under the terms of the MIT License.": ("", "unknown"),
+    "Copyright 2019, published by MIT Press.": ("", "none"),
+    "Research was conducted subject to approval by MIT.": ("", "none"),
+    "Published under the auspices of MIT.": ("", "none"),
+    "Its use is governed by a BSD-style license.": ("BSD", "permissive"),
+    f"{RESERVED} It bundles a parser released under the MIT License.": ("All-Rights-Reserved,MIT", "proprietary"),
+    f"{RESERVED} {APACHE}": ("Apache-2.0", "permissive"),
+    "Text is CC BY-NC 4.0 and images are CC BY-SA 3.0.": ("CC-BY-NC-4.0,CC-BY-SA-3.0", "restricted"),
+    "Licensed under the GNU GPL version 2 or version 3.": ("GPL-2.0-only,GPL-3.0-only", "copyleft"),
     "Licensed under the Example Corp. Source Licence.": ("", "unknown"),
     "They studied human rights at MIT and flew an Apache 2 times.": ("", "none"),
     prose(0, 100_000) + " Released under the MIT License.": ("MIT", "permissive"),
@@ -76,6 +92,35 @@ def test_statements(spark):
     assert rows[0]["sentence_ids"] == "COPYRIGHT ALL_RIGHTS BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT".split()
 
 
+def apply_rules_one_by_one(identifiers: list[str]) -> list[str]:
+    left, licenses = list(identifiers), set()
+    for rule in RULES:
+        for start in range(len(left)):
+            at = start
+            if rule.spells_out_a_grant and left[at : at + 2] == ["COPYRIGHT", "ALL_RIGHTS"]:
+                at += len(list(takewhile({"COPYRIGHT", "ALL_RIGHTS"}.__contains__, left[at:])))
+            for step in rule.sequence.split():
+                if left[at : at + 1] == [step.rstrip("?")]:
+                    at += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                left[start:at] = ["used"] * (at - start)
+                licenses.update(rule.license.split(" OR "))
+    return sorted(licenses)
+
+
+def test_generated_sequences_are_named_as_by_a_plain_matcher(spark):
+    chance, words = random.Random(0), {identifier: f"word{at}" for at, identifier in enumerate(SENTENCES)}
+    phrases = [rule.sequence.replace("?", "") for rule in RULES] + ["COPYRIGHT ALL_RIGHTS"] * 20
+    drawn = (" ".join(chance.choices(phrases, k=4)).split() for _ in range(300))
+    sequences = [[identifier for identifier in each if chance.random() < 0.9] for each in drawn]
+    docs = documents(spark, ["".join(words[s] + chance.choice([" ", ". "]) for s in each) for each in sequences])
+    scanned = scan_licenses(docs, sentences={name: rf"\b{word}\b" for name, word in words.items()}, legal_words="")
+    found = [(row["sentence_ids"], row["licenses"]) for row in scanned.toArrow().sort_by("doc_id").to_pylist()]
+    assert found == [(each, apply_rules_one_by_one(each)) for each in sequences]
+
+
 def test_the_filter_of_legal_words_loses_no_bare_statement(spark):
     docs = documents(spark, list(BARE_STATEMENTS))
     rows = scan_licenses(docs).toArrow().sort_by("doc_id").to_pylist()
