@@ -83,8 +83,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from every document that ``labels`` marks 0 or 1; ``bandwidth`` is in standard deviations.
 
-    Labels that are null, or whose id is null or unknown, teach nothing, and repeated rows count once. Without any
-    labelled document the model scores everything 1, as it has no ground to reject a text.
+    Labels that are null, or whose id is null or unknown, teach nothing, and repeated rows count once. A document that
+    is marked both 0 and 1 is an example of each. Without any labelled document the model scores everything 1, as it
+    has no ground to reject a text.
     """
     examples = materialize(_examples(docs, labels, id_col, text_col, label_col))
     spreads = F.array(*(F.stddev_pop(F.col("statistics")[at]) for at in range(len(STATISTICS))))

@@ -21,16 +21,23 @@ STATISTICS = (
 
 _SHORT_WORD = 4
 
+# What may follow the mark that ends a sentence.
+_CLOSERS = list(map(ord, "\"'’”“»«)"))
+
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` per text, over all its characters; all zero for an empty text."""
-    characters = Characters(texts)
+    """One row of ``STATISTICS`` per whole text; all zero for an empty one.
+
+    White space at the end of a line or text cannot be seen, and does not count.
+    """
+    visible = ["\n".join(map(str.rstrip, text.rstrip().split("\n"))) for text in texts.to_pylist()]
+    characters = Characters(pa.array(visible, pa.string()))
     kinds = characters.kinds()
     cells = np.repeat(np.arange(len(texts)) * len(Kind), characters.sizes) + kinds
     counts = np.bincount(cells, minlength=len(texts) * len(Kind)).reshape(-1, len(Kind))
     counts[:, Kind.LINE_END] -= 1
     shares = counts / np.maximum(characters.sizes - 1, 1)[:, None]
-    return np.column_stack([shares, *_of_words(characters.words()), *_of_lines(characters.lines(), kinds)])
+    return np.column_stack([shares, *_of_words(characters.words()), *_of_lines(characters, kinds)])
 
 
 def _of_words(words: Runs) -> list[np.ndarray]:
@@ -50,9 +57,11 @@ def _of_words(words: Runs) -> list[np.ndarray]:
     ]
 
 
-def _of_lines(lines: Runs, kinds: np.ndarray) -> list[np.ndarray]:
-    texts = owners(lines.counts)
-    unfinished = kinds[lines.ends - 1] != Kind.SENTENCE_END
+def _of_lines(characters: Characters, kinds: np.ndarray) -> list[np.ndarray]:
+    lines = characters.lines()
+    texts, last = owners(lines.counts), lines.ends - 1
+    last -= np.isin(characters.points[last], _CLOSERS)
+    unfinished = (kinds[last] != Kind.SENTENCE_END) & (kinds[last] != Kind.EXCLAMATION)
     return [_repeats(texts, lines.hashes, lines.counts)[0], _mean(texts, unfinished, lines.counts)]
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revpulse.llm import queries
-from revpulse.llm.language import fit_language_model, gram_presence, identify_languages
+from revpulse.llm.language import LanguageModel, fit_language_model, gram_presence, identify_languages
 from tests.llm.corpus import column, documents, read_rows, write_corpus
 
 EXAMPLES = [
@@ -48,6 +48,25 @@ def test_presence_vectors_count_shared_n_grams():
     assert (present @ present.T).tolist() == [[len(grams(one) & grams(other)) for other in texts] for one in texts]
 
 
+def test_with_every_example_as_a_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
+    def unit_vectors(texts: list[str]) -> np.ndarray:
+        present = gram_presence(pa.array(texts), max_n=4)
+        return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+    languages, texts = zip(*EXAMPLES[:5])
+    model = fit_language_model(spark.createDataFrame(EXAMPLES, "lang string, text string"), ridge=0.1)
+    known, unseen = unit_vectors(texts), unit_vectors(["the garden", "das Wetter", "дети"])
+    targets = np.array(languages)[:, None] == np.array(model.languages)
+    exact = unseen @ known.T @ np.linalg.pinv(known @ known.T + 0.1 * np.eye(5)) @ targets
+    assert np.allclose(unseen @ model.weights, exact, atol=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    text = pa.array(["either"])
+    undecided = LanguageModel(("de", "en"), np.ones((gram_presence(text, 4).shape[1], 2), np.float32), 4)
+    assert undecided.predict(text).to_pylist() == [{"lang_pred": "de", "score": 0.5}]
+
+
 def test_unseen_long_and_letterless_texts(spark):
     model = fit_language_model(spark.createDataFrame(EXAMPLES * 2, "lang string, text string"))
     late_start = "0123456789 " * 100_000 + "die Kinder möchten spielen"

@@ -43,6 +43,29 @@ def test_statistics_of_a_worked_example():
     )
 
 
+def test_invisible_white_space_changes_nothing_and_questions_and_quotations_finish_a_line():
+    lines = ["One line.", "Is it?", "", "“It is!”", "not this one"]
+    plain, *others = document_statistics(pa.array([end.join(lines) + end for end in ("\n", " \n", "\r\n", "\t\r\n")]))
+    assert all((other == plain).all() for other in others)
+    assert plain[STATISTICS.index("unfinished_line_share")] == 1 / 4
+
+
+def test_the_fit_equals_a_dense_solve_and_is_calibrated_on_true_refits(spark):
+    texts = [prose(seed, 20 + seed).upper() if seed % 3 == 0 else prose(seed, 20 + seed) for seed in range(40)]
+    labels = np.array([seed % 3 > 0 and seed % 7 > 0 for seed in range(40)], int)
+    marks = spark.createDataFrame(enumerate(labels.tolist()), "doc_id long, quality int")
+    model = fit_quality_model(documents(spark, texts), marks, features=32, ridge=0.1)
+    mapped, targets = model.features(document_statistics(pa.array(texts))), labels - labels.mean()
+
+    def solved(rows: np.ndarray) -> np.ndarray:
+        return np.linalg.pinv(mapped[rows].T @ mapped[rows] + 0.1 * np.eye(32)) @ mapped[rows].T @ targets[rows]
+
+    assert model.weights == pytest.approx(solved(np.arange(40)))
+    bins = np.rint([(labels.mean() + mapped[at] @ solved(np.arange(40) != at)) / 0.002 for at in range(40)])
+    curve = isotonic_curve([(0.002 * at, (bins == at).sum(), labels[bins == at].sum()) for at in np.unique(bins)])
+    assert np.array(model.curve) == pytest.approx(np.array(curve))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, scales = np.random.default_rng(0).standard_normal((20, 3)), np.array([1.0, 2.0, 4.0])
     mapped = FourierFeatures.draw(scales, 20_000, seed=0)(points)
@@ -85,8 +108,8 @@ def test_noise_is_dropped_wherever_it_stands_in_a_text(spark):
     assert 0 <= of_null == of_empty <= 1
 
 
-@pytest.mark.parametrize(("marks", "score"), [([], 1), ([(0, 1), (1, 1)], 1), ([(0, 0)], 0)])
-def test_without_both_labels_all_texts_score_alike(spark, marks, score):
+@pytest.mark.parametrize(("marks", "score"), [([], 1), ([(0, 1), (1, 1)], 1), ([(0, 0)], 0), ([(0, 0), (0, 1)], 0.5)])
+def test_labels_that_tell_no_texts_apart_let_all_score_alike(spark, marks, score):
     docs = documents(spark, ["One text.", "another one", None])
     model = fit_quality_model(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
     assert column(score_quality(docs, model), "score") == [score] * 3
