@@ -65,6 +65,7 @@ ALLOW_LIST = (
     r"^[^A-Za-z]*$",  # numbers and dates
     r"^[A-Z/_-]*$",  # words in capitals
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,5}(?![a-z])|[/_-])++\d{0,4}$",  # words and camel-case names
+    r"^[A-Z]?[a-z]{2,}+(?:\d{0,4}+[A-Z][a-z]++){2,}+\d{0,4}$",  # camel-case names with numbers inside
     r"^[/_-]*+(?:(?:[A-Z]?[a-z]++\d{0,4}|[A-Z]++\d{0,4}|\d++)(?:[/_-]++|$)){2,}+$",  # paths and slugs
     r"(?:^|/)\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity hashes
