@@ -23,6 +23,7 @@ from revpulse.llm.simhash import drop_near_duplicates
 from revpulse.llm.tables import CorpusTables
 from revpulse.session import get_session
 from revpulse.sources.scratch import output_folder
+from revpulse.sources.stored import StoredTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,14 +48,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask and correct ``n_chars`` by the difference. All other rows stay as they are."""
+    """Replace every secret by a mask and correct ``n_chars``, if there is one. All other rows stay as they are."""
+    if "n_chars" not in docs.columns:
+        return mask_secrets(docs)
     length = or_else(F.length("text"), 0)
     masked = mask_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number ``n_tokens``; a null text has none."""
+    """Replace each text by its ``token_ids`` and their number ``n_tokens``; a null text has none.
+
+    Columns that already have one of these two names are replaced.
+    """
     return encode_texts(docs, Tokenizer.load()).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -70,21 +76,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the tokens.
 
-    Each stage's result is written as Parquet under ``output``, by default a new folder inside the cluster's shared
-    one, and read back by the next, so a lost executor costs at most part of one stage.
+    Each stage's result is stored as Parquet in ``<output>/<stage>``, by default inside the cluster's shared folder, and
+    read back by the next. So a lost executor costs at most part of one stage, and a stopped run that is started again
+    with the same ``output`` skips the stages that are complete.
     """
     folder = output_folder(spark, output, "corpus_pipeline")
     docs = CorpusTables(spark, sf_dir)["documents"]
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result = StoredTable(spark, f"{folder}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a folder of corpus tables into training tokens.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage: a new one, or that of a stopped run")
     arguments = parser.parse_args()
     run(get_session(), arguments.tables, output=arguments.output)
