@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.llm.expressions import readable
@@ -129,6 +129,19 @@ def map_groups(
     return map_batches(frame.sortWithinPartitions(key), apply, schema)
 
 
+def in_blocks(queries: DataFrame, size_of: Callable[[Row], float], limit: float) -> Iterator[list[Row]]:
+    """A set of queries in blocks within a limit, fetched one partition at a time. A larger query is its own block."""
+    block, size = [], 0
+    for query in queries.toLocalIterator():
+        if block and size + size_of(query) > limit:
+            yield block
+            block, size = [], 0
+        block.append(query)
+        size += size_of(query)
+    if block:
+        yield block
+
+
 def sum_arrays(
     frame: DataFrame,
     terms: Callable[[pa.RecordBatch], Iterable[np.ndarray]],

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
 from revpulse.functions.basics import or_else
-from revpulse.llm.batches import map_batches, pieces, sum_arrays
+from revpulse.llm.batches import in_blocks, map_batches, pieces, sum_arrays
 from revpulse.llm.ragged import as_bytes, as_lists, offsets_of, owners, ranges
 from revpulse.llm.term_sharing import SharingGraph
 from revpulse.operators.frames import stack
@@ -92,7 +92,8 @@ def rank_documents(
     if k < 1:
         raise ConfigurationError(f"k must be positive, not {k}")
     corpus = _id_and_bytes(docs, id_col, text_col)
-    blocks = _blocks(_id_and_bytes(items, "item_id", "text").distinct(), block_bytes)
+    asked = _id_and_bytes(items, "item_id", "text").where(F.length("text") > 0).distinct()
+    blocks = in_blocks(asked, lambda item: len(item.text), block_bytes)
     # A block is finished before the next begins, so that no executor holds two of them.
     ranked = [materialize(_rank_block(corpus, block, k, formula)) for block in blocks]
     return stack(*ranked) if ranked else docs.sparkSession.createDataFrame([], _RESULT)
@@ -205,16 +206,3 @@ def _best_of_task(shared: Broadcast, k: int, batches: Iterator[pa.RecordBatch])
 
 def _id_and_bytes(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("id"), or_else(text_col, "").cast("binary").alias("text"))
-
-
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """The non-empty items, fetched one partition at a time."""
-    block, size = [], 0
-    for item in items.where(F.length("text") > 0).toLocalIterator():
-        if block and size + len(item.text) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    if block:
-        yield block

@@ -1,27 +1,41 @@
 """Approximate nearest neighbours by Euclidean distance, on sharded robust-pruned graphs.
 
 Vectors are dealt to shards of bounded size by the hash of their id, so no cluster or repeated vector makes a shard
-large. Each shard gets its own graph. Queries are cut into blocks, every block searches every shard, and the best
-of all shards are kept.
+large. Each shard gets its own graph. The queries travel past the stored shards in broadcast blocks of bounded size,
+so the index is neither copied nor shuffled again for more queries, and only each task's best finds are shuffled.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from revpulse.llm.batches import prepare_workers
+from revpulse.llm.batches import in_blocks, map_batches, prepare_workers
 from revpulse.llm.proximity_graph import NO_EDGE, GraphSettings, beam_search, build_graph
 from revpulse.llm.ragged import as_lists, as_matrix, owners, ranges, rows_as_lists
+from revpulse.operators.frames import stack
+from revpulse.sources.scratch import materialize
 from revpulse.sources.sizes import shuffle_width
 
 SHARD_ROWS = 8192
-QUERIES_PER_BLOCK = 8192
 BEAM = 128
 
+# Size bounds of the queries that are collected and broadcast at once.
+QUERIES_PER_BLOCK = 65_536
+BLOCK_VALUES = 1 << 22
+
+_QUERIES_AT_ONCE = 4096
+
 _INDEX = "dimensions int, shard long, node long, ids array<long>, vector array<double>, edges array<int>"
+_QUERIES = pa.schema({"id": pa.int64(), "vector": pa.list_(pa.float64()), "dimensions": pa.int32()})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -70,22 +84,27 @@ def search_index(
 
     ``score`` is the exact distance in double precision, and ties go to the smaller id. A query never finds its own
     id, nor vectors of another length. Queries take part on the same terms as the vectors of :func:`build_index`.
-    Without a ``beam`` the graphs are ignored and every vector is compared. The index is read twice, so store or
-    materialize it first.
+    Without a ``beam`` the graphs are ignored and every vector is compared. The index is read once.
     """
-    prepare_workers(index.sparkSession)
-    shards, count = (index.agg(F.max("shard")).first()[0] or 0) + 1, queries.count()
-    asked = _usable(queries, id_col, vector_col).withColumn("block", _lot(count, queries_per_block))
+    spark, keys = index.sparkSession, ["dimensions", "shard"]
+    shards = materialize(index.repartition(shuffle_width(spark), *keys).sortWithinPartitions(*keys, "node"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
 
-    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(nodes.sort_by("node"), block, k, beam) if nodes and block else _FOUND.empty_table()
+    def nearest(found: DataFrame) -> DataFrame:
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    keys = ["dimensions", "shard", "block"]
-    graphs = index.withColumn("block", _each(math.ceil(count / queries_per_block))).groupBy(keys)
-    blocks = asked.withColumn("shard", _each(shards)).groupBy(keys)
-    found = graphs.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search(block: list[Row]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(pa.Table.from_pylist([query.asDict() for query in block], _QUERIES))
+        found = map_batches(shards, partial(_search_shards, shared, k, beam), from_arrow_schema(_FOUND).toDDL())
+        # A block is finished before the next begins, so that no executor holds two of them.
+        return materialize(nearest(found))
+
+    def share_of_block(query: Row) -> float:
+        return max(query.dimensions / BLOCK_VALUES, 1 / queries_per_block)
+
+    blocks = in_blocks(_usable(queries, id_col, vector_col), share_of_block, 1)
+    first, *others = list(map(search, blocks)) or [search([])]
+    return nearest(stack(first, *others)) if others else first
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, beam: int = BEAM, **options: str | int) -> float:
@@ -96,6 +115,29 @@ def measure_recall(index: DataFrame, queries: DataFrame, beam: int = BEAM, **opt
     return hits / total if total else 1.0
 
 
+def _search_shards(
+    block: Broadcast, k: int, beam: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for nodes in _whole_shards(batches):
+        queries = block.value.filter(pc.field("dimensions") == nodes["dimensions"][0])
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            yield from _search_shard(nodes, queries.slice(start, _QUERIES_AT_ONCE), k, beam).to_batches()
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The shards of a sorted partition, one at a time. Each begins with its node 0."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        for start, stop in pairwise(np.union1d(np.flatnonzero(nodes == 0), [0, len(batch)])):
+            if held and nodes[start] == 0:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch[start:stop])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int | None) -> pa.Table:
     points, edges, queries = (
         as_matrix(column.combine_chunks()) for column in (nodes["vector"], nodes["edges"], block["vector"])
@@ -133,7 +175,3 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _lot(count: int, per_lot: int) -> Column:
     return F.pmod(F.xxhash64("id", "vector"), max(math.ceil(count / per_lot), 1))
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(count - 1, 0))))
