@@ -2,4 +2,7 @@
 
 Nothing else in the library depends on this package. The operators take DataFrames and column names;
 :mod:`revpulse.llm.queries` applies each of them to a folder of corpus tables.
+
+No operator cuts a text. Each one is worked on by a single task, which needs some 40 bytes of memory per byte unless
+the operator says otherwise, so "any length" means up to tens of megabytes on a common executor.
 """

@@ -17,7 +17,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from revpulse.errors import ConfigurationError
 from revpulse.llm.batches import map_texts, map_values
 from revpulse.llm.perfect_hash import PerfectHash
 from revpulse.llm.ragged import as_lists, offsets_of
+from revpulse.llm.unicode_rules import SplitPattern
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -45,7 +45,7 @@ class Tokenizer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ConfigurationError("a byte-level vocabulary must hold all 256 single bytes")
         self.ranks = ranks
-        self.pattern = regex.compile(pattern)
+        self.pattern = SplitPattern(pattern)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self.index = PerfectHash(list(ranks))
@@ -66,7 +66,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A pre-token that occurs several times is resolved once."""
-        split = [self.pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = self.pattern.split(texts)
         pre_tokens = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         ids = self._resolve(pre_tokens.dictionary.cast(pa.binary())).take(pre_tokens.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of([len(each) for each in split])), ids.values)
@@ -137,10 +137,19 @@ def decode_ids(docs: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids"
     The result is binary because a part of an encoding can end inside a character. Rows and other columns are kept
     as in :func:`encode_texts`.
     """
-    return docs.withColumn("decoded", decoded(F.col(ids_col), tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    return docs.withColumn("decoded", map_values(F.col(ids_col), lambda ids: shared.value.decode(ids), "binary"))
+
 
+def round_trip(text: Column | str, tokenizer: Tokenizer) -> Column:
+    """A struct of the ``token_ids`` of :func:`encode_texts` and their bytes as ``decoded`` by :func:`decode_ids`.
 
-def decoded(ids: Column, tokenizer: Tokenizer) -> Column:
-    """The column that :func:`decode_ids` adds."""
+    Both are made in one worker, where :func:`~revpulse.llm.batches.map_values` can reduce them before they leave it.
+    """
     shared = SparkSession.active().sparkContext.broadcast(tokenizer)
-    return map_values(ids, lambda lists: shared.value.decode(lists), "binary")
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["token_ids", "decoded"])
+
+    return map_texts(text, there_and_back, "token_ids array<int>, decoded binary", max_bytes=_PIECE_BYTES)

@@ -5,6 +5,8 @@ themselves for texts, spans and token ids.
 """
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +14,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revpulse.llm import bpe, word_bpe
 from revpulse.llm.batches import map_further, map_values
-from revpulse.llm.bpe import Tokenizer, decoded, encode_texts
 from revpulse.llm.decontamination import find_leaks
 from revpulse.llm.filter_audit import audit_filters
 from revpulse.llm.language import fit_language_model, identify_languages
 from revpulse.llm.lexical_search import rank_documents
 from revpulse.llm.license_scan import scan_licenses
 from revpulse.llm.main_text import extract_main_text
-from revpulse.llm.neighbours import build_index, search_index
+from revpulse.llm.neighbours import SHARD_ROWS, build_index, search_index
 from revpulse.llm.quality import QualityModel, fit_quality_model, score_quality
 from revpulse.llm.ragged import as_lists
 from revpulse.llm.repeats import remove_repeats
 from revpulse.llm.secret_scan import PATTERNS, find_secrets
 from revpulse.llm.simhash import near_duplicate_groups
 from revpulse.llm.tables import CorpusTables
-from revpulse.llm.word_bpe import WordTokenizer, round_trip
-from revpulse.sources.scratch import materialize
 
 # Every vector whose id is a multiple of this is a query of the neighbour search.
 QUERY_EVERY = 100
 
+_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, whether it leaks benchmark items, how many, and the best match among them."""
+    """Per document, whether it leaks benchmark items, how many, and the best match, ties going to the smallest id."""
     tables = CorpusTables(spark, folder)
     ranked = F.transform("leaks", lambda leak: F.struct(leak["lcs_ratio"], -leak["item_id"], leak.alias("leak")))
     best = F.array_max(ranked)["leak"]
@@ -68,13 +70,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
-    tokenizer = Tokenizer.load()
-    return encode_texts(CorpusTables(spark, folder)["documents"], tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(map_values(F.col("token_ids"), _little_endian, "binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), tokenizer), 256).alias("decoded_sha256"),
-    )
+    digests = map_values(bpe.round_trip("text", bpe.Tokenizer.load()), partial(_digests, _little_endian), _DIGESTS)
+    return CorpusTables(spark, folder)["documents"].select("doc_id", digests.alias("of")).select("doc_id", "of.*")
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +87,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, folder: str, *, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = CorpusTables(spark, folder)["embeddings"]
-    return search_index(materialize(build_index(vectors)), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return search_index(build_index(vectors, shard_rows=shard_rows), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,8 +130,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of word-end BPE tokens, a digest of their ids, and a digest of what they decode to."""
-    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    digests = map_further(round_trip("text", WordTokenizer.load()), _word_token_digests, columns)
+    round_trips = word_bpe.round_trip("text", word_bpe.WordTokenizer.load())
+    digests = map_further(round_trips, partial(_digests, _decimal), _DIGESTS)
     return CorpusTables(spark, folder)["documents"].select("doc_id", digests.alias("of")).select("doc_id", "of.*")
 
 
@@ -184,12 +181,14 @@ def _little_endian(ids: pa.ListArray) -> pa.Array:
     return pa.array([np.asarray(row, "<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)], pa.binary())
 
 
-def _word_token_digests(round_trips: pa.StructArray) -> pa.StructArray:
-    ids, texts = round_trips.flatten()
-    sizes = ids.value_lengths().to_numpy().astype(np.int64)
-    decimal = pc.binary_join(as_lists(ids.flatten().cast(pa.string()), sizes), " ")
-    digests = [sizes, _sha256(decimal), _sha256(texts)]
-    return pa.StructArray.from_arrays(digests, ["n_tokens", "ids_sha256", "decoded_sha256"])
+def _decimal(ids: pa.ListArray) -> pa.Array:
+    return pc.binary_join(as_lists(ids.flatten().cast(pa.string()), ids.value_lengths().to_numpy()), " ")
+
+
+def _digests(spelled: Callable[[pa.ListArray], pa.Array], round_trips: pa.StructArray) -> pa.StructArray:
+    ids, decoded = round_trips.flatten()
+    columns = [ids.value_lengths().cast(pa.int64()), _sha256(spelled(ids)), _sha256(decoded)]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def _sha256(texts: pa.Array) -> pa.Array:

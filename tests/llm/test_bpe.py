@@ -14,7 +14,8 @@ from revpulse.errors import ConfigurationError
 from revpulse.llm import queries
 from revpulse.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
 from revpulse.llm.perfect_hash import PerfectHash
-from tests.llm.corpus import column, documents, read_rows
+from revpulse.llm.unicode_rules import SplitPattern
+from tests.llm.corpus import EVERY_CHARACTER, column, documents, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def test_the_hash_is_perfect_and_minimal(keys):
     assert sorted(PerfectHash(list(keys)).slots(list(keys))) == list(range(len(keys)))
 
 
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from("ab' s\n\t\x1c\x85\xa01"))))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from("ab' s\n\t\x1c\x85\xa01"))))
 @settings(deadline=None, max_examples=300)
 def test_any_texts_encode_as_expected_and_decode_to_themselves(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(pa.array(texts, pa.string()))
@@ -42,6 +43,18 @@ def test_any_texts_encode_as_expected_and_decode_to_themselves(tokenizer, expect
     assert tokenizer.decode(ids[1:]).to_pylist() == [text.encode() for text in texts[1:]]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_classified_as_expected(pattern):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    (matches,) = SplitPattern(pattern).split(pa.array([EVERY_CHARACTER]))
+    assert "".join(matches).encode() == bytes(library.encode_ordinary(EVERY_CHARACTER))
+
+
+def test_a_letter_newer_than_the_library_is_split_as_expected(tokenizer, expected_ids):
+    assert tokenizer.encode(pa.array(["a\u0558's x"])).to_pylist() == [expected_ids("a\u0558's x")]
+
+
 def test_the_corpus(spark, medium, expected_ids):
     rows = queries.token_round_trip(spark, medium).toArrow().sort_by("doc_id").to_pylist()
     for document, row in zip(read_rows(medium, "documents"), rows, strict=True):

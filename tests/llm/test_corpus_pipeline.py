@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from revpulse.llm.bpe import Tokenizer
 from revpulse.llm.tables import CorpusTables
-from tests.llm.corpus import column, prose, write_corpus
+from revpulse.sources.releases import current_release
+from revpulse.sources.stored import read_stored
+from tests.llm.corpus import column, documents, prose, write_corpus
 
 CLEAN = {doc_id: prose(doc_id, 60 + 9 * doc_id) for doc_id in range(50)} | {50: prose(50, 100_000)}
 NOISE = {doc_id: prose(doc_id, doc_id).upper().replace(" ", "!! ") for doc_id in range(100, 130)}
@@ -24,12 +26,16 @@ def as_rows(texts: dict) -> list[tuple]:
     return [(doc_id, text, "xx", "web", len(text)) for doc_id, text in texts.items()]
 
 
-def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path, output):
+def test_each_stage_takes_out_only_its_own_cases_also_across_a_stop(spark, tmp_path, output, stop_before_publishing):
     labels = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | NOISE]
     folder = write_corpus(tmp_path, documents=as_rows(CLEAN | NOISE | PLANTED), labels=labels, benchmark=[(0, ITEM)])
+    stop_before_publishing(skip=3)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        corpus_pipeline.run(spark, folder, output=output)
     tokens = corpus_pipeline.run(spark, folder, output=output)
+    assert [current_release(spark, f"{output}/{name}").number for name, _ in corpus_pipeline.STAGES] == [1, 1, 1, 2, 1]
 
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [read_stored(spark, f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.schema == CorpusTables.schemas["documents"] for stage in stages[:-1])
     survivors = [[200, 201, 202, 203], [202, 203], [203], [203], [203]]
     assert [column(stage, "doc_id") for stage in stages] == [[*CLEAN, *planted] for planted in survivors]
@@ -56,3 +62,14 @@ def test_stages_on_null_empty_and_repeated_rows_with_further_columns(spark, tmp_
     assert [row["doc_id"] for row in kept] == ([1, 2, None] if name == "simhash_near_dedup" else [1, 1, 2, 3, None])
     assert all(extra.items() <= row.items() for row in kept)
     assert result.columns == docs.columns or name == "byte_level_bpe"
+
+
+def test_masking_needs_no_character_count_and_spares_names_in_code(spark):
+    docs = documents(spark, ["Call convertUtf8ToBase64String with password: hunter2hunter2"])
+    masked = corpus_pipeline.mask_credentials(spark, docs, "")
+    assert masked.collect() == [(0, "Call convertUtf8ToBase64String with password: [SECRET]")]
+
+
+def test_tokens_replace_columns_of_their_names(spark):
+    docs = documents(spark, ["a"]).withColumns(dict.fromkeys(["token_ids", "n_tokens"], F.lit("mine")))
+    assert corpus_pipeline.tokenize(spark, docs, "").collect() == [(0, [64], 1)]

@@ -4,7 +4,6 @@ import hashlib
 import json
 import os
 import random
-import sys
 import unicodedata
 from pathlib import Path
 
@@ -22,9 +21,8 @@ from revpulse.llm.ragged import as_lists
 from revpulse.llm.unicode_rules import SplitPattern, composed, lower_cased
 from revpulse.llm.word_bpe import VOCABULARY_FILE, WordTokenizer, decode_words, encode_words
 from tests.comparison import physical_plan
-from tests.llm.corpus import column, documents, prose, read_rows, write_corpus
+from tests.llm.corpus import EVERY_CHARACTER, column, documents, prose, read_rows, write_corpus
 
-EVERY_CHARACTER = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
 SPECIAL_TOKENS = ["<|startoftext|>", "<|endoftext|>"]
 FRAGMENTS = [*"aAeE'' \n\t\x1c\x85\xa01Σİ!\u0301\u0338", "'s", "'LL", *SPECIAL_TOKENS, "<|ENDOFTEXT|>"]
 
