@@ -74,6 +74,9 @@ _BESIDE_HEADLINE = 3.0
 _LABEL_DISCOUNT = 0.1
 _LEAST_TO_OVERRULE = 40.0
 
+_CELLS = ("td", "th")
+_CELL_CHARS = 200
+
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_STATE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_].|s[-_](?:open|closed|on|off)$")
 
@@ -122,8 +125,7 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     smoothed = smooth(paths, scores)
     least = threshold * max(smoothed.values())
     kept = {path for path in scores if _standing(path, counts[path], scores[path], smoothed[path]) >= least > 0}
-    kept_rows = {path.parent for path in kept if path.tag in ("td", "th")}
-    kept |= {path for path in scores if path.tag == "a" and path.parent.parent in kept_rows}
+    kept |= _linked_cells(kept, counts) & scores.keys()
     return " ".join(block.text for block in blocks if block.path in kept)
 
 
@@ -179,6 +181,12 @@ def _standing(path: TagPath, counts: PathCounts, own: float, smoothed: float) ->
     return smoothed * counts.unlinked_share**0.5
 
 
+def _linked_cells(kept: set[TagPath], counts: dict[TagPath, PathCounts]) -> set[TagPath]:
+    """The cells that hold only a link, in rows with a kept cell of data. A long cell is a column of the layout."""
+    rows = {path.parent for path in kept if path.tag in _CELLS and counts[path].chars <= _CELL_CHARS * path.elements}
+    return {path for path in counts if path.tag == "a" and path.parent.tag in _CELLS and path.parent.parent in rows}
+
+
 def _markup_weights(paths: list[TagPath], counts: dict[TagPath, PathCounts]) -> dict[TagPath, float]:
     """The weight of each path with text that is not inside boilerplate.
 

@@ -27,6 +27,7 @@ LAYOUTS = {
     "meaningless classes": f"""<div class="a">{LINKS}</div><div class="b">{OTHER}</div>
         <div class="k">{BODY}{LINKS}</div><div class="m">{REMARKS}</div><div class="z"><p>{OTHER}</p></div>""",
     "table": f"<table><tr><td class=l>{LINKS}<p>{OTHER}<td class=r>{BODY}<tr><td class=b><p>{OTHER}</table>",
+    "a cell of links beside a cell of text": f"<table><tr><td><a href=/>Home</a><td>{ARTICLE}</table>",
     "numbered columns": f"<div class=col-4><p>{OTHER}</div><div class=col-8>{BODY}</div>",
     "nameless cells": f"<table><tr><td><p>{OTHER}<tr><td>{LINKS}<p>{OTHER}<td>{BODY}<td><p>{OTHER}</table>",
     "nameless divisions": f"<div>{OTHER}</div><div><div>{BODY}</div><div><p>{OTHER}</div></div><div><p>{OTHER}</div>",
