@@ -30,8 +30,8 @@ from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable, store
 from revpulse.sources.tables import FrameTables, Source, open_tables
 
-# What becomes of a line in a load. Headers and blank lines are skipped.
-_LOADED, _REJECTED, _SKIPPED = "loaded", "rejected", "skipped"
+# The tables of a load beside those of the data sets. Headers and blank lines are skipped.
+_REJECTED, _SKIPPED = "rejected_lines", "skipped_lines"
 
 log = logging.getLogger(__name__)
 
@@ -41,31 +41,29 @@ def load_csv_exports(
 ) -> DataFrame:
     """Load raw CSV lines into five typed tables, and set unfit lines aside with their reason.
 
-    One pass parses every line once and writes it to the folder of its data set and outcome, and all of them replace
-    the previous load together; :func:`read_load` opens them. A data set without any file is logged by name, or stops
-    the load if ``require_all`` is set. The result accounts for every file: its lines by outcome, and control totals
-    of the records as they were stored.
+    One pass parses every line once and writes it to the folder ``table=<name>``, and all tables replace the previous
+    load together; :func:`read_load` opens them. A data set without any file is logged by name, or stops the load if
+    ``require_all`` is set. The result accounts for every file: its lines by outcome, and control totals of the records
+    as they were stored.
     """
     unfit = F.col("reason").isNotNull()
-    outcome = first_match([(~is_record(), _SKIPPED), (unfit, _REJECTED)], _LOADED)
+    table = first_match([(~is_record(), _SKIPPED), (unfit, _REJECTED)], F.col("dataset"))
     lines = parse_every_line(open_tables(spark, source)["csv_lines"], *CSV_SCHEMAS).drop("line_id")
-    lines = lines.withColumns({"outcome": outcome, "line_text": F.when(unfit, F.col("line_text"))})
+    lines = lines.withColumns({"table": table, "line_text": F.when(unfit, F.col("line_text"))})
     with new_release(spark, output_folder(spark, output, "csv-load")) as release:
-        lines.write.partitionBy("dataset", "outcome").parquet(release.folder)
-        _report_missing_datasets(files.list_names(spark, release.folder), require_all)
+        lines.write.partitionBy("table").parquet(release.folder)
         release.notes["schema"] = lines.schema.jsonValue()
-    return read_files(spark, release.folder, lines.schema).groupBy("dataset", "file_name").agg(*_control_totals())
+        stored = read_files(spark, release.folder, lines.schema)
+        _report_missing_datasets(stored, files.list_names(spark, release.folder), require_all)
+    return stored.groupBy("dataset", "file_name").agg(*_control_totals())
 
 
 def read_load(spark: SparkSession, path: str) -> FrameTables:
     """The five tables and the ``rejected_lines`` that :func:`load_csv_exports` last published, as a job's source."""
     release = current_release(spark, path)
     lines = read_files(spark, release.folder, StructType.fromJson(release.notes["schema"]))
-    loaded = lines.where(F.col("outcome") == _LOADED)
-    tables = {
-        name: loaded.where(F.col("dataset") == name).select(*schema.names) for name, schema in CSV_SCHEMAS.items()
-    }
-    return FrameTables(spark, **tables, rejected_lines=rejected(lines.where(F.col("outcome") == _REJECTED)))
+    tables = {name: lines.where(F.col("table") == name).select(*schema.names) for name, schema in CSV_SCHEMAS.items()}
+    return FrameTables(spark, **tables, rejected_lines=rejected(lines.where(F.col("table") == _REJECTED)))
 
 
 def export_source_csv(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -126,8 +124,9 @@ def merge_contract_changes(spark: SparkSession, source: Source, *, output: str |
     )
 
 
-def _report_missing_datasets(written_folders: list[str], require_all: bool) -> None:
-    missing = ", ".join(name for name in CSV_SCHEMAS if f"dataset={name}" not in written_folders)
+def _report_missing_datasets(stored: DataFrame, folders: list[str], require_all: bool) -> None:
+    without_records = (name for name in CSV_SCHEMAS if f"table={name}" not in folders)
+    missing = ", ".join(name for name in without_records if stored.where(F.col("dataset") == name).isEmpty())
     if missing and require_all:
         raise MissingInputError(f"no CSV file was delivered for: {missing}")
     if missing:
@@ -137,7 +136,7 @@ def _report_missing_datasets(written_folders: list[str], require_all: bool) -> N
 def _control_totals() -> list[Column]:
     """Aggregates over a file's stored lines, in which the columns of the other data sets are null."""
     types = {field.name: field.dataType for schema in CSV_SCHEMAS.values() for field in schema}
-    loaded, set_aside = F.col("outcome") == _LOADED, F.col("outcome") == _REJECTED
+    loaded, set_aside = F.col("table").isin(*CSV_SCHEMAS), F.col("table") == _REJECTED
 
     def of_type(data_type: DataType) -> list[str]:
         return [name for name in types if types[name] == data_type]

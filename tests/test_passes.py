@@ -22,7 +22,7 @@ PASSES = [
     ("stream_quarantine", USAGE, 2),
     ("validated_scorecard_run", USAGE, 2),
     ("append_usage_exports", "csv_lines", 1),
-    ("load_csv_exports", "csv_lines", 2),
+    ("load_csv_exports", "csv_lines", 1),
 ]
 
 
