@@ -11,7 +11,7 @@ from revpulse.operators.reps import with_rep
 from revpulse.operators.snapshot import snapshot
 from revpulse.plans.dashboard import account_snapshot
 from revpulse.plans.ingest import append_new_logs
-from revpulse.plans.quality import dq_invalid_values, dq_orphaned_usage
+from revpulse.plans.quality import report_orphans_and_values
 from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.csv_records import KEY_FIELDS, accepted, last_per_key, rejected, stage_records
 from revpulse.sources.formats import side_by_side
@@ -58,7 +58,7 @@ def apply_csv_delivery(
         merges = [partial(_merge, copy, tables[name], records, name) for name, copy in copies.items()]
         side_by_side(spark, [*merges, partial(unfit.replace, rejected(records))])
         merged = FrameTables(spark, **{name: copy.read() for name, copy in copies.items()})
-        side_by_side(spark, [partial(assertion, spark, merged) for assertion in (dq_orphaned_usage, dq_invalid_values)])
+        report_orphans_and_values(merged)
         published.replace(account_snapshot(merged, anchor, policy))
     after = published.read()
     return _compared(tables, merged, snapshot(tables.accounts, tables.contracts, tables.usage, [anchor], policy), after)

@@ -112,16 +112,12 @@ def dq_report(
 ) -> DataFrame:
     """Run all seven assertions as one query, and give each its offender count and verdict."""
     tables = open_tables(spark, source)
-
-    def marks(rows: DataFrame, **conditions: Column | bool) -> DataFrame:
-        return rows.select("account_id", *(F.lit(holds).cast("int").alias(name) for name, holds in conditions.items()))
-
     profile = reusable(checks.usage_profile(tables.usage))
     ids = tally_by_account(
-        marks(tables.accounts, known=True),
+        _marks(tables.accounts, known=True),
         profile.select("account_id", "logs", F.col("negative_logs").alias("negative_usage")),
-        marks(checks.rogue_usage(tables.usage, tables.accounts, tables.contracts, profile), uncovered=True),
-        marks(
+        _marks(checks.rogue_usage(tables.usage, tables.accounts, tables.contracts, profile), uncovered=True),
+        _marks(
             tables.contracts,
             large=checks.large_and_live(anchor, min_commit),
             contract_dates=checks.ends_too_early(),
@@ -188,6 +184,26 @@ def quarantine_split(spark: SparkSession, source: Source, *, output: str | None
     )
 
 
+def report_orphans_and_values(tables: Tables) -> None:
+    """Log the verdicts of :func:`dq_orphaned_usage` and :func:`dq_invalid_values` without listing the offenders.
+
+    Counts per account id are enough for that, so the logs are read once, and only two of their columns.
+    """
+    bad_contracts = {"contract_dates": checks.ends_too_early(), "negative_commit": checks.negative_commit()}
+    ids = materialize(
+        tally_by_account(
+            _marks(tables.accounts, known=F.isnotnull("account_id")),
+            _marks(tables.contracts, **bad_contracts),
+            _marks(tables.usage, count=True, negative_usage=checks.negative_usage()),
+        )
+    )
+    unknown = ids.where((F.col("known") == 0) & (F.col("count") > 0))
+    orphans, detail = _count_and_name(unknown.select(F.col("account_id").alias("unknown_account_id"), "count"))
+    with_verdicts(ids, {"orphaned_usage": orphans}, strict=False, detail=detail)
+    invalid = ids.agg(*(F.sum(name).alias(name) for name in (*bad_contracts, "negative_usage")))
+    with_verdicts(ids, invalid.first().asDict(), strict=False)
+
+
 def with_verdicts(result: DataFrame, offenders: Mapping[str, int], strict: bool, detail: str = "") -> DataFrame:
     """Log a verdict for each check and hand back the result: inside an error if ``strict`` and one failed."""
     failures = []
@@ -207,13 +223,18 @@ def _assert_empty(
 ) -> DataFrame:
     """The offenders in order, with a verdict that names the most frequent ids in the column ``blamed``."""
     rows = materialize(offenders)
-    count, detail = _count_and_name(rows, blamed) if blamed else (rows.count(), "")
+    count, detail = _count_and_name(rows.groupBy(blamed).count()) if blamed else (rows.count(), "")
     listed = sorted_rows(rows, *order).select(F.lit(name).alias("test_name"), "*")
     return with_verdicts(listed, {name: count}, strict, detail)
 
 
-def _count_and_name(rows: DataFrame, name: str) -> tuple[int, str]:
-    ids = rows.groupBy(name).count()
+def _marks(rows: DataFrame, **conditions: Column | bool) -> DataFrame:
+    return rows.select("account_id", *(F.lit(holds).cast("int").alias(name) for name, holds in conditions.items()))
+
+
+def _count_and_name(ids: DataFrame) -> tuple[int, str]:
+    """From the ``count`` of offenders per id, their total and a text that names the most frequent ids."""
+    name = ids.columns[0]
     totals = ids.agg(F.struct(F.count("*"), F.sum("count"))).scalar()
     worst = ids.orderBy(F.desc("count"), name).limit(NAMED_IDS).select(name, totals).collect()
     distinct, count = worst[0][1] if worst else (0, 0)

@@ -75,6 +75,17 @@ def test_the_two_sides_of_the_quarantine_hold_every_log_unchanged(spark, awkward
     assert all(f"{current_release(spark, output).folder}/side=" in name for name in clean.inputFiles())
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_verdicts_from_counts_alone_equal_those_of_the_listings(spark, request, caplog, data):
+    source = request.getfixturevalue(data)
+    caplog.set_level("INFO", quality.log.name)
+    quality.dq_orphaned_usage(spark, source)
+    quality.dq_invalid_values(spark, source)
+    quality.report_orphans_and_values(ParquetTables(spark, source))
+    assert len(caplog.messages) == 8
+    assert caplog.messages[4:] == caplog.messages[:4]
+
+
 def test_a_failure_counts_the_unknown_ids_and_names_the_most_frequent(spark, make_tables, monkeypatch):
     monkeypatch.setattr(quality, "NAMED_IDS", 2)
     source = make_tables(daily_usage_logs=[log(key, ANCHOR, 1.0) for key in ("X", "Z", "Z", "Y")])
