@@ -1,4 +1,8 @@
-"""Daily usage, kept from CSV files that are dropped into a folder."""
+"""Daily usage, kept from CSV files that are dropped into a folder.
+
+A new record may move its log from any date to any other, and log ids lie in no order. So Spark's state remembers the
+dates that each log has had, and a micro-batch reads the stored records of those dates alone: none if its logs are new.
+"""
 
 import re
 from itertools import batched
@@ -12,10 +16,12 @@ from revpulse.operators.frames import stack
 from revpulse.operators.history import stored_matches
 from revpulse.operators.usage import dated
 from revpulse.sources.csv_records import (
+    LINE_ORDER,
     ORIGIN,
     accepted,
     list_versions,
     number_lines,
+    parse_every_line,
     parse_lines,
     placed_lines,
     rejected,
@@ -24,7 +30,7 @@ from revpulse.sources.scratch import cached, materialize, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_csv_folder
 from revpulse.streaming.feeds import feed_reader, repeat, run_stream
-from revpulse.streaming.totals import add_to_totals, monthly_table, with_month
+from revpulse.streaming.totals import add_to_totals, append_days, monthly_table, read_days, with_month
 from revpulse.vocabulary import CREDITS
 
 # Figures from this size on could overflow an exact total. They are added up apart, as doubles.
@@ -57,9 +63,14 @@ def stream_csv_usage_drops(
     drops, folder = open_csv_folder(spark, source).folder, output_folder(spark, output, "csv-usage-drops")
     matching, intake = {"recursiveFileLookup": True, "pathGlobFilter": pattern}, _Intake(spark, folder)
 
+    def on_batch(rows: DataFrame, _: int) -> None:
+        # Spark saves its state only if all rows are read, also in a batch that is merely replayed.
+        rows, is_line = materialize(rows), F.isnotnull("file_name")
+        intake.take(rows.where(is_line).drop("date"), rows.where(~is_line).select("date"))
+
     def catch_up() -> None:
-        arriving = feed_reader(spark, files_per_batch).options(**matching).text(drops)
-        run_stream(placed_lines(arriving, _DATASET), folder, lambda lines, _: intake.take(lines))
+        arriving = placed_lines(feed_reader(spark, files_per_batch).options(**matching).text(drops), _DATASET)
+        run_stream(stack(arriving, _dates_of_repeated_logs(arriving)), folder, on_batch)
         # Spark's file source never looks at a path twice, so rewritten files are found by their size and time.
         rewritten = intake.unknown(list_versions(spark, [drops], **matching))
         for some in batched(rewritten.toLocalIterator(), files_per_batch or _FILES_PER_SWEEP):
@@ -76,21 +87,26 @@ class _Intake:
     """The tables behind the totals, which all change together.
 
     ``records`` is only appended to. It holds each file's last record of a log with ``sign`` 1, and the same row with
-    -1 once a new version of the file has withdrawn it.
+    -1 once a new version of the file has withdrawn it. ``swept`` has the ids and dates of the records that did not come
+    through the stream, which its state therefore lacks.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.days = monthly_table(spark, f"{folder}/days", key=["account_id", "date"])
         self.files = StoredTable(spark, f"{folder}/files", key=["file_name"])
-        self.records = StoredTable(spark, f"{folder}/records")
+        self.records = monthly_table(spark, f"{folder}/records")
+        self.swept = StoredTable(spark, f"{folder}/swept_logs")
         self.unfit = StoredTable(spark, f"{folder}/rejected_lines")
 
     def unknown(self, versions: DataFrame) -> DataFrame:
         """Those versions of files that have not been taken in."""
         return versions.join(self.files.read(), ["file_name", "stamp"], "left_anti")
 
-    def take(self, lines: DataFrame) -> None:
-        """Apply the versions of files that the lines come from, unless that has been done before."""
+    def take(self, lines: DataFrame, dates: DataFrame | None = None) -> None:
+        """Apply the versions of files that the lines come from, unless that has been done before.
+
+        The stream passes the ``dates`` on which it has met their logs. For rewritten files all records are searched.
+        """
         versions, resumed = materialize(lines.select("file_name", "stamp").distinct()), self.files.exists()
         # These are at most the files of one batch, which Spark's driver has listed anyway.
         met_before = versions.join(self.files.read(), "file_name").collect() if resumed else []
@@ -99,15 +115,24 @@ class _Intake:
         if resumed and len(applied) == versions.count():
             return
         parsed = parse_lines(number_lines(lines.where(~F.col("file_name").isin(applied))), _DATASET)
-        with StoredTable.together(self.days, self.files, self.records, self.unfit):
+        with StoredTable.together(self.days, self.files, self.records, self.swept, self.unfit):
             with cached(parsed):
                 self.unfit.append(rejected(parsed))
                 changes = materialize(stack(_last_in_each_file(parsed), *self._withdrawals(rewritten)))
-            earlier = stored_matches(self.records.read(), changes, "log_id") if resumed else changes.limit(0)
+            earlier = self._earlier_records(changes, None if rewritten else dates) if resumed else changes.limit(0)
             add_to_totals(self.days, with_month(_difference(earlier, changes)))
-            self.records.append(changes)
+            append_days(self.records, changes)
+            if dates is None:
+                self.swept.append(changes.where(F.col("sign") > 0).select("log_id", "date"))
             self.files.upsert(versions)
 
+    def _earlier_records(self, changes: DataFrame, dates: DataFrame | None) -> DataFrame:
+        if dates is None:
+            return stored_matches(self.records.read(), changes, "log_id")
+        if self.swept.exists():
+            dates = stack(dates, stored_matches(self.swept.read(), changes, "log_id"))
+        return stored_matches(read_days(self.records, dates), changes, "log_id")
+
     def _withdrawals(self, file_names: list[str]) -> list[DataFrame]:
         if not file_names:
             return []
@@ -115,6 +140,14 @@ class _Intake:
         return [of_files.groupBy("log_id", *_RECORD).agg((-F.sum("sign")).alias("sign")).where(F.col("sign") != 0)]
 
 
+def _dates_of_repeated_logs(lines: DataFrame) -> DataFrame:
+    """Per micro-batch, every ``date``, null included, that those of its logs with several records have ever had."""
+    unnumbered = lines.withColumns(dict.fromkeys(LINE_ORDER, F.lit(None)))
+    records = accepted(parse_every_line(unnumbered, _DATASET), _DATASET)
+    logs = records.groupBy("log_id").agg(F.count("*").alias("records"), F.collect_set(F.struct("date")).alias("dates"))
+    return logs.where(F.col("records") > 1).select(F.inline("dates"))
+
+
 def _last_in_each_file(parsed: DataFrame) -> DataFrame:
     last = accepted(parsed, _DATASET).groupBy("log_id", "file_name").agg(F.max(F.struct(*_RECORD)).alias("record"))
     return last.select("log_id", "record.*", F.lit(1).cast("bigint").alias("sign"))

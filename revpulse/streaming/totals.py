@@ -40,7 +40,7 @@ def read_days(table: StoredTable, rows: DataFrame) -> DataFrame:
     return table.read({month for _, month in wanted}).where(on_those_days)
 
 
-def append_days(table: StoredTable, rows: DataFrame, batch_id: int, day: str = "date") -> None:
+def append_days(table: StoredTable, rows: DataFrame, batch_id: int | None = None, day: str = "date") -> None:
     """Append to a monthly table in order of date, which lets a read of a few days skip the others."""
     table.append(with_month(rows, day).sortWithinPartitions(MONTH, day), batch_id)
 

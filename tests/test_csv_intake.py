@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from revpulse.plans.delivery import apply_csv_delivery
 from revpulse.sources.releases import current_release, find_release
 from revpulse.sources.schemas import CSV_SCHEMAS, LOG_COLUMNS
-from revpulse.sources.stored import read_stored
+from revpulse.sources.stored import StoredTable, read_stored
 from revpulse.streaming.csv_drops import stream_csv_usage_drops
 from tests.comparison import rows
 from tests.datasets import ANCHOR, account, contract, day, log, year_long_customers
@@ -109,6 +109,33 @@ def test_a_file_exported_again_replaces_its_records_even_huge_ones(spark, tmp_pa
     assert rows(read_stored(spark, f"{output}/rejected_lines"), "line_text") == [("L3,B",)]
 
 
+def test_a_dropped_file_reads_only_the_dates_that_its_logs_have_had(spark, tmp_path, output, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    drops, months_read, read = tmp_path / "drops", [], StoredTable.read
+
+    def recording(table, months=None):
+        if table.path.endswith("/records"):
+            months_read.append(months)
+        return read(table, months)
+
+    def moved_logs_after(name: str, *lines: str) -> list[tuple]:
+        months_read.clear()
+        drop(drops, name, *lines)
+        return rows(stream_csv_usage_drops(spark, drops, output=output).where("account_id = 'A'"), "date", "credits")
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    history = [f"H{month},B,2026-{month:02}-01,1" for month in range(1, 13)]
+    moved_logs_after("a.csv", *history, "L1,A,2026-03-05,1", "L2,A,,2")
+    assert moved_logs_after("b.csv", "L3,A,2026-12-01,3") == [(day("2026-03-05"), 1), (day("2026-12-01"), 3)]
+    assert months_read == [set()]
+
+    # L4 comes in a rewritten file, which the stream does not see. The undated L2 outranks that of the file 0.csv.
+    assert moved_logs_after("b.csv", "L4,A,2026-06-01,4") == [(day("2026-03-05"), 1), (day("2026-06-01"), 4)]
+    drop(drops, "0.csv", "L2,A,2026-12-02,200")
+    assert moved_logs_after("c.csv", "L1,A,2026-12-02,10", "L4,A,2026-12-02,40") == [(day("2026-12-02"), 50)]
+    assert months_read == [{"2026-03-01", "2026-06-01", "2026-12-01", None}]
+
+
 def test_a_running_stream_notices_a_file_that_is_exported_again(spark, tmp_path, output):
     drops = tmp_path / "drops"
     drop(drops, "usage.csv", "L,A,2026-01-01,10")
