@@ -5,7 +5,8 @@ That space tells items apart less well the more there are, so every phrase of th
 Around each window that comes close or shares a phrase, the longest common subsequence (LCS) of words with the item
 decides, helped by whether the item's answer stands nearby.
 
-The benchmark travels to the documents in blocks of bounded size; no text of the corpus is shuffled.
+The benchmark travels to the documents in blocks of bounded size. Texts of the corpus are shuffled only if there are
+several blocks and their leaks are too many to broadcast.
 """
 
 import math
@@ -39,6 +40,8 @@ from revpulse.llm.latent import (
 )
 from revpulse.llm.ragged import as_lists, even_parts, offsets_of, owners, ranges
 from revpulse.llm.words import Characters, Runs, scramble
+from revpulse.operators.frames import stack
+from revpulse.operators.joins import lookup_join
 from revpulse.sources.scratch import materialize
 
 # A longer item is cut into equal, overlapping excerpts, each of which counts as a leak of the item.
@@ -131,11 +134,12 @@ def find_leaks(
         index = docs.sparkSession.sparkContext.broadcast(ExcerptIndex(members, space, rule))
         return map_texts(text_col, lambda texts: index.value.search(texts), LEAKS.simpleString())
 
-    docs = docs.withColumn("leaks", leaks_of(0))
-    for block in range(1, blocks):
-        # A pass ends before the next begins, so that no executor holds two blocks.
-        docs = materialize(docs).withColumn("leaks", F.concat("leaks", leaks_of(block)))
-    return docs.withColumn("leaks", let(F.sort_array("leaks"), _last_of_each_item))
+    searched = docs.withColumn("leaks", leaks_of(0))
+    if blocks > 1:
+        digest = F.unhex(F.sha2(readable(text_col), 256)).alias("digest")
+        passes = (docs.select(digest, leaks_of(block).alias("more")) for block in range(1, blocks))
+        searched = _with_further_leaks(searched, digest, passes)
+    return searched.withColumn("leaks", let(F.sort_array("leaks"), _last_of_each_item))
 
 
 def drop_contaminated(
@@ -313,6 +317,16 @@ def _best_lcs(words: list[int], around: list[int], needed: float, size: int) ->
     return best
 
 
+def _with_further_leaks(searched: DataFrame, digest: Column, passes: Iterator[DataFrame]) -> DataFrame:
+    """Append what later passes find. Each keeps only ``digest`` and ``more`` leaks of the texts that have any."""
+    leaking = (found.where(F.size("more") > 0).groupBy("digest").agg(F.max("more").alias("more")) for found in passes)
+    # A pass ends before the next begins, so that no executor holds two blocks.
+    further = stack(*map(materialize, leaking)).groupBy("digest").agg(F.flatten(F.collect_list("more")).alias("more"))
+    joined = lookup_join(searched.select(digest, F.struct("*").alias("row")), further, ["digest"], "left")
+    leaks = F.coalesce(F.concat("row.leaks", "more"), "row.leaks")
+    return joined.select(F.col("row").withField("leaks", leaks).alias("row")).select("row.*")
+
+
 def _last_of_each_item(leaks: Column) -> Column:
     def is_last(leak: Column, at: Column) -> Column:
         return (at == F.size(leaks) - 1) | ~leak["item_id"].eqNullSafe(F.get(leaks, at + 1)["item_id"])

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from revpulse.llm import queries
 from revpulse.llm.decontamination import LeakRule, drop_contaminated, find_leaks, lcs_length
@@ -76,6 +77,18 @@ def test_recall_with_many_more_items_than_dimensions_and_several_blocks(spark):
     assert not any(found[200:])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_leaks_of_all_blocks_reach_every_copy_and_other_columns_stay(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    items = [prose(seed, 30) for seed in range(9)]
+    texts = [" ".join(items), " ".join(items), items[4], prose(99, 300), "", None]
+    docs = documents(spark, texts).withColumns(dict.fromkeys(["digest", "leaks", "more", "row", "_salt"], F.lit(7)))
+    found = find_leaks(docs, benchmark_of(spark, items), excerpts_per_block=3)
+    assert items_found(found) == [list(range(9)), list(range(9)), [4], [], [], []]
+    assert found.columns == docs.columns
+    assert sorted(found.drop("leaks").collect()) == sorted(docs.drop("leaks").collect())
+
+
 def test_short_items_of_a_large_benchmark_are_found_wherever_they_stand(spark):
     chance = random.Random(0)
 
