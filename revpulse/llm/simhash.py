@@ -15,7 +15,7 @@ from revpulse.llm.batches import map_groups, map_texts
 from revpulse.llm.components import connected_components, unite
 from revpulse.llm.golay import MAX_DISTANCE, with_fuzzy_keys
 from revpulse.llm.ragged import offsets_of, owners, ranges
-from revpulse.operators.joins import lookup_join
+from revpulse.operators.joins import lookup_join, rows_with_keys
 from revpulse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -70,15 +70,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, one row of each group of :func:`near_duplicate_groups`: that of the smallest id.
 
-    Of rows that share that id, one stays, chosen by the hash of its text. Rows with a null id all stay.
+    Of rows that share that id, one stays, chosen by the hash of its text. Rows with a null id all stay. No text is
+    shuffled while the ids that lose fit the broadcast threshold, except those under a repeated id.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
-    # Ranking and join both go by this one column, so the texts are shuffled once.
-    named = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset=["id"])
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(f"row.{text_col}")))
-    kept = named.withColumn("turn", turn).where(F.col("turn") == 1).join(firsts, "id", "left_semi")
-    return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance).toDF("id", "print", "first_id")
+    wins = F.bool_or(F.col("id") == F.col("first_id")).alias("wins")
+    per_id = groups.dropna(subset="id").groupBy("id").agg(wins, F.count("*").alias("rows"))
+    contested = materialize(per_id.where(~F.col("wins") | (F.col("rows") > 1)).drop("rows"))
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    kept, repeated = lookup_join(named, contested.select("id"), ["id"], "left_anti"), contested.where("wins")
+    if not repeated.isEmpty():
+        turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(f"row.{text_col}")))
+        kept = kept.union(rows_with_keys(named, repeated, "id").withColumn("turn", turn).where("turn = 1").drop("turn"))
+    return kept.select("row.*")
 
 
 def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS) -> DataFrame:

@@ -14,6 +14,7 @@ from revpulse.llm import queries
 from revpulse.llm.components import connected_components
 from revpulse.llm.golay import corrections, with_fuzzy_keys
 from revpulse.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicate_groups
+from tests.comparison import physical_plan
 from tests.llm.corpus import column, documents, prose, read_rows
 
 
@@ -89,7 +90,9 @@ def test_fingerprints_of_odd_texts(spark):
     assert [each % 2**64 for each in found] == [plain_simhash(text) for text in texts]
 
 
-def test_missing_and_repeated_ids_and_texts(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_missing_and_repeated_ids_and_texts(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     first, second, third = (prose(seed, 2000) for seed in range(3))
     texts = [None, "", first, first, first + " more", second, second, first, third]
     docs = documents(spark, texts, ids=[1, 2, 3, 3, 4, 4, 5, None, None])
@@ -98,6 +101,14 @@ def test_missing_and_repeated_ids_and_texts(spark):
     assert column(drop_near_duplicates(docs), "doc_id") == [1, 3, None, None]
 
 
+def test_copies_are_dropped_without_shuffling_the_texts(spark, small):
+    rows = read_rows(small, "documents")
+    firsts = set(groups_by_all_pairs([plain_simhash(row["text"]) for row in rows]))
+    kept = drop_near_duplicates(spark.read.parquet(f"{small}/documents.parquet"))
+    assert kept.toArrow().sort_by("doc_id").to_pylist() == [rows[at] for at in sorted(firsts)] != rows
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
 def test_a_distance_beyond_the_guarantee_is_refused(spark):
     with pytest.raises(ConfigurationError):
         close_links(as_frame(spark, [0]), max_distance=5)
