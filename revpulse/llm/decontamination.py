@@ -38,6 +38,7 @@ from revpulse.llm.latent import (
     unit_rows,
     without_stutter,
 )
+from revpulse.llm.overlap_screen import OverlapScreen
 from revpulse.llm.ragged import as_lists, even_parts, offsets_of, owners, ranges
 from revpulse.llm.words import Characters, Runs, scramble
 from revpulse.operators.frames import stack
@@ -208,6 +209,8 @@ class ExcerptIndex:
         self.words, terms = (pad_rows(each, self.sizes, EXCERPT_WORDS)[0] for each in (hashes, terms_of(hashes)))
         self.vectors = unit_rows(space.project(without_stutter(terms)))
         self.weights = np.square(unit_rows(space.idf[terms]))
+        self.part_span = math.ceil(_MAX_STRETCH * rule.enough_words)
+        self.screen = OverlapScreen(terms, self.weights, _STRIDE, rule.min_weight, rule.enough_words, self.part_span)
         cosines = np.array([rule.min_cosine_answered if answer else rule.min_cosine for answer in self.answers])
         short = self.sizes < rule.exact_below
         # An excerpt that fills only a part of a window, or of a half, cannot come as close to it.
@@ -233,9 +236,10 @@ class ExcerptIndex:
         return pa.array([[(item, *best) for item, best in items.items()] for items in found], to_arrow_type(LEAKS))
 
     def candidates(self, words: Runs) -> Iterator[Candidates]:
-        """Every window that is close to an excerpt or shares a phrase with it, a bounded number at a time."""
+        """The windows that are close to an excerpt or share a phrase with it, and pass the screen; few at a time."""
         passages, heights = passages_of(words)
-        halves, texts = self.space.project(without_stutter(passages.reshape(-1, _STRIDE))), owners(2 * heights)
+        strides = passages.reshape(-1, _STRIDE)
+        halves, texts = self.space.project(without_stutter(strides)), owners(2 * heights)
         half_lengths, lengths = _row_lengths(halves), _row_lengths(halves[:-1] + halves[1:])
         starts = words.offsets[texts] + ranges(0, 2 * heights) * _STRIDE
         bounds = np.append(np.minimum(starts, words.offsets[texts + 1]), len(words.hashes))
@@ -252,6 +256,7 @@ class ExcerptIndex:
             close = (cosines >= self.thresholds) | close_halves[:-1] | close_halves[1:]
             close[texts[first:last] != texts[first + 1 : last + 1]] = False
             hits = np.flatnonzero(close)
+            hits = hits[self.screen.passes(strides, first + hits // len(self.sizes), hits % len(self.sizes))]
             for at in range(0, len(hits), _CANDIDATES_AT_ONCE):
                 rows, excerpts = np.divmod(hits[at : at + _CANDIDATES_AT_ONCE], len(self.sizes))
                 yield Candidates(texts[first + rows], starts[first + rows], excerpts, cosines[rows, excerpts])
@@ -262,9 +267,11 @@ class ExcerptIndex:
         lows = np.maximum(close.starts - reach, words.offsets[close.texts])
         highs = np.minimum(close.starts + PASSAGE_WORDS + reach, words.offsets[close.texts + 1])
         around = words.hashes[np.minimum(lows[:, None] + np.arange((highs - lows).max()), highs[:, None] - 1)]
-        shared = (self.words[close.excerpts, :, None] == around[:, None]).any(axis=2)
-        weighty = (shared * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight
-        for at in np.flatnonzero(weighty | (shared.sum(axis=1) >= self.rule.enough_words)):
+        equal = self.words[close.excerpts, :, None] == around[:, None]
+        weighty = (equal.any(axis=2) * self.weights[close.excerpts]).sum(axis=1) >= self.rule.min_weight
+        so_far = np.pad(equal.any(axis=1), ((0, 0), (self.part_span, 0))).cumsum(axis=1)
+        together = (so_far[:, self.part_span :] - so_far[:, : -self.part_span]).max(axis=1)
+        for at in np.flatnonzero(weighty | (together >= self.rule.enough_words)):
             if weighty[at] or self._quotes_part(close.excerpts[at], words.hashes[lows[at] : highs[at]].tolist()):
                 first = words.offsets[close.texts[at]]
                 stretch = slice(lows[at] - first, highs[at] - first)
