@@ -3,6 +3,9 @@
 A copy carries its log's ``reported_at``. So if that lies within a horizon of the newest log, Spark's state knows
 whether the log has come before, and no stored id is read. Any older row, which Spark may drop, is diverted instead
 and looked up among the stored logs of its date.
+
+Spark combines no rows before it shuffles them to their state. So the copies that one task has read are thinned out
+under a key of their own first, and a log that floods the feed reaches its final task once per reading task.
 """
 
 from collections.abc import Callable
@@ -60,8 +63,13 @@ def run_over_new_logs(
     if horizon_days < 0:
         raise ConfigurationError(f"the horizon must not be negative: {horizon_days}")
     records = BatchRecords(feed.sparkSession, folder)
-    timed = feed.withColumn("sent", F.timestamp_seconds(reported_second()))
-    firsts = timed.withWatermark("sent", f"{horizon_days} days").dropDuplicatesWithinWatermark(["log_id"])
+    firsts = (
+        feed.withColumns({"sent": F.timestamp_seconds(reported_second()), "reader": F.spark_partition_id()})
+        .withWatermark("sent", f"{horizon_days} days")
+        .dropDuplicatesWithinWatermark(["log_id", "reader"])
+        .drop("reader")
+        .dropDuplicatesWithinWatermark(["log_id"])
+    )
 
     def sift(rows: DataFrame, batch_id: int) -> None:
         # Spark saves its state only if all rows are read, also in a batch that is merely replayed.

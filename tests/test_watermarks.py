@@ -85,7 +85,23 @@ def test_copies_within_the_horizon_are_caught_without_reading_the_table(spark, s
 
     columns = ("input_rows", "accepted", "diverted", "dropped_by_watermark", "copies", "state_rows")
     batches = counts_with_input(spark, output, *columns)
-    assert batches == [(52, 52, 0, 0, 1, 51), (2, 2, 0, 0, 1, 2), (5, 1, 4, 3, 3, 2)]
+    # An id is held once for the task that read it and once for the whole feed.
+    assert batches == [(52, 52, 0, 0, 1, 2 * 51), (2, 2, 0, 0, 1, 2 * 2), (5, 1, 4, 3, 3, 2 * 2)]
+
+
+def test_the_copies_of_a_flooding_log_are_spread_over_the_tasks(spark, source, output, configure):
+    configure("spark.sql.shuffle.partitions", "4")
+    configure("spark.sql.files.openCostInBytes", "1g")
+    flood = log("A", may(1), 1.0)
+    for _ in range(32):
+        deliver(source, USAGE, [flood] * 500 + [log("B", may(1), 1.0)])
+    assert stream_dedup_logs(spark, source, output=output).count() == 33
+    assert counts_with_input(spark, output, "rows_read", "diverted", "copies") == [(16_032, 0, 15_999)]
+
+    per_reader = spark.read.format("statestore").option("operatorId", 1).load(f"{output}/_checkpoint")
+    shares = rows(per_reader.where(F.col("key.log_id") == flood[0]).groupBy("partition_id").count(), "count")
+    assert sum(files for (files,) in shares) == 32
+    assert max(shares) < (24,)
 
 
 @pytest.mark.parametrize("days_of_history", [40, 400])
