@@ -26,6 +26,11 @@ from revpulse.sources.scratch import materialize
 from revpulse.sources.sizes import shuffle_width
 
 SHARD_ROWS = 8192
+
+# The budget for a shard's vectors as doubles. Building or searching its graph takes several times as much.
+SHARD_BYTES = 32 << 20
+
+# The width of a search in a shard of up to SHARD_ROWS nodes.
 BEAM = 128
 
 # Size bounds of the queries that are collected and broadcast at once.
@@ -45,15 +50,17 @@ def build_index(
     vector_col: str = "embedding",
     settings: GraphSettings = GraphSettings(),
     shard_rows: int = SHARD_ROWS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The graphs over all vectors as a table that can be stored: one row per node, with its ids and out-edges.
 
+    On average a shard has at most ``shard_rows`` vectors, and fewer if they are too long to fit ``shard_bytes``.
     Equal vectors of a shard share a node, and repeated rows count once. Rows with a null id, and vectors that are
     null, empty, zero or hold a null or non-finite component, take no part; without any others the index is empty
     and finds nothing. Other columns are not read, whatever their names.
     """
     prepare_workers(vectors.sparkSession)
-    dealt = _usable(vectors, id_col, vector_col).withColumn("shard", _lot(vectors.count(), shard_rows))
+    dealt = _usable(vectors, id_col, vector_col).withColumn("shard", _shard(vectors.count(), shard_rows, shard_bytes))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
@@ -84,7 +91,8 @@ def search_index(
 
     ``score`` is the exact distance in double precision, and ties go to the smaller id. A query never finds its own
     id, nor vectors of another length. Queries take part on the same terms as the vectors of :func:`build_index`.
-    Without a ``beam`` the graphs are ignored and every vector is compared. The index is read once.
+    In a shard beyond ``SHARD_ROWS`` the ``beam`` widens with the root of its size, or recall would fall. Without a
+    ``beam`` the graphs are ignored and every vector is compared. The index is read once.
     """
     spark, keys = index.sparkSession, ["dimensions", "shard"]
     shards = materialize(index.repartition(shuffle_width(spark), *keys).sortWithinPartitions(*keys, "node"))
@@ -145,8 +153,8 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int | None) ->
     ids = nodes["ids"].combine_chunks()
     all_ids, first_places = ids.values.to_numpy(), ids.offsets.to_numpy()[:-1]
     if beam:
-        centre = np.median(points, axis=0)
-        beams = beam_search(points - centre, edges, queries - centre, max(beam, k + 1))
+        centre, widened = np.median(points, axis=0), round(beam * math.sqrt(len(points) / SHARD_ROWS))
+        beams = beam_search(points - centre, edges, queries - centre, max(beam, widened, k + 1))
     else:
         ranked = (np.lexsort((all_ids[first_places], np.linalg.norm(points - query, axis=1))) for query in queries)
         beams = np.array([order[: k + 1].tolist() for order in ranked])
@@ -173,5 +181,6 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.select("id", F.col("vector").cast("array<double>"), F.size("vector").alias("dimensions"))
 
 
-def _lot(count: int, per_lot: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), max(math.ceil(count / per_lot), 1))
+def _shard(count: int, shard_rows: int, shard_bytes: int) -> Column:
+    by_memory = F.ceil(F.col("dimensions") * (count * np.dtype(float).itemsize / shard_bytes))
+    return F.pmod(F.xxhash64("id", "vector"), F.greatest(by_memory, F.lit(max(math.ceil(count / shard_rows), 1))))

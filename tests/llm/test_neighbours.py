@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from revpulse.llm import queries
+from revpulse.llm import neighbours, queries
 from revpulse.llm.neighbours import build_index, measure_recall, search_index
 from revpulse.llm.proximity_graph import NO_EDGE, GraphSettings, robust_prune
 from revpulse.sources.scratch import materialize
@@ -58,3 +58,22 @@ def test_unusable_vectors_ties_and_few_candidates(spark, tmp_path):
 def test_among_many_equal_vectors_the_smallest_ids_win(spark, tmp_path):
     found = queries.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=[(at, [1.0]) for at in range(199)]))
     assert [row.vec_id for row in sorted(found.collect())] == [*range(1, 11), *range(10)]
+
+
+def test_long_vectors_get_smaller_shards_and_are_all_indexed(spark):
+    chance = np.random.default_rng(0)
+    points = [*chance.standard_normal((400, 2)).tolist(), *chance.standard_normal((400, 100)).tolist()]
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(800), "embedding": points}))
+    shards = build_index(vectors, shard_bytes=80_000).groupBy("dimensions", "shard").count().collect()
+    assert [size for dimensions, _, size in shards if dimensions == 2] == [400]
+    assert max(8 * dimensions * size for dimensions, _, size in shards) <= 80_000
+    assert sum(size for _, _, size in shards) == 800
+
+
+def test_a_shard_beyond_the_usual_size_is_searched_with_a_wider_beam(spark, monkeypatch):
+    points = np.random.default_rng(0).standard_normal((1600, 64)).tolist()
+    nodes = build_index(spark.createDataFrame(pa.table({"vec_id": range(1600), "embedding": points}))).toArrow()
+    asked = pa.table({"id": range(50), "vector": points[:50]})
+    narrow, wide = (neighbours._search_shard(nodes, asked, 10, beam) for beam in (12, 48))
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
+    assert neighbours._search_shard(nodes, asked, 10, 12) == wide != narrow
