@@ -90,6 +90,11 @@ def reporting_delay(day: Day) -> Column:
     return F.datediff(F.col("reported_at").cast("date"), F.lit(day))
 
 
+def reported_plausibly(max_delay_days: int | None) -> Column:
+    """Whether a usage log was sent at most so many days after its date; always, if there is no limit."""
+    return F.lit(True) if max_delay_days is None else reporting_delay(F.col("date")) <= max_delay_days
+
+
 def reported_after_close(day: Day, wait_days: int) -> Column:
     """Whether a usage log was sent after ``day`` had ended and ``wait_days`` more had passed."""
     return reporting_delay(day) > wait_days

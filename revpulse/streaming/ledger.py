@@ -16,7 +16,7 @@ from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.accounting import BatchRecords, counted, run_accounted
-from revpulse.streaming.feeds import read_feed
+from revpulse.streaming.feeds import read_timed_usage
 from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, run_over_new_logs
 from revpulse.streaming.totals import MONTH, append_days, monthly_table, read_days
 
@@ -34,6 +34,7 @@ def stream_usage_ledger(
     *,
     wait_days: int = 1,
     horizon_days: int = HORIZON_DAYS,
+    max_delay_days: int | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -44,6 +45,7 @@ def stream_usage_ledger(
     Postings fall due by the feed's own clock, its greatest ``reported_at``, and wait in ``<output>/pending`` until
     then. A row of ``<output>/ledger`` never changes, so a log that the feed delivers after its posting was due goes
     into the next correction. Logs without an account or date go to ``<output>/set_aside`` with their reason.
+    A log stamped more than ``max_delay_days`` after its date does not move the clock, and is posted as it arrives.
 
     Copies are recognised as by ``stream_dedup_logs``. ``read_batch_counts`` shows that the rows read equal the copies
     plus the set-aside, on-time and late logs.
@@ -59,7 +61,7 @@ def stream_usage_ledger(
         tallies = {"set_aside_logs": fate.isNull(), "on_time_logs": fate == CLOSE, "late_logs": fate == CORRECTION}
         counts = logs.agg(*(F.count_if(holds).alias(name) for name, holds in tallies.items())).first()
         batch.record(**counts.asDict())
-        if ledger.exists() and not any(counts):
+        if ledger.exists() and not any(counts) and batch.clock == batch.previous_clock:
             return
 
         entries = dated(logs).groupBy(*_ENTRY).agg(F.count("*").alias("logs"), credit_total().alias("credits"))
@@ -74,8 +76,8 @@ def stream_usage_ledger(
         with StoredTable.together(ledger, pending, set_aside, seen):
             side_by_side(spark, writes)
 
-    feed = read_feed(open_tables(spark, source), "daily_usage_logs", files_per_batch)
-    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every)
+    feed = read_timed_usage(open_tables(spark, source), files_per_batch, max_delay_days)
+    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days)
     return ledger.read().drop(MONTH)
 
 
@@ -99,7 +101,7 @@ def stream_closed_days(
     """
     folder = output_folder(spark, output, "closed-days")
     entries, records = monthly_table(spark, f"{folder}/entries"), BatchRecords(spark, folder)
-    feed = dated(read_feed(open_tables(spark, source), "daily_usage_logs", files_per_batch))
+    feed = dated(read_timed_usage(open_tables(spark, source), files_per_batch))
     punctual, day = or_else(reporting_delay(F.col("date")).between(0, wait_days), False), F.unix_date("date")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:

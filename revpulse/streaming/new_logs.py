@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import DAY_SECONDS, reported_second
+from revpulse.functions.dates import DAY_SECONDS, reported_plausibly, reported_second
 from revpulse.operators.frames import stack
 from revpulse.operators.history import not_yet_stored
 from revpulse.sources.scratch import materialize
@@ -40,7 +40,7 @@ class NewLogs:
     previous_clock: int | None
     clock: int | None
     _records: BatchRecords
-    _counts: dict[str, int]
+    _counts: dict[str, int | None]
 
     def record(self, **further_counts: int) -> None:
         """Store the batch's counts and clock. This must come before the logs are stored."""
@@ -54,11 +54,13 @@ def run_over_new_logs(
     on_batch: Callable[[NewLogs], None],
     horizon_days: int = HORIZON_DAYS,
     every: str | None = None,
+    max_delay_days: int | None = None,
 ) -> None:
     """Hand the new logs of each micro-batch to ``on_batch``.
 
     That must record the batch, and then append the ids and dates of its logs to the monthly table ``seen`` under the
-    batch's id. A batch that has got so far is not handed over again.
+    batch's id. A batch that has got so far is not handed over again. ``max_delay_days`` is the limit under which the
+    feed was read. It may change from run to run, as may the horizon.
     """
     if horizon_days < 0:
         raise ConfigurationError(f"the horizon must not be negative: {horizon_days}")
@@ -75,19 +77,23 @@ def run_over_new_logs(
         # Spark saves its state only if all rows are read, also in a batch that is merely replayed.
         rows = materialize(rows.drop("sent"))
         if not seen.has_batch(batch_id):
-            on_batch(_new_logs(rows, batch_id, records, seen, horizon_days * DAY_SECONDS))
+            on_batch(_new_logs(rows, batch_id, records, seen, horizon_days * DAY_SECONDS, max_delay_days))
 
     both = stack(counted(feed).withColumn("passed", F.lit(False)), firsts.withColumn("passed", F.lit(True)))
     run_accounted(both, folder, sift, every)
 
 
-def _new_logs(rows: DataFrame, batch_id: int, records: BatchRecords, seen: StoredTable, horizon: int) -> NewLogs:
+def _new_logs(
+    rows: DataFrame, batch_id: int, records: BatchRecords, seen: StoredTable, horizon: int, max_delay_days: int | None
+) -> NewLogs:
     """``rows`` holds every row as it was read, and a second time if it has ``passed`` Spark's state."""
     before = records.before(batch_id)
     previous_clock = before.get("clock")
     # Like Spark's, this watermark starts at 1970 and never goes back, even if the horizon is changed.
     watermark = max(before.get("watermark", 0), (previous_clock or 0) - horizon)
-    recent, passed = or_else(reported_second() > watermark, False), F.col("passed")
+    # The state does not keep a log that came without its stamp, so the strictest limit so far decides what it knows.
+    strictest = min({before.get("max_delay_days"), max_delay_days} - {None}, default=None)
+    recent, passed = or_else((reported_second() > watermark) & reported_plausibly(strictest), False), F.col("passed")
     rows_read, accepted, new, clock = rows.agg(
         F.count_if(~passed),
         F.count_if(~passed & recent),
@@ -105,5 +111,6 @@ def _new_logs(rows: DataFrame, batch_id: int, records: BatchRecords, seen: Store
         "diverted": rows_read - accepted,
         "copies": rows_read - new,
         "watermark": max(watermark, (clock or 0) - horizon),
+        "max_delay_days": strictest,
     }
     return NewLogs(batch_id, logs.drop("passed"), previous_clock, clock, records, counts)

@@ -17,7 +17,7 @@ from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, Tables, open_tables
-from revpulse.streaming.feeds import read_feed, run_stream
+from revpulse.streaming.feeds import read_timed_usage, run_stream
 from revpulse.streaming.totals import MONTH, append_days, monthly_table
 from revpulse.streaming.trailing_state import trailing_credits
 from revpulse.vocabulary import ABSENT, COMMIT
@@ -34,6 +34,7 @@ def stream_moving_sentinel(
     *,
     first_day: date = date(YEAR, 1, 1),
     wait_days: int = 1,
+    max_delay_days: int | None = None,
     policy: ActivationPolicy = STANDARD_POLICY,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -44,7 +45,8 @@ def stream_moving_sentinel(
     A day closes ``wait_days`` after it ends, by the feed's greatest ``reported_at``. All accounts are judged, so one
     that falls silent gets its alert without a new log. Late logs, and changes to accounts, contracts and ratings,
     affect only the days not yet judged. ``<output>/events`` is only ever appended to, and ``<output>/alerts`` holds
-    the latest event of every open alert; the two change together.
+    the latest event of every open alert; the two change together. A log stamped more than ``max_delay_days`` after
+    its date closes no day, and counts for those that are open when it arrives.
     """
     tables = open_tables(spark, source)
     tables.require("accounts", "contracts", "account_health")
@@ -66,7 +68,7 @@ def stream_moving_sentinel(
             totals = rows.where(F.isnotnull("account_id"))
             log_events(materialize(alert_events(tables, totals, alerts.read(), first, last, policy)), batch_id)
 
-    logs = read_feed(tables, "daily_usage_logs", files_per_batch)
+    logs = read_timed_usage(tables, files_per_batch, max_delay_days)
     if not events.exists():
         log_events(spark.createDataFrame([], _EVENTS).limit(0), -1)
     run_stream(trailing_credits(logs, first_day, policy.window_days, wait_days), folder, on_batch, every, "append")

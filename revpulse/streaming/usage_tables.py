@@ -15,7 +15,7 @@ from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.scratch import cached, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
-from revpulse.streaming.feeds import read_feed, run_stream
+from revpulse.streaming.feeds import read_feed, read_timed_usage, run_stream
 from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, run_over_new_logs
 from revpulse.streaming.totals import MONTH, add_to_totals, append_days, monthly_table, with_month
 
@@ -63,6 +63,7 @@ def stream_dedup_logs(
     source: Source,
     *,
     horizon_days: int = HORIZON_DAYS,
+    max_delay_days: int | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -71,6 +72,7 @@ def stream_dedup_logs(
 
     Copies of logs sent within ``horizon_days`` of the newest are caught by Spark's state, without reading the table.
     Older rows are looked up among the stored logs of their dates. ``read_batch_counts`` accounts for every row.
+    A log stamped more than ``max_delay_days`` after its date is looked up too, and does not count as the newest.
     """
     folder = output_folder(spark, output, "distinct-logs")
     seen = monthly_table(spark, folder)
@@ -79,7 +81,8 @@ def stream_dedup_logs(
         batch.record()
         append_days(seen, batch.logs.select(*LOG_COLUMNS), batch.batch_id)
 
-    run_over_new_logs(_usage_feed(spark, source, files_per_batch), folder, seen, on_batch, horizon_days, every)
+    feed = read_timed_usage(open_tables(spark, source), files_per_batch, max_delay_days)
+    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days)
     return seen.read().drop(MONTH)
 
 
@@ -134,7 +137,8 @@ def stream_late_logs(
         add_to_totals(days, increments, batch_id, maxima=["max_delay_days"])
         diverted.append(logs.where(late), batch_id)
 
-    run_stream(_usage_feed(spark, source, files_per_batch).where(F.col("date").isNotNull()), folder, on_batch, every)
+    feed = read_timed_usage(open_tables(spark, source), files_per_batch)
+    run_stream(feed.where(F.col("date").isNotNull()), folder, on_batch, every)
     return days.read()
 
 

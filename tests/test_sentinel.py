@@ -37,9 +37,9 @@ def new_events(spark, configure, source, output):
     configure("spark.sql.shuffle.partitions", "2")
     tables, logged = ParquetTables(spark, source), []
 
-    def after(*logs: tuple) -> list[tuple]:
+    def after(*logs: tuple, **options: int) -> list[tuple]:
         deliver(source, USAGE, logs)
-        events = stream_moving_sentinel(spark, tables, first_day=may(1), policy=POLICY, output=output)
+        events = stream_moving_sentinel(spark, tables, first_day=may(1), policy=POLICY, output=output, **options)
         before, logged[:] = list(logged), rows(events, "anchor_date", "account_id", "event", "consumption_pct", "flag")
         assert logged[: len(before)] == before
         return logged[len(before) :]
@@ -84,3 +84,11 @@ def test_changed_ratings_accounts_and_contracts_apply_from_the_next_day(source,
         (may(6), "B", "opened", 0, "Shelfware"),
         (may(8), "B", "closed", None, None),
     ]
+
+
+def test_a_stamp_far_in_the_future_closes_no_day_but_its_log_counts(new_events):
+    misstamped = log("A", may(1), 20.0, delay_days=26_000)
+    assert new_events(misstamped, log("A", may(2), 10.0), max_delay_days=60) == [
+        (may(1), "A", "opened", 20, "Severe Under-utilization")
+    ]
+    assert new_events(log("A", may(3), 0.0), max_delay_days=60) == [(may(2), "A", "rerouted", 30, "Stalled Adoption")]

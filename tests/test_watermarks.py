@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from revpulse.errors import SchemaMismatchError
 from revpulse.jobs import JOBS
 from revpulse.sources.stored import StoredTable, read_stored
+from revpulse.sources.tables import CatalogTables, ParquetTables
 from revpulse.streaming.accounting import read_batch_counts
 from revpulse.streaming.ledger import stream_closed_days, stream_usage_ledger
 from revpulse.streaming.totals import append_days, monthly_table, read_days
@@ -160,3 +162,23 @@ def test_the_ledger_posts_when_due_and_accounts_for_every_row(spark, source, out
     assert rows(read_stored(spark, f"{output}/set_aside"), "reason") == [("no_account",), ("no_date",)]
     batches = counts_with_input(spark, output, "rows_read", "copies", "set_aside_logs", "on_time_logs", "late_logs")
     assert batches == [(3, 1, 0, 2, 0), (1, 0, 0, 0, 1), (2, 0, 2, 0, 0), (3, 1, 0, 1, 1)]
+
+
+def test_a_stamp_far_in_the_future_posts_nothing_early_and_its_log_counts_once(spark, source, output):
+    def ledger_after(*logs: tuple, **options: int) -> list[tuple]:
+        deliver(source, USAGE, logs)
+        return rows(stream_usage_ledger(spark, source, output=output, **options), "date", "entry_type", "credits")
+
+    misstamped = log("A", may(1), 7.0, delay_days=26_000)
+    assert ledger_after(log("A", may(1), 1.0), misstamped, misstamped, max_delay_days=60) == []
+    posted = [(may(1), "close", 10)]
+    assert ledger_after(log("A", may(1), 2.0), misstamped, log("A", may(2), 4.0), max_delay_days=60) == posted
+    # Without the limit its copy moves the clock, but it is still a copy.
+    assert ledger_after(misstamped) == [*posted, (may(2), "close", 4)]
+    assert counts_with_input(spark, output, "accepted", "diverted", "copies") == [(1, 2, 1), (2, 1, 1), (0, 1, 1)]
+
+
+def test_a_table_without_times_of_sending_is_refused_by_name(spark, empty, output):
+    ParquetTables(spark, empty).usage.drop("reported_at").write.saveAsTable("untimed_logs", path=output)
+    with pytest.raises(SchemaMismatchError, match="default.untimed_logs has no column reported_at"):
+        stream_usage_ledger(spark, CatalogTables(spark, "default", {USAGE: "untimed_logs"}))
