@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every stage, though no web page shows it.
+    "spark.sql.ui.explainMode": "simple",
+    # Each sort, aggregate and join clears a whole page, by default of up to 64 MB. These let a task address 32 GB.
+    "spark.buffer.pageSize": "4m",
 }
 
 _CHANGING_SETTINGS = threading.RLock()
