@@ -59,7 +59,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
     known = [pattern.kind for pattern in PATTERNS]
-    return find_secrets(CorpusTables(spark, folder)["documents"]).select(
+    return find_secrets(CorpusTables(spark, folder)["documents"], whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

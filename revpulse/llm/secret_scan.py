@@ -79,17 +79,21 @@ _CANDIDATE = Pattern("candidate", rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{WINDO
 Measure = Callable[[Column], Column]
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text_col: str = "text", allow_list: Sequence[str] = ALLOW_LIST, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end, entropy), by start and then in the order of ``KINDS``.
 
     Positions count code points from 0 and exclude the end. Spans of different kinds may overlap. ``entropy`` is
     that of the most random window, and null for a pattern's span. A candidate in which a regular expression of
-    ``allow_list`` is found is passed over; the patterns' spans always stay.
+    ``allow_list`` is found is passed over; the patterns' spans always stay. The span of an assignment is its value,
+    or with ``whole_matches`` all from the keyword to the end of the value.
 
     Texts of any length are read whole; null and empty ones have no secrets. Every row is kept, repeated or not, so an
     empty table stays empty. Other columns stay too, but one that is named ``secrets`` is replaced.
     """
-    return docs.withColumn("secrets", let(readable(text_col), lambda text: _spans(text, allow_list, F.length)))
+    spans = let(readable(text_col), lambda text: _spans(text, allow_list, F.length, whole_matches))
+    return docs.withColumn("secrets", spans)
 
 
 def mask_secrets(
@@ -141,7 +145,7 @@ def peak_entropy(run: Column, alphabet: str) -> Column:
     return F.aggregate(let(symbols, moves), empty, slide, lambda last: math.log2(WINDOW) - last["least"] / WINDOW)
 
 
-def _spans(text: Column, allow_list: Sequence[str], measure: Measure) -> Column:
+def _spans(text: Column, allow_list: Sequence[str], measure: Measure, whole_matches: bool = False) -> Column:
     def span(match: Column, kind: Column, entropy: Column) -> Column:
         rank = F.array_position(F.lit(list(KINDS)), kind)
         found = F.struct(
@@ -150,8 +154,8 @@ def _spans(text: Column, allow_list: Sequence[str], measure: Measure) -> Column:
         return F.struct(match["start"].alias("start"), rank.alias("rank"), found.alias("span"))
 
     def by_pattern(pattern: Pattern) -> Column:
-        unmeasured = F.lit(None).cast("double")
-        return F.transform(_matches(text, pattern, measure), lambda match: span(match, F.lit(pattern.kind), unmeasured))
+        matches, unmeasured = _matches(text, pattern, measure, whole_matches), F.lit(None).cast("double")
+        return F.transform(matches, lambda match: span(match, F.lit(pattern.kind), unmeasured))
 
     def by_entropy(match: Column) -> Column:
         allowed = match["value"].rlike("|".join(f"(?:{regex})" for regex in allow_list) or "(?!)")
@@ -170,22 +174,24 @@ def _verdict(candidate: Column, character_class: CharacterClass) -> Column:
     return let(peak, lambda bits: F.when(bits >= character_class.min_entropy, F.struct(kind, bits.alias("entropy"))))
 
 
-def _matches(text: Column, pattern: Pattern, measure: Measure) -> Column:
-    """(start, end, value) of the leftmost non-overlapping matches.
+def _matches(text: Column, pattern: Pattern, measure: Measure, whole: bool = False) -> Column:
+    """(start, end, value) of the leftmost non-overlapping matches. They start at their value, unless kept ``whole``.
 
     No SQL function returns all positions, so they are added up from the matches and the gaps between them.
     """
     regex = F.lit(pattern.regex)
-    steps = F.zip_with(
-        F.split(text, regex), F.regexp_extract_all(text, regex, 0), lambda gap, match: measure(gap) + measure(match)
-    )
+    matched = F.regexp_extract_all(text, regex, 0)
+    steps = F.zip_with(F.split(text, regex), matched, lambda gap, match: measure(gap) + measure(match))
 
     def place(value: Column, end: Column) -> Column:
         return F.struct((end - measure(value)).alias("start"), end.alias("end"), value.alias("value"))
 
     def placed(values: Column) -> Column:
         ends = F.when(F.size(values) > 0, running(steps, operator.add)).otherwise(F.array())
-        return F.filter(F.zip_with(values, ends, place), lambda match: F.length(match["value"]) >= pattern.min_length)
+        found = F.zip_with(values, ends, place)
+        if whole and pattern.group:
+            found = F.zip_with(found, matched, lambda it, match: it.withField("start", it["end"] - measure(match)))
+        return F.filter(found, lambda match: F.length(match["value"]) >= pattern.min_length)
 
     return let(F.regexp_extract_all(text, regex, pattern.group), placed)
 
