@@ -2,16 +2,18 @@
 
 A copy carries its log's ``reported_at``. So if that lies within a horizon of the newest log, Spark's state knows
 whether the log has come before, and no stored id is read. Any older row, which Spark may drop, is diverted instead
-and looked up among the stored logs of its date.
+and looked up among the stored logs of its date. A large backlog is diverted too, up to the horizon before its newest
+log: Spark moves its watermark only between batches, and would first put every id of the backlog in its state.
 
 Spark combines no rows before it shuffles them to their state. So the copies that one task has read are thinned out
 under a key of their own first, and a log that floods the feed reaches its final task once per reading task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revpulse.errors import ConfigurationError
@@ -19,9 +21,12 @@ from revpulse.functions.basics import or_else
 from revpulse.functions.dates import DAY_SECONDS, reported_plausibly, reported_second
 from revpulse.operators.frames import stack
 from revpulse.operators.history import not_yet_stored
-from revpulse.sources.scratch import materialize
+from revpulse.sources import files
+from revpulse.sources.scratch import staged
 from revpulse.sources.stored import StoredTable
+from revpulse.sources.tables import Tables
 from revpulse.streaming.accounting import BatchRecords, counted, run_accounted
+from revpulse.streaming.feeds import greatest_in_backlog, staged_batch
 from revpulse.streaming.totals import read_days
 
 # Long enough for a delivery that is repeated after a weekend.
@@ -47,6 +52,11 @@ class NewLogs:
         self._records.write(self.batch_id, {**self._counts, **further_counts, "clock": self.clock})
 
 
+def backlog_clock(tables: Tables, max_delay_days: int | None = None) -> int | None:
+    """The clock once the logs now in the feed have been read, if they are many."""
+    return greatest_in_backlog(tables, F.when(reported_plausibly(max_delay_days), reported_second()))
+
+
 def run_over_new_logs(
     feed: DataFrame,
     folder: str,
@@ -55,42 +65,63 @@ def run_over_new_logs(
     horizon_days: int = HORIZON_DAYS,
     every: str | None = None,
     max_delay_days: int | None = None,
+    expected_clock: int | None = None,
 ) -> None:
     """Hand the new logs of each micro-batch to ``on_batch``.
 
     That must record the batch, and then append the ids and dates of its logs to the monthly table ``seen`` under the
     batch's id. A batch that has got so far is not handed over again. ``max_delay_days`` is the limit under which the
-    feed was read. It may change from run to run, as may the horizon.
+    feed was read. It may change from run to run, as may the horizon. ``expected_clock``, the feed's
+    :func:`backlog_clock`, decides only which rows are diverted and never which logs are new.
     """
     if horizon_days < 0:
         raise ConfigurationError(f"the horizon must not be negative: {horizon_days}")
     records = BatchRecords(feed.sparkSession, folder)
+    horizon = horizon_days * DAY_SECONDS
+    backlog_end = _backlog_end(feed.sparkSession, f"{folder}/backlog", (expected_clock or 0) - horizon)
+    current = feed.where(reported_second() > backlog_end) if backlog_end else feed
     firsts = (
-        feed.withColumns({"sent": F.timestamp_seconds(reported_second()), "reader": F.spark_partition_id()})
+        current.withColumns({"sent": F.timestamp_seconds(reported_second()), "reader": F.spark_partition_id()})
         .withWatermark("sent", f"{horizon_days} days")
         .dropDuplicatesWithinWatermark(["log_id", "reader"])
         .drop("reader")
         .dropDuplicatesWithinWatermark(["log_id"])
     )
 
-    def sift(rows: DataFrame, batch_id: int) -> None:
+    def sift(batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state only if all rows are read, also in a batch that is merely replayed.
-        rows = materialize(rows.drop("sent"))
-        if not seen.has_batch(batch_id):
-            on_batch(_new_logs(rows, batch_id, records, seen, horizon_days * DAY_SECONDS, max_delay_days))
+        with staged_batch(batch.drop("sent")) as rows:
+            if not seen.has_batch(batch_id):
+                with _new_logs(rows, batch_id, records, seen, horizon, backlog_end, max_delay_days) as new_logs:
+                    on_batch(new_logs)
 
     both = stack(counted(feed).withColumn("passed", F.lit(False)), firsts.withColumn("passed", F.lit(True)))
     run_accounted(both, folder, sift, every)
 
 
+def _backlog_end(spark: SparkSession, folder: str, wanted: int) -> int:
+    """The second up to which logs stay out of the state. It is stored before any does, and never goes back."""
+    reached = max((int(name) for name in files.list_names(spark, folder) if name.isdigit()), default=0)
+    if wanted > reached:
+        files.write_text(spark, f"{folder}/{wanted}", "")
+    return max(wanted, reached)
+
+
+@contextmanager
 def _new_logs(
-    rows: DataFrame, batch_id: int, records: BatchRecords, seen: StoredTable, horizon: int, max_delay_days: int | None
-) -> NewLogs:
+    rows: DataFrame,
+    batch_id: int,
+    records: BatchRecords,
+    seen: StoredTable,
+    horizon: int,
+    backlog_end: int,
+    max_delay_days: int | None,
+) -> Iterator[NewLogs]:
     """``rows`` holds every row as it was read, and a second time if it has ``passed`` Spark's state."""
     before = records.before(batch_id)
     previous_clock = before.get("clock")
     # Like Spark's, this watermark starts at 1970 and never goes back, even if the horizon is changed.
-    watermark = max(before.get("watermark", 0), (previous_clock or 0) - horizon)
+    watermark = max(before.get("watermark", 0), (previous_clock or 0) - horizon, backlog_end)
     # The state does not keep a log that came without its stamp, so the strictest limit so far decides what it knows.
     strictest = min({before.get("max_delay_days"), max_delay_days} - {None}, default=None)
     recent, passed = or_else((reported_second() > watermark) & reported_plausibly(strictest), False), F.col("passed")
@@ -101,16 +132,19 @@ def _new_logs(
         F.greatest(F.max(reported_second()), F.lit(previous_clock)),
     ).first()
     logs = rows.where(passed & recent)
-    if accepted < rows_read:
-        old = rows.where(~passed & ~recent).distinct()
-        old = materialize(not_yet_stored(old, read_days(seen, old), "log_id") if seen.exists() else old)
-        logs, new = stack(logs, old), new + old.count()
-    counts = {
-        "rows_read": rows_read,
-        "accepted": accepted,
-        "diverted": rows_read - accepted,
-        "copies": rows_read - new,
-        "watermark": max(watermark, (clock or 0) - horizon),
-        "max_delay_days": strictest,
-    }
-    return NewLogs(batch_id, logs.drop("passed"), previous_clock, clock, records, counts)
+    with ExitStack() as scratch:
+        if accepted < rows_read:
+            diverted = rows.where(~passed & ~recent).drop("passed")
+            old = scratch.enter_context(staged(diverted.distinct()))
+            if seen.exists():
+                old = scratch.enter_context(staged(not_yet_stored(old, read_days(seen, old), "log_id")))
+            logs, new = stack(logs, old), new + old.count()
+        counts = {
+            "rows_read": rows_read,
+            "accepted": accepted,
+            "diverted": rows_read - accepted,
+            "copies": rows_read - new,
+            "watermark": max(watermark, (clock or 0) - horizon),
+            "max_delay_days": strictest,
+        }
+        yield NewLogs(batch_id, logs.drop("passed"), previous_clock, clock, records, counts)

@@ -16,7 +16,7 @@ from revpulse.sources.scratch import cached, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.feeds import read_feed, read_timed_usage, run_stream
-from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, run_over_new_logs
+from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, backlog_clock, run_over_new_logs
 from revpulse.streaming.totals import MONTH, add_to_totals, append_days, monthly_table, with_month
 
 
@@ -81,8 +81,9 @@ def stream_dedup_logs(
         batch.record()
         append_days(seen, batch.logs.select(*LOG_COLUMNS), batch.batch_id)
 
-    feed = read_timed_usage(open_tables(spark, source), files_per_batch, max_delay_days)
-    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days)
+    tables = open_tables(spark, source)
+    feed, clock = read_timed_usage(tables, files_per_batch, max_delay_days), backlog_clock(tables, max_delay_days)
+    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days, clock)
     return seen.read().drop(MONTH)
 
 
