@@ -12,12 +12,12 @@ from revpulse.operators.frames import stack
 from revpulse.operators.timeline import rows_so_far
 from revpulse.operators.usage import daily_usage, dated
 from revpulse.sources.formats import side_by_side
-from revpulse.sources.scratch import materialize, output_folder
+from revpulse.sources.scratch import materialize, output_folder, staged
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
 from revpulse.streaming.accounting import BatchRecords, counted, run_accounted
 from revpulse.streaming.feeds import read_timed_usage
-from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, run_over_new_logs
+from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, backlog_clock, run_over_new_logs
 from revpulse.streaming.totals import MONTH, append_days, monthly_table, read_days
 
 # The kinds of entry.
@@ -64,20 +64,22 @@ def stream_usage_ledger(
         if ledger.exists() and not any(counts) and batch.clock == batch.previous_clock:
             return
 
-        entries = dated(logs).groupBy(*_ENTRY).agg(F.count("*").alias("logs"), credit_total().alias("credits"))
-        entries = materialize(_summed(stack(pending.read(), entries), _ENTRY) if pending.exists() else entries)
+        added = dated(logs).groupBy(*_ENTRY).agg(F.count("*").alias("logs"), credit_total().alias("credits"))
+        unposted = _summed(stack(added, pending.read()), _ENTRY) if pending.exists() else added
         due = or_else(F.col("posted_on") <= _day_of(batch.clock), False)
-        writes = [
-            partial(append_days, ledger, _with_day_credits(entries.where(due), ledger), batch.batch_id),
-            partial(pending.replace, entries.where(~due)),
-            partial(set_aside.append, batch.logs.withColumn("reason", reason).dropna(subset="reason")),
-            partial(append_days, seen, batch.logs.select("log_id", "date"), batch.batch_id),
-        ]
-        with StoredTable.together(ledger, pending, set_aside, seen):
-            side_by_side(spark, writes)
-
-    feed = read_timed_usage(open_tables(spark, source), files_per_batch, max_delay_days)
-    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days)
+        with staged(unposted) as entries:
+            writes = [
+                partial(append_days, ledger, _with_day_credits(entries.where(due), ledger), batch.batch_id),
+                partial(pending.replace, entries.where(~due)),
+                partial(set_aside.append, batch.logs.withColumn("reason", reason).dropna(subset="reason")),
+                partial(append_days, seen, batch.logs.select("log_id", "date"), batch.batch_id),
+            ]
+            with StoredTable.together(ledger, pending, set_aside, seen):
+                side_by_side(spark, writes)
+
+    tables = open_tables(spark, source)
+    feed, clock = read_timed_usage(tables, files_per_batch, max_delay_days), backlog_clock(tables, max_delay_days)
+    run_over_new_logs(feed, folder, seen, on_batch, horizon_days, every, max_delay_days, clock)
     return ledger.read().drop(MONTH)
 
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from revpulse.sources.scratch import staged
+from revpulse.streaming import feeds
 from revpulse.streaming.accounting import read_batch_counts
+from revpulse.streaming.ledger import stream_usage_ledger
 from revpulse.streaming.usage_tables import stream_dedup_logs
 from tests.comparison import assert_matches_statement
 from tests.datasets import log
@@ -53,3 +55,12 @@ def test_staged_rows_last_only_for_their_block(spark):
         assert rows.count() == 10
         assert all(path.exists() for path in paths)
     assert not any(path.exists() for path in paths)
+
+
+def test_the_ledger_posts_a_backlog_with_the_state_of_a_few_days(spark, source, output, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 20)
+    late = [log("A", "2026-01-05", 2.0, delay_days) for delay_days in (2, 30)]
+    deliver(source, USAGE, [*daily_logs(100), *late] * 2)
+    assert_matches_statement(stream_usage_ledger(spark, source, output=output), "stream_usage_ledger", source)
+    assert largest_state(spark, output) == 2 * 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
