@@ -17,7 +17,7 @@ from revpulse.policy import STANDARD_POLICY, YEAR, ActivationPolicy
 from revpulse.sources.scratch import materialize, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, Tables, open_tables
-from revpulse.streaming.feeds import read_timed_usage, run_stream
+from revpulse.streaming.feeds import read_timed_usage, run_stream, staged_batch
 from revpulse.streaming.totals import MONTH, append_days, monthly_table
 from revpulse.streaming.trailing_state import trailing_credits
 from revpulse.vocabulary import ABSENT, COMMIT
@@ -59,14 +59,15 @@ def stream_moving_sentinel(
             append_days(events, found, batch_id, "anchor_date")
             alerts.upsert(latest, delete_when=F.isnull("flag"))
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state only if all rows are read, also in a batch that is merely replayed.
-        rows = materialize(rows)
-        first, last = rows.where(F.isnull("account_id")).agg(F.min("date"), F.max("date")).first()
-        if last and not events.has_batch(batch_id):
-            tables.refresh()
-            totals = rows.where(F.isnotnull("account_id"))
-            log_events(materialize(alert_events(tables, totals, alerts.read(), first, last, policy)), batch_id)
+        with staged_batch(batch, weight=F.size("days")) as rows:
+            ends = (F.date_from_unix_date(F.col("days")[at]) for at in (0, 1))
+            closed = rows.where(F.isnull("account_id")).select(*ends).collect()
+            if closed and not events.has_batch(batch_id):
+                tables.refresh()
+                totals = rows.where(F.isnotnull("account_id"))
+                log_events(materialize(alert_events(tables, totals, alerts.read(), *closed[0], policy)), batch_id)
 
     logs = read_timed_usage(tables, files_per_batch, max_delay_days)
     if not events.exists():
@@ -80,15 +81,18 @@ def alert_events(
 ) -> DataFrame:
     """The days of a range on which an account's flag differs from that of the day before.
 
-    ``totals`` gives the trailing ``credits`` that hold from a ``date`` on, and ``open_alerts`` each account's ``flag``
+    ``totals`` holds the accounts' rows of :func:`trailing_credits`, and ``open_alerts`` each account's ``flag``
     on the eve of the range. An account is judged only on the days on which its contract, total or rating changes.
     """
-    changes = stack(
-        contract_events(tables, first_day, last_day, policy),
+    gathered = stack(
         totals,
+        contract_events(tables, first_day, last_day, policy),
         colors_between(tables.ratings, first_day, last_day),
         open_alerts.select("account_id", F.lit(first_day).alias("date"), F.col("flag").alias("open_flag")),
-    )
+    ).repartition("account_id")
+    # An account's totals are shuffled as one row, and only then become a row per day.
+    unfolded = gathered.select("*", F.inline_outer(F.arrays_zip("days", "totals")).alias("day", "credits"))
+    changes = unfolded.withColumn("date", F.coalesce("date", F.date_from_unix_date("day"))).drop("days", "totals")
     to_date, facts = by_account("date"), ("contract", "credits", "health_color", "open_flag")
     standing = changes.withColumns({name: F.last(name, ignorenulls=True).over(to_date) for name in facts})
     live, pct = covers(F.col("date")), consumption_pct(or_else("credits", 0.0), policy)

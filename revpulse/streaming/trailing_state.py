@@ -1,8 +1,10 @@
-"""Each account's trailing credits in Spark's state store, moved on day by day by event-time timers.
+"""The accounts' trailing credits in Spark's state store, moved on day by day by event-time timers.
 
-An account's state is a short calendar of changes: credits enter its window on the first day by whose close they are
-known, and leave it a fixed number of days after their date. When the watermark passes the close of a day, a timer
-wakes the account, new logs or not, and it reports its total. An account whose calendar has run out holds no state.
+The state is made of stays: credits enter an account's window on the first day by whose close they are known, and leave
+it a fixed number of days after their date. Spark spends milliseconds on every key that it hands to Python, so the
+accounts are hashed into shards, and a shard's stays are kept together as one compressed Arrow table. When the watermark
+passes the close of a day, a timer wakes the shard, new logs or not, and it reports its accounts' totals. A shard whose
+stays have all ended holds no state.
 
 Built-in functions cannot set timers, so this is the one place where the analytics run Python on the executors. Days
 are numbered from 1970.
@@ -31,26 +33,31 @@ from revpulse.vocabulary import CREDITS
 # The functions travel with their tasks, so the executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A checkpoint can only be resumed with the number of shards that it was started with.
+SHARDS = 1024
+
+# Logs that a reading task holds before it adds them up and passes them on.
+_CHUNK_ROWS = 1_000_000
+
 _DAY_MILLIS = 1000 * DAY_SECONDS
 _STAY = ["account_id", "enters", "leaves"]
-_SUMS = pa.schema(
-    {"account_id": "string", "enters": "int32", "leaves": "int32", "logs": "int64", "amount": "double", "sent": "int64"}
-)
-_CALENDAR = "days array<int>, logs array<long>, amounts array<double>"
-_TOTALS = "account_id string, day int, credits double"
+_ARRIVALS = pa.schema({"shard": "int32", "stays": "binary", "sent": "int64"})
+_STATE = "first_open_day int, stays binary"
+_TOTALS = "account_id string, days array<int>, totals array<double>"
 
 
 def trailing_credits(logs: DataFrame, first_day: date, window_days: int, wait_days: int) -> DataFrame:
-    """A stream of ``account_id``, ``date`` and the trailing ``credits`` that hold from that day on.
+    """A stream of ``account_id``, its ``days`` in order, and the trailing ``totals`` that hold from each of them on.
 
-    A micro-batch in which days close has two rows without an account, dated the first and the last of those days, none
-    before ``first_day``. It then also has the total of every account with a log in the window of one of these days.
+    A micro-batch in which days close has a row without an account, with the first and the last of those days, none
+    before ``first_day``. It then also has a row for every account with a log in the window of one of these days.
 
     No log is dropped for being late: one that the feed delivers out of order counts for the days not yet closed.
     """
     known_on = F.date_sub(F.col("reported_at").cast("date"), wait_days)
     enters, leaves = F.greatest("date", known_on, F.lit(first_day)), F.date_add("date", window_days)
     stays = logs.select(
+        F.pmod(F.xxhash64("account_id"), F.lit(SHARDS)).cast("int").alias("shard"),
         F.when(enters < leaves, F.col("account_id")).alias("account_id"),
         F.unix_date(enters).alias("enters"),
         F.unix_date(leaves).alias("leaves"),
@@ -58,29 +65,39 @@ def trailing_credits(logs: DataFrame, first_day: date, window_days: int, wait_da
         reported_second().alias("sent"),
     )
     closing = _Closing((first_day - date(1970, 1, 1)).days, wait_days)
-    totals = (
-        stays.mapInArrow(_sum_within_task, from_arrow_schema(_SUMS))
+    return (
+        stays.mapInArrow(_sum_within_task, from_arrow_schema(_ARRIVALS))
         .withColumn("sent", F.timestamp_seconds("sent"))
         .withWatermark("sent", "0 seconds")
-        .groupBy("account_id")
-        .applyInPandasWithState(closing.wake, _TOTALS, _CALENDAR, "append", GroupStateTimeout.EventTimeTimeout)
+        .groupBy("shard")
+        .applyInPandasWithState(closing.wake, _TOTALS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
-    return totals.select("account_id", F.date_from_unix_date("day").alias("date"), "credits")
 
 
 def _sum_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the logs that enter and leave together, so that a very busy account sends few rows to its state.
+    """Add up the logs that enter and leave together, so that a very busy account sends few stays to its shard.
 
-    Only one last row without an account says when a log was ``sent``, so the watermark has nothing else to drop.
+    Only one last row without a shard says when a log was ``sent``, so the watermark has nothing else to drop.
     """
-    newest = 0
+    newest, chunk, held = 0, [], 0
     for batch in batches:
         newest = max(newest, pc.max(batch["sent"]).as_py() or 0)
-        counting = pa.Table.from_batches([batch.filter(batch["account_id"].is_valid())])
-        sums = counting.group_by(_STAY, use_threads=False).aggregate([("amount", "count"), ("amount", "sum")])
-        columns = [*(sums[name] for name in (*_STAY, "amount_count", "amount_sum")), pa.nulls(len(sums), pa.int64())]
-        yield from pa.table(columns, schema=_SUMS).to_batches()
-    yield pa.RecordBatch.from_pylist([{"sent": newest}], _SUMS)
+        chunk.append(batch.filter(batch["account_id"].is_valid()))
+        held += len(chunk[-1])
+        if held >= _CHUNK_ROWS:
+            yield _by_shard(chunk)
+            chunk, held = [], 0
+    if held:
+        yield _by_shard(chunk)
+    yield pa.RecordBatch.from_pylist([{"sent": newest}], _ARRIVALS)
+
+
+def _by_shard(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    sums = _summed(pa.Table.from_batches(chunk), ["shard", *_STAY]).sort_by("shard")
+    shards, starts, sizes = np.unique(sums["shard"].to_numpy(), return_index=True, return_counts=True)
+    stays = sums.drop_columns("shard")
+    parts = [_packed(stays.slice(start, size)) for start, size in zip(starts, sizes, strict=True)]
+    return pa.record_batch([shards, parts, [None] * len(parts)], schema=_ARRIVALS)
 
 
 @dataclass(frozen=True)
@@ -91,51 +108,72 @@ class _Closing:
     wait_days: int
 
     def wake(self, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Called for a key that has new rows or whose timer is due. The key without an account keeps the date."""
-        (account_id,), arrivals = key, [rows for rows in arrivals if len(rows)]
+        """Called for a key that has new rows or whose timer is due. The key without a shard keeps the date."""
+        (shard,), parts = key, [part for rows in arrivals for part in rows["stays"]]
         last_closed = state.getCurrentWatermarkMs() // _DAY_MILLIS - self.wait_days - 1
-        if account_id is None:
-            days, credits = self._newly_closed(state, last_closed), 0.0
-        else:
-            days, credits = self._advance(state, arrivals, last_closed)
-        if len(days):
-            yield pd.DataFrame({"account_id": account_id, "day": days, "credits": credits})
+        if pd.notna(shard):
+            yield from self._advance(state, parts, last_closed)
+        elif days := self._newly_closed(state, last_closed):
+            yield pd.DataFrame({"account_id": [None], "days": [np.array(days, np.int32)], "totals": [np.zeros(2)]})
 
     def _newly_closed(self, state: GroupState, last_closed: int) -> list[int]:
-        first_open = state.get[0][0] if state.exists else self.first_day
+        first_open = state.get[0] if state.exists else self.first_day
         next_open = max(first_open, last_closed + 1)
-        state.update(([next_open], [], []))
+        state.update((next_open, None))
         self._wake_at_close(state, next_open)
         return [first_open, last_closed] if first_open <= last_closed else []
 
-    def _advance(self, state: GroupState, arrivals: list[pd.DataFrame], last_closed: int) -> tuple[np.ndarray, ...]:
-        """Enter the new logs in the calendar, and fold its closed days into one. Returns those and their totals."""
-        days, logs, amounts = _merged_calendar(state.get if state.exists else ([], [], []), arrivals)
-        closed = int(days.searchsorted(last_closed, "right"))
-        logs_inside = logs[:closed].cumsum()
-        totals = np.where(logs_inside > 0, amounts[:closed].cumsum(), 0.0)
-        calendar = [each[closed:].tolist() for each in (days, logs, amounts)]
-        if closed and logs_inside[-1]:
-            carried = (last_closed, int(logs_inside[-1]), float(totals[-1]))
-            calendar = [[value, *later] for value, later in zip(carried, calendar, strict=True)]
-        if calendar[0]:
-            state.update(tuple(calendar))
-            self._wake_at_close(state, max(calendar[0][0], last_closed + 1))
+    def _advance(self, state: GroupState, parts: list[bytes], last_closed: int) -> list[pd.DataFrame]:
+        """Take in the new stays and drop those that have ended. Returns the totals of the closed days, if any."""
+        stays = pa.concat_tables(map(_unpacked, [state.get[1], *parts] if state.exists else parts))
+        lasting = stays.filter(pc.greater(stays["leaves"], last_closed))
+        if len(lasting):
+            enters = np.maximum(lasting["enters"].to_numpy(), last_closed)
+            lasting = lasting.set_column(_STAY.index("enters"), "enters", pa.array(enters, pa.int32()))
+            state.update((None, _packed(_summed(lasting, _STAY))))
+            self._wake_at_close(state, max(int(enters.min()), last_closed + 1))
         else:
             state.remove()
-        return days[:closed], totals / MILLION
+        begun = stays.filter(pc.less_equal(stays["enters"], last_closed))
+        return [_running_totals(begun, last_closed)] if len(begun) else []
 
     def _wake_at_close(self, state: GroupState, day: int) -> None:
         # A timer is due only once the watermark is past it.
         state.setTimeoutTimestamp((day + 1 + self.wait_days) * _DAY_MILLIS - 1)
 
 
-def _merged_calendar(calendar: tuple[list, ...], arrivals: list[pd.DataFrame]) -> tuple[np.ndarray, ...]:
-    """The days in order, with the net change in logs and in millionths of a credit on each."""
-    changes = [calendar]
-    for rows in arrivals:
-        enters, leaves, logs, amounts = (rows[name].to_numpy() for name in ("enters", "leaves", "logs", "amount"))
-        changes += [(enters, logs, amounts), (leaves, -logs, -amounts)]
-    days, logs, amounts = map(np.concatenate, zip(*changes, strict=True))
-    days, places = np.unique(days.astype(np.int32), return_inverse=True)
-    return days, np.bincount(places, logs).astype(np.int64), np.bincount(places, amounts)
+def _running_totals(stays: pa.Table, last_day: int) -> pd.DataFrame:
+    """Per account, the days up to ``last_day`` on which a stay begins or ends, and its total from each of them on."""
+    accounts = stays["account_id"].combine_chunks().dictionary_encode()
+    enters, leaves, amounts = (stays[name].to_numpy() for name in ("enters", "leaves", "amount"))
+    first_day, ended = int(enters.min()), leaves <= last_day
+    # The accounts' calendars are laid end to end, so that one number stands for an account and a day.
+    length = last_day - first_day + 1
+    origins = accounts.indices.to_numpy().astype(np.int64) * length - first_day
+    slots, places = np.unique(np.concatenate([origins + enters, (origins + leaves)[ended]]), return_inverse=True)
+    owners, days = np.divmod(slots, length)
+    changes = {
+        "stays": np.bincount(places, np.repeat([1, -1], [len(enters), ended.sum()])),
+        "amount": np.bincount(places, np.concatenate([amounts, -amounts[ended]])),
+    }
+    inside = pd.DataFrame(changes).groupby(owners, sort=False).cumsum()
+    totals = np.where(inside["stays"] > 0, inside["amount"] / MILLION, 0.0)
+    cuts = np.flatnonzero(np.diff(owners)) + 1
+    columns = {"days": np.split((days + first_day).astype(np.int32), cuts), "totals": np.split(totals, cuts)}
+    return pd.DataFrame({"account_id": accounts.dictionary.to_pylist(), **columns})
+
+
+def _summed(stays: pa.Table, keys: list[str]) -> pa.Table:
+    sums = stays.group_by(keys, use_threads=False).aggregate([("amount", "sum")])
+    return sums.select([*keys, "amount_sum"]).rename_columns([*keys, "amount"]).combine_chunks()
+
+
+def _packed(stays: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, stays.schema, options=options) as writer:
+        writer.write_table(stays)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -8,6 +8,7 @@ import pytest
 from revpulse.policy import ActivationPolicy
 from revpulse.sources.stored import read_stored
 from revpulse.sources.tables import ParquetTables
+from revpulse.streaming import trailing_state
 from revpulse.streaming.sentinel import stream_moving_sentinel
 from tests.comparison import rows
 from tests.datasets import account, contract, log, write_file
@@ -54,7 +55,7 @@ def test_an_account_that_falls_silent_is_alerted_without_a_new_log(spark, output
     assert new_events(closing(may(20))) == [(may(11), "A", "rerouted", 0, "Shelfware")]
     assert rows(read_stored(spark, f"{output}/alerts"), "account_id", "action_text") == [("A", "Audit Deployment")]
     state = spark.read.format("statestore").load(f"{output}/_checkpoint")
-    assert rows(state, "key.account_id") == [(None,)], "only the date is left in the state"
+    assert rows(state, "key.shard") == [(None,)], "only the date is left in the state"
 
 
 def test_late_logs_count_only_for_days_not_yet_judged(spark, output, new_events):
@@ -92,3 +93,14 @@ def test_a_stamp_far_in_the_future_closes_no_day_but_its_log_counts(new_events):
         (may(1), "A", "opened", 20, "Severe Under-utilization")
     ]
     assert new_events(log("A", may(3), 0.0), max_delay_days=60) == [(may(2), "A", "rerouted", 30, "Stalled Adoption")]
+
+
+def test_many_accounts_share_a_bounded_number_of_state_rows_but_no_credits(spark, output, new_events, monkeypatch):
+    monkeypatch.setattr(trailing_state, "SHARDS", 4)
+    others = [log(f"other {number}", may(1 + number % 3), 1e18) for number in range(300)]
+    assert new_events(*others, log("A", may(1), 30.0), closing(may(5))) == [
+        (may(1), "A", "opened", 30, "Stalled Adoption")
+    ]
+    state = spark.read.format("statestore").load(f"{output}/_checkpoint")
+    assert rows(state, "key.shard") == [(None,), (0,), (1,), (2,), (3,)]
+    assert new_events(closing(may(11))) == [(may(11), "A", "rerouted", 0, "Shelfware")]
