@@ -63,4 +63,4 @@ def add_to_totals(
     with cached(increments):
         stored = table.read(months_in(increments) if table.partition else None)
         touched = join_on(stored, increments.select(*table.key), table.key, "left_semi", match_nulls=True)
-        table.upsert(stack(touched, increments).groupBy(*keys).agg(*merged), batch_id=batch_id)
+        table.upsert(stack(increments, touched).groupBy(*keys).agg(*merged), batch_id=batch_id)

@@ -15,9 +15,10 @@ from revpulse.sources.schemas import LOG_COLUMNS
 from revpulse.sources.scratch import cached, output_folder
 from revpulse.sources.stored import StoredTable
 from revpulse.sources.tables import Source, open_tables
-from revpulse.streaming.feeds import read_feed, read_timed_usage, run_stream
+from revpulse.streaming.feeds import read_feed, read_timed_usage, run_stream, staged_batch
 from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, backlog_clock, run_over_new_logs
 from revpulse.streaming.totals import MONTH, add_to_totals, append_days, monthly_table, with_month
+from revpulse.vocabulary import CREDITS
 
 
 def stream_daily_usage(
@@ -51,10 +52,12 @@ def stream_rolling_30d(
     folder = output_folder(spark, output, "rolling-usage")
     windows = monthly_table(spark, folder, key=["account_id", "window_end"])
 
-    def on_batch(logs: DataFrame, batch_id: int) -> None:
-        add_to_totals(windows, with_month(sliding_windows(daily_usage(logs), 30), "window_end"), batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        with staged_batch(batch) as logs:
+            add_to_totals(windows, with_month(sliding_windows(daily_usage(logs), 30), "window_end"), batch_id)
 
-    run_stream(_usage_feed(spark, source, files_per_batch), folder, on_batch, every)
+    feed = _usage_feed(spark, source, files_per_batch).select("account_id", "date", CREDITS)
+    run_stream(feed, folder, on_batch, every)
     return windows.read().drop(MONTH)
 
 

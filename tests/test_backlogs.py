@@ -11,7 +11,7 @@ from revpulse.sources.scratch import staged
 from revpulse.streaming import feeds
 from revpulse.streaming.accounting import read_batch_counts
 from revpulse.streaming.ledger import stream_usage_ledger
-from revpulse.streaming.usage_tables import stream_dedup_logs
+from revpulse.streaming.usage_tables import stream_dedup_logs, stream_rolling_30d
 from tests.comparison import assert_matches_statement
 from tests.datasets import log
 from tests.feeds import USAGE, crash_after_the_batch, deliver
@@ -64,3 +64,12 @@ def test_the_ledger_posts_a_backlog_with_the_state_of_a_few_days(spark, source,
     assert_matches_statement(stream_usage_ledger(spark, source, output=output), "stream_usage_ledger", source)
     assert largest_state(spark, output) == 2 * 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_more_logs_give_the_rolling_windows_more_tasks(spark, source, output, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 40)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    deliver(source, USAGE, [each for number in range(20 * tasks) for each in daily_logs(2, f"A{number}")])
+    windows = stream_rolling_30d(spark, source, output=output)
+    assert_matches_statement(windows, "stream_rolling_30d", source)
+    assert len(windows.inputFiles()) == tasks, "all windows end in one month, so each task writes one file"
