@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revpulse.sources import files
 
+# Stored bytes for one task. Compressed rows take about twenty times as much in a sort or an aggregate.
+TASK_BYTES = 6 * 2**20
+
+# Spark states an unknown size as one far beyond this many tasks.
+_MAX_TASKS = 2**20
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether everything that a frame reads stays within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -27,6 +33,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a frame by the keys into one task per ``TASK_BYTES`` that it reads, and at least one per core.
+
+    Sorts, windows and aggregates by these keys then hold about as many rows per task whatever the size of the input.
+    Nothing is combined before the shuffle, so no key may be very frequent. An unknown size gets the session's width.
+    """
+    spark, tasks = frame.sparkSession, source_bytes(frame) // TASK_BYTES + 1
+    width = max(tasks, spark.sparkContext.defaultParallelism) if tasks <= _MAX_TASKS else shuffle_width(spark)
+    return frame.repartition(width, *keys)
+
+
 def _stored_bytes(spark: SparkSession, source: JavaObject) -> int:
     if source.nodeName() == "LogicalRDD":
         checkpoint = source.rdd().getCheckpointFile()

@@ -11,14 +11,17 @@ from revpulse.functions.dates import DAY_SECONDS, reporting_delay
 from revpulse.operators.frames import stack
 from revpulse.operators.timeline import rows_so_far
 from revpulse.operators.usage import daily_usage, dated
+from revpulse.sources import files
 from revpulse.sources.formats import side_by_side
-from revpulse.sources.scratch import materialize, output_folder, staged
+from revpulse.sources.scratch import output_folder, staged
+from revpulse.sources.sizes import spread
 from revpulse.sources.stored import StoredTable
-from revpulse.sources.tables import Source, open_tables
+from revpulse.sources.tables import Source, Tables, open_tables
 from revpulse.streaming.accounting import BatchRecords, counted, run_accounted
-from revpulse.streaming.feeds import read_timed_usage
+from revpulse.streaming.feeds import greatest_in_backlog, read_timed_usage, staged_batch
 from revpulse.streaming.new_logs import HORIZON_DAYS, NewLogs, backlog_clock, run_over_new_logs
 from revpulse.streaming.totals import MONTH, append_days, monthly_table, read_days
+from revpulse.vocabulary import CREDITS
 
 # The kinds of entry.
 CLOSE = "close"
@@ -97,35 +100,69 @@ def stream_closed_days(
     This is ``stream_daily_usage`` in append mode: every row counts, and no stored row is ever read. Open days are
     event-time windows in Spark's state, and one closes when usage dated more than ``wait_days`` later has arrived.
     A log becomes a correction at once if its day has closed, or if it was sent more than ``wait_days`` after its date.
-    So does one sent before its date, which could otherwise close every day ahead of time.
+    So does one sent before its date, which could otherwise close every day ahead of time. If the first run finds
+    a large backlog, the days that it will close stay out of the state, and wait in ``<output>/pending`` if need be.
 
     The result sums the entries of ``<output>/entries`` per kind. ``read_batch_counts`` accounts for every dated row.
     """
     folder = output_folder(spark, output, "closed-days")
     entries, records = monthly_table(spark, f"{folder}/entries"), BatchRecords(spark, folder)
-    feed = dated(read_timed_usage(open_tables(spark, source), files_per_batch))
-    punctual, day = or_else(reporting_delay(F.col("date")).between(0, wait_days), False), F.unix_date("date")
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        rows, watermark = materialize(rows), records.before(batch_id).get("watermark", 0) // DAY_SECONDS
+    tables, pending = open_tables(spark, source), StoredTable(spark, f"{folder}/pending")
+    feed = dated(read_timed_usage(tables, files_per_batch))
+    in_time, day = or_else(reporting_delay(F.col("date")).between(0, wait_days), False), F.unix_date("date")
+    backlog_end = _backlog_end(tables, folder, F.when(in_time & F.isnotnull("account_id"), day - wait_days))
+    feed, punctual = feed.select(*_DAY, CREDITS, in_time.alias("punctual")), F.col("punctual")
+    in_backlog = day.between(0, backlog_end - 1)
+
+    def post(rows: DataFrame, batch_id: int) -> None:
+        watermark = records.before(batch_id).get("watermark", 0) // DAY_SECONDS
         closes, logs = rows.where(F.isnotnull("entry_type")), rows.where(F.isnull("entry_type"))
         # Spark has dropped the logs of a day behind the watermark, unless this very batch is closing that day.
         first_open_day = closes.agg(F.least(F.min(day), F.lit(watermark))).first()[0]
-        in_window = punctual & (day >= first_open_day)
+        accepted = punctual & (day >= first_open_day)
         moved_on = F.greatest(F.max(F.when(punctual, day)) - wait_days, F.lit(watermark)).cast("bigint")
         counts = logs.agg(
             F.count("*").alias("rows_read"),
-            F.count_if(in_window).alias("accepted"),
-            F.count_if(~in_window).alias("diverted"),
+            F.count_if(accepted).alias("accepted"),
+            F.count_if(~accepted).alias("diverted"),
             (moved_on * DAY_SECONDS).alias("watermark"),
-        )
-        records.write(batch_id, counts.first().asDict())
-        corrections = daily_usage(logs.where(~in_window)).withColumn("entry_type", F.lit(CORRECTION))
-        appended = stack(closes.select(*corrections.columns), corrections).withColumn("batch_id", F.lit(batch_id))
-        append_days(entries, appended, batch_id)
-
-    run_accounted(stack(counted(feed), _closed_windows(feed.where(punctual), wait_days)), folder, on_batch, every)
-    return _summed(entries.read(), [*_DAY, "entry_type"])
+        ).first()
+        records.write(batch_id, counts.asDict())
+        corrections = daily_usage(logs.where(~accepted)).withColumn("entry_type", F.lit(CORRECTION))
+
+        def append(*further: DataFrame) -> None:
+            appended = stack(closes.select(*corrections.columns), corrections, *further)
+            append_days(entries, appended.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+        if watermark >= backlog_end:
+            append()
+            return
+        days = daily_usage(logs.where(accepted & in_backlog))
+        days = _summed(stack(days, pending.read()), _DAY) if pending.exists() else days
+        due = day < counts.watermark // DAY_SECONDS
+        with StoredTable.together(entries, pending):
+            append(days.where(due).withColumn("entry_type", F.lit(CLOSE)))
+            pending.replace(days.where(~due))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state only if all rows are read, also in a batch that is merely replayed.
+        with staged_batch(batch) as rows:
+            if not entries.has_batch(batch_id):
+                post(rows, batch_id)
+
+    windows = _closed_windows(feed.where(punctual & ~in_backlog), wait_days)
+    run_accounted(stack(counted(feed), windows), folder, on_batch, every)
+    return _summed(spread(entries.read(), *_DAY), [*_DAY, "entry_type"])
+
+
+def _backlog_end(tables: Tables, folder: str, first_open_day: Column) -> int:
+    """The day since 1970 from which on days are windows. The first run fixes it, so no day is held in two places."""
+    spark, path = tables.spark, f"{folder}/backlog_end"
+    if not files.exists(spark, path):
+        started = files.exists(spark, f"{folder}/_checkpoint")
+        found = None if started else greatest_in_backlog(tables, first_open_day)
+        files.write_text(spark, path, str(max(found or 0, 0)))
+    return int(files.read_text(spark, path))
 
 
 def _closed_windows(logs: DataFrame, wait_days: int) -> DataFrame:

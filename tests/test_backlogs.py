@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from revpulse.sources.scratch import staged
+from revpulse.sources.stored import read_stored
 from revpulse.streaming import feeds
 from revpulse.streaming.accounting import read_batch_counts
-from revpulse.streaming.ledger import stream_usage_ledger
+from revpulse.streaming.ledger import stream_closed_days, stream_usage_ledger
 from revpulse.streaming.usage_tables import stream_dedup_logs, stream_rolling_30d
-from tests.comparison import assert_matches_statement
+from tests.comparison import assert_matches_statement, rows
 from tests.datasets import log
 from tests.feeds import USAGE, crash_after_the_batch, deliver
 
@@ -73,3 +74,18 @@ def test_more_logs_give_the_rolling_windows_more_tasks(spark, source, output, mo
     windows = stream_rolling_30d(spark, source, output=output)
     assert_matches_statement(windows, "stream_rolling_30d", source)
     assert len(windows.inputFiles()) == tasks, "all windows end in one month, so each task writes one file"
+
+
+def test_the_days_of_a_backlog_are_closed_once_without_entering_the_state(spark, source, output):
+    logs = daily_logs(100)
+    deliver(source, USAGE, logs[:50])
+    deliver(source, USAGE, logs[49:])
+    with crash_after_the_batch(), pytest.raises(StreamingQueryException, match="simulated crash"):
+        stream_closed_days(spark, source, output=output, files_per_batch=1)
+    assert_matches_statement(stream_closed_days(spark, source, output=output), "stream_closed_days", source)
+    assert largest_state(spark, output) == 2
+
+    deliver(source, USAGE, [logs[0], daily_logs(101)[-1]])
+    stream_closed_days(spark, source, output=output)
+    kinds = read_stored(spark, f"{output}/entries").groupBy("entry_type", "logs").count()
+    assert rows(kinds) == [("close", 1, 98), ("close", 2, 1), ("correction", 1, 1)]
