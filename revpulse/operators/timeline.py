@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revpulse.functions.amounts import credit_total
 from revpulse.functions.basics import ColumnOrName
 from revpulse.operators.frames import stack
+from revpulse.sources.sizes import spread
 
 
 def by_account(*order: ColumnOrName) -> WindowSpec:
@@ -43,8 +44,11 @@ def as_of(days: DataFrame, changes: DataFrame, value: str) -> DataFrame:
 
 
 def with_usage_around(days: DataFrame, daily: DataFrame, spans: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Add to ``days`` one column per span: the ``daily`` credits from its first to its last day offset."""
+    """Add to ``days`` one column per span: the ``daily`` credits from its first to its last day offset.
+
+    The credits of a day may come in a few parts.
+    """
     usage = daily.select("account_id", "date", F.col("credits").alias("_credits"))
-    timeline = stack(days.withColumn("_asks", F.lit(True)), usage)
+    timeline = spread(stack(days.withColumn("_asks", F.lit(True)), usage), "account_id")
     sums = {name: credit_total("_credits", over=days_around(*span)) for name, span in spans.items()}
     return timeline.withColumns(sums).where("_asks").drop("_asks", "_credits")

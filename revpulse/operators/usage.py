@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from revpulse.functions.amounts import credit_total, exact
 from revpulse.functions.dates import in_any_window, in_window
 from revpulse.operators.frames import for_each, per_account_and_anchor
+from revpulse.operators.joins import join_on
 from revpulse.operators.timeline import by_account, days_around
+from revpulse.sources.sizes import is_small, spread
 from revpulse.vocabulary import CREDITS
 
 MONTHS = range(1, 13)
@@ -26,6 +28,27 @@ def daily_usage(usage: DataFrame) -> DataFrame:
     return dated(usage).groupBy("account_id", "date").agg(*totals)
 
 
+def daily_parts(usage: DataFrame) -> DataFrame:
+    """``credits`` per account id and day, in one row for each task that has read some of that day's logs.
+
+    A reading task would have to hold nearly all its rows to add them up, as most days have one log. So they are
+    shuffled first, and a day that floods the logs is divided by the tasks that have read it.
+    """
+    keys = ["account_id", "date", "reader"]
+    logs = dated(usage).select("account_id", "date", CREDITS).withColumn("reader", F.spark_partition_id())
+    return spread(logs, *keys).groupBy(*keys).agg(credit_total().alias("credits")).drop("reader")
+
+
+def daily_parts_within(usage: DataFrame, periods: DataFrame) -> DataFrame:
+    """:func:`daily_parts` from ``first_day`` to ``last_day`` of an account's one row in ``periods``."""
+    within = F.col("date").between(F.col("first_day"), F.col("last_day"))
+    if is_small(periods):
+        return daily_parts(join_on(usage, F.broadcast(periods), ["account_id"], "left_semi", within))
+    # Spark would move a semi join below the shuffle that sizes its tasks.
+    parts = spread(daily_parts(usage), "account_id")
+    return join_on(parts, periods, ["account_id"], "inner", within).select(*parts.columns)
+
+
 def day_masks(usage: DataFrame, first_day: date) -> DataFrame:
     """The days with a log, none before ``first_day``, as one bit ``mask`` per account id and ``block`` of 64."""
     numbered = usage.select("account_id", F.datediff("date", F.lit(first_day)).alias("day"))

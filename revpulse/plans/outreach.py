@@ -15,9 +15,9 @@ from revpulse.functions.amounts import percent_change
 from revpulse.functions.basics import column_or, first_match, or_else
 from revpulse.functions.display import fill, money, or_not_available, whole_percent
 from revpulse.functions.rules import at_risk
-from revpulse.operators.joins import join_on, lookup_join, of_known_accounts
+from revpulse.operators.joins import lookup_join, of_known_accounts
 from revpulse.operators.timeline import with_usage_around
-from revpulse.operators.usage import daily_usage
+from revpulse.operators.usage import daily_parts_within
 from revpulse.plans.executive import executive_scorecard
 from revpulse.policy import ANCHOR
 from revpulse.sources import files
@@ -114,9 +114,7 @@ def intervention_effect(spark: SparkSession, source: Source, *, days: int = 30)
     reach = action_days.groupBy("account_id").agg(
         F.date_sub(F.min("date"), days).alias("first_day"), F.date_add(F.max("date"), days).alias("last_day")
     )
-    in_reach = F.col("date").between(F.col("first_day"), F.col("last_day"))
-    daily = join_on(daily_usage(tables.usage), reach, ["account_id"], "left_semi", in_reach)
-    measured = with_usage_around(action_days, daily, spans)
+    measured = with_usage_around(action_days, daily_parts_within(tables.usage, reach), spans)
     newest_log = tables.usage.agg(F.max("date")).scalar()
     return lookup_join(actions, measured, ["account_id", "date"]).select(
         "action_id",
