@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revpulse.functions.dates import covers
+from revpulse.functions.dates import covers, in_any_window
 from revpulse.functions.rules import activation_status, consumption_pct
 from revpulse.operators.contracts import contract_takeovers
-from revpulse.operators.frames import stack
 from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.timeline import by_account
-from revpulse.operators.usage import window_edges
+from revpulse.operators.usage import daily_parts, with_window_edges
 from revpulse.policy import ActivationPolicy
 from revpulse.sources.tables import Tables
 from revpulse.vocabulary import ABSENT, COMMIT
@@ -25,10 +24,9 @@ def status_history(tables: Tables, first_day: date, last_day: date, policy: Acti
 
     They hold until the account's next date; before its first it is absent. A date can come in several equal rows.
     """
-    events = stack(
-        contract_events(tables, first_day, last_day, policy),
-        window_edges(tables.usage, first_day, last_day, policy.window_days),
-    )
+    windows = (first_day, last_day, policy.window_days)
+    daily = daily_parts(tables.usage.where(in_any_window(*windows)))
+    events = with_window_edges(contract_events(tables, first_day, last_day, policy), daily, *windows)
     to_date = by_account("date")
     states = events.select(
         "account_id",

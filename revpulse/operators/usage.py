@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total, exact
 from revpulse.functions.dates import in_any_window, in_window
-from revpulse.operators.frames import for_each, per_account_and_anchor
+from revpulse.operators.frames import for_each, per_account_and_anchor, stack
 from revpulse.operators.joins import join_on
 from revpulse.operators.timeline import by_account, days_around
 from revpulse.sources.sizes import is_small, spread
@@ -114,16 +114,20 @@ def credits_by_month(usage: DataFrame, year: int, *measures: Column) -> DataFram
     return numbered.groupBy("account_id").agg(sums.alias("by_month"), *measures)
 
 
-def window_edges(usage: DataFrame, first_day: date, last_day: date, days: int) -> DataFrame:
-    """The ``change`` in an account's trailing total when a day's credits enter the window, and when they leave it.
+def with_window_edges(events: DataFrame, daily: DataFrame, first_day: date, last_day: date, days: int) -> DataFrame:
+    """Add to a range's events the ``change`` in the trailing total when ``daily`` credits enter and leave the window.
 
-    Its running sum is the trailing total on every day of the range, without a row for each of them. The changes
-    are decimals, so credits that have left the window leave no trace in that sum.
+    Its running sum is an account's trailing total on every day of the range, without a row for each of them. The
+    changes are decimals, so credits that have left the window leave no trace in that sum. The result is partitioned
+    by account, and a day becomes its two edges only after that shuffle.
     """
-    daily = daily_usage(usage.where(in_any_window(first_day, last_day, days))).withColumn("credits", exact("credits"))
-    enters = F.struct(F.greatest("date", F.lit(first_day)).alias("date"), F.col("credits").alias("change"))
-    leaves = F.struct(F.date_add("date", days).alias("date"), (-F.col("credits")).alias("change"))
-    return daily.select("account_id", F.inline(F.array(enters, leaves))).where(F.col("date") <= last_day)
+    used = daily.select("account_id", F.col("date").alias("_used_on"), F.col("credits").alias("_used"))
+    rows, change = spread(stack(events, used), "account_id"), F.when(F.isnotnull("_used_on"), exact("_used"))
+    own_day = F.coalesce("date", F.greatest("_used_on", F.lit(first_day)))
+    enters = F.struct(own_day.alias("date"), change.alias("change"))
+    leaves = F.struct(F.date_add("_used_on", days).alias("date"), (-change).alias("change"))
+    edges = rows.select(*events.drop("date").columns, F.inline(F.array(enters, leaves)))
+    return edges.where(F.col("date") <= last_day)
 
 
 def sliding_windows(daily: DataFrame, days: int) -> DataFrame:

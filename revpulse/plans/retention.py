@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from revpulse.functions.amounts import credit_total, dollar_total, percent
 from revpulse.functions.basics import or_else
-from revpulse.functions.dates import covers, has_term, in_window, quarter_ends, reported_after_close, year_span
+from revpulse.functions.dates import (
+    covers,
+    has_term,
+    in_any_window,
+    in_window,
+    quarter_ends,
+    reported_after_close,
+    window_start,
+    year_span,
+)
 from revpulse.functions.rules import activation_status, at_risk, consumption_pct, window_allowance
 from revpulse.operators.contracts import first_contracts
-from revpulse.operators.frames import for_each, stack, with_every_group
-from revpulse.operators.joins import of_known_accounts, rows_with_keys
+from revpulse.operators.frames import for_each, with_every_group
+from revpulse.operators.joins import of_known_accounts
 from revpulse.operators.reps import with_rep
 from revpulse.operators.snapshot import live_accounts, snapshot, snapshot_from_totals
 from revpulse.operators.timeline import by_account
-from revpulse.operators.usage import trailing_usage, window_edges
+from revpulse.operators.usage import daily_parts_within, trailing_usage, with_window_edges
 from revpulse.policy import ANCHOR, STANDARD_POLICY, YEAR, ActivationPolicy
-from revpulse.sources.sizes import is_small
 from revpulse.sources.tables import Source, open_tables
 from revpulse.vocabulary import ABSENT, COMMIT, MONTHLY_CREDITS
 
@@ -133,9 +141,13 @@ def time_to_activation(
     openings = newcomers.select("account_id", F.col("start_date").alias("date"), "start_date", MONTHLY_CREDITS)
     # The trailing total moves only at window edges, so those and the start are the only days to test.
     to_date = by_account("date")
-    logs = rows_with_keys(tables.usage, newcomers, "account_id") if is_small(newcomers) else tables.usage
-    edges = window_edges(logs, first_day, last_day, policy.window_days)
-    days = stack(openings, edges).select(
+    reach = newcomers.select(
+        "account_id",
+        window_start(F.col("start_date"), policy.window_days).alias("first_day"),
+        F.lit(last_day).alias("last_day"),
+    )
+    daily = daily_parts_within(tables.usage.where(in_any_window(first_day, last_day, policy.window_days)), reach)
+    days = with_window_edges(openings, daily, first_day, last_day, policy.window_days).select(
         "account_id",
         "date",
         F.sum("change").over(to_date).cast("double").alias("credits"),

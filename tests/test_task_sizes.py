@@ -5,6 +5,7 @@ import re
 import pytest
 
 from revpulse.plans.outreach import intervention_effect
+from revpulse.plans.retention import time_to_activation
 from revpulse.sources import sizes
 from revpulse.sources.tables import ParquetTables
 from tests.comparison import assert_matches_statement, physical_plan
@@ -29,3 +30,11 @@ def test_usage_around_actions_is_summed_in_tasks_sized_to_the_logs(spark, awkwar
     effects = intervention_effect(spark, awkward)
     assert tasks_of_the_window(physical_plan(effects)) >= log_tasks
     assert_matches_statement(effects, "intervention_effect", awkward)
+
+
+def test_days_become_window_edges_only_after_the_last_shuffle(spark, awkward, log_tasks):
+    activations = time_to_activation(spark, awkward)
+    plan = physical_plan(activations)
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    assert tasks_of_the_window(plan) >= log_tasks
+    assert_matches_statement(activations, "time_to_activation", awkward)
