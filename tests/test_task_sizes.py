@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from revpulse.operators.versions import differences
 from revpulse.plans.outreach import intervention_effect
 from revpulse.plans.retention import time_to_activation
 from revpulse.sources import sizes
 from revpulse.sources.tables import ParquetTables
-from tests.comparison import assert_matches_statement, physical_plan
+from tests.comparison import assert_matches_statement, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -38,3 +39,12 @@ def test_days_become_window_edges_only_after_the_last_shuffle(spark, awkward, lo
     assert plan.index("Generate inline") < plan.index("Exchange")
     assert tasks_of_the_window(plan) >= log_tasks
     assert_matches_statement(activations, "time_to_activation", awkward)
+
+
+def test_versions_are_compared_in_one_shuffle_with_nothing_sorted_before_it(spark, awkward, log_tasks):
+    logs = ParquetTables(spark, awkward).usage
+    found = differences(logs, logs.dropna(subset="date"), ["log_id"])
+    _, below_the_shuffle = physical_plan(found).split("Exchange")
+    assert "Sort" not in below_the_shuffle
+    assert found.rdd.getNumPartitions() >= 2 * log_tasks
+    assert rows(found, "before.*", "after") == [(*gone, None) for gone in rows(logs.where("date IS NULL").distinct())]
