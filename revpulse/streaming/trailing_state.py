@@ -129,7 +129,7 @@ class _Closing:
         lasting = stays.filter(pc.greater(stays["leaves"], last_closed))
         if len(lasting):
             enters = np.maximum(lasting["enters"].to_numpy(), last_closed)
-            lasting = lasting.set_column(_STAY.index("enters"), "enters", pa.array(enters, pa.int32()))
+            lasting = lasting.set_column(_STAY.index("enters"), lasting.field("enters"), pa.array(enters, pa.int32()))
             state.update((None, _packed(_summed(lasting, _STAY))))
             self._wake_at_close(state, max(int(enters.min()), last_closed + 1))
         else:
